@@ -86,6 +86,12 @@ def head(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, so that a later filter cannot repeat them at every use."""
+    row = F.struct([value.alias(name) for name, value in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def melt(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row (`column_name`, `value`) per present value, so that one pass serves every column."""
     names = F.lit(list(columns))

@@ -1,33 +1,43 @@
-"""Loading the CSV exports in which staff data arrives."""
+"""Loading the CSV exports in which staff data arrives.
+
+Every job reads the `employee_files` table, or the `*.csv` files under the folder `files_dir`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.sources.csv_exports import infer_column_types, parse_exports
+from classmill.sources.csv_exports import infer_column_types, parse_exports, read_exports
 from classmill.sources.sinks import quarantining, write_table
 from classmill.sources.tables import EMPLOYEE_COLUMNS, read_table
 from classmill.tasks import spread
 from classmill.workspace import output_folder
 
 
+def staff_exports(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    files = read_exports(spark.read, files_dir) if files_dir else read_table(spark, data_dir, "employee_files")
+    return spread(files, "path")
+
+
 def check_staff_lines(files: DataFrame) -> DataFrame:
     """Every data line, typed, with a `reason` if it is no valid employee."""
     optional = ("education", "previous_year_rating", "avg_training_score")
     return parse_exports(files, EMPLOYEE_COLUMNS, optional, flags=("awards_won", "is_promoted"))
 
 
-def employee_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def employee_csv_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load the CSV exports into a typed table: one row per valid line, with the path of its file.
 
     Writes `employees`, and the other lines to `quarantine` with their text and the reason.
     """
     out_dir = output_folder(spark, out_dir, "employee_csv_ingest")
-    lines = check_staff_lines(spread(read_table(spark, data_dir, "employee_files"), "path"))
+    lines = check_staff_lines(staff_exports(spark, data_dir, files_dir))
     with quarantining(lines, out_dir, ["path", "line"]) as valid:
         return write_table(valid.drop("line"), f"{out_dir}/employees")
 
 
-def employee_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_csv_column_types(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Infer the column types of each export on its own, to find the files that would load differently."""
-    return infer_column_types(spread(read_table(spark, data_dir, "employee_files"), "path"))
+    return infer_column_types(staff_exports(spark, data_dir, files_dir))

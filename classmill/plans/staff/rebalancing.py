@@ -11,7 +11,7 @@ from classmill.operators.rebalancing import class_counts, cluster_centroids, edi
 from classmill.operators.relational import drop_missing
 from classmill.operators.sampling import in_split
 from classmill.plans.staff.features import FOUR_FEATURES, SIX_FEATURES, FeatureSet
-from classmill.plans.staff.table import ID, NUMERIC, read_staff
+from classmill.plans.staff.table import ID, NUMERIC, distinct_staff, read_staff
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import read_table
 from classmill.workspace import materialize, output_folder
@@ -24,7 +24,7 @@ def employee_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 
     Employees who lack a number are left out. Ties go to the smaller id.
     """
-    complete = materialize(drop_missing(read_staff(spark, data_dir).select(ID, *NUMERIC), NUMERIC).distinct())
+    complete = drop_missing(distinct_staff(read_staff(spark, data_dir), NUMERIC), NUMERIC)
     moments = standard_scale(complete, NUMERIC).moments
     vector = F.array([F.col(name) / deviation for name, (_, deviation) in moments.items()])
     found = nearest_neighbours(complete.select(ID, vector.alias("features")), [ID], 5)

@@ -23,7 +23,11 @@ def read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_columns(read_table(spark, data_dir, "employees"), kinds)
 
 
+def distinct_staff(staff: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each employee once, with `columns` and null for NaN. The result is cheap to scan again."""
+    return materialize(nan_to_null(select_columns(staff, keep=[ID, *columns])).distinct())
+
+
 def split_staff(staff: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Each employee once, with the label, `columns` and `split_name`. The result is cheap to scan again."""
-    distinct = nan_to_null(select_columns(staff, keep=[ID, *columns, LABEL])).distinct()
-    return stratified_split(materialize(distinct), ID, LABEL)
+    """`distinct_staff` with the label and `split_name`."""
+    return stratified_split(distinct_staff(staff, [*columns, LABEL]), ID, LABEL)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from classmill.operators.relational import nan_to_null
+from classmill.operators.relational import evaluate_once, nan_to_null
 
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
@@ -27,9 +28,9 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return nan_to_null(spark.read.csv(path, schema=schema, inferSchema=schema is None, **options))
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The `*.csv` files under `folder` as the (`path`, `content`) rows that the parsers below take."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
@@ -45,10 +46,10 @@ def parse_exports(
     places = F.array([F.array_position(header, name).cast("int") - 1 for name in types])
     matched = _with_header(files).withColumn("places", F.when(F.sort_array(header) == F.lit(sorted(types)), places))
     lines = matched.select("path", "places", F.explode("lines").alias("line"))
-    lines = _evaluate_once(lines, {"fields": _fields(F.col("line"))})
+    lines = evaluate_once(lines, {"fields": _fields(F.col("line"))})
     texts = {name: _value(F.get("fields", F.col("places")[place])) for place, name in enumerate(types)}
-    lines = _evaluate_once(lines, {f"_{name}": text for name, text in texts.items()})
-    lines = _evaluate_once(lines, {name: _typed(F.col(f"_{name}"), kind) for name, kind in types.items()})
+    lines = evaluate_once(lines, {f"_{name}": text for name, text in texts.items()})
+    lines = evaluate_once(lines, {name: _typed(F.col(f"_{name}"), kind) for name, kind in types.items()})
 
     reason = F.when(F.col("places").isNull(), "bad_header").when(F.size("fields") != len(types), "field_count")
     for name in types:
@@ -63,7 +64,7 @@ def parse_exports(
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header column: the lines that fit the header, their filled values and narrowest type."""
     lines = _with_header(files).select("path", "header", F.explode_outer("lines").alias("line"))
-    lines = _evaluate_once(lines, {"fields": _fields(F.col("line"))})
+    lines = evaluate_once(lines, {"fields": _fields(F.col("line"))})
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = lines.select("path", fitting.alias("fields"), F.posexplode("header").alias("place", "column_name"))
 
@@ -85,7 +86,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Per file, the names in its `header` and its other non-empty `lines`."""
     content = F.col("content")
     text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
-    files = _evaluate_once(files, {"all_lines": F.array_remove(F.split(text, "\r?\n"), "")})
+    files = evaluate_once(files, {"all_lines": F.array_remove(F.split(text, "\r?\n"), "")})
     return files.select(
         "path",
         F.transform(_fields(F.get("all_lines", 0)), _unquoted).alias("header"),
@@ -93,12 +94,6 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """`withColumns` through a generator, so that a later filter does not repeat the work at every use."""
-    row = F.struct([value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline(F.array(row)))
-
-
 def _fields(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

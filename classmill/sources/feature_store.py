@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from classmill.operators.features import (
@@ -24,6 +23,7 @@ from classmill.operators.features import (
     Step,
 )
 from classmill.sources.sinks import write_table
+from classmill.sources.tables import small_table
 
 STEP_TYPES = {step.__name__: step for step in (Clip, Derive, Encode, Fill, PowerTransform, Project, Scale)}
 
@@ -35,7 +35,8 @@ def save_features(spark: SparkSession, fitted: FittedFeatures, path: str) -> Non
         if isinstance(step, Encode):
             write_table(values.pop("rates"), f"{path}/rates_{position}")
         rows.append({"position": position, "step": type(step).__name__, "fitted_values": json.dumps(values)})
-    write_table(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1), f"{path}/steps")
+    steps = small_table(spark, rows, "position int, step string, fitted_values string")
+    write_table(steps.coalesce(1), f"{path}/steps")
 
 
 def load_features(spark: SparkSession, path: str) -> FittedFeatures:

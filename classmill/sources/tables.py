@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from classmill.workspace import exists
 
 EMPLOYEE_COLUMNS = {
     "employee_id": "bigint",
@@ -59,3 +66,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob. The braces make a glob, which a single file matches too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The given columns of the table at `path`, or no rows if nothing has been written there yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    paths = [path] if exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """Parameters or results that the application holds, as a table. Keys that `schema` lacks are ignored."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)

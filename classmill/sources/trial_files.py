@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from classmill.functions.numeric import present
 from classmill.operators.ordering import greatest_per_key
 from classmill.operators.relational import attach
+from classmill.sources.folders import decode_uri
 from classmill.sources.sinks import replace_partitions
+from classmill.sources.tables import read_if_written
 
 # The parts of a trial file, declared separately so that a job parses only what it needs.
 OUTCOME = "status: string, score: string, best_step: string"
@@ -49,8 +51,8 @@ TRIAL_KEY = ["search_name", "trial_id"]
 def scan_trials(spark: SparkSession, root: str, max_epochs: int) -> DataFrame:
     """Read `<root>/<search>/trial_<id>/trial.json` as saves. A folder holds one attempt of its search."""
     files = spark.read.text(root, wholetext=True, pathGlobFilter="trial.json", recursiveFileLookup=True)
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    folders = F.split(F.url_decode(uri), "/")
+    uri = F.col("_metadata.file_path")
+    folders = F.split(decode_uri(uri), "/")
     return files.select(
         F.xxhash64(uri).alias("save_id"),
         F.element_at(folders, -3).alias("search_name"),
@@ -158,6 +160,12 @@ def write_trials(trials: DataFrame, path: str, overwrite: bool = True) -> DataFr
     return trials.sparkSession.read.schema(filed.schema).parquet(path).drop("search")
 
 
+def read_trials(spark: SparkSession, path: str, search_name: str, schema: str) -> DataFrame:
+    """The stored trials of one search; only its own folder is read."""
+    store = read_if_written(spark, path, f"{schema}, search string")
+    return store.where(F.col("search") == search_folder(F.lit(search_name))).drop("search")
+
+
 def _typed(text: Column, kind: str) -> Column:
     """JSON may spell a whole number as 2 or 2.0, so numbers pass through double."""
     return text if kind == "string" else text.try_cast("double").try_cast(kind)

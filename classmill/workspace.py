@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, path = _resolve(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
-    return filesystem.makeQualified(path).toString()
+    return qualified(spark, folder)
 
 
 def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
@@ -77,6 +77,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as an absolute path with its scheme, the way Spark reports the files that it reads."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path for `location`, so that every scheme that Spark can read works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
