@@ -62,6 +62,11 @@ def is_complete(vector: Column) -> Column:
     return F.array_contains(vector, float("nan")).eqNullSafe(False)
 
 
+def vector_id(vector: Column | str) -> Column:
+    """A 128-bit hash to stand for a vector in groupings and joins, which are slow on arrays of floats."""
+    return F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(half), vector)) for half in (1, 2)])
+
+
 def is_finite(vector: Column) -> Column:
     """Whether an array holds at least one number and nothing but finite numbers."""
     bounded = (F.array_min(vector) > float("-inf")) & (F.array_max(vector) < float("inf"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.operators.relational import attach
+from classmill.tasks import task_count
 from classmill.workspace import materialize
 
 
@@ -51,8 +52,9 @@ def running_totals(
         through = F.coalesce(f"_{name}_before", F.lit(0)) + F.sum(amount).over(so_far)
         total = F.coalesce(f"_{name}_total", F.sum(amount).over(whole_piece))
         sums += [through.alias(f"{name}_through"), total.alias(f"{name}_total")]
+    one_task_each = ranged.repartitionById(task_count(df), "_range")
     # One group at most crosses each boundary, so `crossing` has fewer than two rows per range.
-    return attach(ranged, F.broadcast(crossing), piece, "left").select(*df.columns, *sums)
+    return attach(one_task_each, F.broadcast(crossing), piece, "left").select(*df.columns, *sums)
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:

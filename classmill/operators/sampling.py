@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from classmill.functions.draws import SEED, shuffle_key
 from classmill.functions.numeric import whole_quotient
 from classmill.operators.ordering import with_position
-from classmill.operators.relational import head
+from classmill.operators.relational import evaluate_once, head
 
 DIGITS_PER_PASS = 3
 BUCKETS = 16**DIGITS_PER_PASS
@@ -55,13 +55,13 @@ def stratified_split(
     Rows are neither sorted nor moved. A few counting passes narrow down the key at which each split ends,
     and the assignment is then a comparison with those keys. Pass a table that is cheap to scan.
     """
-    draw = shuffle_key("split", key, seed)
-    draws = df.select(F.col(label).alias("label"), draw.alias("draw"), F.col(key).alias("key"))
+    drawn, draw = evaluate_once(df, {"_draw": shuffle_key("split", key, seed)}), F.col("_draw")
+    draws = drawn.select(F.col(label).alias("label"), draw.alias("draw"), F.col(key).alias("key"))
     split_name = F.lit("train")
     for boundary, last in reversed(_last_rows(draws, {"test": test, "val": val}).items()):
         reached = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))
         split_name = F.when((F.col(label) == boundary.label) & reached, boundary.split_name).otherwise(split_name)
-    return df.withColumn("split_name", split_name)
+    return drawn.withColumn("split_name", split_name).drop("_draw")
 
 
 def positional_split(df: DataFrame, order_by: Sequence[str], train_share: float = 0.85) -> DataFrame:

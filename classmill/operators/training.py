@@ -1,37 +1,40 @@
 """Data-parallel training by local updates and weight averaging (Zinkevich et al. 2010).
 
-Spark deals the train rows into shards, and for every epoch orders each shard afresh and draws its
-augmentation. A task streams its shard through mini-batch updates, starting from the shared weights; the
-shards' weights and optimizer states are then averaged in a tree. An epoch is one job over all rows, and
-trains any number of networks at once. A task that is retried repeats exactly the same updates.
+Spark deals the rows into shards, and for every epoch orders each shard afresh and draws its augmentation.
+A task streams its shard through mini-batch updates, starting from the shared weights; the shards' weights
+and optimizer states are then averaged in a tree. A task that is retried repeats the same updates.
+
+An epoch is a single job, which trains any number of networks at once. It also validates the weights that
+it starts from, since every task has them at hand, so an epoch's metrics are complete one job later.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.decisions import EPSILON, smoothed_f1
 from classmill.functions.draws import SEED, uniform
 from classmill.kernels.network import Network
-from classmill.kernels.optimizers import OPTIMIZERS
+from classmill.kernels.updates import TALLIES, LocalRun, Progress, tally
 from classmill.operators.augmentation import draw_parameters
-from classmill.operators.inputs import Inputs, Stack, Vectors
+from classmill.operators.inputs import Inputs, Vectors
 from classmill.operators.scoring import MAX_MODEL_BYTES
+from classmill.sources.tables import small_table
 from classmill.tasks import Batches, map_batches, rebatch
 
 # What one task, or the application itself, takes in when the shards' results are added up.
 MAX_MERGE_BYTES = 256 << 20
 MAX_MERGE_PARTS = 64
-
-TALLIES = ("rows", "steps", "loss", "hits", "tp", "fp", "fn", "batches", "batch_f1")
+BATCHES_PER_TALLY = 16
+SUMS = "learner int, tallies binary, state binary"
 
 
 @dataclass(frozen=True)
@@ -43,41 +46,46 @@ class Watch:
     patience: float = math.inf
 
 
-@dataclass
 class Learner:
-    """One network in training. `epoch` counts the epochs behind it, and the first `frozen_layers` never change."""
-
-    network: Network
-    optimizer: str = "adam"
-    learning_rate: float = 1e-3
-    frozen_layers: int = 0
-    watch: Watch | None = None
-    epoch: int = 0
-    steps: int = 0
-    moments: np.ndarray | None = None
-    history: list[dict] = field(default_factory=list)
-    best: tuple[dict, Network] | None = None
-
-    @property
-    def frozen_size(self) -> int:
-        return sum(layer.size for layer in self.network.layers[: self.frozen_layers])
-
-    @property
-    def stopped(self) -> bool:
-        return self.best is not None and self.epoch - 1 - self.best[0]["epoch"] >= self.watch.patience
-
-    @property
-    def trained(self) -> Network:
-        """The best network so far if a metric is watched, else the latest."""
-        return self.best[1] if self.best else self.network
-
-    def finish_epoch(self, metrics: Mapping[str, float]) -> None:
+    """One network in training, with `epoch` epochs behind it. Its first `frozen_layers` never change."""
+
+    def __init__(
+        self,
+        network: Network,
+        optimizer: str = "adam",
+        learning_rate: float = 1e-3,
+        frozen_layers: int = 0,
+        watch: Watch | None = None,
+        epoch: int = 0,
+    ):
+        moments = np.zeros((2, sum(layer.size for layer in network.layers[frozen_layers:])), np.float32)
+        self.progress = Progress(network, optimizer, learning_rate, frozen_layers, moments)
+        self.watch, self.epoch = watch, epoch
+        self.history: list[dict] = []
+        self.best_metrics: dict = {}
+        self.trained = network
+        self.validated, self.stopped = True, False
+
+    def adopt(self, state: np.ndarray, steps: int, metrics: Mapping[str, float]) -> None:
+        """Move on by one epoch, to the trainable weights and moments in `state`."""
+        network, (weights, *moments) = self.progress.network, state.reshape(3, -1)
+        network = Network(network.layers, np.concatenate([network.weights[: -len(weights)], weights]))
+        self.progress = self.progress._replace(
+            network=network, moments=np.array(moments), steps=self.progress.steps + steps
+        )
         self.history.append({"epoch": self.epoch, **metrics})
-        self.epoch += 1
-        if self.watch and not math.isnan(value := metrics.get(self.watch.metric, math.nan)):
-            sign = 1 if self.watch.higher_is_better else -1
-            if self.best is None or sign * value > sign * self.best[0][self.watch.metric]:
-                self.best = self.history[-1], self.network
+        self.epoch, self.validated = self.epoch + 1, False
+
+    def judge(self, metrics: Mapping[str, float]) -> None:
+        """Complete the last epoch's metrics. Its network becomes `trained` unless a watched one was better."""
+        latest, watch, self.validated = self.history[-1], self.watch, True
+        latest.update(metrics)
+        if watch and watch.metric in self.best_metrics:
+            gain = (latest[watch.metric] - self.best_metrics[watch.metric]) * (1 if watch.higher_is_better else -1)
+            if not gain > 0:
+                self.stopped = latest["epoch"] - self.best_metrics["epoch"] >= watch.patience
+                return
+        self.best_metrics, self.trained = latest, self.progress.network
 
 
 class Trainer:
@@ -87,7 +95,7 @@ class Trainer:
     and are read through `augmented` if that is given. Validation rows may have a `batch` number, for
     batches of `batch_size`, which adds the metric `val_batch_f1`.
 
-    There are as many shards as cores, but no more than leave each `min_steps` mini-batches per epoch,
+    There are as many shards as cores, but no more than leave each about `min_steps` mini-batches per epoch,
     because an average over shards that have hardly moved learns slowly.
     """
 
@@ -99,75 +107,75 @@ class Trainer:
         inputs: Inputs = Vectors(),
         augmented: Inputs | None = None,
         batch_size: int = 32,
-        min_steps: int = 20,
+        min_steps: int = 24,
         seed: int = SEED,
     ):
-        self.keys, self.batch_size, self.seed = list(keys), batch_size, seed
-        self.inputs, self.augmented = inputs, augmented or inputs
-        self.spark = train.sparkSession
-        cores = self.spark.sparkContext.defaultParallelism
-        self.train_rows = train.count()
-        self.shards = max(2, min(cores, self.train_rows // (min_steps * batch_size)))
+        self.spark, self.keys, self.seed = train.sparkSession, list(keys), seed
+        self.task = _ShardTask(inputs, augmented or inputs, batch_size, seed)
+        self.train_rows, self.has_batches = train.count(), "batch" in val.columns
+        worthwhile = math.ceil(self.train_rows / (min_steps * batch_size))
+        self.shards = max(2, min(worthwhile, self.spark.sparkContext.defaultParallelism))
+
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
-        train = train.select(*keys, "label", *inputs.columns, weight.cast("float").alias("weight"))
-        self.train = train.repartition(self.shards, *keys)
-        together = ["batch"] if "batch" in val.columns else [key for key in keys if key in val.columns]
-        val = val.select(*together, "label", *inputs.columns)
-        self.val, self.val_shards = val.repartition(cores, *together).sortWithinPartitions(*together), cores
+        batch = F.col("batch") if self.has_batches else F.xxhash64(*keys)
+        columns = [*keys, "label", *inputs.columns]
+        rows = train.select(*columns, weight.cast("float").alias("weight"), F.lit(None).alias("val_batch"))
+        rows = rows.union(val.select(*columns, F.lit(1.0).cast("float"), batch))
+        shard = F.pmod(F.coalesce("val_batch", F.xxhash64(*keys)), F.lit(self.shards)).cast("int")
+        self.rows = rows.repartitionById(self.shards, shard)
 
     def __enter__(self) -> Trainer:
-        self.train.persist()
-        self.val.persist()
+        self.rows.persist()
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self.train.unpersist()
-        self.val.unpersist()
+        self.rows.unpersist()
 
     def fingerprint(self) -> tuple:
         """A few numbers that change whenever the train or validation rows do."""
-
-        def digest(rows: DataFrame) -> tuple:
-            # Fitted features can differ in their last bits between runs; training sees single precision.
-            columns = [F.col(name).cast(kind.replace("double", "float")) for name, kind in rows.dtypes]
-            return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first())
-
-        return digest(self.train), digest(self.val), self.batch_size, self.seed
+        # Fitted features can differ in their last bits between runs; training sees single precision.
+        columns = [F.col(name).cast(kind.replace("double", "float")) for name, kind in self.rows.dtypes]
+        digest = self.rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
+        return *digest, self.task.batch_size, self.seed
 
     def fit(self, learners: Sequence[Learner], until_epoch: int) -> None:
         """Train every learner until it has `until_epoch` epochs behind it or stops early."""
-        while unfinished := [one for one in learners if one.epoch < until_epoch and not one.stopped]:
-            epoch = min(learner.epoch for learner in unfinished)
-            self._run_epoch([learner for learner in unfinished if learner.epoch == epoch], epoch)
-
-    def _run_epoch(self, learners: Sequence[Learner], epoch: int) -> None:
-        keys = [*self.keys, F.lit(str(epoch))]
-        shuffled = self.train.sortWithinPartitions(uniform("order", *keys, seed=self.seed))
-        shuffled = shuffled.withColumns(draw_parameters(self.augmented.steps, keys, self.seed)).drop(*self.keys)
-        trained = self._sum_over_shards(shuffled, self.shards, _train_shard, learners, self.augmented)
-        for learner, (tally, state) in zip(learners, trained):
-            if tally["rows"]:
-                _adopt(learner, state / np.float32(tally["rows"]), round(tally["steps"] / self.shards))
-        validated = self._sum_over_shards(self.val, self.val_shards, _validate_shard, learners, self.inputs)
-        for learner, (tally, _), (val_tally, _) in zip(learners, trained, validated):
-            learner.finish_epoch(_metrics(tally, learner.network, "") | _metrics(val_tally, learner.network, "val_"))
-
-    def _sum_over_shards(
-        self, rows: DataFrame, parts: int, work: Callable, learners: Sequence[Learner], inputs: Inputs
-    ) -> list[tuple[dict[str, float], np.ndarray]]:
-        """Run `work` on every shard, and add up each learner's tallies and state."""
-        size = 3 * sum(learner.network.weights.nbytes for learner in learners)
+
+        def goes_on(learner: Learner) -> bool:
+            return self.train_rows > 0 and learner.epoch < until_epoch and not learner.stopped
+
+        while waiting := [learner for learner in learners if goes_on(learner) or not learner.validated]:
+            epoch = min(learner.epoch for learner in waiting)
+            due = [learner for learner in waiting if learner.epoch == epoch]
+            results = self._run([learner.progress for learner in due], epoch, training=epoch < until_epoch)
+            for learner, (tallies, state) in zip(due, results):
+                trained, validated = (dict(zip(TALLIES, half)) for half in tallies.reshape(2, -1).tolist())
+                if not learner.validated:
+                    metrics = _metrics(validated, learner.progress.network, self.has_batches)
+                    learner.judge({f"val_{name}": value for name, value in metrics.items()})
+                if goes_on(learner):
+                    metrics = _metrics(trained, learner.progress.network, with_batches=False)
+                    learner.adopt(state / np.float32(trained["rows"]), round(trained["batches"] / self.shards), metrics)
+
+    def _run(self, progress: Sequence[Progress], epoch: int, training: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+        """One pass over the shards. Returns each network's tallies and row-weighted state, summed over them."""
+        size = sum(one.network.weights.nbytes + one.moments.nbytes for one in progress)
         if size > MAX_MODEL_BYTES:
             raise ValueError(f"every task holds all learners, and {size} bytes are too many; fit fewer at once")
-        needed = [replace(one, history=[], best=None) if work is _train_shard else one.network for one in learners]
-        shared, batch_size, seed = self.spark.sparkContext.broadcast(needed), self.batch_size, self.seed
+        task, keys = self.task, [*self.keys, F.lit(str(epoch))]
+        rows = self.rows if training else self.rows.where(F.col("val_batch").isNotNull())
+        rows = rows.sortWithinPartitions("val_batch", uniform("order", *keys, seed=self.seed))
+        rows = rows.withColumns(draw_parameters(task.augmented.steps, keys, self.seed)).drop(*self.keys)
+
+        shared = self.spark.sparkContext.broadcast(progress)
         try:
-            sums = map_batches(rows, lambda batches: _encode(work(batches, shared.value, inputs, batch_size, seed)), _SUMS)
+            sums, parts = map_batches(rows, lambda batches: task.run(batches, shared, epoch), SUMS), self.shards
             fan_in = max(2, min(MAX_MERGE_PARTS, MAX_MERGE_BYTES // size))
             while parts > fan_in:
                 parts = math.ceil(parts / fan_in)
-                sums = map_batches(sums.repartitionById(parts, F.spark_partition_id()), _merge, _SUMS)
-            return [(dict(zip(TALLIES, tally.tolist())), state) for tally, state in _add_up(sums.toArrow().to_batches())]
+                gathered = sums.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
+                sums = map_batches(gathered, lambda batches: _as_rows(_added_up(batches)), SUMS)
+            return _added_up(sums.toArrow().to_batches())
         finally:
             shared.destroy()
 
@@ -175,136 +183,79 @@ class Trainer:
 def history_table(spark: SparkSession, phases: Mapping[str, Learner]) -> DataFrame:
     """The metrics of named learners, one row per `phase` and `epoch`."""
     epochs = [{"phase": phase, **metrics} for phase, learner in phases.items() for metrics in learner.history]
-    return spark.createDataFrame(pa.Table.from_pylist(epochs)).coalesce(1)
-
-
-class _LocalRun:
-    """One learner's updates within one shard."""
-
-    def __init__(self, learner: Learner, seed: Sequence[int]):
-        layers, start = learner.network.layers, learner.frozen_size
-        self.learner, self.rng, self.tally = learner, np.random.default_rng(seed), dict.fromkeys(TALLIES, 0.0)
-        self.network = Network(layers, learner.network.weights.copy())
-        self.gradient, decay = (Network(layers, np.zeros_like(self.network.weights)) for _ in range(2))
-        for layer, (kernel, _) in zip(layers, decay.tensors):
-            if layer.l2:
-                kernel[:] = 2 * layer.l2
-        self.weights, self.slope, self.decay = (part.weights[start:] for part in (self.network, self.gradient, decay))
-        fresh = learner.moments is None
-        self.moments = np.zeros((2, len(self.weights)), np.float32) if fresh else learner.moments.copy()
-        self.seen: list[tuple] = []
-
-    def step(self, stacks: Sequence[Stack], labels: np.ndarray, weights: np.ndarray, batch_size: int) -> None:
-        learner = self.learner
-        np.multiply(self.weights, self.decay, out=self.slope)
-        for rows, x in stacks:
-            tape = []
-            output = self.network.forward(x, self.rng, tape)
-            classes = np.arange(output.shape[1]) if output.shape[1] > 1 else 1
-            # Every shard ends in a short batch; dividing by the full size keeps those from weighing more per row.
-            delta = (output - (labels[rows, None] == classes)) * (weights[rows, None] / batch_size)
-            self.network.backward(tape, delta, self.gradient, learner.frozen_layers)
-            self.seen.append((output, labels[rows], weights[rows]))
-        self.tally["steps"] += 1
-        step = learner.steps + self.tally["steps"]
-        OPTIMIZERS[learner.optimizer](self.weights, self.slope, self.moments, learner.learning_rate, step)
-        if len(self.seen) >= 128:
-            self._settle()
-
-    def result(self) -> tuple[dict[str, float], np.ndarray]:
-        """The tallies, and the state multiplied by the rows behind it, ready to be summed."""
-        self._settle()
-        return self.tally, np.concatenate([self.weights, *self.moments]) * np.float32(self.tally["rows"])
-
-    def _settle(self) -> None:
-        if self.seen:
-            _count(self.tally, *map(np.concatenate, zip(*self.seen)))
-            self.seen = []
-        # The moments of dead units fade into subnormal numbers, which many processors handle very slowly.
-        self.moments[np.abs(self.moments) < 1e-30] = 0
-
-
-def _train_shard(batches: Batches, learners: Sequence[Learner], inputs: Inputs, batch_size: int, seed: int) -> list:
-    runs = [_LocalRun(learner, [seed, learner.epoch, TaskContext.get().partitionId()]) for learner in learners]
-    for batch in rebatch(batches, batch_size):
-        stacks = list(inputs.stacks(batch, np.float32))
-        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        for run in runs:
-            run.step(stacks, labels, weights, batch_size)
-    return [run.result() for run in runs]
-
-
-def _validate_shard(batches: Batches, networks: Sequence[Network], inputs: Inputs, batch_size: int, _: int) -> list:
-    tallies = [dict.fromkeys(TALLIES, 0.0) for _ in networks]
-    for batch in rebatch(batches, 16 * batch_size):
-        scored = [(rows, [net.forward(x) for net in networks]) for rows, x in inputs.stacks(batch, np.float32)]
-        in_order = np.argsort(np.concatenate([rows for rows, _ in scored]))
-        labels = batch["label"].to_numpy()
-        for tally, outputs in zip(tallies, zip(*[outputs for _, outputs in scored])):
-            outcomes = _count(tally, np.concatenate(outputs)[in_order], labels, 1.0)
-            if "batch" in batch.schema.names:
-                per_batch = smoothed_f1(*np.add.reduceat(outcomes, range(0, len(labels), batch_size), axis=1))
-                tally["batches"] += len(per_batch)
-                tally["batch_f1"] += per_batch.sum()
-    return [(tally, np.empty(0, np.float32)) for tally in tallies]
-
-
-def _count(tally: dict[str, float], outputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
-    """Add some rows' loss and decisions to a tally; returns which are true positives, false ones and misses."""
-    probs = outputs.astype(np.float64)
-    if probs.shape[1] == 1:
-        probs = np.hstack([1 - probs, probs])
-    predicted, given = probs.argmax(axis=1), probs[np.arange(len(labels)), labels]
-    flagged, positive = predicted == 1, labels == 1
-    outcomes = np.array([flagged & positive, flagged & ~positive, ~flagged & positive], np.int64)
-    loss = -(weights * np.log(given.clip(EPSILON, 1 - EPSILON))).sum()
-    found = {"rows": len(labels), "loss": loss, "hits": (predicted == labels).sum()}
-    for name, amount in (found | dict(zip(("tp", "fp", "fn"), outcomes.sum(axis=1)))).items():
-        tally[name] += float(amount)
-    return outcomes
-
-
-def _metrics(tally: Mapping[str, float], network: Network, prefix: str) -> dict[str, float]:
-    if not tally["rows"]:
-        return {}
-    kernels = [(layer.l2, kernel) for layer, (kernel, _) in zip(network.layers, network.tensors) if layer.l2]
-    penalty = sum(l2 * float(np.square(kernel).sum()) for l2, kernel in kernels)
-    metrics = {"loss": tally["loss"] / tally["rows"] + penalty, "accuracy": tally["hits"] / tally["rows"]}
-    if network.layers[-1].activation == "sigmoid":
-        tp, fp, fn = tally["tp"], tally["fp"], tally["fn"]
-        metrics |= {"precision": tp / (tp + fp or 1), "recall": tp / (tp + fn or 1), "f1": 2 * tp / (2 * tp + fp + fn or 1)}
-    if tally["batches"]:
-        metrics["batch_f1"] = tally["batch_f1"] / tally["batches"]
-    return {prefix + name: value for name, value in metrics.items()}
-
-
-def _adopt(learner: Learner, state: np.ndarray, steps: int) -> None:
-    state = state.reshape(3, -1)
-    weights = learner.network.weights.copy()
-    weights[learner.frozen_size :] = state[0]
-    learner.network, learner.moments = Network(learner.network.layers, weights), state[1:]
-    learner.steps += steps
+    metrics = dict.fromkeys(name for epoch in epochs for name in epoch if name not in ("phase", "epoch"))
+    schema = ", ".join(["phase string", "epoch int", *[f"{name} double" for name in metrics]])
+    return small_table(spark, epochs, schema).coalesce(1)
 
 
-_SUMS = "learner int, tally binary, state binary"
-
-
-def _encode(results: Iterable[tuple]) -> Batches:
-    for index, (tally, state) in enumerate(results):
-        counts = np.array([tally[name] for name in TALLIES]) if isinstance(tally, dict) else tally
+@dataclass(frozen=True)
+class _ShardTask:
+    """The work of one task: learn from the shard's train rows, then validate on its other rows."""
+
+    inputs: Inputs
+    augmented: Inputs
+    batch_size: int
+    seed: int
+
+    def run(self, batches: Batches, shared: Broadcast, epoch: int) -> Batches:
+        runs = [LocalRun(start, [self.seed, epoch, TaskContext.get().partitionId()]) for start in shared.value]
+        tallies = np.zeros((len(runs), 2, len(TALLIES)))
+        parts = (part for batch in batches for part in _by_role(batch) if part.num_rows)
+        for validating, group in groupby(parts, key=lambda part: part["val_batch"].null_count == 0):
+            for rows in rebatch(group, BATCHES_PER_TALLY * self.batch_size):
+                labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
+                outputs = self._predict(runs, rows) if validating else self._learn(runs, rows)
+                tallies[:, int(validating)] += [tally(output, labels, weights, self.batch_size) for output in outputs]
+        return _as_rows([(counts, run.state() * np.float32(counts[0, 0])) for counts, run in zip(tallies, runs)])
+
+    def _learn(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:
+        outputs = []
+        for batch in rebatch([rows], self.batch_size):
+            stacks, labels = list(self.augmented.stacks(batch, np.float32)), batch["label"].to_numpy()
+            # Every shard ends in a short batch. Dividing by the full size keeps its rows from weighing more.
+            shares = batch["weight"].to_numpy() / self.batch_size
+            outputs.append([run.step(stacks, labels, shares) for run in runs])
+        return [np.concatenate(own) for own in zip(*outputs)]
+
+    def _predict(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:
+        stacks = self.inputs.stacks(rows, np.float32)
+        places, *outputs = zip(*[(place, *[run.start.network.forward(x) for run in runs]) for place, x in stacks])
+        in_order = np.argsort(np.concatenate(places))
+        return [np.concatenate(own)[in_order] for own in outputs]
+
+
+def _by_role(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """A sorted batch's train rows, which come first, and its validation rows."""
+    train_rows = batch["val_batch"].null_count
+    return batch[:train_rows], batch[train_rows:]
+
+
+def _as_rows(sums: Sequence[tuple[np.ndarray, np.ndarray]]) -> Batches:
+    for index, (tallies, state) in enumerate(sums):
         yield pa.record_batch(
-            {"learner": pa.array([index], pa.int32()), "tally": [counts.tobytes()], "state": [state.tobytes()]}
+            {"learner": pa.array([index], pa.int32()), "tallies": [tallies.tobytes()], "state": [state.tobytes()]}
         )
 
 
-def _merge(batches: Batches) -> Batches:
-    return _encode(_add_up(batches))
-
-
-def _add_up(batches: Batches) -> list[tuple[np.ndarray, np.ndarray]]:
+def _added_up(batches: Batches) -> list[tuple[np.ndarray, np.ndarray]]:
     sums: dict[int, tuple] = {}
     for batch in batches:
-        for index, tally, state in zip(batch["learner"].to_pylist(), batch["tally"], batch["state"]):
-            tallies, states = sums.get(index, (0, 0))
-            sums[index] = tallies + np.frombuffer(tally.as_buffer()), states + np.frombuffer(state.as_buffer(), np.float32)
+        for index, tallies, state in zip(batch["learner"].to_pylist(), batch["tallies"], batch["state"]):
+            more = np.frombuffer(tallies.as_buffer(), np.float64), np.frombuffer(state.as_buffer(), np.float32)
+            sums[index] = tuple(map(np.add, sums.get(index, (0, 0)), more))
     return [sums[index] for index in sorted(sums)]
+
+
+def _metrics(counts: Mapping[str, float], network: Network, with_batches: bool) -> dict[str, float]:
+    if not counts["rows"]:
+        return {}
+    penalised = [(layer.l2, kernel) for layer, (kernel, _) in zip(network.layers, network.tensors) if layer.l2]
+    penalty = sum(l2 * float(np.square(kernel).sum()) for l2, kernel in penalised)
+    metrics = {"loss": counts["loss"] / counts["rows"] + penalty, "accuracy": counts["hits"] / counts["rows"]}
+    if network.layers[-1].activation == "sigmoid":
+        tp, fp, fn = counts["tp"], counts["fp"], counts["fn"]
+        metrics["precision"], metrics["recall"] = tp / (tp + fp or 1), tp / (tp + fn or 1)
+        metrics["f1"] = 2 * tp / (2 * tp + fp + fn or 1)
+    if with_batches:
+        metrics["batch_f1"] = counts["batch_f1"] / counts["batches"]
+    return metrics

@@ -1,6 +1,6 @@
 WITH decided AS (
-    SELECT DISTINCT run_id, employee_id, split_name, nullif(score, 'NaN'::DOUBLE) AS score, is_promoted AS label,
-           (nullif(score, 'NaN'::DOUBLE) > 0.5)::INT AS predicted
+    SELECT DISTINCT run_id, employee_id, split_name, if(isnan(score), NULL, score) AS score, is_promoted AS label,
+           if(isnan(score), NULL, score > 0.5)::INT AS predicted
     FROM promotion_scores LEFT JOIN employees USING (employee_id)
 )
 SELECT *, CASE WHEN label = predicted THEN 't' WHEN label <> predicted THEN 'f' END || if(predicted = 1, 'p', 'n') AS outcome

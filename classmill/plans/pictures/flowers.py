@@ -30,7 +30,7 @@ from classmill.sources.model_store import open_model
 from classmill.sources.records import parse_examples, read_records, shard_report
 from classmill.sources.sinks import accepted, quarantine, quarantining, write_table
 from classmill.sources.tables import read_table
-from classmill.tasks import spread
+from classmill.tasks import spread_contents
 from classmill.workspace import materialize, output_folder
 
 CLASSES = 104
@@ -45,9 +45,8 @@ AUGMENTATION = [random_flip(), random_rotate(72, fill="reflect"), random_zoom(fi
 def read_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None, *splits: str) -> DataFrame:
     """The shard files of the given splits, or of all."""
     wanted = F.col("path").endswith(".tfrec") & (folder_at(1).isin(*splits) if splits else F.lit(True))
-    if files_dir:
-        return read_files(spark, files_dir, "*.tfrec").where(wanted)
-    return spread(read_table(spark, data_dir, "flower_shards").where(wanted), "path")
+    files = read_files(spark, files_dir, "*.tfrec") if files_dir else read_table(spark, data_dir, "flower_shards")
+    return files.where(wanted)
 
 
 def parse_records(shards: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def parse_records(shards: DataFrame) -> DataFrame:
 def check_pictures(shards: DataFrame) -> DataFrame:
     """Every complete record with its picture as RGB bytes, or the `reason` why it is unusable."""
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("pixels").isNull(), "undecodable")
-    decoded = decode_images(parse_records(shards), "image", "jpeg")
+    decoded = decode_images(spread_contents(parse_records(shards), *RECORD), "image", "jpeg")
     return decoded.select(*RECORD, "split_name", "label", *PICTURE, reason.alias("reason"))
 
 

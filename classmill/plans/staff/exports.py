@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.sources.csv_exports import infer_column_types, parse_exports, read_exports
 from classmill.sources.sinks import quarantining, write_table
 from classmill.sources.tables import EMPLOYEE_COLUMNS, read_table
-from classmill.tasks import spread
 from classmill.workspace import output_folder
 
 
 def staff_exports(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    files = read_exports(spark.read, files_dir) if files_dir else read_table(spark, data_dir, "employee_files")
-    return spread(files, "path")
+    return read_exports(spark.read, files_dir) if files_dir else read_table(spark, data_dir, "employee_files")
 
 
 def check_staff_lines(files: DataFrame) -> DataFrame:

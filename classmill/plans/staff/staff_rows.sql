@@ -1,5 +1,5 @@
 -- All staff rows, repeats included, with NaN as null.
 SELECT * REPLACE (
-    nullif(previous_year_rating, 'NaN'::DOUBLE) AS previous_year_rating,
-    nullif(avg_training_score, 'NaN'::DOUBLE) AS avg_training_score)
+    if(isnan(previous_year_rating), NULL, previous_year_rating) AS previous_year_rating,
+    if(isnan(avg_training_score), NULL, avg_training_score) AS avg_training_score)
 FROM employees

@@ -30,4 +30,4 @@ def distinct_staff(staff: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def split_staff(staff: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """`distinct_staff` with the label and `split_name`."""
-    return stratified_split(distinct_staff(staff, [*columns, LABEL]), ID, LABEL)
+    return materialize(stratified_split(distinct_staff(staff, [*columns, LABEL]), ID, LABEL))

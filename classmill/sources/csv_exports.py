@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from classmill.operators.relational import evaluate_once, nan_to_null
+from classmill.tasks import spread_contents
 
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
@@ -45,8 +46,7 @@ def parse_exports(
     header = F.col("header")
     places = F.array([F.array_position(header, name).cast("int") - 1 for name in types])
     matched = _with_header(files).withColumn("places", F.when(F.sort_array(header) == F.lit(sorted(types)), places))
-    lines = matched.select("path", "places", F.explode("lines").alias("line"))
-    lines = evaluate_once(lines, {"fields": _fields(F.col("line"))})
+    lines = _split_lines(matched.select("path", "places", F.posexplode("lines").alias("number", "line")))
     texts = {name: _value(F.get("fields", F.col("places")[place])) for place, name in enumerate(types)}
     lines = evaluate_once(lines, {f"_{name}": text for name, text in texts.items()})
     lines = evaluate_once(lines, {name: _typed(F.col(f"_{name}"), kind) for name, kind in types.items()})
@@ -63,8 +63,7 @@ def parse_exports(
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header column: the lines that fit the header, their filled values and narrowest type."""
-    lines = _with_header(files).select("path", "header", F.explode_outer("lines").alias("line"))
-    lines = evaluate_once(lines, {"fields": _fields(F.col("line"))})
+    lines = _split_lines(_with_header(files).select("path", "header", F.posexplode_outer("lines").alias("number", "line")))
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = lines.select("path", fitting.alias("fields"), F.posexplode("header").alias("place", "column_name"))
 
@@ -94,6 +93,10 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    return evaluate_once(spread_contents(lines, "path", "number"), {"fields": _fields(F.col("line"))})
+
+
 def _fields(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.numeric import present
 from classmill.operators.ordering import greatest_per_key
-from classmill.operators.relational import attach
+from classmill.operators.relational import attach, evaluate_once
 from classmill.sources.folders import decode_uri
 from classmill.sources.sinks import replace_partitions
 from classmill.sources.tables import read_if_written
@@ -66,11 +66,11 @@ def scan_trials(spark: SparkSession, root: str, max_epochs: int) -> DataFrame:
 
 def parse_saves(saves: DataFrame, *parts: str) -> DataFrame:
     """Add `trial`, the given parts of the body. It is null unless the body is one complete JSON object."""
-    # Spark stops reading at the end of the first value. In brackets, anything after it is noticed.
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    # Spark stops reading at the end of the first value. As a list's first entry, it must end cleanly.
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(", null]"))
     objects = F.from_json(wrapped, f"array<struct<{', '.join(parts)}>>", {"allowSingleQuotes": "false"})
-    only_object = F.when(F.size("trial") == 1, F.get("trial", 0))
-    return saves.withColumn("trial", objects).withColumn("trial", only_object)
+    only_object = F.when(F.size("trial") == 2, F.get("trial", 0))
+    return evaluate_once(saves, {"trial": objects}).withColumn("trial", only_object)
 
 
 def rejection() -> Column:

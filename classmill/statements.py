@@ -10,6 +10,10 @@ import re
 from pathlib import Path
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in Path(__file__).parent.rglob("*.sql")}
+
+
 def statement(name: str) -> str:
     """The statement in `name.sql`, with the statements that it builds on filled in as subqueries."""
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")

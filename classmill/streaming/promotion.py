@@ -16,7 +16,6 @@ from classmill.sources.model_store import open_model
 from classmill.sources.tables import read_if_written, stream_table
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
 from classmill.streaming.sinks import append_batch, bucket_of, quarantine_batch, replacing, upsert
-from classmill.tasks import spread
 from classmill.workspace import cached, output_folder
 
 
@@ -37,7 +36,7 @@ def stream_score_employee_files(
     network = share_model(spark, stored.network)
 
     def write(files: DataFrame, batch_id: int) -> None:
-        with cached(check_staff_lines(spread(files, "path"))) as lines:
+        with cached(check_staff_lines(files)) as lines:
             valid = quarantine_batch(lines, out_dir, ["path", "line"], batch_id)
             scores = predict_score(valid.select("path", ID, stored.input_vector().alias("features")), network)
             append_batch(scores.withColumn("predicted", apply_threshold(F.col("score"))), f"{out_dir}/scores", batch_id)

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 
 FILES_PER_BATCH = 1000
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # A repeat may arrive however late, so the keys seen are kept for good. They belong on disk, not on the heap.
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(
@@ -34,13 +38,14 @@ def run_stream(
         .foreachBatch(write_batch)
     )
     conf = stream.sparkSession.conf
-    chosen = conf.get(STATE_STORE, None)
-    conf.set(STATE_STORE, chosen or ON_DISK)
+    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     try:
+        for key in unset:
+            conf.set(key, STATE_SETTINGS[key])
         query = writer.start()
     finally:
-        if not chosen:
-            conf.unset(STATE_STORE)
+        for key in unset:
+            conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -49,12 +49,18 @@ def task_count(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy them. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *keys)
+def spread(scan: DataFrame, *keys: str, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan out to all cores unless it has more than `splits_per_core`. Large scans are left alone."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan if splits > splits_per_core * cores else scan.repartition(max(cores, splits), *keys)
+
+
+def spread_contents(scan: DataFrame, *keys: str) -> DataFrame:
+    """`spread` for the lines or records of whole files, one of which may hold much of a table.
+
+    A file has 2 GB at most, which is 16 ordinary splits, so beyond that many per core it delays nothing.
+    """
+    return spread(scan, *keys, splits_per_core=16)
 
 
 def rebatch(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:

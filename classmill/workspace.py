@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +62,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some aggregates over the table without another pass."""
+    observation = Observation()
+    table = materialize(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return table, observation.get
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost blocks are recomputed from its lineage."""

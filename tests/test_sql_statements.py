@@ -1,16 +1,26 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every batch job that has a SQL statement returns what the statement does."""
 
 import pytest
 
-from classmill.plans.evaluation import image_runs, learning_curves, promotion_runs
-from classmill.plans.staff import exports, features, profile, rebalancing
-from classmill.plans.trials import searches
+from classmill.catalog import JOBS
+from classmill.statements import statement_names
+from tests.made_up import write_odd_tables
 from tests.support import assert_matches_sql
-import inspect, pathlib, classmill
-names = {p.stem for p in pathlib.Path(classmill.__file__).parent.rglob("*.sql")}
-JOBS = [f for m in (image_runs, learning_curves, promotion_runs, exports, features, profile, rebalancing, searches) for n, f in inspect.getmembers(m, inspect.isfunction) if f.__module__ == m.__name__ and n in names]
 
+STATED = [name for name in JOBS if name in statement_names()]
+NEED_OTHER_TABLES = ("employee_csv", "model_", "pet_", "stream_")
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), job.__name__, data_dir)
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(spark, tiny_dir, name):
+    assert_matches_sql(JOBS[name](spark, tiny_dir), name, tiny_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith(NEED_OTHER_TABLES)])
+def test_job_matches_its_statement_on_odd_rows_when_planned_as_if_large(spark, odd_dir, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
