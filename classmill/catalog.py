@@ -92,6 +92,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         flowers.flower_augment,
         flowers.flower_embeddings,
         flowers.flower_predict_unlabelled,
+        flowers.flower_evaluate_model,
         flowers.flower_head_training,
         flowers.flower_transfer_learning,
         digits.digit_folder_load,

@@ -51,8 +51,16 @@ def class_measures(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def weighted_metrics(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall and F1, averaged over the classes by their support."""
-    return class_measures(cases, by).groupBy(*by).agg(*[_by_support(name).alias(name) for name in MEASURES])
+    """The number of `cases`, accuracy, and precision, recall and F1 averaged over the classes by support."""
+    return (
+        class_measures(cases, by)
+        .groupBy(*by)
+        .agg(
+            F.sum("support").alias("cases"),
+            (F.sum("hits") / F.sum("support")).alias("accuracy"),
+            *[_by_support(name).alias(name) for name in MEASURES],
+        )
+    )
 
 
 def classification_report(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:

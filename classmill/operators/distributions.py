@@ -1,4 +1,7 @@
-"""The tables behind histograms, density curves and box plots. Null and NaN are missing."""
+"""The tables behind histograms, density curves and box plots. Null and NaN are missing.
+
+Whatever is broadcast here has one row per column or per curve.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,9 @@ from classmill.operators.quantiles import QUARTILES, column_quantiles
 from classmill.operators.relational import filter_outside, melt
 from classmill.workspace import materialize
 
+# Beyond this many bandwidths, a Gaussian kernel is exactly 0 in double precision.
+KERNEL_REACH = 40
+
 
 def histogram(
     df: DataFrame, columns: Sequence[str], bins: int = 20, subsets: Mapping[str, Column] | None = None
@@ -67,7 +73,7 @@ def kde(
 
     centres = counts.groupBy(*curve).agg((F.sum(value * count) / F.sum(count)).alias("mean"))
     variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)
-    bandwidths = (
+    bandwidths = materialize(
         counts.join(F.broadcast(centres), curve)
         .groupBy(*curve)
         .agg(F.when(varies(value), F.sqrt(variance) * F.sum(count) ** -0.2).alias("bandwidth"))
@@ -75,15 +81,20 @@ def kde(
         .join(_spans(df, columns), "column_name")
     )
 
-    span, bandwidth = F.col("high") - F.col("low"), F.col("bandwidth")
-    distance = (F.col("x") - value) / bandwidth
-    density = count * F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(2 * math.pi))
-    return (
+    low, bandwidth = F.col("low"), F.col("bandwidth")
+    span = F.col("high") - low
+    x = low + F.col("point") * span / (points - 1)
+    kernel = F.exp(-(((x - value) / bandwidth) ** 2) / 2) / (bandwidth * math.sqrt(2 * math.pi))
+    ends = [(value + side * KERNEL_REACH * bandwidth - low) / span * (points - 1) for side in (-1, 1)]
+    heights = (
         counts.join(F.broadcast(bandwidths), curve)
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("x", F.col("low") + F.col("point") * span / (points - 1))
-        .groupBy(*curve, "point", "x")
-        .agg(zero_if_negligible(F.sum(density * span / bins)).alias("height"))
+        .withColumn("point", F.explode(F.sequence(*[clip(end, 0, points - 1).cast("int") for end in ends])))
+        .groupBy(*curve, "point")
+        .agg(F.sum(count * kernel * span / bins).alias("height"))
+    )
+    all_points = bandwidths.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return all_points.join(heights, [*curve, "point"], "left").select(
+        *curve, "point", x.alias("x"), zero_if_negligible(F.zeroifnull("height")).alias("height")
     )
 
 

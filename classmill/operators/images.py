@@ -58,25 +58,19 @@ def decode_images(df: DataFrame, content: Column | str, image_format: str, chann
 
 
 def transform_pictures(df: DataFrame, steps: Sequence[PictureStep] = (), as_bytes: bool = False) -> DataFrame:
-    """Apply `steps` to every picture. `pixels` becomes floats, or stays bytes if the steps keep whole levels."""
+    """Apply `steps` to every picture that is not null.
 
-    def finished(batch: pa.RecordBatch, pictures: list[np.ndarray]) -> pa.RecordBatch:
-        if as_bytes:
-            pixels = pa.array([picture.astype(np.uint8, casting="safe").tobytes() for picture in pictures])
-        else:
-            pixels = to_lists(pictures, np.float32)
-        heights, widths = (pa.array([picture.shape[axis] for picture in pictures], pa.int32()) for axis in (0, 1))
-        changed = {"height": heights, "width": widths, "pixels": pixels}
-        return pa.record_batch({name: changed.get(name, batch[name]) for name in batch.schema.names})
+    `pixels` becomes floats or, for steps that yield bytes, stays binary if `as_bytes` is set.
+    """
 
     def transform(batches: Batches) -> Batches:
         for batch in batches:
             pictures, values = [], 0
             for done, picture in enumerate(read_pictures(batch, steps), start=1):
                 pictures.append(picture)
-                values += picture.size
+                values += 0 if picture is None else picture.size
                 if values >= VALUES_PER_BATCH or done == batch.num_rows:
-                    yield finished(batch[done - len(pictures) : done], pictures)
+                    yield _with_pictures(batch[done - len(pictures) : done], pictures, as_bytes)
                     pictures, values = [], 0
 
     schema = df.withColumn("pixels", F.lit(None).cast("binary" if as_bytes else "array<float>")).schema
@@ -139,3 +133,18 @@ def pack_tensor(channels: Sequence[int] = (0, 1, 2), crop: int | None = None) ->
 def global_average_pool() -> PictureStep:
     """Reduce a picture or feature map to one pixel, the mean of each channel."""
     return PictureStep(lambda picture: picture.mean(axis=(0, 1), keepdims=True, dtype=np.float64))
+
+
+def _with_pictures(batch: pa.RecordBatch, pictures: list[np.ndarray | None], as_bytes: bool) -> pa.RecordBatch:
+    def column(value: Callable[[np.ndarray], object], kind: pa.DataType) -> pa.Array:
+        return pa.array([None if picture is None else value(picture) for picture in pictures], kind)
+
+    def to_bytes(picture: np.ndarray) -> bytes:
+        return picture.astype(np.uint8, casting="safe").tobytes()
+
+    changed = {
+        "height": column(lambda picture: picture.shape[0], pa.int32()),
+        "width": column(lambda picture: picture.shape[1], pa.int32()),
+        "pixels": column(to_bytes, pa.binary()) if as_bytes else to_lists(pictures, np.float32),
+    }
+    return pa.record_batch({name: changed.get(name, batch[name]) for name in batch.schema.names})

@@ -68,7 +68,7 @@ def predict(df: DataFrame, model: Network | OnnxModel | Broadcast, **outputs: In
         run, dtype = _runner(shared.value)
         for batch in batches:
             for part in rebatch([batch], ROWS_PER_BATCH):
-                scored = {name: _outputs(run, inputs.stacks(part, dtype), len(part)) for name, inputs in outputs.items()}
+                scored = {name: _outputs(run, way.stacks(part, dtype), len(part)) for name, way in outputs.items()}
                 yield pa.record_batch({name: part[name] for name in kept_names} | scored)
 
     added = dict.fromkeys(outputs, F.lit(None).cast("array<double>"))

@@ -33,6 +33,8 @@ from classmill.tasks import Batches, map_batches, rebatch
 # What one task, or the application itself, takes in when the shards' results are added up.
 MAX_MERGE_BYTES = 256 << 20
 MAX_MERGE_PARTS = 64
+# Mini-batches in one task, which bounds the work that a lost executor takes with it.
+MAX_STEPS = 10_000
 BATCHES_PER_TALLY = 16
 SUMS = "learner int, tallies binary, state binary"
 
@@ -95,8 +97,8 @@ class Trainer:
     and are read through `augmented` if that is given. Validation rows may have a `batch` number, for
     batches of `batch_size`, which adds the metric `val_batch_f1`.
 
-    There are as many shards as cores, but no more than leave each about `min_steps` mini-batches per epoch,
-    because an average over shards that have hardly moved learns slowly.
+    There are as many shards as cores, as long as that leaves each between about `min_steps` and `MAX_STEPS`
+    mini-batches per epoch. An average over shards that have hardly moved would learn slowly.
     """
 
     def __init__(
@@ -113,8 +115,8 @@ class Trainer:
         self.spark, self.keys, self.seed = train.sparkSession, list(keys), seed
         self.task = _ShardTask(inputs, augmented or inputs, batch_size, seed)
         self.train_rows, self.has_batches = train.count(), "batch" in val.columns
-        worthwhile = math.ceil(self.train_rows / (min_steps * batch_size))
-        self.shards = max(2, min(worthwhile, self.spark.sparkContext.defaultParallelism))
+        steps, cores = self.train_rows / batch_size, self.spark.sparkContext.defaultParallelism
+        self.shards = math.ceil(max(2, min(cores, steps / min_steps), steps / MAX_STEPS))
 
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
         batch = F.col("batch") if self.has_batches else F.xxhash64(*keys)

@@ -15,4 +15,5 @@ SELECT run_id, 'weighted', sum(precision * support) / sum(support), sum(recall *
        sum(f1 * support) / sum(support), sum(support)::BIGINT
 FROM classes GROUP BY run_id
 UNION ALL
-SELECT run_id, 'accuracy', sum(cases) / sum(support) AS share, share, share, sum(support)::BIGINT FROM cells GROUP BY run_id
+SELECT run_id, 'accuracy', sum(cases) / sum(support) AS share, share, share, sum(support)::BIGINT
+FROM cells GROUP BY run_id

@@ -3,5 +3,5 @@ WITH decided AS (
            if(isnan(score), NULL, score > 0.5)::INT AS predicted
     FROM promotion_scores LEFT JOIN employees USING (employee_id)
 )
-SELECT *, CASE WHEN label = predicted THEN 't' WHEN label <> predicted THEN 'f' END || if(predicted = 1, 'p', 'n') AS outcome
+SELECT *, CASE label = predicted WHEN true THEN 't' WHEN false THEN 'f' END || if(predicted = 1, 'p', 'n') AS outcome
 FROM decided

@@ -10,6 +10,7 @@ WITH compared AS (
     FROM counts WINDOW up AS (PARTITION BY run_id, split_name ORDER BY i)
 )
 SELECT run_id, split_name,
-       coalesce(sum(slope * (lower_t - t + (t - slope * p) * if(p = 0, 0, ln(lower_p / p)))) / nullif(max(positives), 0), 0)
+       coalesce(sum(slope * (lower_t - t + (t - slope * p) * if(p = 0, 0, ln(lower_p / p))))
+                / nullif(max(positives), 0), 0)
            AS pr_area
 FROM steps GROUP BY run_id, split_name

@@ -20,13 +20,13 @@ from classmill.operators.training import Learner, Trainer
 from classmill.plans.outputs import write_training
 from classmill.sources.folders import folder_at, read_files
 from classmill.sources.model_store import open_model
-from classmill.sources.sinks import accepted, quarantine, quarantining, write_table
+from classmill.sources.sinks import accepted, quarantine, write_checked
 from classmill.sources.tables import read_table
 from classmill.tasks import spread
 from classmill.workspace import materialize, output_folder
 
 SIDE = 28
-EPOCHS = 5
+EPOCHS, FINE_TUNING_EPOCHS = 5, 10
 TENSORS = Pictures([normalize_pixels("unit")])
 
 PATH_PATTERN = r"\A(train|test)/[0-9]/[^/]+\.png\z"
@@ -38,14 +38,15 @@ CLOSING_CHUNK = b"\0\0\0\0IEND\xae\x42\x60\x82"
 def check_digit_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Every file with its `split_name`, `label` and picture, or the `reason` why it is unusable."""
     files = read_files(spark, files_dir) if files_dir else spread(read_table(spark, data_dir, "digit_files"), "path")
-    content, well_placed = F.col("content"), F.col("path").rlike(PATH_PATTERN)
-    reason = (
-        F.when(~well_placed, "unexpected_path")
-        .when(F.col("pixels").isNull() | ~F.contains(content, F.lit(CLOSING_CHUNK)), "not_a_complete_gray_png")
-        .when(F.substring(content, 17, len(EXPECTED_HEADER)) != F.lit(EXPECTED_HEADER), "wrong_size_or_depth")
+    content, label = F.col("content"), folder_at(2).try_cast("int")
+    plain_fault = (
+        F.when(~F.col("path").rlike(PATH_PATTERN), "unexpected_path")
+        .when(~F.contains(content, F.lit(CLOSING_CHUNK)), "not_a_complete_png")
+        .when(F.substring(content, 17, len(EXPECTED_HEADER)) != F.lit(EXPECTED_HEADER), "not_28x28_gray")
     )
-    return decode_images(files, F.when(well_placed, content), "png", channels=1).select(
-        "path", folder_at(1).alias("split_name"), folder_at(2).try_cast("int").alias("label"), *PICTURE, reason.alias("reason")
+    reason = plain_fault.when(F.col("pixels").isNull(), "undecodable")
+    return decode_images(files, F.when(plain_fault.isNull(), content), "png", channels=1).select(
+        "path", folder_at(1).alias("split_name"), label.alias("label"), *PICTURE, reason.alias("reason")
     )
 
 
@@ -54,12 +55,11 @@ def digit_folder_load(
 ) -> DataFrame:
     """Load the usable files as labelled tensors of 784 values in 0..1.
 
-    Writes `tensors`, divided by split, and the other files' paths to `quarantine`.
+    Writes `tensors/usable=true`, divided by split, and the other files' paths to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "digit_folder_load")
-    with quarantining(check_digit_files(spark, data_dir, files_dir), out_dir, ["path"]) as usable:
-        tensors = transform_pictures(usable, TENSORS.steps).drop("height", "width")
-        return write_table(tensors, f"{out_dir}/tensors", ["split_name"])
+    tensors = transform_pictures(check_digit_files(spark, data_dir, files_dir), TENSORS.steps)
+    return write_checked(tensors.drop("height", "width"), out_dir, "tensors", ["path"], ["split_name"])
 
 
 def digit_epoch_batches(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,11 @@ def digit_epoch_batches(spark: SparkSession, data_dir: str, files_dir: str | Non
 
 
 def digit_predict(
-    spark: SparkSession, data_dir: str, files_dir: str | None = None, model: str = "digits_net", store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str | None = None,
+    model: str = "digits_net",
+    store: str | None = None,
 ) -> DataFrame:
     """The ten class probabilities that a stored model gives to every usable file, and the likeliest digit."""
     pictures = accepted(check_digit_files(spark, data_dir, files_dir)).drop("split_name")
@@ -88,7 +92,7 @@ def digit_classifier_training(
     `digits_trained` in `models`.
     """
     out_dir = output_folder(spark, out_dir, "digit_classifier_training")
-    train, test = _splits(spark, data_dir, out_dir, files_dir)
+    train, test = _splits(check_digit_files(spark, data_dir, files_dir), out_dir)
     blocks, width = convolution_blocks(SIDE)
     top = [dropout(0.5), Layer("flatten"), dense(width, 512, "relu"), dense(512, 10, "softmax")]
     learner = Learner(new_network([*blocks, *top]))
@@ -101,25 +105,37 @@ def digit_classifier_training(
 def digit_fine_tune(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Train only the dense layers of `digits_net` for ten epochs; returns each test file's loss before and after.
+    """Train only the dense layers of `digits_net`; returns each test file's loss before and after ten epochs.
 
-    Writes `quarantine`, `history` and the model `digits_net_tuned` in `models`.
+    The frozen layers see every picture once, and the epochs run on their outputs. Writes `quarantine`,
+    `history` and the model `digits_net_tuned` in `models`.
     """
     out_dir = output_folder(spark, out_dir, "digit_fine_tune")
-    train, test = _splits(spark, data_dir, out_dir, files_dir)
     stored = open_model(spark, data_dir, "digits_net").network
-    frozen = [layer.kind for layer in stored.layers].index("dense")
-    learner = Learner(stored, learning_rate=1e-4, frozen_layers=frozen)
-    with Trainer(train, test, ["path"], TENSORS) as trainer:
-        trainer.fit([learner], 10)
-    write_training(spark, out_dir, [Model("digits_net_tuned", "digits", learner.trained)], {"fine_tune": learner})
-
-    loss = categorical_cross_entropy(F.col("label"), F.col("probs"))
-    before = predict(test, stored, probs=TENSORS).select("path", "label", loss.alias("loss_before"))
-    after = predict(test, learner.trained, probs=TENSORS).withColumns(top_class(F.col("probs")))
-    return before.join(after.select("path", loss.alias("loss_after"), "predicted"), "path")
+    depth = next(index for index, layer in enumerate(stored.layers) if layer.kind in ("dropout", "dense"))
+    frozen, top = split_network(stored, depth)
+    flattened = stack_networks(frozen, new_network([Layer("flatten")]))
+    encoded = predict(check_digit_files(spark, data_dir, files_dir), flattened, features=TENSORS)
+    train, test = _splits(encoded, out_dir)
+
+    learner = Learner(top, learning_rate=1e-4)
+    with Trainer(train, test, ["path"]) as trainer:
+        trainer.fit([learner], FINE_TUNING_EPOCHS)
+    tuned = Model("digits_net_tuned", "digits", stack_networks(frozen, learner.trained))
+    write_training(spark, out_dir, [tuned], {"fine_tune": learner})
+
+    scored = predict(test.withColumn("copy", F.col("features")), top, before=Vectors("copy"))
+    scored = predict(scored, learner.trained, after=Vectors())
+    label, before, after = F.col("label"), F.col("before"), F.col("after")
+    return scored.select(
+        "path",
+        label,
+        categorical_cross_entropy(label, before).alias("loss_before"),
+        categorical_cross_entropy(label, after).alias("loss_after"),
+        top_class(after)["predicted"].alias("predicted"),
+    )
 
 
-def _splits(spark: SparkSession, data_dir: str, out_dir: str, files_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    usable = quarantine(materialize(check_digit_files(spark, data_dir, files_dir)), out_dir, ["path"])
-    return tuple(in_split(usable, name).drop("split_name") for name in ("train", "test"))
+def _splits(checked: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    usable = quarantine(materialize(checked), out_dir, ["path"])
+    return in_split(usable, "train").drop("split_name"), in_split(usable, "test").drop("split_name")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from classmill.functions.decisions import top_class
 from classmill.kernels.network import Network
 from classmill.operators.augmentation import augment, random_contrast, random_flip, random_rotate, random_zoom
-from classmill.operators.class_metrics import accuracy, weighted_metrics
+from classmill.operators.class_metrics import weighted_metrics
 from classmill.operators.images import PICTURE, decode_images, enlarge_to, transform_pictures
 from classmill.operators.inputs import Pictures, Vectors
 from classmill.operators.networks import backbone_of, softmax_head, stack_networks
@@ -28,8 +28,8 @@ from classmill.plans.outputs import write_reports, write_training
 from classmill.sources.folders import folder_at, read_files
 from classmill.sources.model_store import open_model
 from classmill.sources.records import parse_examples, read_records, shard_report
-from classmill.sources.sinks import accepted, quarantine, quarantining, write_table
-from classmill.sources.tables import read_table
+from classmill.sources.sinks import accepted, quarantine, write_checked, write_table
+from classmill.sources.tables import read_if_written, read_table
 from classmill.tasks import spread_contents
 from classmill.workspace import materialize, output_folder
 
@@ -88,14 +88,13 @@ def flower_record_parse(
 ) -> DataFrame:
     """Turn every complete record into a typed row with a status; the images are not decoded yet.
 
-    Writes the good ones to `records`, divided by split, and the others to `quarantine`.
+    Writes the good ones to `records/usable=true`, divided by split, and the others to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "flower_record_parse")
     records = parse_records(read_shards(spark, data_dir, files_dir))
     checked = records.withColumn("reason", F.nullif("status", F.lit("ok")))
-    with quarantining(checked, out_dir, records.columns) as good:
-        written = write_table(good, f"{out_dir}/records", ["split_name"])
-    return written.unionByName(spark.read.schema(records.schema).parquet(f"{out_dir}/quarantine"))
+    good = write_checked(checked, out_dir, "records", records.columns, ["split_name"])
+    return good.union(read_if_written(spark, f"{out_dir}/quarantine", records.schema))
 
 
 def flower_decode_images(
@@ -103,11 +102,11 @@ def flower_decode_images(
 ) -> DataFrame:
     """Decode every usable record, at its own size, to RGB values in 0..255.
 
-    Writes `pictures`, divided by split, and the unusable records to `quarantine`.
+    Writes `pictures/usable=true`, divided by split, and the unusable records to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "flower_decode_images")
-    with quarantining(check_pictures(read_shards(spark, data_dir, files_dir)), out_dir, RECORD) as usable:
-        return write_table(transform_pictures(usable), f"{out_dir}/pictures", ["split_name"])
+    pictures = transform_pictures(check_pictures(read_shards(spark, data_dir, files_dir)))
+    return write_checked(pictures, out_dir, "pictures", RECORD, ["split_name"])
 
 
 def flower_class_weights(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
@@ -130,7 +129,7 @@ def flower_embeddings(
 ) -> DataFrame:
     """Run every usable picture through the frozen backbone of `flowers_net`.
 
-    Writes `embeddings`, divided by split, and the unusable records to `quarantine`.
+    Writes `embeddings/usable=true`, divided by split, and the unusable records to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "flower_embeddings")
     model = open_model(spark, data_dir, "flowers_net")
@@ -138,7 +137,11 @@ def flower_embeddings(
 
 
 def flower_predict_unlabelled(
-    spark: SparkSession, data_dir: str, files_dir: str | None = None, model: str = "flowers_net", store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str | None = None,
+    model: str = "flowers_net",
+    store: str | None = None,
 ) -> DataFrame:
     """Name the flower in every usable test record with a stored model."""
     stored = open_model(spark, data_dir, model, store)
@@ -148,6 +151,19 @@ def flower_predict_unlabelled(
     return named.select(*RECORD, "predicted", "class_name", "confidence")
 
 
+def flower_evaluate_model(
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str | None = None,
+    model: str = "flowers_net",
+    store: str | None = None,
+) -> DataFrame:
+    """A stored model's accuracy and support-weighted precision, recall and F1 on the validation records."""
+    stored = open_model(spark, data_dir, model, store)
+    pictures = accepted(check_pictures(read_shards(spark, data_dir, files_dir, "val")))
+    return weighted_metrics(_decide(pictures, _fastest(stored, "probs", stored.network), AS_STORED), ["split_name"])
+
+
 def flower_head_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
@@ -183,24 +199,27 @@ def flower_transfer_learning(
     depth = len(backbone.layers)
 
     with Trainer(train, val, RECORD, AS_STORED, Pictures([*AS_STORED.steps, *AUGMENTATION])) as trainer:
-        head = Learner(stack_networks(backbone, softmax_head(backbone, CLASSES)), frozen_layers=depth, watch=UNTIL_PLATEAU)
+        classifier = stack_networks(backbone, softmax_head(backbone, CLASSES))
+        head = Learner(classifier, frozen_layers=depth, watch=UNTIL_PLATEAU)
         trainer.fit([head], HEAD_EPOCHS)
         frozen = max(0, depth - TUNED_LAYERS)
         tuned = Learner(head.trained, learning_rate=1e-4, frozen_layers=frozen, watch=UNTIL_PLATEAU, epoch=head.epoch)
         trainer.fit([tuned], TOTAL_EPOCHS)
-    write_training(spark, out_dir, [Model("flowers_tuned", "flowers", tuned.trained)], {"fit": head, "fine_tune": tuned})
+    model = Model("flowers_tuned", "flowers", tuned.trained)
+    write_training(spark, out_dir, [model], {"fit": head, "fine_tune": tuned})
 
-    predictions = write_table(_decide(in_split(pictures, "val", "test"), tuned.trained, AS_STORED), f"{out_dir}/predictions")
-    cases, split = in_split(predictions, "val"), ["split_name"]
-    write_table(accuracy(cases, split).join(weighted_metrics(cases, split), split), f"{out_dir}/metrics")
+    predictions = _decide(in_split(pictures, "val", "test"), model.network, AS_STORED)
+    predictions = write_table(predictions, f"{out_dir}/predictions")
+    cases = in_split(predictions, "val")
+    write_table(weighted_metrics(cases, ["split_name"]), f"{out_dir}/metrics")
     write_reports(cases, out_dir)
     return predictions
 
 
 def _publish_embeddings(shards: DataFrame, model: Model, out_dir: str) -> DataFrame:
     backbone = _fastest(model, "embedding", backbone_of(model.network))
-    with quarantining(extract_features(check_pictures(shards), backbone, AS_STORED), out_dir, RECORD) as usable:
-        return write_table(usable, f"{out_dir}/embeddings", ["split_name"])
+    embedded = extract_features(check_pictures(shards), backbone, AS_STORED)
+    return write_checked(embedded, out_dir, "embeddings", RECORD, ["split_name"])
 
 
 def _fastest(model: Model, output: str, layers: Network) -> Network | OnnxModel:

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::TEXT FROM $staff_rows) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT * FROM (SELECT COLUMNS(*)::TEXT FROM $staff_rows)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), gaps AS (
     SELECT column_name, count(*) AS row_count, count(cell) AS filled_count,
            100 * (count(*) - count(cell)) / count(*) AS missing_percent, count(DISTINCT cell) <= 1 AS is_constant

@@ -6,9 +6,10 @@ Every job reads the `employee_files` table, or the `*.csv` files under the folde
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classmill.sources.csv_exports import infer_column_types, parse_exports, read_exports
-from classmill.sources.sinks import quarantining, write_table
+from classmill.sources.sinks import write_checked
 from classmill.sources.tables import EMPLOYEE_COLUMNS, read_table
 from classmill.workspace import output_folder
 
@@ -28,12 +29,12 @@ def employee_csv_ingest(
 ) -> DataFrame:
     """Load the CSV exports into a typed table: one row per valid line, with the path of its file.
 
-    Writes `employees`, and the other lines to `quarantine` with their text and the reason.
+    Writes `employees/usable=true`, and the other lines to `quarantine` with their text and the reason.
     """
     out_dir = output_folder(spark, out_dir, "employee_csv_ingest")
     lines = check_staff_lines(staff_exports(spark, data_dir, files_dir))
-    with quarantining(lines, out_dir, ["path", "line"]) as valid:
-        return write_table(valid.drop("line"), f"{out_dir}/employees")
+    lines = lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return write_checked(lines, out_dir, "employees", ["path", "line"]).drop("line")
 
 
 def employee_csv_column_types(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ WITH train AS (SELECT * FROM $filled_staff WHERE split_name = 'train'), numbers
            is_promoted AS b
     FROM train
 ), strengths AS (
-    SELECT feature, 'pearson' AS measure, nullif(corr(x, label), 'NaN'::DOUBLE) AS strength FROM numbers GROUP BY feature
+    SELECT feature, 'pearson' AS measure, nullif(corr(x, label), 'NaN'::DOUBLE) AS strength
+    FROM numbers GROUP BY feature
     UNION ALL
     SELECT column_a, 'cramers_v', cramers_v FROM $chi_square_of_pairs
 )

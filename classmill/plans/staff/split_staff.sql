@@ -1,7 +1,8 @@
 -- Each employee once, with the stratified 72/8/20 split. With two labels, sharing by largest remainder
 -- is the same as rounding the share of label 0 half up.
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY is_promoted ORDER BY md5('42:split:' || employee_id), employee_id) AS place,
+    SELECT *,
+           row_number() OVER (PARTITION BY is_promoted ORDER BY md5('42:split:' || employee_id), employee_id) AS place,
            count(*) OVER () AS n, count(*) FILTER (is_promoted = 0) OVER () AS zeros
     FROM (SELECT DISTINCT * FROM $staff_rows)
 ), sized AS (

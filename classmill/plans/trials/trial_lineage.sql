@@ -1,5 +1,6 @@
 WITH RECURSIVE trials AS $trial_store_load, chains AS (
-    SELECT search_name, trial_id, trial_id AS root_trial_id, 0 AS ancestors, final_epoch - initial_epoch AS chain_epochs,
+    SELECT search_name, trial_id, trial_id AS root_trial_id, 0 AS ancestors,
+           final_epoch - initial_epoch AS chain_epochs,
            score, score AS root_score, parent_trial_id, round_index
     FROM trials
     UNION ALL

@@ -63,7 +63,8 @@ def parse_exports(
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header column: the lines that fit the header, their filled values and narrowest type."""
-    lines = _split_lines(_with_header(files).select("path", "header", F.posexplode_outer("lines").alias("number", "line")))
+    numbered = F.posexplode_outer("lines").alias("number", "line")
+    lines = _split_lines(_with_header(files).select("path", "header", numbered))
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = lines.select("path", fitting.alias("fields"), F.posexplode("header").alias("place", "column_name"))
 

@@ -108,7 +108,8 @@ def _checked(models: DataFrame) -> DataFrame:
         return ~_has_weights(layer) | (kernel_fits & bias_fits).eqNullSafe(True)
 
     complaint = F.concat(F.lit("a tensor does not fit its shape in model "), F.col("model_name"))
-    return models.withColumn("layers", F.when(F.forall("layers", fits), F.col("layers")).otherwise(F.raise_error(complaint)))
+    layers = F.when(F.forall("layers", fits), F.col("layers")).otherwise(F.raise_error(complaint))
+    return models.withColumn("layers", layers)
 
 
 def _shape_after(layer: Column, shape: Column) -> Column:

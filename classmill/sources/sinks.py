@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.workspace import cached
-
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` and return it as read back."""
@@ -28,11 +25,18 @@ def quarantine(checked: DataFrame, out_dir: str, columns: Sequence[str]) -> Data
     return checked.where(~rejected).drop("reason")
 
 
-@contextmanager
-def quarantining(checked: DataFrame, out_dir: str, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """`quarantine` for rows that are costly to check: inside the block they are computed only once."""
-    with cached(checked):
-        yield quarantine(checked, out_dir, columns)
+def write_checked(
+    checked: DataFrame, out_dir: str, name: str, columns: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write rows that are costly to check in a single pass, and return the usable ones as read back.
+
+    The usable rows form the table `<out_dir>/<name>/usable=true`. The others land beside it, from where
+    their `columns` are copied to the quarantine.
+    """
+    marked = checked.withColumn("usable", F.col("reason").isNull())
+    written = write_table(marked, f"{out_dir}/{name}", ["usable", *partition_by])
+    quarantine(written.where(~F.col("usable")), out_dir, columns)
+    return written.where("usable").drop("usable", "reason")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -72,6 +72,10 @@ def stored_model(data_dir, name):
     return next(row for row in input_rows(data_dir, "stored_models") if row["model_name"] == name)
 
 
+def class_names(data_dir, task):
+    return {row["class_index"]: row["class_name"] for row in input_rows(data_dir, "class_names") if row["task"] == task}
+
+
 def runner(model, until=None):
     """A function from one example to the output of a model row's layers."""
     layers = [layer | {"kernel": np.reshape(layer["kernel"] or [], layer["shape"] or 0)} for layer in model["layers"]]

@@ -53,7 +53,9 @@ def export_line(employee_id, **changes):
     return ",".join(map(str, (employee(employee_id) | changes).values()))
 
 
-def trial_save(save_id, search, trial_id, *, attempt=0, saved=0, max_epochs=30, score=0.3, status="COMPLETED", **values):
+def trial_save(
+    save_id, search, trial_id, *, attempt=0, saved=0, max_epochs=30, score=0.3, status="COMPLETED", **values
+):
     schedule = {"bracket": 2, "round": 0, "initial_epoch": 0, "epochs": 4}
     schedule |= {key: values.pop(key) for key in schedule if key in values}
     if "parent" in values:

@@ -30,17 +30,19 @@ def test_draws_are_uniform_independent_and_tied_to_the_key(spark):
 
 def test_pet_variants_are_what_their_draws_give(spark, tiny_dir):
     photos = {row["photo_id"]: brute_force.picture_of(row, 3) for row in input_rows(tiny_dir, "pet_photos")}
-    train = [row["photo_id"] for row in sql_result("pet_positional_split", tiny_dir).to_pylist() if row["split_name"] == "train"]
+    split = sql_result("pet_positional_split", tiny_dir).to_pylist()
+    train = sorted(row["photo_id"] for row in split if row["split_name"] == "train")
     found = rows(pets.pet_augment(spark, tiny_dir), "photo_id", "variant")
-    assert [(row["photo_id"], row["variant"]) for row in found] == [(photo, v) for photo in sorted(train) for v in (0, 1)]
+    assert [(row["photo_id"], row["variant"]) for row in found] == [(photo, v) for photo in train for v in (0, 1)]
     down, across = np.mgrid[:100, :100] - 49.5
     for row in found:
         angle, shear = np.radians([row["angle"], row["shear"]])
         x = row["shift_x"] + row["zoom_x"] * across - np.sin(shear) * row["zoom_y"] * down
         y = row["shift_y"] + np.cos(shear) * row["zoom_y"] * down
         turned = (x + 1j * y) * np.exp(1j * angle) + 49.5 + 49.5j
-        expected = brute_force.sample(brute_force.gray(brute_force.stretch(photos[row["photo_id"]], 100)), turned.real, turned.imag)
-        np.testing.assert_allclose(row["pixels"], (expected[:, ::-1] if row["flipped"] else expected).ravel(), atol=1e-6)
+        tensor = brute_force.gray(brute_force.stretch(photos[row["photo_id"]], 100))
+        expected = brute_force.sample(tensor, turned.real, turned.imag)[:, :: -1 if row["flipped"] else 1]
+        np.testing.assert_allclose(row["pixels"], expected.ravel(), atol=1e-6)
 
 
 def test_flower_variants_are_what_their_draws_give(spark, tiny_dir):
@@ -57,4 +59,5 @@ def test_flower_variants_are_what_their_draws_give(spark, tiny_dir):
             source = centre + factor * (across + 1j * down - centre)
             picture = brute_force.sample(picture, source.real, source.imag, reflect=True)
         mean = picture.mean(axis=(0, 1))
-        np.testing.assert_allclose(row["pixels"], (mean + row["contrast"] * (picture - mean)).clip(0, 255).ravel(), atol=1e-4)
+        expected = (mean + row["contrast"] * (picture - mean)).clip(0, 255)
+        np.testing.assert_allclose(row["pixels"], expected.ravel(), atol=1e-4)

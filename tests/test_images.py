@@ -32,11 +32,12 @@ DIGIT_FILES = {
     "Train/7/b.png": (DIGIT, "unexpected_path"),
     "train/17/a.png": (DIGIT, "unexpected_path"),
     "train/7/deeper/a.png": (DIGIT, "unexpected_path"),
-    "train/7/empty.png": (b"", "not_a_complete_gray_png"),
-    "train/7/half.png": (DIGIT[:400], "not_a_complete_gray_png"),
-    "train/7/nearly.png": (DIGIT[:-1], "not_a_complete_gray_png"),
-    "train/7/colour.png": (png(noise(28, 28, 3)), "not_a_complete_gray_png"),
-    "train/7/large.png": (png(noise(32, 32)), "wrong_size_or_depth"),
+    "train/7/empty.png": (b"", "not_a_complete_png"),
+    "train/7/half.png": (DIGIT[:400], "not_a_complete_png"),
+    "train/7/nearly.png": (DIGIT[:-1], "not_a_complete_png"),
+    "train/7/colour.png": (png(noise(28, 28, 3)), "not_28x28_gray"),
+    "train/7/large.png": (png(noise(32, 32)), "not_28x28_gray"),
+    "train/7/gutted.png": (DIGIT[:400] + DIGIT[-12:], "undecodable"),
 }
 
 
@@ -60,7 +61,8 @@ def test_gray_depends_on_the_channel_order(spark):
 def test_steps_run_in_order_and_update_the_size(spark):
     picture = noise(5, 3, 4)
     steps = images.pack_tensor(channels=(0, 0, 2), crop=4), images.normalize_pixels("raw"), images.global_average_pool()
-    np.testing.assert_allclose(transformed(spark, picture, *steps), [[picture[:4, :, [0, 0, 2]].mean(axis=(0, 1))]], rtol=1e-6)
+    means = picture[:4, :, [0, 0, 2]].mean(axis=(0, 1))
+    np.testing.assert_allclose(transformed(spark, picture, *steps), [[means]], rtol=1e-6)
     assert transformed(spark, picture, images.enlarge_to(4)).shape == (5, 4, 4)
 
 
@@ -91,7 +93,8 @@ def test_photos_of_any_size_become_gray_tensors(spark, tmp_path):
     photos = [noise(1, 30, 3), noise(100, 100, 3), noise(333, 41, 3)]
     usable = [(index, 1, *photo.shape[:2], photo.tobytes()) for index, photo in enumerate(photos)]
     add_file(tmp_path, "pet_photos", [*usable, (7, 0, 2, 2, None), (8, 0, 2, 2, b"short"), (9, 0, 0, 5, b"")])
-    for row, photo in zip(rows(pets.pet_prepare_tensors(spark, str(tmp_path), tmp_path / "out"), "photo_id"), photos, strict=True):
+    tensors = pets.pet_prepare_tensors(spark, str(tmp_path), tmp_path / "out")
+    for row, photo in zip(rows(tensors, "photo_id"), photos, strict=True):
         np.testing.assert_allclose(row["pixels"], brute_force.gray(brute_force.stretch(photo, 100)).ravel(), atol=1e-6)
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").select("photo_id", "reason")
     assert dict(tuples(rejected)) == {7: "no_pixels", 8: "wrong_length", 9: "empty_size"}
@@ -118,7 +121,8 @@ def test_digit_tree_loads_usable_files_and_quarantines_the_rest(spark, tmp_path,
 
 def test_inventory_and_epoch_plan_count_only_usable_pictures(spark, tmp_path):
     add_file(tmp_path, "digit_files", [(path, content) for path, (content, _) in DIGIT_FILES.items()])
-    shard = b"".join(record(example({"image": [image], "class": [c]})) for c, image in [(9, jpeg([[[5]]])), (2, jpeg([[[5]]])), (1, b"")])
+    labelled = {9: jpeg([[[5]]]), 2: jpeg([[[5]]]), 1: b""}
+    shard = b"".join(record(example({"image": [image], "class": [label]})) for label, image in labelled.items())
     add_file(tmp_path, "flower_shards", [("val/a.tfrec", shard), ("test/a.tfrec", shard)])
     add_file(tmp_path, "pet_photos", [(1, 1, 1, 2, bytes(6)), (2, 0, 1, 2, bytes(5))])
     assert tuples(image_dataset_info(spark, str(tmp_path)), "dataset", "split_name") == [

@@ -56,7 +56,7 @@ def test_the_lowest_of_the_best_thresholds_wins_and_one_half_is_the_fallback(cas
 def test_a_class_that_is_never_predicted_counts_as_zero(spark):
     cases = frame(spark, [(0, 0), (0, 0), (0, 5), (1, 0)], "label int, predicted int")
     assert tuples(class_metrics.accuracy(cases)) == [(0.5,)]
-    assert tuples(class_metrics.weighted_metrics(cases)) == [pytest.approx((0.5, 0.5, 0.5))]
+    assert tuples(class_metrics.weighted_metrics(cases)) == [pytest.approx((4, 0.5, 0.5, 0.5, 0.5))]
     report = {line: figures for line, *figures in tuples(class_metrics.classification_report(cases))}
     assert report["1"] == [0, 0, 0, 1] and report["5"] == [0, 0, 0, 0]
     assert report["macro"] == pytest.approx([2 / 9, 2 / 9, 2 / 9, 4])

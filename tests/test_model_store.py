@@ -9,15 +9,18 @@ from tests.support import frame, rows
 
 
 def small_model(name, seed):
-    return Model(name, "promotion", new_network(binary_perceptron(1, [(2, 0.5, 0.1)]), seed), [("age", 30.0, 35.0, 7.0)])
+    network = new_network(binary_perceptron(1, [(2, 0.5, 0.1)]), seed)
+    return Model(name, "promotion", network, [("age", 30.0, 35.0, 7.0)])
 
 
 def test_saving_a_model_replaces_that_model_only(spark, tmp_path):
     kept, replacement = small_model("007", 1), small_model("a/b c", 3)
     for models in ([kept, small_model("a/b c", 2)], [replacement], [replacement]):
         model_store.save_models(model_store.model_table(spark, models), str(tmp_path))
-    for loaded, saved in zip(model_store.fetch_models(model_store.load_models(spark, str(tmp_path))), [kept, replacement], strict=True):
-        assert (loaded.name, loaded.features, loaded.network.layers) == (saved.name, saved.features, saved.network.layers)
+    stored = model_store.fetch_models(model_store.load_models(spark, str(tmp_path)))
+    for loaded, saved in zip(stored, [kept, replacement], strict=True):
+        assert (loaded.name, loaded.features) == (saved.name, saved.features)
+        assert loaded.network.layers == saved.network.layers
         assert loaded.network.weights.tobytes() == saved.network.weights.tobytes()
     with pytest.raises(LookupError):
         model_store.open_model(spark, "unused", "absent", str(tmp_path))

@@ -39,7 +39,10 @@ RECORDS = [
     (record(b""), "no_image", "no_image"),
     (record(example({"image": [GRAY, GRAY], "class": [0]})), "no_image", "no_image"),
     (record(example({"image": [5], "class": [0]})), "no_image", "no_image"),
-    *[(record(example({"image": [b"?"], "class": c})), "bad_class", "ok") for c in ([], [104], [-1], [1, 2], [2**32], [b"1"])],
+    *[
+        (record(example({"image": [b"?"], "class": wrong})), "bad_class", "ok")
+        for wrong in ([], [104], [-1], [1, 2], [2**32], [b"1"])
+    ],
 ]
 
 
@@ -68,14 +71,16 @@ def test_each_record_gets_the_first_status_that_applies(spark, record_dir, tmp_p
     found = rows(flowers.flower_record_parse(spark, record_dir, tmp_path / "out"), "path", "record_index")
     test, train = found[: len(RECORDS)], found[len(RECORDS) :]
     assert [(a["status"], b["status"]) for a, b in zip(train, test)] == [tuple(statuses) for _, *statuses in RECORDS]
-    assert [(row["label"], row["image"]) for row in (train[0], test[0], train[4])] == [(103, COLOUR), (None, COLOUR), (0, b"")]
+    kept = [(row["label"], row["image"]) for row in (train[0], test[0], train[4])]
+    assert kept == [(103, COLOUR), (None, COLOUR), (0, b"")]
     bad = [row for row in found if row["status"] != "ok"]
     assert {(row["label"], row["image"]) for row in bad} == {(None, None)}
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == len(bad)
 
 
 def test_only_complete_jpegs_are_decoded_and_gray_fills_three_channels(spark, record_dir, tmp_path):
-    found = rows(flowers.flower_decode_images(spark, record_dir, tmp_path / "out").where("split_name = 'train'"), "record_index")
+    decoded = flowers.flower_decode_images(spark, record_dir, tmp_path / "out")
+    found = rows(decoded.where("split_name = 'train'"), "record_index")
     assert [(row["record_index"], row["height"], row["width"]) for row in found] == [(0, 8, 16), (1, 8, 8)]
     np.testing.assert_allclose(found[0]["pixels"], ([254, 0, 0] * 8 + [200] * 24) * 8, atol=1)
     assert found[1]["pixels"] == [60] * 192
@@ -84,4 +89,5 @@ def test_only_complete_jpegs_are_decoded_and_gray_fills_three_channels(spark, re
 
 
 def test_class_weights_count_train_records_whether_or_not_they_decode(spark, record_dir):
-    assert tuples(flowers.flower_class_weights(spark, record_dir), "label") == [(0, "zero", 4, 0.625), (103, None, 1, 2.5)]
+    weights = flowers.flower_class_weights(spark, record_dir)
+    assert tuples(weights, "label") == [(0, "zero", 4, 0.625), (103, None, 1, 2.5)]

@@ -47,7 +47,8 @@ def test_repeated_label_rows_do_not_repeat_the_rows_they_label(people):
 
 
 def test_a_common_key_is_split_over_tasks_even_after_a_grouping_by_it(spark, as_if_large):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

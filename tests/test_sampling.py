@@ -26,7 +26,8 @@ def test_narrowing_over_several_passes_finds_the_same_rows_as_sorting(spark, mon
     monkeypatch.setattr(sampling, "BUCKETS", 16)
     found = rows(sampling.stratified_split(labelled(spark, 6000, classes=3).repartition(5), "id", "label"))
     for label, sizes in {0: (1000, 400, 3600), 1: (100, 40, 360), 2: (100, 40, 360)}.items():
-        in_order = sorted((digest(f"42:split:{row['id']}"), row["split_name"]) for row in found if row["label"] == label)
+        own = [row for row in found if row["label"] == label]
+        in_order = sorted((digest(f"42:split:{row['id']}"), row["split_name"]) for row in own)
         assert [name for _, name in in_order] == ["test"] * sizes[0] + ["val"] * sizes[1] + ["train"] * sizes[2]
 
 

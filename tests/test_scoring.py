@@ -17,7 +17,8 @@ RECORD = ("path", "record_index")
 @pytest.fixture(scope="module")
 def promotion_dir(spark, tiny_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("promotion")
-    add_file(folder, "stored_models", [row for row in input_rows(tiny_dir, "stored_models") if row["task"] == "promotion"])
+    models = [row for row in input_rows(tiny_dir, "stored_models") if row["task"] == "promotion"]
+    add_file(folder, "stored_models", models)
     return add_file(folder, "employees", staff(400))
 
 
@@ -35,14 +36,16 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
 
 def test_every_employee_is_scored_once_by_every_promotion_model(spark, promotion_dir):
     employees = {row["employee_id"]: row for row in input_rows(promotion_dir, "employees")}
-    scorers = {row["model_name"]: brute_force.employee_scorer(row) for row in input_rows(promotion_dir, "stored_models")}
+    models = input_rows(promotion_dir, "stored_models")
+    scorers = {model["model_name"]: brute_force.employee_scorer(model) for model in models}
     expected = sorted((name, key, score(row)) for name, score in scorers.items() for key, row in employees.items())
     found = tuples(promotion_predict(spark, promotion_dir), "model_name", "employee_id")
     assert found == [(name, key, pytest.approx(score, rel=1e-12), int(score > 0.5)) for name, key, score in expected]
 
 
 def test_evaluation_reports_the_penalised_loss_and_training_metrics(spark, promotion_dir, tmp_path):
-    test = [row for row in sql_result("split_staff", promotion_dir).sort_by("employee_id").to_pylist() if row["split_name"] == "test"]
+    employees = sql_result("split_staff", promotion_dir).sort_by("employee_id").to_pylist()
+    test = [row for row in employees if row["split_name"] == "test"]
     labels = np.array([row["is_promoted"] for row in test])
     for index, found in enumerate(rows(promotion_evaluate_models(spark, promotion_dir))):
         model = brute_force.stored_model(promotion_dir, found.pop("model_name"))
@@ -88,15 +91,19 @@ def test_pet_scores_under_both_channel_orders(spark, tiny_dir):
 def test_onnx_file_and_layer_list_give_the_same_flower_embeddings_and_names(spark, tiny_dir):
     model = brute_force.stored_model(tiny_dir, "flowers_net")
     decoded = flowers.flower_decode_images(spark, tiny_dir)
-    pictures = {(row["path"], row["record_index"]): np.reshape(row["pixels"], (row["height"], -1, 3)) for row in rows(decoded, *RECORD)}
+    pictures = {
+        (row["path"], row["record_index"]): np.reshape(row["pixels"], (row["height"], -1, 3))
+        for row in rows(decoded, *RECORD)
+    }
     expected = list(map(brute_force.runner(model, until="global_average"), pictures.values()))
 
     backbone = backbone_of(open_model(spark, tiny_dir, "flowers_net").network)
     unpooled, _ = split_network(backbone, len(backbone.layers) - 1)
-    for embedded in (flowers.flower_embeddings(spark, tiny_dir), scoring.extract_features(decoded, unpooled, Pictures())):
+    from_layers = scoring.extract_features(decoded, unpooled, Pictures())
+    for embedded in (flowers.flower_embeddings(spark, tiny_dir), from_layers):
         np.testing.assert_allclose([row["embedding"] for row in rows(embedded, *RECORD)], expected, atol=1e-4)
 
-    names = {row["class_index"]: row["class_name"] for row in input_rows(tiny_dir, "class_names") if row["task"] == "flowers"}
+    names = brute_force.class_names(tiny_dir, "flowers")
     probs = {key: brute_force.runner(model)(picture) for key, picture in pictures.items() if key[0].startswith("test/")}
     assert probs and tuples(flowers.flower_predict_unlabelled(spark, tiny_dir), *RECORD) == [
         (*key, p.argmax(), names[p.argmax()], pytest.approx(p.max(), abs=1e-4)) for key, p in probs.items()

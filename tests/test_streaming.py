@@ -53,7 +53,7 @@ def scattered(values):
 @pytest.fixture(scope="module")
 def pet_answers(tiny_dir):
     run = brute_force.runner(brute_force.stored_model(tiny_dir, "pets_net"))
-    names = {row["class_index"]: row["class_name"] for row in input_rows(tiny_dir, "class_names") if row["task"] == "pets"}
+    names = brute_force.class_names(tiny_dir, "pets")
     answers = {}
     for row in EARLY + LATE:
         if row["app"] == "pets" and (picture := brute_force.picture_of(row, 4)) is not None:
@@ -64,7 +64,8 @@ def pet_answers(tiny_dir):
 
 @pytest.mark.parametrize("name", ["stream_latest_frame", "stream_frame_shedding"])
 def test_frame_tables_absorb_late_and_repeated_frames(spark, tmp_path, tiny_dir, name):
-    assert_matches_sql(deliver(spark, name, tmp_path, tiny_dir, "camera_frames", [EARLY, LATE + EARLY]), name, tmp_path / "in")
+    found = deliver(spark, name, tmp_path, tiny_dir, "camera_frames", [EARLY, LATE + EARLY])
+    assert_matches_sql(found, name, tmp_path / "in")
 
 
 def test_running_metrics_count_a_much_later_repeat_once(spark, tmp_path, tiny_dir):
@@ -95,7 +96,8 @@ def test_a_late_frame_never_replaces_the_live_label(spark, tmp_path, tiny_dir, p
 def test_each_requested_flower_is_answered_once_across_runs(spark, tmp_path, tiny_dir):
     found = deliver(spark, "stream_flower_on_demand", tmp_path, tiny_dir, "camera_frames", [EARLY, LATE + EARLY])
     run = brute_force.runner(brute_force.stored_model(tiny_dir, "flowers_net"))
-    probs = [run(brute_force.stretch(brute_force.picture_of(row, 4)[:400, :400, :3], 224)) for row in (EARLY[4], LATE[3])]
+    views = [brute_force.picture_of(row, 4)[:400, :400, :3] for row in (EARLY[4], LATE[3])]
+    probs = [run(brute_force.stretch(view, 224)) for view in views]
     assert tuples(found.drop("class_name"), "frame_id") == [
         (*ids, p.argmax(), pytest.approx(p.max(), rel=1e-9)) for ids, p in zip([(30, 3), (32, 2)], probs)
     ]
@@ -107,7 +109,7 @@ def test_arriving_exports_are_scored_line_by_line(spark, tmp_path, tiny_dir):
     found = deliver(spark, "stream_score_employee_files", tmp_path, tiny_dir, "employee_files", [files[1:], files[:1]])
     score = brute_force.employee_scorer(brute_force.stored_model(tiny_dir, "promotion_a"))
     expected = [
-        {"path": line["path"], "employee_id": line["employee_id"], "score": score(line), "predicted": int(score(line) > 0.5)}
+        dict(zip(found.columns, (line["path"], line["employee_id"], score(line), int(score(line) > 0.5))))
         for line in sql_result("employee_csv_ingest", tiny_dir).to_pylist()
     ]
     assert_same_rows(rows(found), expected)
@@ -137,7 +139,8 @@ def test_an_upsert_that_fails_while_replacing_a_part_loses_nothing(spark, tmp_pa
     table = f"{tmp_path}/table"
 
     def upsert(values, batch_id):
-        sinks.upsert(frame(spark, values, "key int, value string"), table, F.col("key") % 2, sinks.replacing("key"), batch_id)
+        changes = frame(spark, values, "key int, value string")
+        sinks.upsert(changes, table, F.col("key") % 2, sinks.replacing("key"), batch_id)
 
     def empty_the_part_then_fail(changes, path, partition_by):
         write_table(changes.drop("part").limit(0), f"{path}/part=1")

@@ -48,7 +48,8 @@ def test_one_step_per_shard_averages_to_a_step_along_the_weighted_gradient(spark
     with Trainer(table, table.limit(0), ["id"], batch_size=400) as trainer:
         trainer.fit([learner], 1)
     np.testing.assert_allclose(learner.trained.weights, [0.1 * 3 * 0.5 / trainer.shards] * 2, rtol=0.02)
-    assert learner.history == [{"epoch": 0, "loss": pytest.approx(3 * np.log(2)), "accuracy": 0, "precision": 0, "recall": 0, "f1": 0}]
+    nothing_found = dict.fromkeys(["accuracy", "precision", "recall", "f1"], 0)
+    assert learner.history == [{"epoch": 0, "loss": pytest.approx(3 * np.log(2)), **nothing_found}]
 
 
 def test_validation_metrics_equal_those_of_the_evaluation_operators(train, val):
@@ -78,10 +79,11 @@ def test_training_stops_after_the_patience_and_keeps_the_best_epoch(train, val):
     contrary = val.withColumn("label", 1 - F.col("label"))
     learner = fitted(train, contrary, 30, learning_rate=0.05, watch=Watch("val_loss", patience=2))
     assert learner.stopped and [epoch["epoch"] for epoch in learner.history] == [0, 1, 2]
-    np.testing.assert_array_equal(learner.trained.weights, fitted(train, contrary, 1, learning_rate=0.05).trained.weights)
+    after_one_epoch = fitted(train, contrary, 1, learning_rate=0.05)
+    np.testing.assert_array_equal(learner.trained.weights, after_one_epoch.trained.weights)
 
 
-def test_a_stopped_search_resumes_and_a_changed_one_replaces_only_its_namesake(spark, train, val, tmp_path, monkeypatch):
+def test_a_search_resumes_if_unchanged_and_else_replaces_only_its_namesake(spark, train, val, tmp_path, monkeypatch):
     search, store = Search("año 1", SPACE, lambda settings: LAYERS, max_epochs=3), str(tmp_path / "store")
     start, started = tuning._start, []
 

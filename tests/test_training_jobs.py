@@ -47,7 +47,8 @@ def test_weighted_network_beats_always_promoting_and_can_be_reloaded(spark, data
     test = rows(scored.where("split_name = 'test'"))
     assert f1(test, 0.5) >= 1.3 * f1(test, -1)
     assert np.mean([row["predicted"] for row in test if row["label"]]) >= 0.4
-    assert [epoch["epoch"] for epoch in written(spark, tmp_path, "history") if epoch["val_f1"] is not None] == list(range(30))
+    history = written(spark, tmp_path, "history", "epoch")
+    assert [epoch["epoch"] for epoch in history if epoch["val_f1"] is not None] == list(range(30))
 
     held_out = read_staff(spark, data_dir).distinct().join(scored, "employee_id", "left_semi")
     prepared = load_features(spark, f"{tmp_path}/fitted_features")(held_out)
@@ -61,7 +62,8 @@ def test_all_rebalancing_strategies_are_tested_on_the_same_employees(spark, data
     sizes, positives = split.size(), split.sum()
     assert {(row["test_rows"], row["test_positives"]) for row in found.values()} == {(sizes.test, positives.test)}
     assert (found["weighted"]["train_rows"], found["centroids"]["train_rows"]) == (sizes.train, 2 * positives.train)
-    assert min(found["weighted"]["f1"], found["oversampled"]["f1"]) >= 1.2 * 2 * positives.test / (sizes.test + positives.test)
+    always_promoting = 2 * positives.test / (sizes.test + positives.test)
+    assert min(found["weighted"]["f1"], found["oversampled"]["f1"]) >= 1.2 * always_promoting
     assert [model.name for model in saved_models(spark, tmp_path)] == sorted(found)
 
 
@@ -130,7 +132,10 @@ def test_transfer_learning_counts_epochs_through_both_phases_and_saves_a_usable_
     history = written(spark, tmp_path, "history", "epoch")
     assert [epoch["epoch"] for epoch in history] == list(range(len(history)))
     assert (history[0]["phase"], history[-1]["phase"]) == ("fit", "fine_tune")
-    again = flowers.flower_predict_unlabelled(spark, data_dir, model="flowers_tuned", store=f"{tmp_path}/models").drop("class_name")
+    named = flowers.flower_predict_unlabelled(spark, data_dir, model="flowers_tuned", store=f"{tmp_path}/models")
+    again = named.drop("class_name")
+    evaluated = flowers.flower_evaluate_model(spark, data_dir, model="flowers_tuned", store=f"{tmp_path}/models")
+    assert_same_rows(rows(evaluated), written(spark, tmp_path, "metrics"))
     assert_same_rows(rows(again), rows(found.where("label is null").select(again.columns)))
 
 

@@ -50,7 +50,8 @@ def test_trial_folders_on_disk_read_like_the_table(spark, tmp_path):
 def test_best_trials_come_in_order_of_score_then_id(spark):
     saves = [trial_save(i, "s", f"{i:04}", score=score) for i, score in enumerate([0.1, 0.5, 0.5, None, 0.2])]
     best = best_trials(trial_files.trial_table(frame(spark, saves, SCHEMAS["trial_files"])), n=3)
-    assert tuples(best.select("position", "trial_id", "candidates"), "position") == [(1, "0001", 4), (2, "0002", 4), (3, "0004", 4)]
+    found = tuples(best.select("position", "trial_id", "candidates"), "position")
+    assert found == [(1, "0001", 4), (2, "0002", 4), (3, "0004", 4)]
 
 
 def test_thirty_epochs_give_ninety_trials(spark):
