@@ -1,4 +1,7 @@
-"""Quality of class predictions: cases with a `label` and a `predicted` class, reported per group of `by`."""
+"""Quality of class predictions: cases with a `label` and a `predicted` class, reported per group of `by`.
+
+Cases are counted before anything is gathered per group, so a group's lists follow the number of classes.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.numeric import ratio
-from classmill.operators.relational import attach
+from classmill.tasks import task_count
 
 MEASURES = ("precision", "recall", "f1")
 
@@ -18,13 +21,22 @@ def accuracy(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def confusion_matrix(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`cases` per label and prediction over all classes seen on either side, empty cells included."""
-    cell = [*by, "label", "predicted"]
-    counts = cases.groupBy(*cell).agg(F.count("*").alias("cases"))
-    seen = F.array_union(F.collect_set("label"), F.collect_set("predicted"))
-    classes = counts.groupBy(*by).agg(seen.alias("classes"))
-    all_cells = classes.withColumn("label", F.explode("classes")).withColumn("predicted", F.explode("classes"))
-    return attach(all_cells.select(*cell), counts, cell, "left").fillna(0, ["cases"])
+    """`cases` per label and prediction over all classes seen on either side, empty cells included.
+
+    Only the occupied cells are shuffled; the empty ones are filled in at the very end.
+    """
+    counts = cases.groupBy(*by, "label", "predicted").count()
+    occupied = F.map_from_entries(F.collect_list(F.struct("predicted", "count")))
+    matrix_rows = counts.groupBy(*by, "label").agg(occupied.alias("occupied"))
+    seen = F.array_union(F.collect_list("label"), F.flatten(F.collect_list(F.map_keys("occupied"))))
+    matrices = matrix_rows.groupBy(*by).agg(
+        seen.alias("classes"), F.map_from_entries(F.collect_list(F.struct("label", "occupied"))).alias("matrix")
+    )
+    all_rows = matrices.withColumn("label", F.explode("classes"))
+    all_rows = all_rows.select(*by, "label", "classes", F.col("matrix")[F.col("label")].alias("occupied"))
+    all_cells = all_rows.repartition(task_count(cases), *by, "label").withColumn("predicted", F.explode("classes"))
+    count = F.zeroifnull(F.col("occupied")[F.col("predicted")])
+    return all_cells.select(*by, "label", "predicted", count.alias("cases"))
 
 
 def class_measures(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.numeric import number, ratio, varies, zero_if_negligible
+from classmill.functions.numeric import clip, number, ratio, varies, zero_if_negligible
 from classmill.operators.profiling import summarize
 from classmill.operators.quantiles import QUARTILES, column_quantiles
 from classmill.operators.relational import filter_outside, melt

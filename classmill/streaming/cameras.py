@@ -19,6 +19,7 @@ from classmill.plans.pictures.frames import SHRINK_FOR_PETS, VIEW
 from classmill.sources.model_store import open_model
 from classmill.sources.sinks import accepted
 from classmill.sources.tables import read_if_written, read_table, stream_table
+from classmill.streaming.repeats import first_deliveries
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
 from classmill.streaming.sinks import append_batch, bucket_of, quarantine_batch, replacing, upsert
 from classmill.workspace import cached, output_folder
@@ -55,7 +56,7 @@ def stream_frame_shedding(
     captured = F.unix_micros("captured_at")
     tick_start = F.timestamp_micros(captured - F.pmod(captured, F.lit(TICK_MICROSECONDS))).alias("tick_start")
     ticks = (
-        frames.dropDuplicates(["frame_id"])
+        first_deliveries(frames, ["frame_id"])
         .groupBy("camera_id", tick_start)
         .agg(F.max_by("frame_id", _age_order()).alias("frame_id"), (F.count("*") - 1).alias("skipped"))
     )
@@ -165,5 +166,5 @@ def _append_each_frame_once(answers: DataFrame, out_dir: str, every: str | None)
             usable = quarantine_batch(batch, out_dir, ["frame_id", "camera_id"], batch_id)
             append_batch(usable, f"{out_dir}/results", batch_id)
 
-    run_stream(answers.dropDuplicates(["frame_id"]), write, out_dir, every)
+    run_stream(first_deliveries(answers, ["frame_id"]), write, out_dir, every)
     return read_if_written(answers.sparkSession, f"{out_dir}/results", answers.drop("reason").schema)

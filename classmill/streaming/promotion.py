@@ -14,6 +14,7 @@ from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff
 from classmill.sources.csv_exports import read_exports
 from classmill.sources.model_store import open_model
 from classmill.sources.tables import read_if_written, stream_table
+from classmill.streaming.repeats import first_deliveries
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
 from classmill.streaming.sinks import append_batch, bucket_of, quarantine_batch, replacing, upsert
 from classmill.workspace import cached, output_folder
@@ -62,8 +63,7 @@ def stream_running_metrics(
     labels = distinct_staff(read_staff(spark, data_dir), [LABEL])
     label, score = F.col(LABEL), F.col("score")
     metrics = (
-        drop_missing(scores, ["score"])
-        .dropDuplicates(["run_id", ID])
+        first_deliveries(drop_missing(scores, ["score"]), ["run_id", ID])
         .join(labels, ID)
         .groupBy("run_id")
         .agg(*confusion_counts(label, apply_threshold(score)), F.avg(binary_cross_entropy(label, score)).alias("loss"))
