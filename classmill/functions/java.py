@@ -2,24 +2,19 @@
 
 Spark's image source decodes files only. Staging every picture as a file of its own would swamp any file
 system, so a short Java UDF hands the bytes of a column to the same decoder; another reaches the JVM's
-hardware CRC-32C. Their sources lie beside this module and are compiled on first use by Janino, which is
-part of Spark, so there is nothing to build or install.
+hardware CRC-32C. Their sources lie beside this module and are compiled on first use, so there is nothing
+to build or install.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
 from importlib.resources import files
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from classmill.workspace import scratch_file
-
-_instances: WeakKeyDictionary = WeakKeyDictionary()
+from classmill.shipping import ship_java_class
 
 
 def crc32c(spark: SparkSession, content: Column | str) -> Column:
@@ -36,22 +31,9 @@ def decode_picture(spark: SparkSession, content: Column | str, image_format: str
 
 
 def _register(spark: SparkSession, class_name: str, return_type: str) -> str:
-    compiled = _instances.setdefault(spark.sparkContext, {})
-    if class_name not in compiled:
-        compiled[class_name] = _compile(spark, class_name)
-    name = f"classmill_{class_name.lower()}"
+    source = files(__package__).joinpath(f"{class_name}.java").read_text(encoding="utf-8")
+    function, name = ship_java_class(spark, f"classmill.{class_name}", source), f"classmill_{class_name.lower()}"
+    # registerJavaFunction needs generic signatures, which Janino does not write, so an instance is registered.
     session = spark._jsparkSession
-    session.udf().register(name, compiled[class_name], session.parseDataType(DataType.fromDDL(return_type).json()))
+    session.udf().register(name, function, session.parseDataType(DataType.fromDDL(return_type).json()))
     return name
-
-
-def _compile(spark: SparkSession, class_name: str):
-    """Compile a class, send it to the executors as a jar, and return an instance of it."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(files(__package__).joinpath(f"{class_name}.java").read_text(encoding="utf-8"))
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as jar:
-        for name, bytecode in compiler.getBytecodes().items():
-            jar.writestr(f"{name.replace('.', '/')}.class", bytes(bytecode))
-    spark.sparkContext._jsc.addJar(scratch_file(spark, f"classmill-{class_name}.jar", content.getvalue()))
-    return compiler.getClassLoader().loadClass(f"classmill.{class_name}").newInstance()

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from classmill.operators.images import PICTURE, PictureStep, read_pictures
-from classmill.tasks import to_matrix
+from classmill.tasks import rebatch, to_matrix
 
 VECTORS_PER_STACK = 1024
 VALUES_PER_STACK = 1 << 16
@@ -35,6 +35,10 @@ class Vectors:
         for start in range(0, len(rows), VECTORS_PER_STACK):
             yield rows[start : start + VECTORS_PER_STACK], matrix[start : start + VECTORS_PER_STACK]
 
+    def mini_batches(self, batch: pa.RecordBatch, size: int) -> Iterator[list[Stack]]:
+        matrix = to_matrix(batch[self.column], np.float32)
+        return ([(np.arange(len(part)), part)] for part in np.split(matrix, range(size, len(matrix), size)))
+
 
 @dataclass(frozen=True)
 class Pictures:
@@ -58,5 +62,8 @@ class Pictures:
                     yield stacked(picture.shape)
         yield from map(stacked, list(waiting))
 
+    def mini_batches(self, batch: pa.RecordBatch, size: int) -> Iterator[list[Stack]]:
+        return (list(self.stacks(part, np.float32)) for part in rebatch([batch], size))
+
 
 Inputs = Vectors | Pictures

@@ -211,12 +211,12 @@ class _ShardTask:
         return _as_rows([(counts, run.state() * np.float32(counts[0, 0])) for counts, run in zip(tallies, runs)])
 
     def _learn(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:
-        outputs = []
-        for batch in rebatch([rows], self.batch_size):
-            stacks, labels = list(self.augmented.stacks(batch, np.float32)), batch["label"].to_numpy()
-            # Every shard ends in a short batch. Dividing by the full size keeps its rows from weighing more.
-            shares = batch["weight"].to_numpy() / self.batch_size
-            outputs.append([run.step(stacks, labels, shares) for run in runs])
+        size, labels, outputs = self.batch_size, rows["label"].to_numpy(), []
+        # Every shard ends in a short batch. Dividing by the full size keeps its rows from weighing more.
+        shares = rows["weight"].to_numpy() / size
+        for index, stacks in enumerate(self.augmented.mini_batches(rows, size)):
+            batch = slice(index * size, (index + 1) * size)
+            outputs.append([run.step(stacks, labels[batch], shares[batch]) for run in runs])
         return [np.concatenate(own) for own in zip(*outputs)]
 
     def _predict(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:

@@ -2,40 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from classmill.workspace import scratch_file
+from classmill.shipping import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
-_supplied_contexts: WeakSet = WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers, once per application."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    with _shipping:
-        # A package that is not a folder came as an archive through --py-files, so the workers have it.
-        if context in _supplied_contexts or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        context.addPyFile(scratch_file(spark, "classmill-modules.zip", content.getvalue()))
-        _supplied_contexts.add(context)
-
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""

@@ -36,18 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, path = _resolve(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
-    return qualified(spark, folder)
-
-
-def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
-    """Write `content` into a new scratch folder and return the file's URI."""
-    filesystem, path = _resolve(spark, f"{scratch_folder(spark)}/{name}")
-    stream = filesystem.create(path)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    return path.toUri().toString()
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

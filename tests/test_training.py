@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from classmill.operators import training, tuning
 from classmill.operators.binary_metrics import batch_mean_f1, binary_losses, binary_metrics
+from classmill.operators.inputs import Vectors
 from classmill.operators.networks import binary_perceptron, new_network
 from classmill.operators.sampling import assign_batches
 from classmill.operators.scoring import predict_score
@@ -70,6 +72,20 @@ def test_weights_depend_neither_on_row_order_nor_on_the_depth_of_the_merge(train
     np.testing.assert_allclose(merged.trained.weights, flat.trained.weights, atol=1e-6)
 
 
+def test_tasks_that_fail_halfway_and_are_retried_give_the_same_weights(train, val):
+    class FailingOnce(Vectors):
+        def mini_batches(self, batch, size):
+            for stacks in Vectors.mini_batches(self, batch, size):
+                yield stacks
+                if TaskContext.get().attemptNumber() == 0:
+                    raise InterruptedError
+
+    disturbed = Learner(new_network(LAYERS))
+    with Trainer(train, val, ["id"], FailingOnce(), min_steps=4) as trainer:
+        trainer.fit([disturbed], 1)
+    np.testing.assert_array_equal(disturbed.trained.weights, fitted(train, val, 1).trained.weights)
+
+
 def test_frozen_layers_keep_their_bits(train, val):
     before, after = new_network(LAYERS), fitted(train, val, 1, frozen_layers=1).trained
     assert [np.array_equal(a[0], b[0]) for a, b in zip(before.tensors[::2], after.tensors[::2])] == [True, False]
