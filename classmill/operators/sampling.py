@@ -17,6 +17,7 @@ from classmill.functions.draws import SEED, shuffle_key
 from classmill.functions.numeric import whole_quotient
 from classmill.operators.ordering import with_position
 from classmill.operators.relational import evaluate_once, head
+from classmill.workspace import materialize
 
 DIGITS_PER_PASS = 3
 BUCKETS = 16**DIGITS_PER_PASS
@@ -77,8 +78,18 @@ def in_split(df: DataFrame, *names: str) -> DataFrame:
 
 
 def sample_n(df: DataFrame, key: str, n: int = 5000, seed: int = SEED) -> DataFrame:
-    """Exactly `n` rows without replacement, or all if there are fewer."""
-    return head(df, n, [shuffle_key("sample", key, seed), key])
+    """The `n` rows with the smallest shuffle keys, or all if there are fewer.
+
+    Taking the first `n` of every task would send too much to the one that merges them. The keys are
+    uniform, so only those in a range that holds about 2n take part; it is widened if it holds too few.
+    """
+    draw, share = shuffle_key("sample", key, seed), (2 * n + 100) / max(df.count(), 1)
+    while share < 1:
+        contenders = materialize(df.where(draw < f"{int(share * 16**16):016x}"))
+        if contenders.count() >= n:
+            return head(contenders, n, [draw, key])
+        share *= 4
+    return head(df, n, [draw, key])
 
 
 def shuffle_epochs(df: DataFrame, key: str, epochs: int, seed: int = SEED) -> DataFrame:

@@ -30,7 +30,7 @@ from classmill.operators.features import (
     winsorize,
 )
 from classmill.operators.profiling import summarize
-from classmill.operators.relational import select_columns
+from classmill.operators.relational import evaluate_once, select_columns
 from classmill.operators.sampling import in_split, sample_n
 from classmill.plans.staff.table import CATEGORIES, ID, LABEL, NUMERIC, read_staff, split_staff
 from classmill.sources.feature_store import save_features
@@ -74,7 +74,8 @@ class FeatureSet:
     def examples(self, features: DataFrame) -> DataFrame:
         """Prepared rows in the form that rebalancing and training take."""
         vector = F.array([F.col(name).cast("double") for name in self.columns])
-        return features.select(F.col(ID).alias("row_id"), "split_name", "label", vector.alias("features"))
+        assembled = evaluate_once(features, {"features": vector})
+        return assembled.select(F.col(ID).alias("row_id"), "split_name", "label", "features")
 
 
 def _scaled(columns: Sequence[str]) -> list[str]:

@@ -89,7 +89,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     files = evaluate_once(files, {"all_lines": F.array_remove(F.split(text, "\r?\n"), "")})
     return files.select(
         "path",
-        F.transform(_fields(F.get("all_lines", 0)), _unquoted).alias("header"),
+        _fields(F.get("all_lines", 0)).alias("header"),
         F.slice("all_lines", 2, F.size("all_lines")).alias("lines"),
     )
 
@@ -100,7 +100,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:
@@ -109,7 +109,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _value(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING, *[f'"{text}"' for text in MISSING]), _unquoted(field))
+    return F.when(~field.isin(*MISSING), field)
 
 
 def _typed(text: Column, kind: str) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,8 +72,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The given columns of the table at `path`, or no rows if nothing has been written there yet."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    paths = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    if not exists(spark, path):
+        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

@@ -40,9 +40,10 @@ def upsert(changes: DataFrame, path: str, part: Column, merge: Merge, batch_id:
     if not exists(spark, path):
         replace_partitions(parted.hint("rebalance", "part"), path, ["part"])
         return
-    if not (exists(spark, f"{staged}/batch={batch_id}") and exists(spark, f"{staged}/_SUCCESS")):
-        with cached(parted):
-            touched = [row.part for row in parted.select("part").distinct().collect()]
+    with cached(parted):
+        # This also runs a repeated batch to its end, without which Spark would not commit its state.
+        touched = [row.part for row in parted.select("part").distinct().collect()]
+        if not (exists(spark, f"{staged}/batch={batch_id}") and exists(spark, f"{staged}/_SUCCESS")):
             if not touched:
                 return
             stored = read_if_written(spark, path, parted.schema).where(F.col("part").isin(touched))

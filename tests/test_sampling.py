@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classmill.operators import sampling
-from tests.support import rows, tuples
+from tests.support import frame, rows, tuples
 
 
 def digest(text):
@@ -54,3 +54,10 @@ def test_every_epoch_is_a_new_permutation_in_full_batches_but_the_last(spark, as
         own = [row for row in found if row["epoch"] == epoch]
         assert [row["id"] for row in own] == sorted(range(70), key=lambda key: digest(f"42:{epoch}:{key}"))
         assert [(row["batch"], row["batch_size"]) for row in own] == [(0, 32)] * 32 + [(1, 32)] * 32 + [(2, 6)] * 6
+
+
+@pytest.mark.parametrize("lowest_digest", ["0", "8"])
+def test_a_sample_is_the_smallest_keys_even_if_they_are_far_from_uniform(spark, lowest_digest):
+    keys = sorted((digest(f"42:sample:{key}"), key) for key in range(3000))
+    keys = [(key,) for draw, key in keys if draw >= lowest_digest]
+    assert tuples(sampling.sample_n(frame(spark, sorted(keys), "id long"), "id", 20)) == keys[:20]

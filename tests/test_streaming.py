@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from classmill.catalog import JOBS
 from classmill.sources.sinks import write_table
@@ -14,7 +13,7 @@ from classmill.streaming import cameras, promotion, sinks
 from classmill.streaming.runner import run_stream
 from tests import brute_force
 from tests.made_up import HEADER, camera_frame, employee, export_line, moment, trial_saves
-from tests.support import add_file, assert_matches_sql, assert_same_rows, frame, input_rows, rows, sql_result, tuples
+from tests.support import add_file, assert_matches_sql, assert_same_rows, input_rows, rows, sql_result, tuples
 
 EARLY = [
     camera_frame(10, 1, 149),
@@ -136,23 +135,22 @@ def test_a_batch_that_fails_after_appending_is_not_doubled(spark, tmp_path, tiny
 
 
 def test_an_upsert_that_fails_while_replacing_a_part_loses_nothing(spark, tmp_path, monkeypatch):
-    table = f"{tmp_path}/table"
-
-    def upsert(values, batch_id):
-        changes = frame(spark, values, "key int, value string")
-        sinks.upsert(changes, table, F.col("key") % 2, sinks.replacing("key"), batch_id)
+    def run():
+        return cameras.stream_frame_shedding(spark, str(tmp_path), tmp_path / "out")
 
-    def empty_the_part_then_fail(changes, path, partition_by):
-        write_table(changes.drop("part").limit(0), f"{path}/part=1")
+    def empty_the_parts_then_fail(changes, path, partition_by):
+        for (part,) in changes.select("part").distinct().collect():
+            write_table(changes.drop("part").limit(0), f"{path}/part={part}")
         raise InterruptedError
 
-    upsert([(1, "old"), (2, "other part"), (3, "same part")], 0)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(sinks, "replace_partitions", empty_the_part_then_fail)
-        upsert([(1, "new")], 1)
-    upsert([(1, "new")], 1)
-    upsert([], 2)
-    assert tuples(spark.read.parquet(table).drop("part"), "key") == [(1, "new"), (2, "other part"), (3, "same part")]
+    add_file(tmp_path, "camera_frames", EARLY)
+    run()
+    add_file(tmp_path, "camera_frames", LATE)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(sinks, "replace_partitions", empty_the_parts_then_fail)
+        run()
+    add_file(tmp_path, "camera_frames", LATE)
+    assert_matches_sql(run(), "stream_frame_shedding", tmp_path)
 
 
 def test_a_second_run_on_the_same_folder_is_refused_while_the_first_is_active(spark, tmp_path):
