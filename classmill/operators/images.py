@@ -51,6 +51,11 @@ def pixel_fault(channels: int) -> Column:
     )
 
 
+def without_faulty_pixels(checked: DataFrame) -> DataFrame:
+    """Null the `pixels` of the rows that have a `reason`, so that picture jobs pass those rows through."""
+    return checked.withColumn("pixels", F.when(F.col("reason").isNull(), F.col("pixels")))
+
+
 def decode_images(df: DataFrame, content: Column | str, image_format: str, channels: int = 3) -> DataFrame:
     """Add the picture in a column of 'jpeg' or 'png' files, as bytes; null where it cannot be decoded."""
     decoded = evaluate_once(df, {"_picture": decode_picture(df.sparkSession, content, image_format, channels)})

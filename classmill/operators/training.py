@@ -18,16 +18,15 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.draws import SEED, uniform
+from classmill.functions.draws import SEED, uniform, uniform_index
 from classmill.kernels.network import Network
 from classmill.kernels.updates import TALLIES, LocalRun, Progress, tally
 from classmill.operators.augmentation import draw_parameters
 from classmill.operators.inputs import Inputs, Vectors
 from classmill.operators.scoring import MAX_MODEL_BYTES
-from classmill.sources.tables import small_table
 from classmill.tasks import Batches, map_batches, rebatch
 
 # What one task, or the application itself, takes in when the shards' results are added up.
@@ -41,11 +40,15 @@ SUMS = "learner int, tallies binary, state binary"
 
 @dataclass(frozen=True)
 class Watch:
-    """Keep the weights of the epoch with the best `metric`; stop after `patience` epochs without a better."""
+    """Keep the weights of the epoch with the best `metric`; stop after `patience` epochs without a better.
+
+    To count as better, an epoch must beat the best by more than `min_gain`.
+    """
 
     metric: str
     higher_is_better: bool = False
     patience: float = math.inf
+    min_gain: float = 0.0
 
 
 class Learner:
@@ -84,7 +87,7 @@ class Learner:
         latest.update(metrics)
         if watch and watch.metric in self.best_metrics:
             gain = (latest[watch.metric] - self.best_metrics[watch.metric]) * (1 if watch.higher_is_better else -1)
-            if not gain > 0:
+            if not gain > watch.min_gain:
                 self.stopped = latest["epoch"] - self.best_metrics["epoch"] >= watch.patience
                 return
         self.best_metrics, self.trained = latest, self.progress.network
@@ -119,7 +122,7 @@ class Trainer:
         self.shards = math.ceil(max(2, min(cores, steps / min_steps), steps / MAX_STEPS))
 
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
-        batch = F.col("batch") if self.has_batches else F.xxhash64(*keys)
+        batch = F.col("batch") if self.has_batches else uniform_index(1 << 40, "batch", *keys)
         columns = [*keys, "label", *inputs.columns]
         rows = train.select(*columns, weight.cast("float").alias("weight"), F.lit(None).alias("val_batch"))
         rows = rows.union(val.select(*columns, F.lit(1.0).cast("float"), batch))
@@ -166,7 +169,8 @@ class Trainer:
             raise ValueError(f"every task holds all learners, and {size} bytes are too many; fit fewer at once")
         task, keys = self.task, [*self.keys, F.lit(str(epoch))]
         rows = self.rows if training else self.rows.where(F.col("val_batch").isNotNull())
-        rows = rows.sortWithinPartitions("val_batch", uniform("order", *keys, seed=self.seed))
+        # One numeric key allows a radix sort: train rows in random order below 0, then the validation batches.
+        rows = rows.sortWithinPartitions(F.coalesce("val_batch", uniform("order", *keys, seed=self.seed) - 1))
         rows = rows.withColumns(draw_parameters(task.augmented.steps, keys, self.seed)).drop(*self.keys)
 
         shared = self.spark.sparkContext.broadcast(progress)
@@ -182,14 +186,6 @@ class Trainer:
             shared.destroy()
 
 
-def history_table(spark: SparkSession, phases: Mapping[str, Learner]) -> DataFrame:
-    """The metrics of named learners, one row per `phase` and `epoch`."""
-    epochs = [{"phase": phase, **metrics} for phase, learner in phases.items() for metrics in learner.history]
-    metrics = dict.fromkeys(name for epoch in epochs for name in epoch if name not in ("phase", "epoch"))
-    schema = ", ".join(["phase string", "epoch int", *[f"{name} double" for name in metrics]])
-    return small_table(spark, epochs, schema).coalesce(1)
-
-
 @dataclass(frozen=True)
 class _ShardTask:
     """The work of one task: learn from the shard's train rows, then validate on its other rows."""

@@ -18,9 +18,10 @@ def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a patience of five epochs ends each run and phase, and which epoch's weights it keeps.
+    """Replay early stopping on the logged curves, to see how many epochs each run and phase really needed.
 
-    Promotion runs watch their validation F1, all others their validation loss.
+    Five epochs without improvement end it, and `best_epoch` is the one to keep. Promotion runs watch their
+    validation F1, all others their validation loss.
     """
     watches_f1 = F.col("task") == "promotion"
     watched = F.when(watches_f1, F.col("val_f1")).otherwise(F.col("val_loss"))

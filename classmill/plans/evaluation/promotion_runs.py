@@ -44,19 +44,25 @@ def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and tail percentiles of each run's scores, known employees or not."""
+    """Show the range of probabilities that each run gives, which exposes one that says the same about everyone.
+
+    One row per run with five exact percentiles. No label is needed, so unknown employees count too.
+    """
     found = quantiles(_scores(spark, data_dir), "score", RUN, PERCENTILES)
     return found.withColumnRenamed("value_count", "score_count")
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same percentiles per run and split from sketches, for logs too large to sort."""
+    """A cheaper look at the same ranges, per run and split, from sketches instead of ranking every score."""
     found = approximate_quantiles(_scores(spark, data_dir), "score", RUN_AND_SPLIT, PERCENTILES)
     return found.withColumnRenamed("value_count", "score_count")
 
 
 def score_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome counts, accuracy, precision, recall and F1 of every run on each held-out split."""
+    """Show how good each run's decisions are at 0.5.
+
+    One row per run and split: the four outcome counts, accuracy, precision, recall and F1.
+    """
     return binary_metrics(_cases(spark, data_dir), RUN_AND_SPLIT)
 
 
@@ -82,7 +88,10 @@ def score_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_batch_mean_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuning objective, F1 averaged over validation batches of 64, beside the true validation F1."""
+    """Show how far the figure that tuning maximises is from a run's real validation F1.
+
+    `batch_f1` averages over batches of 64 in id order, and batches without a promotion pull it down.
+    """
     return batch_mean_f1(in_split(_cases(spark, data_dir), "val").drop("split_name"), RUN, [ID])
 
 
@@ -92,17 +101,23 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each run's decision threshold on validation, and report how it does on test."""
+    """Find the threshold that each run should be used with, and what it then achieves on unseen employees.
+
+    One row per run. Only validation cases choose the threshold; the counts are those of the test cases.
+    """
     return best_threshold(_cases(spark, data_dir), RUN)
 
 
 def score_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full test precision-recall curve of every run that has a promoted test employee."""
+    """List every trade between precision and recall that a run offers on test, one `point` per distinct score.
+
+    A run without a promoted test employee has no curve.
+    """
     return pr_curve(in_split(_cases(spark, data_dir), "test"), RUN)
 
 
 def score_pr_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under each run's test precision-recall curve."""
+    """Sum up each run's `score_pr_curve` as its area, a measure of quality that needs no threshold."""
     return pr_auc(in_split(_cases(spark, data_dir), "test"), RUN)
 
 
@@ -112,7 +127,11 @@ def score_pr_area_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain, class-weighted and focal loss of every run on each held-out split."""
+    """Judge the probabilities themselves, per run and split, by three losses.
+
+    Cross-entropy treats all cases alike, its weighted form both classes, and focal loss stresses the hard
+    cases.
+    """
     return binary_losses(_cases(spark, data_dir), RUN_AND_SPLIT)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.operators.class_metrics import classification_report, confusion_matrix
 from classmill.operators.scoring import Model
-from classmill.operators.training import Learner, history_table
+from classmill.operators.training import Learner
 from classmill.sources.model_store import model_table, save_models
 from classmill.sources.sinks import write_table
+from classmill.sources.tables import small_table
 
 
 def write_models(spark: SparkSession, out_dir: str, models: Sequence[Model]) -> None:
@@ -20,10 +21,18 @@ def write_models(spark: SparkSession, out_dir: str, models: Sequence[Model]) ->
 def write_training(spark: SparkSession, out_dir: str, models: Sequence[Model], phases: Mapping[str, Learner]) -> None:
     """Save trained models to the store `models`, and the metrics of every epoch to `history`."""
     write_models(spark, out_dir, models)
-    write_table(history_table(spark, phases), f"{out_dir}/history")
+    write_table(_history_table(spark, phases), f"{out_dir}/history")
 
 
 def write_reports(cases: DataFrame, out_dir: str) -> None:
     """Write the `confusion_matrix` and the per-class `class_report` of held-out predictions."""
     write_table(confusion_matrix(cases), f"{out_dir}/confusion_matrix")
     write_table(classification_report(cases), f"{out_dir}/class_report")
+
+
+def _history_table(spark: SparkSession, phases: Mapping[str, Learner]) -> DataFrame:
+    """The metrics of named learners, one row per `phase` and `epoch`."""
+    epochs = [{"phase": phase, **metrics} for phase, learner in phases.items() for metrics in learner.history]
+    metrics = dict.fromkeys(name for epoch in epochs for name in epoch if name not in ("phase", "epoch"))
+    schema = ", ".join(["phase string", "epoch int", *[f"{name} double" for name in metrics]])
+    return small_table(spark, epochs, schema).coalesce(1)

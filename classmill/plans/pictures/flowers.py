@@ -143,7 +143,7 @@ def flower_predict_unlabelled(
     model: str = "flowers_net",
     store: str | None = None,
 ) -> DataFrame:
-    """Name the flower in every usable test record with a stored model."""
+    """Label the records under test, which come without a class: the likeliest flower and its probability."""
     stored = open_model(spark, data_dir, model, store)
     pictures = accepted(check_pictures(read_shards(spark, data_dir, files_dir, "test")))
     decided = _decide(pictures, _fastest(stored, "probs", stored.network), AS_STORED)

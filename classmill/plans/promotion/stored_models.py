@@ -19,7 +19,10 @@ from classmill.workspace import materialize, output_folder
 
 
 def promotion_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every employee with every stored promotion model. Writes `scores`, divided by model."""
+    """Give each employee's chance of promotion according to each stored model, and the decision at 0.5.
+
+    A model fills and scales its inputs by the values saved with it. Writes `scores`, divided by model.
+    """
     models = fetch_models(_promotion_models(spark, data_dir))
     employees = spread(distinct_staff(read_staff(spark, data_dir), _input_columns(models)), ID)
     scores = score_with_each(employees, models, keep=[ID]).withColumn("predicted", apply_threshold(F.col("score")))

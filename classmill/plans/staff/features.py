@@ -111,7 +111,7 @@ def employee_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_train_sample(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
-    """A repeatable random sample of exactly `size` train employees, small enough to plot."""
+    """Pick `size` train employees at random, the same ones every time, for tools that cannot take them all."""
     staff = read_staff(spark, data_dir)
     return sample_n(in_split(split_staff(staff, staff.columns), "train"), ID, size).drop("split_name")
 

@@ -38,28 +38,43 @@ def promoted_employee_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and share of every category value, and the class balance."""
+    """Show which category values are common and which are rare, and how rare promotion is.
+
+    One row per categorical column and value. Spellings that differ in case or spaces are different values.
+    """
     return value_counts(read_staff(spark, data_dir), [*CATEGORIES, LABEL])
 
 
 def promotion_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category value's share among promoted and other staff beside its overall share, to show bias."""
+    """Show whether a group, such as women, is over- or under-represented among the promoted.
+
+    One row per category value and label. Without bias, `share_in_label` would equal `overall_share`.
+    """
     return group_value_counts(read_staff(spark, data_dir), CATEGORIES, LABEL, [0, 1])
 
 
 def employee_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty-bin histograms of the numeric columns, overall and per class on the same edges."""
+    """Show how each number is distributed, as counts in twenty bins of equal width.
+
+    Promoted and other staff are counted in the same bins, so that their shapes can be compared.
+    """
     return histogram_by_class(read_staff(spark, data_dir), NUMERIC, LABEL, CLASSES)
 
 
 def employee_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density curves of the numeric columns, overall and per class, scaled to lie over the histograms."""
+    """Smooth each number's distribution into curves of 200 points, for all, promoted and other staff.
+
+    A `height` is in rows per histogram bin, so the curves can be drawn on top of `employee_histograms`.
+    """
     populations = {"all": F.lit(True), **{name: F.col(LABEL) == label for name, label in CLASSES.items()}}
     return kde(read_staff(spark, data_dir), NUMERIC, populations)
 
 
 def employee_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot figures and the outlier rate of every numeric column."""
+    """Show how far each number strays: quartiles, fences, whiskers and the percentage beyond the fences.
+
+    A high percentage marks a column that should be clipped before it is scaled.
+    """
     return box_stats(read_staff(spark, data_dir), NUMERIC)
 
 
@@ -69,12 +84,18 @@ def employee_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of every ordered pair among the numeric columns and the label, gaps unfilled."""
+    """Show which numbers move together and with the label, as a full matrix of Pearson coefficients.
+
+    Gaps are not filled: each cell uses the `pair_count` rows that have both of its values.
+    """
     return corr_matrix(read_staff(spark, data_dir), [LABEL, *NUMERIC])
 
 
 def category_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chi-square and Cramer's V of every pair of categorical columns, to find the redundant ones."""
+    """Show which categories say the same thing as another, so that one of the two can go.
+
+    One row per pair of columns, with chi-square and with Cramer's V, which runs from 0 (unrelated) to 1.
+    """
     return chi_square(read_staff(spark, data_dir), list(combinations(sorted([*CATEGORIES, LABEL]), 2)))
 
 

@@ -15,15 +15,17 @@ from classmill.sources.tables import read_table
 from classmill.sources.trial_files import (
     OUTCOME,
     SETTING_TYPES,
+    VALUES,
+    check_saves,
+    flatten_trials,
     latest_attempts,
     logged_metrics,
-    parse_saves,
-    rejection,
+    newest_readable,
     search_spaces,
     trial_table,
     write_trials,
 )
-from classmill.workspace import output_folder
+from classmill.workspace import materialize, output_folder
 
 
 def trial_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,8 +36,10 @@ def trial_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out_dir = output_folder(spark, out_dir, "trial_store_load")
     saves = _saves(spark, data_dir)
-    quarantine(parse_saves(saves, OUTCOME).withColumn("reason", rejection()), out_dir, saves.columns)
-    return write_trials(trial_table(saves).drop("max_epochs"), f"{out_dir}/trials")
+    checked = materialize(check_saves(saves, OUTCOME, VALUES))
+    quarantine(checked, out_dir, saves.columns)
+    trials = flatten_trials(newest_readable(checked, latest_attempts(saves)))
+    return write_trials(trials.drop("max_epochs"), f"{out_dir}/trials")
 
 
 def trial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,10 @@ def trial_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each search with its full schedule, to see what is left to run after a stop."""
+    """Count the trials that an interrupted search still owes, per bracket and halving round.
+
+    Completed and failed trials are done with; those that were running have to start again.
+    """
     saves = _saves(spark, data_dir)
     return resume_plan(latest_attempts(saves), trial_table(saves))
 

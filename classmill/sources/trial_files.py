@@ -73,9 +73,11 @@ def parse_saves(saves: DataFrame, *parts: str) -> DataFrame:
     return evaluate_once(saves, {"trial": objects}).withColumn("trial", only_object)
 
 
-def rejection() -> Column:
-    """Why a parsed save cannot be used, or null."""
-    return F.when(F.col("body").isNull(), "no_body").when(F.col("trial").isNull(), "broken_body")
+def check_saves(saves: DataFrame, *parts: str) -> DataFrame:
+    """`parse_saves` with a `reason` on the unreadable saves, which alone keep their `body`."""
+    unreadable = F.col("trial").isNull()
+    reason = F.when(F.col("body").isNull(), "no_body").when(unreadable, "broken_body")
+    return parse_saves(saves, *parts).withColumns({"reason": reason, "body": F.when(unreadable, F.col("body"))})
 
 
 def latest_attempts(saves: DataFrame) -> DataFrame:
@@ -91,9 +93,13 @@ def save_order() -> Column:
 
 def current_trials(saves: DataFrame, *parts: str) -> DataFrame:
     """The newest readable save of every trial in its search's newest attempt, parsed as in `parse_saves`."""
-    parsed = parse_saves(saves, *parts).drop("body")
-    newest = greatest_per_key(parsed, TRIAL_KEY, F.when(F.col("trial").isNotNull(), save_order()))
-    return attach(newest, latest_attempts(saves).drop("max_epochs"), ["search_name", "started_at"])
+    return newest_readable(parse_saves(saves, *parts), latest_attempts(saves))
+
+
+def newest_readable(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each trial's newest readable save among parsed ones, if it belongs to one of `attempts`."""
+    newest = greatest_per_key(parsed.drop("body"), TRIAL_KEY, F.when(F.col("trial").isNotNull(), save_order()))
+    return attach(newest, attempts.select("search_name", "started_at"), ["search_name", "started_at"])
 
 
 def outcome_columns() -> dict[str, Column]:
@@ -105,8 +111,13 @@ def outcome_columns() -> dict[str, Column]:
     }
 
 
-def trial_table(saves: DataFrame, settings: Mapping[str, str] = SETTING_TYPES) -> DataFrame:
-    """The current trials as flat typed rows: outcome, place in the schedule, parent and `settings`."""
+def trial_table(saves: DataFrame) -> DataFrame:
+    """The current trials as flat typed rows."""
+    return flatten_trials(current_trials(saves, OUTCOME, VALUES))
+
+
+def flatten_trials(parsed: DataFrame, settings: Mapping[str, str] = SETTING_TYPES) -> DataFrame:
+    """Outcome, place in the schedule, parent and `settings` of saves parsed with `OUTCOME` and `VALUES`."""
     values = F.col("trial.hyperparameters.values")
     columns = {
         **outcome_columns(),
@@ -114,7 +125,7 @@ def trial_table(saves: DataFrame, settings: Mapping[str, str] = SETTING_TYPES) -
         "parent_trial_id": values["tuner/trial_id"],
         **{name: _typed(values[name], kind) for name, kind in settings.items()},
     }
-    return current_trials(saves, OUTCOME, VALUES).withColumns(columns).select(*TRIAL_KEY, "max_epochs", *columns)
+    return parsed.withColumns(columns).select(*TRIAL_KEY, "max_epochs", *columns)
 
 
 def logged_metrics(saves: DataFrame) -> DataFrame:

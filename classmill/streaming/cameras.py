@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import apply_threshold, top_class
-from classmill.operators.images import PICTURE, grayscale, normalize_pixels, pack_tensor, pixel_fault, resize_bilinear
+from classmill.operators.images import (
+    PICTURE,
+    grayscale,
+    normalize_pixels,
+    pack_tensor,
+    pixel_fault,
+    resize_bilinear,
+    without_faulty_pixels,
+)
 from classmill.operators.inputs import Pictures
 from classmill.operators.ordering import greatest_per_key
 from classmill.operators.relational import decode_labels
@@ -148,8 +156,7 @@ def _on_all_cores(frames: DataFrame) -> DataFrame:
 
 
 def _ready_to_score(frames: DataFrame, *keep: str) -> DataFrame:
-    pixels = F.when(F.col("reason").isNull(), F.col("pixels")).alias("pixels")
-    return _on_all_cores(frames.select(*keep, "reason", "height", "width", pixels))
+    return _on_all_cores(without_faulty_pixels(frames).select(*keep, "reason", *PICTURE))
 
 
 def _name_pets(scored: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classmill.operators.ordering import greatest_per_key
 from classmill.operators.relational import attach
 from classmill.sources.tables import read_if_written, stream_table
-from classmill.sources.trial_files import OUTCOME, TRIAL_KEY, outcome_columns, parse_saves, rejection, save_order
+from classmill.sources.trial_files import OUTCOME, TRIAL_KEY, check_saves, outcome_columns, save_order
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
 from classmill.streaming.sinks import bucket_of, quarantine_batch, upsert
 from classmill.workspace import cached, output_folder
@@ -27,8 +27,7 @@ def stream_trial_upsert(
     """
     out_dir = output_folder(spark, out_dir, "stream_trial_upsert")
     saves = stream_table(spark, data_dir, "trial_files", FILES_PER_BATCH)
-    checked = parse_saves(saves, OUTCOME).withColumns({**outcome_columns(), "reason": rejection()})
-    checked = checked.select(*TRIAL_KEY, *STATE, "reason", F.when(F.col("trial").isNull(), F.col("body")).alias("body"))
+    checked = check_saves(saves, OUTCOME).withColumns(outcome_columns()).select(*TRIAL_KEY, *STATE, "reason", "body")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from classmill.session import build_session
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -36,10 +36,5 @@ def data_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for large tables: no automatic broadcasts and no merging of small partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

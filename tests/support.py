@@ -17,6 +17,12 @@ from classmill.statements import statement
 
 NAN = float("nan")
 
+# Plan as for large tables: no automatic broadcasts and no merging of small partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, values):

@@ -1,26 +1,43 @@
-"""Every batch job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does.
+
+On tables this small a job mostly waits for Spark's scheduler, so the comparisons run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from classmill.catalog import JOBS
 from classmill.statements import statement_names
 from tests.made_up import write_odd_tables
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED = [name for name in JOBS if name in statement_names()]
-NEED_OTHER_TABLES = ("employee_csv", "model_", "pet_", "stream_")
+# The odd rows of these jobs' tables are in the tests of their own subjects.
+TESTED_ELSEWHERE = ("employee_csv", "model_", "pet_", "stream_")
+CASES = [(name, "sample") for name in STATED]
+CASES += [(name, "odd_as_if_large") for name in STATED if not name.startswith(TESTED_ELSEWHERE)]
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, tiny_dir, name):
-    assert_matches_sql(JOBS[name](spark, tiny_dir), name, tiny_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith(NEED_OTHER_TABLES)])
-def test_job_matches_its_statement_on_odd_rows_when_planned_as_if_large(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
+def comparisons(request, spark, tiny_dir, tmp_path_factory):
+    """The running comparison of each selected case."""
+    setups = {
+        "sample": (tiny_dir, {}),
+        "odd_as_if_large": (write_odd_tables(tmp_path_factory.mktemp("odd")), AS_IF_LARGE),
+    }
+
+    def compare(name, tables):
+        (folder, settings), session = setups[tables], spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(JOBS[name](session, folder), name, folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
