@@ -15,7 +15,7 @@ from classmill.workspace import output_folder
 
 
 def staff_exports(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    return read_exports(spark.read, files_dir) if files_dir else read_table(spark, data_dir, "employee_files")
+    return read_exports(spark, files_dir) if files_dir else read_table(spark, data_dir, "employee_files")
 
 
 def check_staff_lines(files: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from classmill.operators.relational import evaluate_once, nan_to_null
+from classmill.functions.numeric import whole_quotient
+from classmill.operators.relational import attach, evaluate_once, nan_to_null
 from classmill.tasks import spread_contents
+from classmill.workspace import materialize
 
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
@@ -22,6 +23,9 @@ DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z
 MISSING = ("", "NaN")
 INFERRED_TYPES = ["bigint", "double", "string"]
 
+CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+LINES_PER_PIECE = 1000
+
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read well-formed files that share one header. Without `schema`, the types are inferred."""
@@ -29,10 +33,21 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return nan_to_null(spark.read.csv(path, schema=schema, inferSchema=schema is None, **options))
 
 
-def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `*.csv` files under `folder` as the (`path`, `content`) rows that the parsers below take."""
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+def read_exports(spark: SparkSession, folder: str, whole_up_to: int = 128 << 20) -> DataFrame:
+    """The `*.csv` files under `folder` as the (`path`, `content`) rows that the parsers below take.
+
+    A file of more than `whole_up_to` bytes is read by many tasks and becomes many rows, each with its header.
+    """
+    is_small = F.col("_metadata.file_size") <= whole_up_to
+    files = spark.read.text(folder, wholetext=True, **CSV_FILES).where(is_small)
+    lines = spark.read.text(folder, lineSep="\n", **CSV_FILES).where(~is_small)
+    return _as_files(files).union(_in_pieces(lines))
+
+
+def stream_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The `*.csv` files that arrive under `folder`, each as one row."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _as_files(reader.text(folder, wholetext=True, **CSV_FILES))
 
 
 def parse_exports(
@@ -82,6 +97,28 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def _as_files(texts: DataFrame) -> DataFrame:
+    return texts.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Join the lines of large files into pieces, and put the file's header before all but the first."""
+    numbered = lines.where(~F.col("value").isin("", "\r")).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        "value",
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "value"))).value, "\n")
+    place = F.struct("block", whole_quotient(F.col("number"), LINES_PER_PIECE).alias("piece"))
+    pieces = materialize(numbered.groupBy("path", place.alias("place")).agg(F.concat(text, F.lit("\n")).alias("text")))
+    headers = pieces.groupBy("path").agg(
+        F.min("place").alias("first"), F.min_by(F.substring_index("text", "\n", 1), "place").alias("header")
+    )
+    content = F.concat_ws("\n", F.when(F.col("place") != F.col("first"), F.col("header")), "text")
+    return attach(pieces, materialize(headers), ["path"]).select("path", content.alias("content"))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Per file, the names in its `header` and its other non-empty `lines`."""
     content = F.col("content")

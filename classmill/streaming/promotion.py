@@ -11,7 +11,7 @@ from classmill.operators.relational import drop_missing
 from classmill.operators.scoring import predict_score, share_model
 from classmill.plans.staff.exports import check_staff_lines
 from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff
-from classmill.sources.csv_exports import read_exports
+from classmill.sources.csv_exports import stream_exports
 from classmill.sources.model_store import open_model
 from classmill.sources.tables import read_if_written, stream_table
 from classmill.streaming.repeats import first_deliveries
@@ -43,7 +43,7 @@ def stream_score_employee_files(
             append_batch(scores.withColumn("predicted", apply_threshold(F.col("score"))), f"{out_dir}/scores", batch_id)
 
     if files_dir:
-        arriving = read_exports(spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH), files_dir)
+        arriving = stream_exports(spark, files_dir, FILES_PER_BATCH)
     else:
         arriving = stream_table(spark, data_dir, "employee_files", FILES_PER_BATCH)
     run_stream(arriving, write, out_dir, every)

@@ -3,10 +3,10 @@
 import pytest
 
 from classmill.plans.staff.exports import check_staff_lines, employee_csv_column_types, employee_csv_ingest
-from classmill.sources.csv_exports import scan_csv
+from classmill.sources.csv_exports import read_exports, scan_csv
 from classmill.sources.tables import EMPLOYEE_COLUMNS, SCHEMAS
 from tests.made_up import HEADER, employee, export_line
-from tests.support import add_file, assert_matches_sql, frame, rows, tuples
+from tests.support import add_file, assert_matches_sql, frame, rows, settings, tuples
 
 BAD_LINES = {
     export_line(1) + ",extra": "field_count",
@@ -65,6 +65,16 @@ def test_ingest_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, tmp_p
     assert dict(tuples(spark.read.parquet(f"{tmp_path}/out/quarantine").select("line", "reason"))) == BAD_LINES
 
 
+def test_a_large_file_read_in_pieces_gives_the_same_lines_as_read_whole(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("\r\n".join([MIXED, HEADER, *map(export_line, range(5000))]).encode())
+    (tmp_path / "b.csv").write_text(HEADER)
+    whole = read_exports(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        pieces = read_exports(spark, str(tmp_path), whole_up_to=1000)
+    assert whole.count() == 2 and pieces.count() > 6
+    assert tuples(check_staff_lines(pieces), "line") == tuples(check_staff_lines(whole), "line")
+
+
 def test_types_are_inferred_per_file_from_the_lines_that_fit(spark, tmp_path):
     content = f'a,b,c,d,e\n1,1,1,NaN,"7"\n-2,{2**63},"1,5",,-8\nshort\n'
     add_file(tmp_path, "employee_files", [("x", content), ("y", "a\n"), ("z", ""), ("mixed", MIXED)])
