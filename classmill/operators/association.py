@@ -1,6 +1,7 @@
 """How strongly columns go together: Pearson correlation, chi-square and Cramer's V.
 
-Every measure uses exactly the rows in which both of its columns are present.
+Every measure uses exactly the rows in which both of its columns are present. Whatever is broadcast by hint
+here has one row per pair of columns.
 """
 
 from __future__ import annotations

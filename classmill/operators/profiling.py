@@ -1,4 +1,7 @@
-"""First looks at a table: gaps, summaries, duplicates and category shares. Null and NaN are missing."""
+"""First looks at a table: gaps, summaries, duplicates and category shares. Null and NaN are missing.
+
+Whatever is broadcast by hint here has one row per column.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from classmill.functions.numeric import number, sample_skew, varies
 from classmill.operators.quantiles import QUARTILES, column_quantiles
 from classmill.operators.relational import attach, column_kind, melt, nan_to_null
+from classmill.workspace import materialize
 
 
 def summarize(
@@ -122,7 +126,7 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
 
 def with_class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Add the `weight` of each row's class."""
-    return attach(df, class_weights(df, label).drop("examples"), [label])
+    return attach(df, materialize(class_weights(df, label).drop("examples")), [label])
 
 
 def dataset_info(pictures: DataFrame, by: Sequence[str]) -> DataFrame:

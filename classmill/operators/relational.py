@@ -105,9 +105,10 @@ def melt(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `table`, which has one row per key, to `rows`, in which a key may be very common.
 
-    Null matches null. Spark broadcasts `table` if its size is under the broadcast threshold. Otherwise
-    the null-safe keys give both sides a shuffle of their own, which lets adaptive execution split a
-    common key over many tasks even when `table` was just grouped by that key.
+    Null matches null. Spark broadcasts `table` if its size is under the broadcast threshold; materialize it
+    to have that known before `rows` is shuffled. Otherwise the null-safe keys give both sides a shuffle of
+    their own, which lets adaptive execution split a common key over many tasks even when `table` was just
+    grouped by that key.
     """
     table = table.withColumnsRenamed({key: f"_attached_{key}" for key in on})
     matches = [F.col(key).eqNullSafe(F.col(f"_attached_{key}")) for key in on]

@@ -45,6 +45,6 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
+    options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    df.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -55,10 +55,11 @@ def input_rows(data_dir, table):
 
 
 def add_file(data_dir, table, values):
-    """Add one more file of rows to an input table."""
+    """Add one more file of rows to an input table, all at once, as a running stream needs."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(values, SCHEMAS[table]), folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    pq.write_table(_arrow_table(values, SCHEMAS[table]), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
     return str(data_dir)
 
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -153,6 +155,24 @@ def test_an_upsert_that_fails_while_replacing_a_part_loses_nothing(spark, tmp_pa
     assert_matches_sql(run(), "stream_frame_shedding", tmp_path)
 
 
+def test_on_a_timer_a_job_keeps_taking_new_files_until_it_is_stopped(spark, tmp_path):
+    add_file(tmp_path, "camera_frames", EARLY)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(cameras.stream_latest_frame, spark, str(tmp_path), tmp_path / "out", "150 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, "camera_frames", LATE)
+            # The first wait can end on a look at the folder that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), "stream_latest_frame", tmp_path)
+
+
 def test_a_second_run_on_the_same_folder_is_refused_while_the_first_is_active(spark, tmp_path):
     add_file(tmp_path, "camera_frames", EARLY)
 
