@@ -11,6 +11,7 @@ from classmill.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """List, describe or run a job, depending on how many arguments there are."""
     parser = argparse.ArgumentParser(prog="classmill", description="Without a job, lists all jobs.")
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="job", help="without data_dir, describes the job")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables")

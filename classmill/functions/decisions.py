@@ -31,6 +31,7 @@ def top_class(probs: Column) -> dict[str, Column]:
 
 
 def clip_probability(probability: Column) -> Column:
+    """A probability kept `EPSILON` away from 0 and 1, so that its logarithm is finite."""
     return clip(probability.cast("double"), EPSILON, 1 - EPSILON)
 
 
@@ -41,11 +42,12 @@ def label_probability(label: Column, score: Column) -> Column:
 
 
 def binary_cross_entropy(label: Column, score: Column) -> Column:
+    """One case's loss: minus the logarithm of `label_probability`."""
     return -F.log(label_probability(label, score))
 
 
 def categorical_cross_entropy(label: Column, probs: Column) -> Column:
-    """Null where the vector has no entry for the label."""
+    """One case's loss: minus the logarithm of its label's clipped entry; null where the vector has none."""
     return -F.log(clip_probability(F.get(probs, label)))
 
 

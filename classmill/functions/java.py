@@ -18,6 +18,7 @@ from classmill.shipping import ship_java_class
 
 
 def crc32c(spark: SparkSession, content: Column | str) -> Column:
+    """The CRC-32C of a binary column, as an unsigned number."""
     return F.call_udf(_register(spark, "Crc32c", "bigint"), content)
 
 

@@ -12,6 +12,7 @@ EPSILON = 1e-7
 
 
 def adam(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float, step: int) -> None:
+    """Steps along the running mean of the gradients, scaled by their running size (Kingma and Ba 2015)."""
     mean, square = moments
     mean *= 0.9
     mean += 0.1 * gradient
@@ -24,17 +25,20 @@ def adam(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: f
 
 
 def rmsprop(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float, step: int) -> None:
+    """Steps along the gradient, scaled by its running size."""
     change = rate * gradient
     _track_square(moments[1], gradient, 0.9)
     weights -= change / np.sqrt(moments[1] + EPSILON)
 
 
 def adagrad(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float, step: int) -> None:
+    """Steps that shrink with the sum of all squared gradients, which starts at 0.1."""
     moments[1] += gradient * gradient
     weights -= rate * gradient / np.sqrt(moments[1] + (0.1 + EPSILON))
 
 
 def sgd(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float, step: int) -> None:
+    """Gradient descent with momentum 0.9."""
     velocity = moments[0]
     velocity *= 0.9
     velocity -= rate * gradient

@@ -65,10 +65,12 @@ def random_zoom(low: float = 0.8, high: float = 1.2, per_axis: bool = False, fil
 
 
 def random_shift(pixels: float, fill: str = "edge") -> PictureStep:
+    """Move by up to `pixels` along each axis."""
     return random_affine(fill, shift_x=(-pixels, pixels), shift_y=(-pixels, pixels))
 
 
 def random_shear(degrees: float = 15, fill: str = "edge") -> PictureStep:
+    """Slant by up to `degrees`."""
     return random_affine(fill, shear=(-degrees, degrees))
 
 

@@ -17,6 +17,7 @@ MEASURES = ("precision", "recall", "f1")
 
 
 def accuracy(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The share of cases that are predicted right."""
     return cases.groupBy(*by).agg(F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"))
 
 

@@ -120,6 +120,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> Data
 
 
 def iqr_outlier_rate(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
+    """Each column's percentage of rows outside the fences of `box_stats`."""
     return box_stats(df, columns, reach).select("column_name", "outlier_percent")
 
 

@@ -167,6 +167,7 @@ def impute_median(train: DataFrame, columns: Sequence[str]) -> Fill:
 
 
 def impute_mean(train: DataFrame, columns: Sequence[str]) -> Fill:
+    """Fill with the mean."""
     return Fill(train.agg(*[_mean(present(name)).alias(name) for name in columns]).first().asDict())
 
 

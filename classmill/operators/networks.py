@@ -14,10 +14,12 @@ CONVOLUTION_FILTERS = (32, 64, 128)
 
 
 def dense(inputs: int, units: int, activation: str, l2: float = 0.0) -> Layer:
+    """A fully connected layer. `l2` weighs its squared kernel values in the loss."""
     return Layer("dense", activation, l2=l2, shape=(inputs, units))
 
 
 def dropout(rate: float) -> Layer:
+    """A layer that drops the share `rate` of its inputs in training."""
     return Layer("dropout", rate=rate)
 
 
@@ -60,6 +62,7 @@ def split_network(network: Network, layers: int) -> tuple[Network, Network]:
 
 
 def stack_networks(lower: Network, upper: Network) -> Network:
+    """One network that feeds the output of `lower` to `upper`."""
     return Network([*lower.layers, *upper.layers], np.concatenate([lower.weights, upper.weights]))
 
 

@@ -46,6 +46,7 @@ def table_info(df: DataFrame) -> DataFrame:
 
 
 def null_percent(df: DataFrame) -> DataFrame:
+    """Each column's percentage of missing values."""
     return table_info(df).select("column_name", "missing_percent")
 
 

@@ -74,6 +74,7 @@ def positional_split(df: DataFrame, order_by: Sequence[str], train_share: float
 
 
 def in_split(df: DataFrame, *names: str) -> DataFrame:
+    """The rows whose `split_name` is among `names`."""
     return df.where(F.col("split_name").isin(*names))
 
 

@@ -15,6 +15,7 @@ from classmill.sources.tables import small_table
 
 
 def write_models(spark: SparkSession, out_dir: str, models: Sequence[Model]) -> None:
+    """Save trained models to the store `models`."""
     save_models(model_table(spark, models), f"{out_dir}/models")
 
 

@@ -11,20 +11,30 @@ from classmill.functions.decisions import apply_threshold
 from classmill.operators.sampling import in_split
 from classmill.operators.scoring import Model, evaluate, score_with_each
 from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff, split_staff
-from classmill.sources.model_store import fetch_models, weight_penalties
+from classmill.sources.feature_store import load_features
+from classmill.sources.model_store import fetch_models, load_models, weight_penalties
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import read_table
 from classmill.tasks import spread
 from classmill.workspace import materialize, output_folder
 
 
-def promotion_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def promotion_predict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+) -> DataFrame:
     """Give each employee's chance of promotion according to each stored model, and the decision at 0.5.
 
-    A model fills and scales its inputs by the values saved with it. Writes `scores`, divided by model.
+    A model fills and scales its inputs by the values saved with it. With `trained_dir`, the output folder of a
+    training job, the models and fitted features are that job's. Writes `scores`, divided by model.
     """
-    models = fetch_models(_promotion_models(spark, data_dir))
-    employees = spread(distinct_staff(read_staff(spark, data_dir), _input_columns(models)), ID)
+    staff = read_staff(spark, data_dir)
+    if trained_dir:
+        staff = staff.transform(load_features(spark, f"{trained_dir}/fitted_features"))
+        stored = load_models(spark, f"{trained_dir}/models")
+    else:
+        stored = _promotion_models(spark, data_dir)
+    models = fetch_models(stored)
+    employees = spread(distinct_staff(staff, _input_columns(models)), ID)
     scores = score_with_each(employees, models, keep=[ID]).withColumn("predicted", apply_threshold(F.col("score")))
     return write_table(scores, f"{output_folder(spark, out_dir, 'promotion_predict')}/scores", ["model_name"])
 

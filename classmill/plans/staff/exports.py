@@ -15,6 +15,7 @@ from classmill.workspace import output_folder
 
 
 def staff_exports(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The exports as (`path`, `content`) rows."""
     return read_exports(spark, files_dir) if files_dir else read_table(spark, data_dir, "employee_files")
 
 

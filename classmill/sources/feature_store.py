@@ -29,6 +29,7 @@ STEP_TYPES = {step.__name__: step for step in (Clip, Derive, Encode, Fill, Power
 
 
 def save_features(spark: SparkSession, fitted: FittedFeatures, path: str) -> None:
+    """Write fitted steps to `path`, replacing those saved there before."""
     rows = []
     for position, step in enumerate(_flattened(fitted)):
         values = dict(vars(step))
@@ -40,6 +41,7 @@ def save_features(spark: SparkSession, fitted: FittedFeatures, path: str) -> Non
 
 
 def load_features(spark: SparkSession, path: str) -> FittedFeatures:
+    """The steps that `save_features` wrote, ready to apply to a table or stream."""
     steps = []
     for position, step, fitted_values in sorted(spark.read.parquet(f"{path}/steps").collect()):
         values = json.loads(fitted_values)

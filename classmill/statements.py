@@ -11,6 +11,7 @@ from pathlib import Path
 
 
 def statement_names() -> set[str]:
+    """The names that `statement` takes."""
     return {path.stem for path in Path(__file__).parent.rglob("*.sql")}
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from classmill.functions.decisions import apply_threshold, binary_cross_entropy, confusion_counts, confusion_measures
 from classmill.operators.binary_metrics import COUNTS
+from classmill.operators.features import FittedFeatures
 from classmill.operators.relational import drop_missing
 from classmill.operators.scoring import predict_score, share_model
 from classmill.plans.staff.exports import check_staff_lines
 from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff
 from classmill.sources.csv_exports import stream_exports
+from classmill.sources.feature_store import load_features
 from classmill.sources.model_store import open_model
 from classmill.sources.tables import read_if_written, stream_table
 from classmill.streaming.repeats import first_deliveries
@@ -27,18 +29,21 @@ def stream_score_employee_files(
     every: str | None = None,
     files_dir: str | None = None,
     model: str = "promotion_a",
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """Score the valid lines of CSV exports as they arrive in `employee_files`, or in the folder `files_dir`.
 
-    Appends each file's lines once to `scores`, and its rejected lines to `quarantine`.
+    Appends each file's lines once to `scores`, and its rejected lines to `quarantine`. With `trained_dir`, the
+    output folder of a training job, `model` and the fitted features are that job's. Nothing is fitted here.
     """
     out_dir = output_folder(spark, out_dir, "stream_score_employee_files")
-    stored = open_model(spark, data_dir, model)
+    stored = open_model(spark, data_dir, model, f"{trained_dir}/models" if trained_dir else None)
+    prepare = load_features(spark, f"{trained_dir}/fitted_features") if trained_dir else FittedFeatures([])
     network = share_model(spark, stored.network)
 
     def write(files: DataFrame, batch_id: int) -> None:
         with cached(check_staff_lines(files)) as lines:
-            valid = quarantine_batch(lines, out_dir, ["path", "line"], batch_id)
+            valid = prepare(quarantine_batch(lines, out_dir, ["path", "line"], batch_id))
             scores = predict_score(valid.select("path", ID, stored.input_vector().alias("features")), network)
             append_batch(scores.withColumn("predicted", apply_threshold(F.col("score"))), f"{out_dir}/scores", batch_id)
 

@@ -58,4 +58,5 @@ def replacing(*keys: str) -> Merge:
 
 
 def bucket_of(key: str) -> Column:
+    """One of a fixed number of table parts, by a hash of `key`."""
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS))

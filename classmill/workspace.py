@@ -61,6 +61,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
 

@@ -3,13 +3,12 @@
 import numpy as np
 import pytest
 
-from classmill.operators.scoring import score_with_each
 from classmill.plans.pictures import digits, flowers, pets
 from classmill.plans.promotion import classifiers
-from classmill.plans.staff.table import read_staff
-from classmill.sources.feature_store import load_features
+from classmill.plans.promotion.stored_models import promotion_predict
 from classmill.sources.model_store import fetch_models, load_models, open_model
 from classmill.streaming.cameras import stream_pet_live_label
+from classmill.streaming.promotion import stream_score_employee_files
 from tests.made_up import HEADER, export_line
 from tests.support import add_file, assert_same_rows, input_rows, rows, sql_result
 
@@ -50,10 +49,8 @@ def test_weighted_network_beats_always_promoting_and_can_be_reloaded(spark, data
     history = written(spark, tmp_path, "history", "epoch")
     assert [epoch["epoch"] for epoch in history if epoch["val_f1"] is not None] == list(range(30))
 
-    held_out = read_staff(spark, data_dir).distinct().join(scored, "employee_id", "left_semi")
-    prepared = load_features(spark, f"{tmp_path}/fitted_features")(held_out)
-    again = score_with_each(prepared, saved_models(spark, tmp_path), ["employee_id"])
-    assert_same_rows(rows(again.drop("model_name")), rows(scored.select("employee_id", "score")))
+    again = promotion_predict(spark, data_dir, trained_dir=tmp_path).drop("model_name")
+    assert_same_rows(rows(again.join(scored, "employee_id", "left_semi")), rows(scored.select(again.columns)))
 
 
 def test_all_rebalancing_strategies_are_tested_on_the_same_employees(spark, data_dir, tmp_path):
@@ -94,7 +91,7 @@ def test_from_exports_to_decisions_without_conflicting_ids(spark, data_dir, tmp_
     assert len(written(spark, tmp_path / "out", "history")) == 30 and written(spark, tmp_path / "out", "quarantine")
 
 
-def test_from_the_staff_table_to_decisions_and_a_curve(spark, data_dir, tmp_path):
+def test_from_the_staff_table_to_decisions_a_curve_and_a_model_for_new_exports(spark, data_dir, tmp_path):
     assert_sound_decisions(spark, rows(classifiers.promotion_model_weighted(spark, data_dir, tmp_path)), tmp_path)
     trials = written(spark, tmp_path, "trials")
     assert [len({trial[name] for trial in trials}) for name in ("n_layers", "optimizer")] == [2, 4]
@@ -103,6 +100,11 @@ def test_from_the_staff_table_to_decisions_and_a_curve(spark, data_dir, tmp_path
     assert area["pr_area"] > 2 * area["positives"] / area["cases"]
     assert written(spark, tmp_path, "pr_curve", "point")[-1]["recall"] == 1
 
+    arrivals = rows(stream_score_employee_files(spark, data_dir, model="weighted", trained_dir=tmp_path))
+    labels = {row["employee_id"]: row["is_promoted"] for row in sql_result("employee_csv_ingest", data_dir).to_pylist()}
+    cases = [row | {"label": labels[row["employee_id"]]} for row in arrivals]
+    assert f1(cases, 0.5) >= 1.2 * f1(cases, -1)
+
 
 def test_digit_classifier_learns_from_random_weights(spark, data_dir, tmp_path):
     found = rows(digits.digit_classifier_training(spark, data_dir, tmp_path))
