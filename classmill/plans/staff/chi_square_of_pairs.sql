@@ -14,5 +14,9 @@ totals AS (
     SELECT column_a, column_b, pair_count, levels_a, levels_b,
            sum(pow(greatest(abs(coalesce(o, 0) - e) - shrink, 0), 2) / e) AS chi_square
     FROM cells GROUP BY ALL
+    UNION ALL
+    SELECT DISTINCT column_a, column_b, 0, 0, 0, 0 FROM pairs ANTI JOIN totals USING (column_a, column_b)
 )
-SELECT *, sqrt(chi_square / pair_count / nullif(least(levels_a, levels_b) - 1, 0)) AS cramers_v FROM summed
+SELECT *, CASE WHEN least(levels_a, levels_b) > 1
+               THEN sqrt(chi_square / pair_count / (least(levels_a, levels_b) - 1)) END AS cramers_v
+FROM summed

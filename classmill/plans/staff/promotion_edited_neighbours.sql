@@ -7,6 +7,7 @@ WITH points (employee_id, split_name, label, a, b, c, d, e, f) AS (
                   (round((p.a - q.a) * (p.a - q.a) + (p.b - q.b) * (p.b - q.b) + (p.c - q.c) * (p.c - q.c)
                          + (p.d - q.d) * (p.d - q.d) + (p.e - q.e) * (p.e - q.e) + (p.f - q.f) * (p.f - q.f), 6),
                    q.employee_id), 3) AS three
-    FROM points p JOIN points q ON p.employee_id <> q.employee_id GROUP BY p.employee_id, p.label
+    FROM points p LEFT JOIN points q ON p.employee_id <> q.employee_id GROUP BY p.employee_id, p.label
 )
-SELECT employee_id, label, list_sum(three)::INT AS agreeing, list_sum(three) = len(three) AS kept FROM nearest
+SELECT employee_id, label, coalesce(list_sum(three), 0)::INT AS agreeing, agreeing = list_count(three) AS kept
+FROM nearest

@@ -7,7 +7,8 @@ import pytest
 from classmill.operators.rebalancing import cluster_centroids, smote
 from classmill.plans.staff import rebalancing as jobs
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows, sql_result, tuples
+from tests.made_up import staff
+from tests.support import add_file, assert_matches_sql, assert_same_rows, frame, rows, sql_result, tuples
 
 ORDER = ("synthetic", "row_id")
 
@@ -103,3 +104,9 @@ def test_spare_centres_copy_the_commonest_vectors(spark):
     table = frame(spark, values, "row_id long, label int, features array<double>")
     centres = [row[3:] for row in tuples(cluster_centroids(table).where("synthetic"), "row_id")]
     assert centres == [(90, [0.0])] + [(0, [0.0])] * 9 + [(10, [1.0]), (0, [1.0])]
+
+
+def test_a_lone_train_employee_has_no_neighbour_to_disagree_with(spark, tmp_path):
+    judged = jobs.promotion_edited_neighbours(spark, add_file(tmp_path, "employees", staff(3)))
+    assert [row[2:] for row in tuples(judged)] == [(0, True)]
+    assert_matches_sql(judged, "promotion_edited_neighbours", tmp_path)
