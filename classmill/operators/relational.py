@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from classmill.functions.numeric import present
+from classmill.workspace import materialize
 
 KINDS = ("id", "label", "category")
 
@@ -115,6 +116,20 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table, matches, how).drop(*[f"_attached_{key}" for key in on])
 
 
+def attach_salted(
+    rows: DataFrame, table: DataFrame, key: str, row_keys: Sequence[str], rows_per_salt: int = 50_000
+) -> DataFrame:
+    """A left `attach` that splits common keys by counting their rows, which `row_keys` tell apart.
+
+    Adaptive execution goes by compressed size, and so overlooks a key whose rows are nearly all alike.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    common, salts = materialize(counts.where(F.col("_salts") > 1)), F.coalesce("_salts", F.lit(1))
+    salted = attach(rows, common, [key], "left").withColumn("_salt", F.pmod(F.xxhash64(*row_keys), salts) + 1)
+    copies = attach(table, common, [key], "left").withColumn("_salt", F.explode(F.sequence(F.lit(1), salts)))
+    return attach(salted.drop("_salts"), copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
+
+
 def attach_labels(rows: DataFrame, labelled: DataFrame, on: str, label: str, how: str = "inner") -> DataFrame:
     """Add `label` from a table in which a row may be repeated, without repeating any of `rows`."""
     return rows.join(labelled.select(on, F.col(label).alias("label")).distinct(), on, how)

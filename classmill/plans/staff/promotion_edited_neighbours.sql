@@ -9,5 +9,5 @@ WITH points (employee_id, split_name, label, a, b, c, d, e, f) AS (
                    q.employee_id), 3) AS three
     FROM points p LEFT JOIN points q ON p.employee_id <> q.employee_id GROUP BY p.employee_id, p.label
 )
-SELECT employee_id, label, coalesce(list_sum(three), 0)::INT AS agreeing, agreeing = list_count(three) AS kept
+SELECT employee_id, label, coalesce(list_sum(three), 0)::INT AS agreeing, coalesce(list_min(three), 1) = 1 AS kept
 FROM nearest

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,13 @@ def test_a_common_key_is_split_over_tasks_even_after_a_grouping_by_it(spark, as_
     }
     with settings(spark, small_tasks):
         assert "skew=true" in executed_plan(relational.attach(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_salting_spreads_a_common_key_and_changes_no_row(spark, as_if_large):
+    key = F.when(F.col("id") % 2 == 1, F.col("id") % 500)
+    rows = spark.range(8000).withColumn("key", key)
+    table = rows.where(~F.col("key").eqNullSafe(7)).groupBy("key").count()
+    salted = relational.attach_salted(rows, table, "key", ["id"], rows_per_salt=50)
+    found = tuples(salted.withColumn("task", F.spark_partition_id()), "id")
+    assert [row[:-1] for row in found] == tuples(relational.attach(rows, table, ["key"], "left"), "id")
+    assert max(Counter(row[-1] for row in found).values()) < 8000 / 4
