@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on one machine may do without the setting."""
@@ -38,16 +43,38 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table.
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `df` once into a scratch table, written with the given Parquet `options`.
 
     The table outlives lost executors, cuts the lineage, and gives the planner a measured size to decide
-    broadcasts by.
+    broadcasts by. It stays until it is released or the application ends.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    df.write.mode("append").options(**(options or {})).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            filesystem, path = _resolve(table.sparkSession, folder)
+            filesystem.cancelDeleteOnExit(path)
+            filesystem.delete(path, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
