@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType, arrow_udf
+from pyspark.sql.pandas.functions import arrow_udf
 
 from classmill.shipping import ship_package
 
@@ -28,5 +29,9 @@ def wrapped(docs: DataFrame) -> DataFrame:
 
 def batch_function(df: DataFrame, function: Callable, return_type: str) -> Callable[..., Column]:
     """A column function for `df` from a function of Arrow arrays that uses this package."""
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
     ship_package(df.sparkSession)
-    return arrow_udf(lambda *columns: function(*columns), return_type, ArrowUDFType.SCALAR)
+    return arrow_udf(on_batch, return_type)

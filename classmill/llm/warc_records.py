@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
@@ -29,8 +30,8 @@ class Record(NamedTuple):
 class Archive:
     """An open archive on any file system that Arrow reads."""
 
-    def __init__(self, uri: str):
-        filesystem, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    def __init__(self, location: str):
+        filesystem, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
         self._file = io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
         self._size = self._file.raw.size()
         self._compressed = self._file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
