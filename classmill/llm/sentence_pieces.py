@@ -89,7 +89,7 @@ class PieceCodec:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words)
         paths = self._pieces.shortest_paths(words.take(order).cast(pa.large_string()).to_pylist())
-        return pa.array(paths, pa.list_(pa.int32())).take(pc.sort_indices(order))
+        return list_column(*paths).take(pc.sort_indices(order))
 
     def _fuse_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
         flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()

@@ -3,8 +3,8 @@
     ids = shortest path of (text o normaliser o lexicon o merge filter)
 
 - The *normaliser* is deterministic: longest-match rewriting, then white-space handling.
-- The *lexicon* is the closure of the trie of pieces. A piece's last arc emits its id, and a character that is no piece
-  has a fallback arc that emits its bytes. In a unigram model an arc weighs minus the piece's log-probability.
+- The *lexicon* is the closure of the trie of pieces. An arc reads a piece and emits its id, and a character that is no
+  piece has a fallback arc that emits its bytes. In a unigram model an arc weighs minus the piece's log-probability.
 - BPE scores are merge priorities, not additive weights, so there all arcs weigh 0 and the *merge filter* gives infinite
   weight to two adjacent pieces that merging would have joined differently. Exactly one path stays finite, and it is
   the BPE segmentation (Berglund and van der Merwe 2023).
@@ -15,21 +15,22 @@ The composition is lazy: only the states that an input reaches are ever built.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
-from os.path import commonprefix
 
 import numpy as np
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-FILTER_ARCS_KEPT = 1 << 19
-# The key under which a trie state keeps its closing arc; all other keys are single characters.
-CLOSING = ""
+ARCS_KEPT = 1 << 18
 Kind = ModelProto.SentencePiece
 
+# The characters that an arc reads, their number, the ids that it emits (last first), and its weight.
+Arc = tuple[str, int, tuple[int, ...], float]
+
 
 class Normaliser:
     """The model's rewrite rules, stored as a double-array automaton over UTF-8 bytes, and its white-space options."""
@@ -85,48 +86,57 @@ class PieceTransducer:
         is_bpe = trainer.model_type == TrainerSpec.BPE
         self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == Kind.NORMAL}
         ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
-        self._root: dict = {}
-        for piece, score in self._scores.items():
-            state = self._root
-            for character in piece:
-                state = state.setdefault(character, {})
-            state[CLOSING] = piece, (ids[piece],), 0.0 if is_bpe else -score
+        self._prefixes = {piece[:end] for piece in self._scores for end in range(len(piece) + 1)}
+        self._arcs = {
+            piece: (piece, len(piece), (ids[piece],), 0.0 if is_bpe else -score) for piece, score in self._scores.items()
+        }
+        self._step = lru_cache(ARCS_KEPT)(self._transition)
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if trainer.byte_fallback else None
         self._fallback_weight = 0.0 if is_bpe else UNKNOWN_PENALTY - min(self._scores.values())
-        self._may_follow = lru_cache(FILTER_ARCS_KEPT)(self._survive_merging) if is_bpe else None
+        self._may_follow = lru_cache(ARCS_KEPT)(self._survive_merging) if is_bpe else lambda left, right: True
         self.unknown_id = trainer.unk_id
         self.splits_at_words = SPACE in self._scores and not any(SPACE in piece.lstrip(SPACE) for piece in self._scores)
 
-    def shortest_paths(self, inputs: Iterable[str]) -> Iterator[list[int]]:
-        """The ids on the shortest path for each normalised input. Sorted inputs share the work on common prefixes.
+    def shortest_paths(self, inputs: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the shortest paths of normalised inputs, end to end, and the offsets between which each lies.
 
-        After each character the composition is in a *column*: the trie states that are under way, each with the best
-        path to where it began. A path is (weight, last piece, its ids, the path before it).
+        After each character the composition has a lexicon state and a best path, which is (weight, last piece, its ids,
+        the path before it). Both follow from the characters so far, so sorted inputs share their common prefixes.
         """
-        root, may_follow = self._root, self._may_follow
-        previous, columns = "", [[(root, (0.0, None, (), None))]]
+        step, may_follow, output, offsets = self._step, self._may_follow, array("i"), array("q", [0])
+        previous, states, paths = "", [""], [(0.0, "", (), None)]
         for text in inputs:
-            del columns[len(commonprefix([previous, text])) + 1 :]
-            for character in text[len(columns) - 1 :]:
-                column = [(state[character], path) for state, path in columns[-1] if character in state]
-                arcs = [(state[CLOSING], path) for state, path in column if CLOSING in state]
-                if character not in self._scores:
-                    arcs.append((self._fallback(character), columns[-1][-1][1]))
-                best = (inf,)
-                for (piece, ids, weight), path in arcs:
-                    if path[0] + weight < best[0] and not (may_follow and path[1] and not may_follow(path[1], piece)):
-                        best = path[0] + weight, piece, ids, path
-                column.append((root, best))
-                columns.append(column)
-            previous, path, output = text, columns[-1][-1][1], []
+            shared = 0
+            for earlier, character in zip(previous, text):
+                if earlier != character:
+                    break
+                shared += 1
+            del states[shared + 1 :], paths[shared + 1 :]
+            for character in text[shared:]:
+                (state, arcs), least = step(states[-1], character), inf
+                for piece, length, ids, weight in arcs:
+                    path = paths[-length]
+                    if path[0] + weight < least and may_follow(path[1], piece):
+                        least = path[0] + weight
+                        best = least, piece, ids, path
+                states.append(state)
+                paths.append(best)
+            previous, path, backwards = text, paths[-1], []
             while path:
-                output += path[2][::-1]
+                backwards += path[2]
                 path = path[3]
-            yield output[::-1]
-
-    def _fallback(self, character: str) -> tuple[str, tuple[int, ...], float]:
-        ids = tuple(self._byte_ids[byte] for byte in character.encode()) if self._byte_ids else (self.unknown_id,)
-        return character, ids, self._fallback_weight
+            output.fromlist(backwards[::-1])
+            offsets.append(len(output))
+        return np.asarray(output), np.asarray(offsets)
+
+    def _transition(self, state: str, character: str) -> tuple[str, tuple[Arc, ...]]:
+        """The next lexicon state, the longest end of the input that may yet grow into a piece, and the arcs into it."""
+        ends = [(state + character)[start:] for start in range(len(state) + 2)]
+        arcs = [self._arcs[end] for end in ends if end in self._arcs]
+        if character not in self._arcs:
+            ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self.unknown_id]
+            arcs.append((character, 1, tuple(ids[::-1]), self._fallback_weight))
+        return next(end for end in ends if end in self._prefixes), tuple(arcs)
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """An arc of the merge filter: whether merging the two pieces' characters, best first, gives these two."""
@@ -137,4 +147,4 @@ class PieceTransducer:
                 break
             at = scores.index(max(scores))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
