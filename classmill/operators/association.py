@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.numeric import clip, varies
-from classmill.operators.relational import attach, nan_to_null
+from classmill.operators.relational import attach, attach_salted, nan_to_null
 from classmill.workspace import materialize
 
 Pairs = Sequence[tuple[str, str]]
@@ -38,19 +38,18 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return half.select(F.inline(both_ways), "pair_count", "correlation")
 
 
-def crosstab(df: DataFrame, rows: str, across: str) -> DataFrame:
-    """Contingency counts in long form, zero cells included.
+def crosstab(df: DataFrame, rows: str, across: str, levels_per_row: int = 1000) -> DataFrame:
+    """Contingency counts in long form, zero cells included, for any number of values on either side.
 
-    The values of `across` become pivot columns on the way, so Spark refuses more of them than
-    `spark.sql.pivotMaxValues`; `rows` may have any number.
+    The values of `across` are listed in groups of about `levels_per_row`, and each value of `rows` meets each group.
     """
-    pairs = _paired(df, [(rows, across)], "string")
-    wide = pairs.groupBy("a").pivot("b").count()
-    levels = wide.columns[1:]
-    wide = wide.toDF(rows, *[f"_level_{place}" for place in range(len(levels))])
-    counts = F.array([F.zeroifnull(name) for name in wide.columns[1:]]).cast("array<bigint>")
-    cells = F.map_from_arrays(F.lit(levels).cast("array<string>"), counts)
-    return wide.select(rows, F.explode(cells).alias(across, "row_count"))
+    cells = materialize(_paired(df, [(rows, across)], "string").groupBy("a", "b").count())
+    levels = cells.select("b").distinct()
+    groups = levels.count() // levels_per_row + 1
+    listed = levels.groupBy(F.pmod(F.hash("b"), F.lit(groups)).alias("group")).agg(F.collect_list("b").alias("levels"))
+    meeting = cells.select("a").distinct().withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    grid = attach_salted(meeting, materialize(listed), "group", ["a"]).select("a", F.explode("levels").alias("b"))
+    return grid.join(cells, ["a", "b"], "left").fillna(0, ["count"]).toDF(rows, across, "row_count")
 
 
 def chi_square(df: DataFrame, pairs: Pairs) -> DataFrame:

@@ -203,7 +203,9 @@ def target_encode(train: DataFrame, columns: Sequence[str], label: str) -> Fitte
     overall = train.agg(F.avg(label)).first()[0]
 
     def rates_of(name: str) -> DataFrame:
-        return rates.where(F.col(name).isNotNull()).select(name, F.col("_rate").alias(f"{name}_te"))
+        """A table of its own, so that a column with many values does not keep the others from being broadcast."""
+        own = rates.where(F.col(name).isNotNull()).select(name, F.col("_rate").alias(f"{name}_te"))
+        return materialize(own) if len(columns) > 1 else own
 
     return FittedFeatures([Encode(name, overall, rates_of(name)) for name in columns])
 

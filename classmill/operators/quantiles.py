@@ -31,7 +31,9 @@ def quantiles(df: DataFrame, column: str, by: Sequence[str], levels: Mapping[str
     def quantile(level: float) -> Column:
         place = (F.col("count_total") - 1) * level
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-        return below + (above - below) * F.max(place - F.floor(place))
+        # Written as the built-in percentile computes it, so that both routes of `column_quantiles` agree to the bit.
+        between = F.max(F.ceil(place) - place) * below + F.max(place - F.floor(place)) * above
+        return F.when(below == above, below).otherwise(between)
 
     return ranked.groupBy(*by).agg(
         F.sum("count").alias("value_count"), *[quantile(level).alias(name) for name, level in levels.items()]

@@ -117,19 +117,46 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def attach_salted(
-    rows: DataFrame, table: DataFrame, key: str, row_keys: Sequence[str], rows_per_salt: int = 50_000
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_keys: Sequence[Column | str],
+    rows_per_salt: int = 50_000,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
-    """A left `attach` that splits common keys by counting their rows, which `row_keys` tell apart.
+    """A left `attach` that, unless `table` will be broadcast, splits common keys by their rows' `row_keys`.
 
-    Adaptive execution goes by compressed size, and so overlooks a key whose rows are nearly all alike.
+    Adaptive execution goes by compressed size, and so overlooks a key whose rows are nearly all alike. The keys are
+    counted on `rows`, or on a cheaper table `counted_on` in which they are at least as common.
     """
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    if rows.isStreaming or fits_broadcast(table):
+        return attach(rows, table, [key], "left")
+    counts = (counted_on or rows).groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     common, salts = materialize(counts.where(F.col("_salts") > 1)), F.coalesce("_salts", F.lit(1))
     salted = attach(rows, common, [key], "left").withColumn("_salt", F.pmod(F.xxhash64(*row_keys), salts) + 1)
     copies = attach(table, common, [key], "left").withColumn("_salt", F.explode(F.sequence(F.lit(1), salts)))
     return attach(salted.drop("_salts"), copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for `table`, a measured one if it was materialized, is within the threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def row_address() -> Column:
+    """The `file` and `row` at which a row of a Parquet scan lies."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def without_repeats(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a Parquet scan with wide rows. Repeats are found on the keys alone."""
+    addressed = scan.withColumn("_address", row_address())
+    firsts = addressed.groupBy(*keys).agg(F.when(F.count("*") > 1, F.min("_address")).alias("_first"))
+    marked = attach(addressed, materialize(firsts.where(F.col("_first").isNotNull())), keys, "left")
+    return marked.where(F.col("_first").isNull() | (F.col("_first") == F.col("_address"))).select(*scan.columns)
+
+
 def attach_labels(rows: DataFrame, labelled: DataFrame, on: str, label: str, how: str = "inner") -> DataFrame:
     """Add `label` from a table in which a row may be repeated, without repeating any of `rows`."""
     return rows.join(labelled.select(on, F.col(label).alias("label")).distinct(), on, how)
@@ -138,7 +165,8 @@ def attach_labels(rows: DataFrame, labelled: DataFrame, on: str, label: str, how
 def lookup(df: DataFrame, column: str, mapping: DataFrame, default: object = None) -> DataFrame:
     """Add the value that a two-column `mapping` gives to `column`, or `default` where it has none."""
     (output,) = set(mapping.columns) - {column}
-    return attach(df, mapping, [column], "left").withColumn(output, F.coalesce(output, F.lit(default)))
+    hashable = [df[f"`{name}`"] for name, kind in df.dtypes if "map<" not in kind]
+    return attach_salted(df, mapping, column, hashable).withColumn(output, F.coalesce(output, F.lit(default)))
 
 
 def decode_labels(df: DataFrame, class_names: DataFrame, task: Column | str, index: str) -> DataFrame:

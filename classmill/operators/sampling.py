@@ -51,7 +51,7 @@ def stratified_split(
     """Add `split_name`: ceil(test*n) rows are 'test', ceil(val*rest) are 'val' and the others 'train'.
 
     Both sizes are shared among the classes by largest remainder, and within a class the rows fill the
-    splits in shuffle-key order. `key` must be unique and `label` never null.
+    splits in shuffle-key order. `key` must be unique and `label` never null; more than 256 classes are an error.
 
     Rows are neither sorted nor moved. A few counting passes narrow down the key at which each split ends,
     and the assignment is then a comparison with those keys. Pass a table that is cheap to scan.

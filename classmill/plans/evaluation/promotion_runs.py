@@ -153,4 +153,7 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attach_labels(_scores(spark, data_dir), read_staff(spark, data_dir), ID, LABEL)
+    """One shuffle of the scores, by employee, serves both to drop repeats and to meet the labels."""
+    scores = drop_missing(read_table(spark, data_dir, "promotion_scores"), ["score"]).repartition(ID).distinct()
+    labels = read_staff(spark, data_dir).groupBy(ID).agg(F.max(LABEL).alias(LABEL))
+    return attach_labels(scores, labels, ID, LABEL)

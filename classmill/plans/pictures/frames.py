@@ -13,6 +13,7 @@ from classmill.operators.images import (
     resize_hermite,
     transform_pictures,
 )
+from classmill.operators.relational import without_repeats
 from classmill.plans.pictures.pets import SIDE
 from classmill.sources.tables import read_table
 from classmill.tasks import spread
@@ -35,5 +36,5 @@ def frame_pack_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable_frames(spark: SparkSession, data_dir: str, app: str) -> DataFrame:
-    frames = read_table(spark, data_dir, "camera_frames").where((F.col("app") == app) & pixel_fault(4).isNull())
-    return spread(frames.select("frame_id", *PICTURE), "frame_id").dropDuplicates(["frame_id"])
+    frames = without_repeats(read_table(spark, data_dir, "camera_frames").where(F.col("app") == app), ["frame_id"])
+    return spread(frames.where(pixel_fault(4).isNull()).select("frame_id", *PICTURE), "frame_id")

@@ -37,7 +37,7 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new empty folder on shared storage, which is removed when the application ends."""
     folder = f"{shared_folder(spark)}/classmill-scratch/{uuid.uuid4().hex}"
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return folder
@@ -61,7 +61,7 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again. Others are left alone."""
     for table in tables:
         if folder := _scratch_tables.pop(table, None):
-            filesystem, path = _resolve(table.sparkSession, folder)
+            filesystem, path = hadoop_path(table.sparkSession, folder)
             filesystem.cancelDeleteOnExit(path)
             filesystem.delete(path, True)
 
@@ -89,17 +89,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme, the way Spark reports the files that it reads."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
     """Hadoop's file system and path for `location`, so that every scheme that Spark can read works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
