@@ -53,13 +53,11 @@ def promotion_edited_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 def promotion_oversample_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Oversample the train rows of the six features to parity, then mark those whose neighbours agree.
 
-    Writes the kept rows as `training_rows`, and `class_counts` before and after.
+    Writes the kept rows as `training_rows/kept=true`, the others beside them, and `class_counts` before and after.
     """
     out_dir = output_folder(spark, out_dir, "promotion_oversample_and_clean")
-    train = _train_examples(spark, data_dir, SIX_FEATURES)
-    judged = materialize(smote_enn(train))
-    kept = write_table(judged.where("kept").drop("kept"), f"{out_dir}/training_rows")
-    write_table(class_counts(train, kept), f"{out_dir}/class_counts")
+    judged = write_table(smote_enn(_train_examples(spark, data_dir, SIX_FEATURES)), f"{out_dir}/training_rows", ["kept"])
+    write_table(class_counts(judged.where(~F.col("synthetic")), judged.where("kept")), f"{out_dir}/class_counts")
     return judged
 
 

@@ -82,7 +82,7 @@ def test_cleaning_judges_original_and_synthetic_rows_together(spark, tiny_dir, t
     before = Counter(row["label"] for row in found if not row["synthetic"])
     after = Counter(row["label"] for row in found if row["kept"])
     assert tuples(spark.read.parquet(f"{tmp_path}/class_counts"), "label") == [(c, before[c], after[c]) for c in (0, 1)]
-    assert spark.read.parquet(f"{tmp_path}/training_rows").count() == after.total()
+    assert spark.read.parquet(f"{tmp_path}/training_rows/kept=true").count() == after.total()
 
 
 def test_centroid_job_balances_the_classes(spark, tiny_dir, tmp_path):
