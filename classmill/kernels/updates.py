@@ -12,6 +12,10 @@ from classmill.kernels.network import Network
 from classmill.kernels.optimizers import OPTIMIZERS
 
 TALLIES = ("rows", "loss", "hits", "tp", "fp", "fn", "batches", "batch_f1")
+# After those come the cases, then the positives, between each two of 200 evenly spaced score thresholds.
+INNER_THRESHOLDS = np.arange(1, 199) / 199
+INTERVALS = len(INNER_THRESHOLDS) + 1
+TALLY_SIZE = len(TALLIES) + 2 * INTERVALS
 
 
 class Progress(NamedTuple):
@@ -73,4 +77,35 @@ def tally(outputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, batch_si
     flagged, positive = predicted == 1, labels == 1
     outcomes = np.array([flagged & positive, flagged & ~positive, ~flagged & positive], np.int64)
     f1 = smoothed_f1(*np.add.reduceat(outcomes, range(0, len(labels), batch_size), axis=1))
-    return np.array([len(labels), loss, (predicted == labels).sum(), *outcomes.sum(axis=1), len(f1), f1.sum()])
+    counts = [len(labels), loss, (predicted == labels).sum(), *outcomes.sum(axis=1), len(f1), f1.sum()]
+    interval = np.searchsorted(INNER_THRESHOLDS, probs[:, 1])
+    return np.concatenate([counts, *[np.bincount(some, minlength=INTERVALS) for some in (interval, interval[positive])]])
+
+
+def metrics_of(tallies: np.ndarray, network: Network, with_batches: bool) -> dict[str, float]:
+    """The metrics that summed tallies give; none without rows."""
+    counts = dict(zip(TALLIES, tallies.tolist()))
+    if not counts["rows"]:
+        return {}
+    metrics = {"loss": counts["loss"] / counts["rows"] + weight_penalty(network), "accuracy": counts["hits"] / counts["rows"]}
+    if network.layers[-1].activation == "sigmoid":
+        tp, fp, fn = counts["tp"], counts["fp"], counts["fn"]
+        metrics["precision"], metrics["recall"] = tp / (tp + fp or 1), tp / (tp + fn or 1)
+        metrics["f1"] = 2 * tp / (2 * tp + fp + fn or 1)
+        metrics["pr_area"] = _pr_area(*tallies[len(TALLIES) :].reshape(2, -1)[:, ::-1])
+    if with_batches:
+        metrics["batch_f1"] = counts["batch_f1"] / counts["batches"]
+    return metrics
+
+
+def weight_penalty(network: Network) -> float:
+    """The sum over the layers of l2 times the squared kernel values."""
+    penalised = [(layer.l2, kernel) for layer, (kernel, _) in zip(network.layers, network.tensors) if layer.l2]
+    return float(sum(l2 * np.square(kernel, dtype=np.float64).sum() for l2, kernel in penalised))
+
+
+def _pr_area(cases: np.ndarray, positives: np.ndarray) -> float:
+    """The precision-recall area from the intervals in descending order, interpolated as by Davis and Goadrich (2006)."""
+    above, positives_above = np.cumsum(cases) - cases, np.cumsum(positives) - positives
+    slope, growth = positives / np.maximum(cases, 1), np.log1p(cases / np.maximum(above, 1)) * (above > 0)
+    return float(slope @ (positives + (positives_above - slope * above) * growth) / max(positives.sum(), 1))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,29 +46,32 @@ class Model:
         )
 
 
-def share_model(spark: SparkSession, model: Network | OnnxModel) -> Broadcast:
-    """Send a model to the executors once, for any number of calls to `predict`."""
-    size = len(model.content) if isinstance(model, OnnxModel) else model.weights.nbytes
+def share_model(spark: SparkSession, model: Network | OnnxModel | list[Network]) -> Broadcast:
+    """Send a model, or a list of networks, to the executors once, for any number of calls to `predict`."""
+    models = model if isinstance(model, list) else [model]
+    size = sum(len(one.content) if isinstance(one, OnnxModel) else one.weights.nbytes for one in models)
     if size > MAX_MODEL_BYTES:
         raise ValueError(f"every task holds a copy of the model, and {size} bytes are too many for that")
     return spark.sparkContext.broadcast(model)
 
 
-def predict(df: DataFrame, model: Network | OnnxModel | Broadcast, **outputs: Inputs) -> DataFrame:
+def predict(df: DataFrame, model: Network | OnnxModel | list[Network] | Broadcast, **outputs: Inputs) -> DataFrame:
     """Replace the input columns by the model's output vectors, one column per named way of reading them.
 
     `predict(df, network, probs=Pictures())` adds `probs`. A row without input gets null. Networks are
     evaluated in double precision and without dropout; a feature map is averaged over its positions.
+    A list of networks has one for each output.
     """
     shared = model if isinstance(model, Broadcast) else share_model(df.sparkSession, model)
     kept = df.drop(*[name for inputs in outputs.values() for name in inputs.columns])
     kept_names = kept.columns
 
     def score(batches: Batches) -> Batches:
-        run, dtype = _runner(shared.value)
+        models = shared.value if isinstance(shared.value, list) else [shared.value] * len(outputs)
+        ways = [(name, way, *_runner(one)) for (name, way), one in zip(outputs.items(), models, strict=True)]
         for batch in batches:
             for part in rebatch([batch], ROWS_PER_BATCH):
-                scored = {name: _outputs(run, way.stacks(part, dtype), len(part)) for name, way in outputs.items()}
+                scored = {name: _outputs(run, way.stacks(part, dtype), len(part)) for name, way, run, dtype in ways}
                 yield pa.record_batch({name: part[name] for name in kept_names} | scored)
 
     added = dict.fromkeys(outputs, F.lit(None).cast("array<double>"))
@@ -86,15 +89,23 @@ def extract_features(df: DataFrame, backbone: Network | OnnxModel, inputs: Input
     return embedded.withColumn("embedding", F.col("embedding").cast("array<float>"))
 
 
-def score_with_each(df: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """Per tabular model and row: `model_name`, the columns in `keep`, and `score`. Scans `df` once per model."""
+def score_with_each(
+    df: DataFrame, models: Sequence[Model], keep: Sequence[str], preparations: Mapping[str, Callable] | None = None
+) -> DataFrame:
+    """Per tabular model and row: `model_name`, the columns in `keep`, and `score`, all in one pass over `df`.
 
-    def scored_by(model: Model) -> DataFrame:
-        scored = predict_score(df.select(*keep, model.input_vector().alias("features")), model.network)
-        return scored.select(F.lit(model.name), *keep, "score")
-
-    nothing = df.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).limit(0)
-    return reduce(DataFrame.union, map(scored_by, models), nothing)
+    `preparations` has, by model name, the fitted steps that turn the columns of `df` into that model's inputs.
+    """
+    if not models:
+        return df.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).limit(0)
+    rows, names = df.select(F.struct("*").alias("_row")), [f"_model_{place}" for place in range(len(models))]
+    for name, model in zip(names, models):
+        prepare = (preparations or {}).get(model.name, lambda unchanged: unchanged)
+        rows = prepare(rows.select("*", "_row.*")).select(*rows.columns, model.input_vector().alias(name))
+    inputs = rows.select(*[f"_row.{name}" for name in keep], *names)
+    scored = predict(inputs, [model.network for model in models], **{name: Vectors(name) for name in names})
+    scores = F.map_from_arrays(F.lit([model.name for model in models]), F.array([F.col(name)[0] for name in names]))
+    return scored.select(*keep, F.explode(scores).alias("model_name", "score")).select("model_name", *keep, "score")
 
 
 def evaluate(cases: DataFrame, penalties: DataFrame, order_by: Sequence[str], batch_size: int = 32) -> DataFrame:
@@ -123,12 +134,18 @@ def _runner(model: Network | OnnxModel) -> tuple[Callable[[np.ndarray], np.ndarr
     if isinstance(model, Network):
         precise = Network(model.layers, model.weights.astype(np.float64))
         return lambda x: precise.forward(x, rowwise=True), np.float64
+    session = _onnx_session(model.content)
+    return lambda x: session.run([model.output], {session.get_inputs()[0].name: x})[0], np.float32
+
+
+@lru_cache(maxsize=1)
+def _onnx_session(content: bytes):
+    """Built once per worker, however many tasks it runs."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
-    session = onnxruntime.InferenceSession(model.content, options, providers=["CPUExecutionProvider"])
-    return lambda x: session.run([model.output], {session.get_inputs()[0].name: x})[0], np.float32
+    return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
 
 
 def _outputs(run: Callable[[np.ndarray], np.ndarray], stacks, count: int) -> pa.Array:

@@ -4,26 +4,30 @@ Spark deals the rows into shards, and for every epoch orders each shard afresh a
 A task streams its shard through mini-batch updates, starting from the shared weights; the shards' weights
 and optimizer states are then averaged in a tree. A task that is retried repeats the same updates.
 
-An epoch is a single job, which trains any number of networks at once. It also validates the weights that
-it starts from, since every task has them at hand, so an epoch's metrics are complete one job later.
+An epoch is a single pass, which trains any number of networks at once. It also validates the weights that
+it starts from, since every task has them at hand, so an epoch's metrics are complete one pass later.
+
+The weights depend on the data, the seed and the number of shards, never on the cluster. Cores beyond the shards
+are used by training groups of networks side by side.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.draws import SEED, uniform, uniform_index
 from classmill.kernels.network import Network
-from classmill.kernels.updates import TALLIES, LocalRun, Progress, tally
+from classmill.kernels.updates import TALLIES, TALLY_SIZE, LocalRun, Progress, metrics_of, tally
 from classmill.operators.augmentation import draw_parameters
 from classmill.operators.inputs import Inputs, Vectors
 from classmill.operators.scoring import MAX_MODEL_BYTES
@@ -34,21 +38,18 @@ MAX_MERGE_BYTES = 256 << 20
 MAX_MERGE_PARTS = 64
 # Mini-batches in one task, which bounds the work that a lost executor takes with it.
 MAX_STEPS = 10_000
+USUAL_SHARDS = 8
 BATCHES_PER_TALLY = 16
 SUMS = "learner int, tallies binary, state binary"
 
 
 @dataclass(frozen=True)
 class Watch:
-    """Keep the weights of the epoch with the best `metric`; stop after `patience` epochs without a better.
-
-    To count as better, an epoch must beat the best by more than `min_gain`.
-    """
+    """Keep the weights of the epoch with the best `metric`; stop after `patience` epochs without a better."""
 
     metric: str
     higher_is_better: bool = False
     patience: float = math.inf
-    min_gain: float = 0.0
 
 
 class Learner:
@@ -87,12 +88,24 @@ class Learner:
         latest.update(metrics)
         if watch and watch.metric in self.best_metrics:
             gain = (latest[watch.metric] - self.best_metrics[watch.metric]) * (1 if watch.higher_is_better else -1)
-            if not gain > watch.min_gain:
+            if not gain > 0:
                 self.stopped = latest["epoch"] - self.best_metrics["epoch"] >= watch.patience
                 return
         self.best_metrics, self.trained = latest, self.progress.network
 
 
+class RecordingLearner(Learner):
+    """A learner that keeps the network of every epoch in `versions`."""
+
+    def __init__(self, network: Network, **options):
+        super().__init__(network, **options)
+        self.versions: list[Network] = []
+
+    def adopt(self, state: np.ndarray, steps: int, metrics: Mapping[str, float]) -> None:
+        super().adopt(state, steps, metrics)
+        self.versions.append(self.progress.network)
+
+
 class Trainer:
     """Holds sharded train and validation rows for the length of a `with` block, and fits learners on them.
 
@@ -100,8 +113,9 @@ class Trainer:
     and are read through `augmented` if that is given. Validation rows may have a `batch` number, for
     batches of `batch_size`, which adds the metric `val_batch_f1`.
 
-    There are as many shards as cores, as long as that leaves each between about `min_steps` and `MAX_STEPS`
-    mini-batches per epoch. An average over shards that have hardly moved would learn slowly.
+    `shards` is a setting of the training, like the batch size: an epoch on more of them is faster and moves the weights
+    less. By default there are 8; fewer (2 at least) if they would get under `min_steps` mini-batches per epoch, and
+    more if they would get over 10,000.
     """
 
     def __init__(
@@ -114,12 +128,13 @@ class Trainer:
         batch_size: int = 32,
         min_steps: int = 24,
         seed: int = SEED,
+        shards: int | None = None,
     ):
         self.spark, self.keys, self.seed = train.sparkSession, list(keys), seed
         self.task = _ShardTask(inputs, augmented or inputs, batch_size, seed)
         self.train_rows, self.has_batches = train.count(), "batch" in val.columns
-        steps, cores = self.train_rows / batch_size, self.spark.sparkContext.defaultParallelism
-        self.shards = math.ceil(max(2, min(cores, steps / min_steps), steps / MAX_STEPS))
+        steps = self.train_rows / batch_size
+        self.shards = shards or math.ceil(max(2, min(USUAL_SHARDS, steps / min_steps), steps / MAX_STEPS))
 
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
         batch = F.col("batch") if self.has_batches else uniform_index(1 << 40, "batch", *keys)
@@ -141,7 +156,7 @@ class Trainer:
         # Fitted features can differ in their last bits between runs; training sees single precision.
         columns = [F.col(name).cast(kind.replace("double", "float")) for name, kind in self.rows.dtypes]
         digest = self.rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
-        return *digest, self.task.batch_size, self.seed
+        return *digest, self.task.batch_size, self.seed, self.shards
 
     def fit(self, learners: Sequence[Learner], until_epoch: int) -> None:
         """Train every learner until it has `until_epoch` epochs behind it or stops early."""
@@ -154,13 +169,13 @@ class Trainer:
             due = [learner for learner in waiting if learner.epoch == epoch]
             results = self._run([learner.progress for learner in due], epoch, training=epoch < until_epoch)
             for learner, (tallies, state) in zip(due, results):
-                trained, validated = (dict(zip(TALLIES, half)) for half in tallies.reshape(2, -1).tolist())
+                trained, validated = tallies.reshape(2, -1)
                 if not learner.validated:
-                    metrics = _metrics(validated, learner.progress.network, self.has_batches)
+                    metrics = metrics_of(validated, learner.progress.network, self.has_batches)
                     learner.judge({f"val_{name}": value for name, value in metrics.items()})
                 if goes_on(learner):
-                    metrics = _metrics(trained, learner.progress.network, with_batches=False)
-                    learner.adopt(state / np.float32(trained["rows"]), round(trained["batches"] / self.shards), metrics)
+                    counts, metrics = dict(zip(TALLIES, trained)), metrics_of(trained, learner.progress.network, False)
+                    learner.adopt(state / np.float32(counts["rows"]), round(counts["batches"] / self.shards), metrics)
 
     def _run(self, progress: Sequence[Progress], epoch: int, training: bool) -> list[tuple[np.ndarray, np.ndarray]]:
         """One pass over the shards. Returns each network's tallies and row-weighted state, summed over them."""
@@ -173,10 +188,22 @@ class Trainer:
         rows = rows.sortWithinPartitions(F.coalesce("val_batch", uniform("order", *keys, seed=self.seed) - 1))
         rows = rows.withColumns(draw_parameters(task.augmented.steps, keys, self.seed)).drop(*self.keys)
 
-        shared = self.spark.sparkContext.broadcast(progress)
+        fan_in = max(2, min(MAX_MERGE_PARTS, MAX_MERGE_BYTES // size))
+        per_group = math.ceil(len(progress) / max(1, self.spark.sparkContext.defaultParallelism // self.shards))
+        if per_group == len(progress):
+            return self._run_group(rows, progress, epoch, fan_in)
+        groups = [progress[start : start + per_group] for start in range(0, len(progress), per_group)]
+        with ThreadPoolExecutor(len(groups)) as pool:
+            in_thread = inheritable_thread_target(self.spark)
+            runs = [pool.submit(in_thread(self._run_group), rows, group, epoch, fan_in) for group in groups]
+            return [sums for run in runs for sums in run.result()]
+
+    def _run_group(
+        self, rows: DataFrame, progress: Sequence[Progress], epoch: int, fan_in: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        task, shared = self.task, self.spark.sparkContext.broadcast(progress)
         try:
             sums, parts = map_batches(rows, lambda batches: task.run(batches, shared, epoch), SUMS), self.shards
-            fan_in = max(2, min(MAX_MERGE_PARTS, MAX_MERGE_BYTES // size))
             while parts > fan_in:
                 parts = math.ceil(parts / fan_in)
                 gathered = sums.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
@@ -197,7 +224,7 @@ class _ShardTask:
 
     def run(self, batches: Batches, shared: Broadcast, epoch: int) -> Batches:
         runs = [LocalRun(start, [self.seed, epoch, TaskContext.get().partitionId()]) for start in shared.value]
-        tallies = np.zeros((len(runs), 2, len(TALLIES)))
+        tallies = np.zeros((len(runs), 2, TALLY_SIZE))
         parts = (part for batch in batches for part in _by_role(batch) if part.num_rows)
         for validating, group in groupby(parts, key=lambda part: part["val_batch"].null_count == 0):
             for rows in rebatch(group, BATCHES_PER_TALLY * self.batch_size):
@@ -242,18 +269,3 @@ def _added_up(batches: Batches) -> list[tuple[np.ndarray, np.ndarray]]:
             more = np.frombuffer(tallies.as_buffer(), np.float64), np.frombuffer(state.as_buffer(), np.float32)
             sums[index] = tuple(map(np.add, sums.get(index, (0, 0)), more))
     return [sums[index] for index in sorted(sums)]
-
-
-def _metrics(counts: Mapping[str, float], network: Network, with_batches: bool) -> dict[str, float]:
-    if not counts["rows"]:
-        return {}
-    penalised = [(layer.l2, kernel) for layer, (kernel, _) in zip(network.layers, network.tensors) if layer.l2]
-    penalty = sum(l2 * float(np.square(kernel).sum()) for l2, kernel in penalised)
-    metrics = {"loss": counts["loss"] / counts["rows"] + penalty, "accuracy": counts["hits"] / counts["rows"]}
-    if network.layers[-1].activation == "sigmoid":
-        tp, fp, fn = counts["tp"], counts["fp"], counts["fn"]
-        metrics["precision"], metrics["recall"] = tp / (tp + fp or 1), tp / (tp + fn or 1)
-        metrics["f1"] = 2 * tp / (2 * tp + fp + fn or 1)
-    if with_batches:
-        metrics["batch_f1"] = counts["batch_f1"] / counts["batches"]
-    return metrics

@@ -1,10 +1,10 @@
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from classmill.operators import training, tuning
-from classmill.operators.binary_metrics import batch_mean_f1, binary_losses, binary_metrics
+from classmill.operators.binary_metrics import batch_mean_f1, binary_losses, binary_metrics, pr_auc_binned
 from classmill.operators.inputs import Vectors
 from classmill.operators.networks import binary_perceptron, new_network
 from classmill.operators.sampling import assign_batches
@@ -51,7 +51,7 @@ def test_one_step_per_shard_averages_to_a_step_along_the_weighted_gradient(spark
         trainer.fit([learner], 1)
     np.testing.assert_allclose(learner.trained.weights, [0.1 * 3 * 0.5 / trainer.shards] * 2, rtol=0.02)
     nothing_found = dict.fromkeys(["accuracy", "precision", "recall", "f1"], 0)
-    assert learner.history == [{"epoch": 0, "loss": pytest.approx(3 * np.log(2)), **nothing_found}]
+    assert learner.history == [{"epoch": 0, "loss": pytest.approx(3 * np.log(2)), **nothing_found, "pr_area": 1}]
 
 
 def test_validation_metrics_equal_those_of_the_evaluation_operators(train, val):
@@ -62,6 +62,7 @@ def test_validation_metrics_equal_those_of_the_evaluation_operators(train, val):
     for name in ("accuracy", "precision", "recall", "f1", "batch_f1"):
         assert last[f"val_{name}"] == pytest.approx(expected[name])
     assert last["val_loss"] == pytest.approx(expected["cross_entropy"], rel=1e-4)
+    assert last["val_pr_area"] == pytest.approx(pr_auc_binned(cases, []).first().pr_area, rel=1e-4)
     assert last["epoch"] == 4 and last["val_accuracy"] > 0.9
 
 
@@ -72,6 +73,17 @@ def test_weights_depend_neither_on_row_order_nor_on_the_depth_of_the_merge(train
     np.testing.assert_allclose(merged.trained.weights, flat.trained.weights, atol=1e-6)
 
 
+def test_weights_do_not_depend_on_the_number_of_cores(train, val, monkeypatch):
+    def weights_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        learners = [Learner(new_network(LAYERS), learning_rate=rate) for rate in (0.1, 0.01, 0.001)]
+        with Trainer(train, val, ["id"], min_steps=4) as trainer:
+            trainer.fit(learners, 2)
+        return [learner.trained.weights for learner in learners]
+
+    np.testing.assert_array_equal(weights_on(2), weights_on(64))
+
+
 def test_tasks_that_fail_halfway_and_are_retried_give_the_same_weights(train, val):
     class FailingOnce(Vectors):
         def mini_batches(self, batch, size):
