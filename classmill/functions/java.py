@@ -1,9 +1,9 @@
-"""Column functions for two things that every JVM can do but Spark SQL does not offer.
+"""Column functions for a few things that every JVM can do but Spark SQL does not offer.
 
 Spark's image source decodes files only. Staging every picture as a file of its own would swamp any file
-system, so a short Java UDF hands the bytes of a column to the same decoder; another reaches the JVM's
-hardware CRC-32C. Their sources lie beside this module and are compiled on first use, so there is nothing
-to build or install.
+system, so a short Java UDF hands the bytes of a column to the same decoder; others reach the JVM's
+hardware CRC-32C and Hadoop's folder listings. Their sources lie beside this module and are compiled on first
+use, so there is nothing to build or install.
 """
 
 from __future__ import annotations
@@ -22,13 +22,22 @@ def crc32c(spark: SparkSession, content: Column | str) -> Column:
     return F.call_udf(_register(spark, "Crc32c", "bigint"), content)
 
 
-def decode_picture(spark: SparkSession, content: Column | str, image_format: str, channels: int) -> Column:
+def decode_picture(
+    spark: SparkSession, content: Column | str, image_format: str, channels: int, name: Column | str
+) -> Column:
     """A 'jpeg' or 'png' file as `height`, `width` and `pixels` bytes with 1 (gray) or 3 (RGB) channels.
 
     Null if the file is of another format, damaged or cut off, is not 8-bit, or has more colours than asked for.
+    A picture that is too large for the executor's memory or for one value fails the job, under its `name`.
     """
-    name = _register(spark, "DecodePicture", "struct<height: int, width: int, pixels: binary>")
-    return F.call_udf(name, content, F.lit(image_format), F.lit(channels))
+    function = _register(spark, "DecodePicture", "struct<height: int, width: int, pixels: binary>")
+    return F.call_udf(function, content, F.lit(image_format), F.lit(channels), name)
+
+
+def list_folder(spark: SparkSession, folder: Column | str, glob: str) -> Column:
+    """The `location` of each subfolder (`is_folder`) and of each empty file that matches `glob`, but for hidden ones."""
+    function = _register(spark, "ListFolder", "array<struct<location: string, is_folder: boolean>>")
+    return F.call_udf(function, folder, F.lit(glob))
 
 
 def _register(spark: SparkSession, class_name: str, return_type: str) -> str:

@@ -56,10 +56,15 @@ def without_faulty_pixels(checked: DataFrame) -> DataFrame:
     return checked.withColumn("pixels", F.when(F.col("reason").isNull(), F.col("pixels")))
 
 
-def decode_images(df: DataFrame, content: Column | str, image_format: str, channels: int = 3) -> DataFrame:
-    """Add the picture in a column of 'jpeg' or 'png' files, as bytes; null where it cannot be decoded."""
-    decoded = evaluate_once(df, {"_picture": decode_picture(df.sparkSession, content, image_format, channels)})
-    return decoded.select(*df.columns, "_picture.*")
+def decode_images(
+    df: DataFrame, content: Column | str, image_format: str, channels: int = 3, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the picture in a column of 'jpeg' or 'png' files, as bytes; null where the file is no whole picture.
+
+    No picture is skipped for its size. One that cannot be held fails the job, and the error names its `keys`.
+    """
+    picture = decode_picture(df.sparkSession, content, image_format, channels, F.concat_ws(" ", *keys))
+    return evaluate_once(df, {"_picture": picture}).select(*df.columns, "_picture.*")
 
 
 def transform_pictures(df: DataFrame, steps: Sequence[PictureStep] = (), as_bytes: bool = False) -> DataFrame:

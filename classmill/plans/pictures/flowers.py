@@ -3,21 +3,27 @@
 A record is usable if it comes before any cut or damaged length in its shard, has a right checksum, holds
 one complete JPEG and, outside test, one class in range. Every job reads the `flower_shards` table, or the
 same shards from the folder `files_dir`.
+
+The networks take pictures at their own size and have no output for one with a side under 10. Such a picture is
+never stretched: it is quarantined as 'too_small', or listed without a prediction. A stored model's ONNX file is
+run if it has one, which needs `onnxruntime` on the executors; with `onnx=false` its layers are run in NumPy.
 """
 
 from __future__ import annotations
 
-from importlib.util import find_spec
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import top_class
 from classmill.kernels.network import Network
 from classmill.operators.augmentation import augment, random_contrast, random_flip, random_rotate, random_zoom
 from classmill.operators.class_metrics import weighted_metrics
-from classmill.operators.images import PICTURE, decode_images, enlarge_to, transform_pictures
+from classmill.operators.images import PICTURE, decode_images, transform_pictures, without_faulty_pixels
 from classmill.operators.inputs import Pictures, Vectors
+from classmill.operators.neighbours import approximate_neighbours
 from classmill.operators.networks import backbone_of, softmax_head, stack_networks
 from classmill.operators.profiling import class_weights, with_class_weights
 from classmill.operators.relational import decode_labels
@@ -27,7 +33,7 @@ from classmill.operators.training import Learner, Trainer, Watch
 from classmill.plans.outputs import write_reports, write_training
 from classmill.sources.folders import folder_at, read_files
 from classmill.sources.model_store import open_model
-from classmill.sources.records import parse_examples, read_records, shard_report
+from classmill.sources.records import parse_examples, shard_report
 from classmill.sources.sinks import accepted, quarantine, write_checked, write_table
 from classmill.sources.tables import read_if_written, read_table
 from classmill.tasks import spread_contents
@@ -38,20 +44,21 @@ RECORD = ["path", "record_index"]
 HEAD_EPOCHS, TOTAL_EPOCHS, TUNED_LAYERS = 30, 40, 20
 UNTIL_PLATEAU = Watch("val_loss", patience=5)
 
-AS_STORED = Pictures([enlarge_to(10)])
+MIN_SIDE = 10
+AS_STORED = Pictures()
 AUGMENTATION = [random_flip(), random_rotate(72, fill="reflect"), random_zoom(fill="reflect"), random_contrast(0.1)]
 
 
 def read_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None, *splits: str) -> DataFrame:
     """The shard files of the given splits, or of all."""
-    wanted = F.col("path").endswith(".tfrec") & (folder_at(1).isin(*splits) if splits else F.lit(True))
-    files = read_files(spark, files_dir, "*.tfrec") if files_dir else read_table(spark, data_dir, "flower_shards")
-    return files.where(wanted)
+    files = read_files(spark, files_dir, "*.tfrec", splits) if files_dir else read_table(spark, data_dir, "flower_shards")
+    in_splits = reduce(or_, [F.col("path").startswith(f"{name}/") for name in splits] or [F.lit(True)])
+    return files.where(F.col("path").endswith(".tfrec") & in_splits)
 
 
 def parse_records(shards: DataFrame) -> DataFrame:
     """Every complete record with its `status` and, if that is 'ok', its `label` and `image` file."""
-    examples = parse_examples(read_records(shards), {"image": "binary", "class": "bigint"})
+    examples = parse_examples(shards, {"image": "binary", "class": "bigint"})
     labelled = folder_at(1) != "test"
     status = (
         F.when(~F.col("checksum_ok"), "bad_checksum")
@@ -73,10 +80,16 @@ def parse_records(shards: DataFrame) -> DataFrame:
 def check_pictures(shards: DataFrame) -> DataFrame:
     """Every complete record with its picture as RGB bytes, or the `reason` why it is unusable."""
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("pixels").isNull(), "undecodable")
-    decoded = decode_images(spread_contents(parse_records(shards), *RECORD), "image", "jpeg")
+    decoded = decode_images(spread_contents(shards, parse_records, *RECORD), "image", "jpeg", keys=RECORD)
     return decoded.select(*RECORD, "split_name", "label", *PICTURE, reason.alias("reason"))
 
 
+def network_inputs(shards: DataFrame) -> DataFrame:
+    """`check_pictures`, with a `reason` and without pixels also where a picture is too small for the networks."""
+    reason = F.coalesce("reason", F.when(F.least("height", "width") < MIN_SIDE, "too_small"))
+    return without_faulty_pixels(check_pictures(shards).withColumn("reason", reason))
+
+
 def flower_shard_scan(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Report every shard's records, wrong checksums and ending, to find damage before training starts."""
     report = shard_report(read_shards(spark, data_dir, files_dir))
@@ -125,7 +138,7 @@ def flower_augment(spark: SparkSession, data_dir: str, files_dir: str | None = N
 
 
 def flower_embeddings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None, onnx: bool = True
 ) -> DataFrame:
     """Run every usable picture through the frozen backbone of `flowers_net`.
 
@@ -133,7 +146,27 @@ def flower_embeddings(
     """
     out_dir = output_folder(spark, out_dir, "flower_embeddings")
     model = open_model(spark, data_dir, "flowers_net")
-    return _publish_embeddings(read_shards(spark, data_dir, files_dir), model, out_dir)
+    return _publish_embeddings(read_shards(spark, data_dir, files_dir), model, out_dir, onnx)
+
+
+def flower_nearest_train_pictures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None, onnx: bool = True
+) -> DataFrame:
+    """The five train pictures whose embeddings are, approximately, nearest to each validation and test picture's.
+
+    Writes `embeddings` and `quarantine` as `flower_embeddings` does.
+    """
+    out_dir = output_folder(spark, out_dir, "flower_nearest_train_pictures")
+    embedded = flower_embeddings(spark, data_dir, out_dir, files_dir, onnx).withColumnRenamed("embedding", "features")
+    found = approximate_neighbours(in_split(embedded, "val", "test"), RECORD, 5, in_split(embedded, "train"), ["label"])
+
+    def described(other: Column) -> Column:
+        names = {"path": "neighbour_path", "record_index": "neighbour_index", "label": "neighbour_label"}
+        return F.struct(F.sqrt(other.squared_distance).alias("distance"), *[other[a].alias(b) for a, b in names.items()])
+
+    listed = found.select("*", F.posexplode(F.sort_array(F.transform("neighbours", described))))
+    neighbour = [f"col.{name}" for name in ("neighbour_path", "neighbour_index", "neighbour_label", "distance")]
+    return listed.select(*RECORD, (F.col("pos") + 1).alias("position"), "split_name", "label", *neighbour)
 
 
 def flower_predict_unlabelled(
@@ -142,11 +175,13 @@ def flower_predict_unlabelled(
     files_dir: str | None = None,
     model: str = "flowers_net",
     store: str | None = None,
+    onnx: bool = True,
 ) -> DataFrame:
     """Label the records under test, which come without a class: the likeliest flower and its probability."""
     stored = open_model(spark, data_dir, model, store)
-    pictures = accepted(check_pictures(read_shards(spark, data_dir, files_dir, "test")))
-    decided = _decide(pictures, _fastest(stored, "probs", stored.network), AS_STORED)
+    pictures = network_inputs(read_shards(spark, data_dir, files_dir, "test"))
+    whole = pictures.where(F.col("reason").isNull() | (F.col("reason") == "too_small"))
+    decided = _decide(whole, _runnable(stored, "probs", stored.network, onnx), AS_STORED)
     named = decode_labels(decided, read_table(spark, data_dir, "class_names"), "flowers", "predicted")
     return named.select(*RECORD, "predicted", "class_name", "confidence")
 
@@ -157,15 +192,17 @@ def flower_evaluate_model(
     files_dir: str | None = None,
     model: str = "flowers_net",
     store: str | None = None,
+    onnx: bool = True,
 ) -> DataFrame:
     """A stored model's accuracy and support-weighted precision, recall and F1 on the validation records."""
     stored = open_model(spark, data_dir, model, store)
-    pictures = accepted(check_pictures(read_shards(spark, data_dir, files_dir, "val")))
-    return weighted_metrics(_decide(pictures, _fastest(stored, "probs", stored.network), AS_STORED), ["split_name"])
+    pictures = accepted(network_inputs(read_shards(spark, data_dir, files_dir, "val")))
+    decided = _decide(pictures, _runnable(stored, "probs", stored.network, onnx), AS_STORED)
+    return weighted_metrics(decided, ["split_name"])
 
 
 def flower_head_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None, onnx: bool = True
 ) -> DataFrame:
     """Train only a class-weighted linear classifier on frozen embeddings, and predict the validation records.
 
@@ -174,7 +211,7 @@ def flower_head_training(
     """
     out_dir = output_folder(spark, out_dir, "flower_head_training")
     model, inputs = open_model(spark, data_dir, "flowers_net"), Vectors("embedding")
-    embedded = _publish_embeddings(read_shards(spark, data_dir, files_dir, "train", "val"), model, out_dir)
+    embedded = _publish_embeddings(read_shards(spark, data_dir, files_dir, "train", "val"), model, out_dir, onnx)
     val = in_split(embedded, "val")
     head = Learner(softmax_head(backbone_of(model.network), CLASSES), watch=UNTIL_PLATEAU)
     with Trainer(with_class_weights(in_split(embedded, "train")), val, RECORD, inputs) as trainer:
@@ -193,12 +230,12 @@ def flower_transfer_learning(
     `predictions`, and for the validation records `metrics`, `confusion_matrix` and `class_report`.
     """
     out_dir = output_folder(spark, out_dir, "flower_transfer_learning")
-    pictures = quarantine(materialize(check_pictures(read_shards(spark, data_dir, files_dir))), out_dir, RECORD)
+    pictures = quarantine(materialize(network_inputs(read_shards(spark, data_dir, files_dir))), out_dir, RECORD)
     train, val = with_class_weights(in_split(pictures, "train")), in_split(pictures, "val")
     backbone = backbone_of(open_model(spark, data_dir, "flowers_net").network)
     depth = len(backbone.layers)
 
-    with Trainer(train, val, RECORD, AS_STORED, Pictures([*AS_STORED.steps, *AUGMENTATION])) as trainer:
+    with Trainer(train, val, RECORD, AS_STORED, Pictures(AUGMENTATION)) as trainer:
         classifier = stack_networks(backbone, softmax_head(backbone, CLASSES))
         head = Learner(classifier, frozen_layers=depth, watch=UNTIL_PLATEAU)
         trainer.fit([head], HEAD_EPOCHS)
@@ -216,15 +253,15 @@ def flower_transfer_learning(
     return predictions
 
 
-def _publish_embeddings(shards: DataFrame, model: Model, out_dir: str) -> DataFrame:
-    backbone = _fastest(model, "embedding", backbone_of(model.network))
-    embedded = extract_features(check_pictures(shards), backbone, AS_STORED)
+def _publish_embeddings(shards: DataFrame, model: Model, out_dir: str, onnx: bool) -> DataFrame:
+    backbone = _runnable(model, "embedding", backbone_of(model.network), onnx)
+    embedded = extract_features(network_inputs(shards), backbone, AS_STORED)
     return write_checked(embedded, out_dir, "embeddings", RECORD, ["split_name"])
 
 
-def _fastest(model: Model, output: str, layers: Network) -> Network | OnnxModel:
-    """That output of the model's ONNX file if it has one and a runtime is installed, else the same `layers`."""
-    return OnnxModel(model.onnx, output) if model.onnx and find_spec("onnxruntime") else layers
+def _runnable(model: Model, output: str, layers: Network, onnx: bool) -> Network | OnnxModel:
+    """That output of the model's ONNX file if it has one and that is asked for, else the same `layers`."""
+    return OnnxModel(model.onnx, output) if onnx and model.onnx else layers
 
 
 def _decide(rows: DataFrame, model: Network | OnnxModel, inputs: Pictures | Vectors) -> DataFrame:

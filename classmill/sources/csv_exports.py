@@ -7,7 +7,7 @@ and hold no line break; an empty field or `NaN` is missing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +60,7 @@ def parse_exports(
     """
     header = F.col("header")
     places = F.array([F.array_position(header, name).cast("int") - 1 for name in types])
-    matched = _with_header(files).withColumn("places", F.when(F.sort_array(header) == F.lit(sorted(types)), places))
-    lines = _split_lines(matched.select("path", "places", F.posexplode("lines").alias("number", "line")))
+    lines = _split_lines(files, F.when(F.sort_array(header) == F.lit(sorted(types)), places).alias("places"))
     texts = {name: _value(F.get("fields", F.col("places")[place])) for place, name in enumerate(types)}
     lines = evaluate_once(lines, {f"_{name}": text for name, text in texts.items()})
     lines = evaluate_once(lines, {name: _typed(F.col(f"_{name}"), kind) for name, kind in types.items()})
@@ -78,8 +77,7 @@ def parse_exports(
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header column: the lines that fit the header, their filled values and narrowest type."""
-    numbered = F.posexplode_outer("lines").alias("number", "line")
-    lines = _split_lines(_with_header(files).select("path", "header", numbered))
+    lines = _split_lines(files, F.col("header"), F.posexplode_outer)
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = lines.select("path", fitting.alias("fields"), F.posexplode("header").alias("place", "column_name"))
 
@@ -131,8 +129,14 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    return evaluate_once(spread_contents(lines, "path", "number"), {"fields": _fields(F.col("line"))})
+def _split_lines(files: DataFrame, from_header: Column, explode: Callable = F.posexplode) -> DataFrame:
+    """Every data `line` with its `path`, its `fields` and a column that is worked out once from the file's header."""
+
+    def lines(some: DataFrame) -> DataFrame:
+        per_file = _with_header(some).select("path", from_header, "lines")
+        return per_file.select("*", explode("lines").alias("number", "line")).drop("lines")
+
+    return evaluate_once(spread_contents(files, lines, "path", "number"), {"fields": _fields(F.col("line"))})
 
 
 def _fields(line: Column) -> Column:

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.workspace import qualified
+from classmill.functions.java import list_folder
+from classmill.sources.tables import small_table
+from classmill.tasks import task_count
+from classmill.workspace import exists, materialize, qualified
 
 SCHEME_AND_HOST = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def read_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Every file under `root` whose name matches `glob`, with its path relative to `root`."""
-    root = qualified(spark, root)
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(root)
+def read_files(spark: SparkSession, root: str, glob: str = "*", folders: Sequence[str] = ()) -> DataFrame:
+    """Every file whose name matches `glob`, with its path relative to `root`. With `folders`, only those are listed."""
+    root = qualified(spark, str(root)).rstrip("/")
+    tops = [f"{root}/{name}" for name in folders if exists(spark, f"{root}/{name}")]
+    if folders and not tops and exists(spark, root):
+        return small_table(spark, [], "path string, content binary")
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(tops or [root])
 
-    def relative(path: Column) -> Column:
-        inside, outside = (F.regexp_replace(name, SCHEME_AND_HOST, "") for name in (path, F.lit(root.rstrip("/"))))
+    def relative(path: str) -> Column:
+        inside, outside = (F.regexp_replace(name, SCHEME_AND_HOST, "") for name in (F.col(path), F.lit(root)))
         return F.substr(inside, F.length(outside) + 2).alias("path")
 
-    files = scan.select(relative(F.col("path")), "content")
-    # Spark lists empty files but gives them no row, and an empty file is a finding.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(relative(decode_uri(F.col("uri")))).join(files, "path", "left_anti")
-    return files.union(empty.withColumn("content", F.lit(b"")))
+    # Spark gives an empty file no row, and an empty file is a finding.
+    empty = _empty_files(spark, tops or [root], glob).select(relative("location"), F.lit(b""))
+    return scan.select(relative("path"), "content").union(empty)
 
 
 def scan_image_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +44,13 @@ def folder_at(depth: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(depth))
 
 
-def decode_uri(uri: Column) -> Column:
-    """Undo the percent escapes of a file URI, in which a plus sign is a plus sign."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _empty_files(spark: SparkSession, tops: Sequence[str], glob: str) -> DataFrame:
+    """The `location` of every empty file. The executors list the folders, one level of the tree at a time."""
+    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tops))).alias("location"))
+    count, levels = len(tops), []
+    while count:
+        dealt = folders.repartition(min(count, task_count(folders))) if levels else folders
+        levels.append(materialize(dealt.select(F.inline(list_folder(spark, "location", glob)))))
+        folders = levels[-1].where("is_folder")
+        count = folders.count()
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder"))

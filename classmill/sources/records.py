@@ -6,12 +6,14 @@ A record is a length (8 bytes), the length's checksum (4), the payload and the p
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator, Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from classmill.functions.java import crc32c
 from classmill.sources.folders import read_files
@@ -23,9 +25,7 @@ CHECKSUM_OFFSET = 0xA282EAD8
 HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
 
 BYTES_PER_BATCH = 16 << 20
-FRAMES = pa.schema(
-    {"path": pa.string(), "record_index": pa.int64(), "payload": pa.binary(), "crc": pa.int64(), "ending": pa.string()}
-)
+FRAMES = "path string, record_index bigint, payload binary, crc bigint, ending string"
 
 EXAMPLE_MESSAGES = """
 name: "example.proto" syntax: "proto3"
@@ -46,11 +46,7 @@ message_type {
 message_type { name: "Features" field { name: "entry" number: 1 label: LABEL_REPEATED type_name: ".Entry" } }
 message_type { name: "Example" field { name: "features" number: 1 type_name: ".Features" } }
 """
-FEATURE_LISTS = {
-    "binary": ("bytes_list", pa.binary()),
-    "float": ("float_list", pa.float32()),
-    "bigint": ("int64_list", pa.int64()),
-}
+FEATURE_LISTS = {"binary": "bytes_list", "float": "float_list", "bigint": "int64_list"}
 
 
 def scan_tfrecord(spark: SparkSession, root: str, glob: str = "*.tfrec") -> DataFrame:
@@ -73,45 +69,44 @@ def shard_report(shards: DataFrame) -> DataFrame:
     )
 
 
-def parse_examples(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Replace `payload` by `parsable` and one column per named feature, of type binary, float or bigint.
+def parse_examples(shards: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """`read_records` with `parsable` and one column per named feature (binary, float or bigint) for the payload.
 
-    A column is null unless its feature is exactly one value of that type.
+    A column is null unless its feature is exactly one value of that type. Records are framed and parsed in one Python
+    stage, which returns a binary feature as its place in the payload, so those bytes come back to the JVM only once.
     """
 
-    def parse(batches: Batches) -> Batches:
-        for batch in batches:
-            examples = [_features(payload) for payload in batch["payload"].to_pylist()]
-            batch = batch.drop_columns("payload").append_column("parsable", pa.array([e is not None for e in examples]))
-            for name, kind in fields.items():
-                list_name, arrow_type = FEATURE_LISTS[kind]
-                values = [_only_value((example or {}).get(name.encode()), list_name) for example in examples]
-                batch = batch.append_column(name, pa.array(values, arrow_type))
-            yield batch
+    def parse(payload: bytes | None) -> tuple:
+        example = None if payload is None else _features(payload)
+        values = [_only_value((example or {}).get(name.encode()), FEATURE_LISTS[kind]) for name, kind in fields.items()]
+        return example is not None, *[[payload.find(v) + 1, len(v)] if isinstance(v, bytes) else v for v in values]
 
-    added = {name: F.lit(None).cast(kind) for name, kind in {"parsable": "boolean", **fields}.items()}
-    return map_batches(records, parse, records.drop("payload").withColumns(added).schema)
+    columns = [f"`{name}` {'array<int>' if kind == 'binary' else kind}" for name, kind in fields.items()]
+    records = _frames(shards, ["parsable boolean", *columns], parse).where(F.col("ending").isNull())
+    places = {name: F.col(name) for name, kind in fields.items() if kind == "binary"}
+    cut_out = {name: F.substring("payload", place[0], place[1]) for name, place in places.items()}
+    return records.withColumns(cut_out).drop("ending", "payload")
 
 
-def _frames(shards: DataFrame) -> DataFrame:
+def _frames(shards: DataFrame, parsed: Sequence[str] = (), parse: Callable = lambda payload: ()) -> DataFrame:
     """A row per complete record and a closing row, the only one with an `ending`, per shard."""
-    schema = "path string, record_index bigint, payload binary, crc bigint, ending string"
-    frames = map_batches(shards.select("path", "content"), _split_shards, schema)
+    schema = StructType.fromDDL(", ".join([FRAMES, *parsed]))
+    frames = map_batches(shards.select("path", "content"), partial(_split_shards, parse, to_arrow_schema(schema)), schema)
     return frames.withColumn("checksum_ok", crc32c(shards.sparkSession, "payload") == F.col("crc")).drop("crc")
 
 
-def _split_shards(batches: Batches) -> Batches:
+def _split_shards(parse: Callable, schema: pa.Schema, batches: Batches) -> Batches:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             for index, (payload, crc, ending) in enumerate(_walk(content.as_buffer())):
-                rows.append((path, index, payload, crc, ending))
+                rows.append((path, index, payload, crc, ending, *parse(payload)))
                 size += len(path) + len(payload or b"") + HEADER.size
                 if size >= BYTES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), schema=FRAMES)
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
                     rows, size = [], 0
     if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=FRAMES)
+        yield pa.record_batch(list(zip(*rows)), schema=schema)
 
 
 def _walk(content: pa.Buffer) -> Iterator[tuple[bytes | None, int | None, str | None]]:

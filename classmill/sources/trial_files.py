@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classmill.functions.numeric import present
 from classmill.operators.ordering import greatest_per_key
-from classmill.operators.relational import attach, evaluate_once
-from classmill.sources.folders import decode_uri
+from classmill.operators.relational import attach_salted, evaluate_once
+from classmill.sources.folders import read_files
 from classmill.sources.sinks import replace_partitions
 from classmill.sources.tables import read_if_written
+from classmill.workspace import exists, materialize
 
 # The parts of a trial file, declared separately so that a job parses only what it needs.
 OUTCOME = "status: string, score: string, best_step: string"
@@ -46,21 +48,22 @@ SETTING_TYPES = {
 }
 
 TRIAL_KEY = ["search_name", "trial_id"]
+TRIAL_PATH = r"(?s)\A(.+)/trial_([^/]*)/trial\.json\z"
 
 
 def scan_trials(spark: SparkSession, root: str, max_epochs: int) -> DataFrame:
-    """Read `<root>/<search>/trial_<id>/trial.json` as saves. A folder holds one attempt of its search."""
-    files = spark.read.text(root, wholetext=True, pathGlobFilter="trial.json", recursiveFileLookup=True)
-    uri = F.col("_metadata.file_path")
-    folders = F.split(decode_uri(uri), "/")
-    return files.select(
-        F.xxhash64(uri).alias("save_id"),
-        F.element_at(folders, -3).alias("search_name"),
+    """Read `<root>/<search>/trial_<id>/trial.json` as saves, empty files included and other files ignored.
+
+    A folder holds one attempt of its search, and one save of each trial.
+    """
+    return read_files(spark, root, "trial.json").where(F.col("path").rlike(TRIAL_PATH)).select(
+        F.xxhash64("path").alias("save_id"),
+        F.regexp_extract("path", TRIAL_PATH, 1).alias("search_name"),
         F.timestamp_seconds(F.lit(0)).alias("started_at"),
         F.lit(max_epochs).alias("max_epochs"),
-        F.regexp_replace(F.element_at(folders, -2), "^trial_", "").alias("trial_id"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("body"),
+        F.regexp_extract("path", TRIAL_PATH, 2).alias("trial_id"),
+        F.timestamp_seconds(F.lit(0)).alias("saved_at"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -93,13 +96,44 @@ def save_order() -> Column:
 
 def current_trials(saves: DataFrame, *parts: str) -> DataFrame:
     """The newest readable save of every trial in its search's newest attempt, parsed as in `parse_saves`."""
-    return newest_readable(parse_saves(saves, *parts), latest_attempts(saves))
+    return newest_readable(parse_saves(saves, *parts), materialize(latest_attempts(saves)), saves)
 
 
-def newest_readable(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Each trial's newest readable save among parsed ones, if it belongs to one of `attempts`."""
+def newest_readable(parsed: DataFrame, attempts: DataFrame, saves: DataFrame) -> DataFrame:
+    """Each trial's newest readable one of the `parsed` `saves`, if it belongs to its search's row of `attempts`."""
     newest = greatest_per_key(parsed.drop("body"), TRIAL_KEY, F.when(F.col("trial").isNotNull(), save_order()))
-    return attach(newest, attempts.select("search_name", "started_at"), ["search_name", "started_at"])
+    return within_attempts(newest, attempts, saves)
+
+
+def within_attempts(trials: DataFrame, attempts: DataFrame, saves: DataFrame) -> DataFrame:
+    """The trials of the given attempts. A search that has many of the `saves` is split over tasks."""
+    starts = attempts.select("search_name", F.col("started_at").alias("_attempt"))
+    marked = attach_salted(trials, starts, "search_name", ["trial_id"], counted_on=saves)
+    return marked.where(F.col("started_at") == F.col("_attempt")).drop("_attempt")
+
+
+def search_summaries(saves: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per search, its newest attempt's files by state, and the best completed trial with its last `metrics`.
+
+    A trial's file is its newest save, even if that is broken. Attempts are summed up first, so nothing is joined.
+    """
+
+    def last_observed(metric: str) -> Column:
+        observations = F.col("trial.metrics.metrics")[metric].observations
+        return F.get(F.try_element_at(observations, F.lit(-1)).value, 0).alias(metric)
+
+    parsed = parse_saves(saves, OUTCOME, METRICS).withColumns({"broken": F.col("trial").isNull(), **outcome_columns()})
+    described = [*TRIAL_KEY, "started_at", "saved_at", "save_id", "broken", "status", "score"]
+    files = greatest_per_key(parsed.select(*described, *map(last_observed, metrics)), TRIAL_KEY, save_order())
+    contends = (F.col("status") == "COMPLETED") & F.col("score").isNotNull()
+    winner = F.struct(F.col("trial_id").alias("best_trial_id"), "score", *metrics)
+    attempts = files.groupBy("search_name", "started_at").agg(
+        F.count("*").alias("trials"),
+        F.count_if("broken").alias("broken"),
+        *[F.count_if(F.col("status") == state.upper()).alias(state) for state in ("completed", "running", "failed")],
+        F.min_by(winner, F.when(contends, F.struct(-F.col("score"), "trial_id"))).alias("best"),
+    )
+    return greatest_per_key(attempts, ["search_name"], F.col("started_at")).select("*", "best.*").drop("started_at", "best")
 
 
 def outcome_columns() -> dict[str, Column]:
@@ -161,22 +195,34 @@ def search_folder(search_name: Column) -> Column:
     return F.concat_ws("-", readable, F.md5(search_name))
 
 
-def write_trials(trials: DataFrame, path: str, overwrite: bool = True) -> DataFrame:
-    """Store trials divided by search, replacing or extending only their own searches; returns the store."""
-    filed = trials.withColumn("search", search_folder(F.col("search_name")))
-    filed = filed.hint("rebalance", "search")
+def write_trials(trials: DataFrame, path: str, overwrite: bool = True, searches: DataFrame | None = None) -> DataFrame:
+    """Store trials divided by search, replacing or extending only their own searches; returns the store.
+
+    Every `search_name` of `searches` is replaced even if it has no trial now. Spark overwrites only partitions that get
+    a row, so such a search's stored trials give way to one row without a trial id, which reading the store leaves out.
+    """
+    if searches is not None and exists(trials.sparkSession, path):
+        stored = read_if_written(trials.sparkSession, path, "search_name string").distinct()
+        emptied = stored.intersect(searches.select("search_name")).subtract(trials.select("search_name").distinct())
+        trials = trials.unionByName(materialize(emptied), allowMissingColumns=True)
+    filed = trials.withColumn("search", search_folder(F.col("search_name"))).hint("rebalance", "search")
     if overwrite:
-        return replace_partitions(filed, path, ["search"]).drop("search")
-    filed.write.mode("append").partitionBy("search").parquet(path)
-    return trials.sparkSession.read.schema(filed.schema).parquet(path).drop("search")
+        replace_partitions(filed, path, ["search"])
+    else:
+        filed.write.mode("append").partitionBy("search").parquet(path)
+    return _stored_trials(trials.sparkSession, path, filed.schema).drop("search")
 
 
 def read_trials(spark: SparkSession, path: str, search_name: str, schema: str) -> DataFrame:
     """The stored trials of one search; only its own folder is read."""
-    store = read_if_written(spark, path, f"{schema}, search string")
+    store = _stored_trials(spark, path, f"{schema}, search string")
     return store.where(F.col("search") == search_folder(F.lit(search_name))).drop("search")
 
 
+def _stored_trials(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    return read_if_written(spark, path, schema).where(F.col("trial_id").isNotNull())
+
+
 def _typed(text: Column, kind: str) -> Column:
     """JSON may spell a whole number as 2 or 2.0, so numbers pass through double."""
     return text if kind == "string" else text.try_cast("double").try_cast(kind)

@@ -7,12 +7,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classmill.shipping import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
+OVERSIZED_FILE_BYTES = 32 << 20
+
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
@@ -32,12 +35,19 @@ def spread(scan: DataFrame, *keys: str, splits_per_core: float = 0.5) -> DataFra
     return scan if splits > splits_per_core * cores else scan.repartition(max(cores, splits), *keys)
 
 
-def spread_contents(scan: DataFrame, *keys: str) -> DataFrame:
-    """`spread` for the lines or records of whole files, one of which may hold much of a table.
+def spread_contents(files: DataFrame, contents: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
+    """`contents(files)`, the lines or records of whole files, one of which may hold much of a table.
 
-    A file has 2 GB at most, which is 16 ordinary splits, so beyond that many per core it delays nothing.
+    Unless the scan is too small to occupy the cores, only the contents of oversized files are dealt out. A file has
+    2 GB at most, which is 16 ordinary splits, so beyond that many per core it delays nothing and stays where it is.
     """
-    return spread(scan, *keys, splits_per_core=16)
+    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if 2 * splits <= cores:
+        return contents(files).repartition(cores, *keys)
+    if splits > 16 * cores:
+        return contents(files)
+    oversized = F.coalesce(F.octet_length("content") > OVERSIZED_FILE_BYTES, F.lit(False))
+    return contents(files.where(~oversized)).union(contents(files.where(oversized)).repartition(cores, *keys))
 
 
 def rebatch(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:

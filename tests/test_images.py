@@ -1,3 +1,5 @@
+import struct
+
 import numpy as np
 import pytest
 
@@ -47,6 +49,23 @@ def test_a_jpeg_cut_off_anywhere_is_not_decoded(spark):
     assert tuples(images.decode_images(files, "content", "jpeg").dropna().drop("pixels")) == [(whole, 24, 24)]
 
 
+def flat_jpeg(height, width):
+    """A mid-gray JPEG of any size, whose every block takes five zero bits."""
+    start, _, rest = jpeg([[[128]]])[:-3].partition(struct.pack(">BHHB", 8, 8, 8, 1))
+    return start + struct.pack(">BHHB", 8, height, width, 1) + rest + bytes(height * width // 64 * 5 // 8) + b"\xff\xd9"
+
+
+def test_a_large_picture_is_decoded_and_one_that_cannot_be_held_fails_by_name(spark):
+    def decoded(height, width):
+        files = frame(spark, [("poster.jpg", flat_jpeg(height, width))], "path string, content binary")
+        pictures = images.decode_images(files, "content", "jpeg", keys=["path"])
+        return pictures.selectExpr("height", "width", "length(pixels)").first()
+
+    assert decoded(8200, 8192) == (8200, 8192, 3 * 8200 * 8192)
+    with pytest.raises(Exception, match="poster.jpg is too large"):
+        decoded(32_000, 32_000)
+
+
 def test_colour_pictures_decode_in_rgb_order(spark):
     decoded = images.decode_images(frame(spark, [(png(noise(2, 5, 3)),)], "content binary"), "content", "png")
     assert tuples(decoded.drop("content")) == [(2, 5, noise(2, 5, 3).tobytes())]

@@ -3,6 +3,7 @@ import pytest
 
 from classmill.operators.cells import split_into_cells
 from classmill.operators.neighbours import approximate_neighbours, nearest_neighbours
+from classmill.plans.pictures.flowers import flower_nearest_train_pictures
 from classmill.plans.staff.rebalancing import embedding_nearest_neighbours_approx
 from tests import brute_force
 from tests.support import NAN, add_file, frame, input_rows, rows
@@ -86,3 +87,24 @@ def test_approximate_search_of_clusters_in_blocks_and_shifts(spark):
     found = rows(approximate_neighbours(points_frame(spark, points), ["id"], 5, capacity=30))
     listed = {row["id"]: [(n["squared_distance"] ** 0.5, n["id"]) for n in row["neighbours"]] for row in found}
     assert share_of_true_neighbours(listed, dict(enumerate(points))) >= 0.85
+
+
+def test_a_join_of_two_tables_may_match_equal_keys_and_gives_all_if_there_are_few(spark):
+    left, right = points_frame(spark, [[0, 0], [9, 9]]), points_frame(spark, [[0, 1], [5, 5], [5, 5]])
+    found = rows(approximate_neighbours(left, ["id"], 5, among=right), "id")
+    assert [[other["id"] for other in row["neighbours"]] for row in found] == [[0, 1, 2], [1, 2, 0]]
+    assert [row["neighbours"] for row in rows(approximate_neighbours(left, ["id"], 5, among=right.limit(0)))] == [[], []]
+
+
+def test_held_out_flowers_get_mostly_their_true_nearest_train_pictures(spark, data_dir, tmp_path):
+    found = rows(flower_nearest_train_pictures(spark, data_dir, tmp_path))
+    embedded = rows(spark.read.parquet(f"{tmp_path}/embeddings/usable=true"))
+    vectors = {(row["path"], row["record_index"]): np.array(row["embedding"]) for row in embedded}
+    train = np.array([row["embedding"] for row in embedded if row["split_name"] == "train"])
+    assert len(found) == 5 * (len(embedded) - len(train))
+    hits = 0
+    for row in found:
+        own, other = vectors[row["path"], row["record_index"]], vectors[row["neighbour_path"], row["neighbour_index"]]
+        assert row["neighbour_path"].startswith("train/") and row["distance"] == pytest.approx(np.linalg.norm(own - other))
+        hits += row["distance"] <= np.sort(np.linalg.norm(train - own, axis=1))[4] + 1e-9
+    assert hits >= 0.8 * len(found)

@@ -1,5 +1,7 @@
 """The shards here, with their deliberate damage, are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -91,3 +93,13 @@ def test_only_complete_jpegs_are_decoded_and_gray_fills_three_channels(spark, re
 def test_class_weights_count_train_records_whether_or_not_they_decode(spark, record_dir):
     weights = flowers.flower_class_weights(spark, record_dir)
     assert tuples(weights, "label") == [(0, "zero", 4, 0.625), (103, None, 1, 2.5)]
+
+
+def test_a_picture_too_small_for_the_network_is_reported_and_not_stretched(spark, tiny_dir, tmp_path):
+    shard = b"".join(record(example({"image": [picture]})) for picture in (COLOUR, jpeg([[[60], [9]], [[9], [60]]])))
+    (tmp_path / "shards" / "test").mkdir(parents=True)
+    Path(tmp_path, "shards/test/a.tfrec").write_bytes(shard)
+    named = flowers.flower_predict_unlabelled(spark, tiny_dir, f"{tmp_path}/shards", onnx=False)
+    assert tuples(named.selectExpr("record_index", "predicted is null"), "record_index") == [(0, True), (1, False)]
+    assert flowers.flower_embeddings(spark, tiny_dir, tmp_path / "out", f"{tmp_path}/shards").count() == 1
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("test/a.tfrec", 0, "too_small")]
