@@ -2,6 +2,9 @@
 
 A search that was started again replaces its earlier attempt, and within the newest attempt a trial is
 described by its newest save that holds a complete JSON object.
+
+Every job reads the `trial_files` table, or the tuner's folders `<search>/trial_<id>/trial.json` under `files_dir`.
+Those files do not say how long their search may train, so the jobs that need to know take `max_epochs`.
 """
 
 from __future__ import annotations
@@ -21,61 +24,82 @@ from classmill.sources.trial_files import (
     latest_attempts,
     logged_metrics,
     newest_readable,
+    scan_trials,
     search_spaces,
+    search_summaries,
     trial_table,
     write_trials,
 )
-from classmill.workspace import materialize, output_folder
+from classmill.workspace import materialize, output_folder, release
+
+MAX_EPOCHS = 30
+WINNER_METRICS = ["val_loss", "val_accuracy", "val_precision", "val_recall", "val_pr_auc"]
 
 
-def trial_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trial_store_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load the current trials into the typed table `trials`, and return that table.
 
-    Searches in the input replace their stored trials; other stored searches stay. Saves without a readable
-    body go to `quarantine`.
+    Searches in the input replace their stored trials, if need be by none; other stored searches stay. Saves without
+    a readable body go to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir, "trial_store_load")
-    saves = _saves(spark, data_dir)
+    saves = _saves(spark, data_dir, files_dir)
     checked = materialize(check_saves(saves, OUTCOME, VALUES))
     quarantine(checked, out_dir, saves.columns)
-    trials = flatten_trials(newest_readable(checked, latest_attempts(saves)))
-    return write_trials(trials.drop("max_epochs"), f"{out_dir}/trials")
+    attempts = materialize(latest_attempts(checked))
+    trials = flatten_trials(newest_readable(checked, attempts, checked))
+    store = write_trials(trials.drop("max_epochs"), f"{out_dir}/trials", searches=attempts)
+    release(checked, attempts)
+    return store
+
+
+def search_folder_report(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Compare the searches: their trial files by state, broken ones included, and each winner's validation metrics."""
+    return search_summaries(_saves(spark, data_dir, files_dir), WINNER_METRICS)
 
 
-def trial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_metrics(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """The last observation of every metric that each trial logged, with its direction as logged."""
-    return logged_metrics(_saves(spark, data_dir))
+    return logged_metrics(_saves(spark, data_dir, files_dir))
 
 
-def trial_best_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_best_per_search(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Each search's best completed trial with its hyperparameters; the smallest trial id wins a tie."""
-    best = best_trials(trial_table(_saves(spark, data_dir)))
+    best = best_trials(trial_table(_saves(spark, data_dir, files_dir)))
     return best.select("search_name", "candidates", "trial_id", "score", *SETTING_TYPES)
 
 
-def trial_round_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_round_promotions(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None, max_epochs: int = MAX_EPOCHS
+) -> DataFrame:
     """Rank the completed trials of every halving round and decide which of them train on."""
-    return promote_trials(trial_table(_saves(spark, data_dir)))
+    return promote_trials(trial_table(_saves(spark, data_dir, files_dir, max_epochs)))
 
 
-def trial_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_lineage(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Trace each trial back to the one it grew from, with the epochs it cost and the score it began at."""
-    return lineage(trial_table(_saves(spark, data_dir)))
+    return lineage(trial_table(_saves(spark, data_dir, files_dir)))
 
 
-def search_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_resume_plan(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None, max_epochs: int = MAX_EPOCHS
+) -> DataFrame:
     """Count the trials that an interrupted search still owes, per bracket and halving round.
 
     Completed and failed trials are done with; those that were running have to start again.
     """
-    saves = _saves(spark, data_dir)
+    saves = _saves(spark, data_dir, files_dir, max_epochs)
     return resume_plan(latest_attempts(saves), trial_table(saves))
 
 
-def search_sample_configurations(spark: SparkSession, data_dir: str, draws: int = 62) -> DataFrame:
+def search_sample_configurations(
+    spark: SparkSession, data_dir: str, draws: int = 62, files_dir: str | None = None
+) -> DataFrame:
     """Fresh distinct configurations from each search's own space; 62 start all brackets of 30 epochs."""
-    return sample_trials(search_spaces(_saves(spark, data_dir)), draws)
+    return sample_trials(search_spaces(_saves(spark, data_dir, files_dir)), draws)
 
 
-def _saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trial_files")
+def _saves(spark: SparkSession, data_dir: str, files_dir: str | None, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    return scan_trials(spark, files_dir, max_epochs) if files_dir else read_table(spark, data_dir, "trial_files")

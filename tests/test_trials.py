@@ -6,7 +6,7 @@ import pytest
 
 from classmill.operators.search_space import SPACE_TYPE, Parameter, sample_trials
 from classmill.operators.trials import best_trials, schedule
-from classmill.plans.trials.searches import search_sample_configurations, trial_store_load
+from classmill.plans.trials.searches import search_folder_report, search_sample_configurations, trial_store_load
 from classmill.sources import trial_files
 from classmill.sources.tables import SCHEMAS
 from tests.made_up import trial_save, trial_saves
@@ -38,6 +38,38 @@ def test_storing_a_search_again_replaces_it_and_no_other(spark, tmp_path):
     assert [row[1] for row in after if row[0] == "año / 1"] == ["0042"]
 
 
+def test_a_restarted_search_without_a_readable_save_loses_its_stored_trials(spark, tmp_path):
+    inputs = add_file(tmp_path / "in", "trial_files", [trial_save(1, "s", "0001"), trial_save(2, "t", "0001")])
+    assert trial_store_load(spark, inputs, tmp_path / "out").count() == 2
+    add_file(inputs, "trial_files", [trial_save(3, "s", "0001", attempt=1) | {"body": None}])
+    again, fresh = (tuples(trial_store_load(spark, inputs, tmp_path / folder)) for folder in ("out", "fresh"))
+    assert again == fresh and [row[0] for row in again] == ["t"]
+
+
+def test_the_folder_report_is_the_same_from_the_table_and_from_disk(spark, tmp_path):
+    winner = trial_save(2, "año 1", "0002", score=0.4)
+    files = [
+        trial_save(1, "año 1", "0001", saved=1) | {"body": ""},
+        winner | {"body": winner["body"].replace("val loss", "val_loss")},
+        trial_save(3, "año 1", "0003", score=0.4),
+        trial_save(4, "año 1", "0004", score=None, status="RUNNING"),
+        trial_save(5, "other", "0001", attempt=1, score=None, status="FAILED"),
+        trial_save(6, "other", "0002", attempt=1) | {"body": winner["body"][:-1]},
+    ]
+    replaced = [trial_save(7, "año 1", "0001", score=0.9), trial_save(8, "other", "0009")]
+    for save in files:
+        folder = tmp_path / "tuner" / save["search_name"] / f"trial_{save['trial_id']}"
+        folder.mkdir(parents=True)
+        (folder / "trial.json").write_text(save["body"])
+        (folder / "build_config.json").write_text("{}")
+        (folder.parent / "trial.json").write_text("{}")
+
+    expected = [("año 1", 4, 1, 2, 1, 0, "0002", 0.4, 0.25, *[None] * 4), ("other", 2, 1, 0, 0, 1, *[None] * 7)]
+    from_table = search_folder_report(spark, add_file(tmp_path, "trial_files", files * 2 + replaced))
+    assert tuples(from_table, "search_name") == expected
+    assert tuples(search_folder_report(spark, "unused", f"{tmp_path}/tuner"), "search_name") == expected
+
+
 def test_trial_folders_on_disk_read_like_the_table(spark, tmp_path):
     folder = tmp_path / "first + best" / "trial_0007"
     folder.mkdir(parents=True)
