@@ -52,9 +52,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stored_models.promotion_predict,
         stored_models.promotion_evaluate_models,
         classifiers.promotion_network_training,
+        classifiers.promotion_train_and_evaluate,
         classifiers.promotion_compare_rebalancing,
         classifiers.promotion_hyperband_search,
         classifiers.promotion_model_cleaned,
+        classifiers.promotion_model_centroids,
         classifiers.promotion_model_weighted,
         promotion_runs.score_decisions,
         promotion_runs.score_quantiles,
@@ -81,6 +83,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         searches.trial_round_promotions,
         searches.trial_lineage,
         searches.search_resume_plan,
+        searches.search_folder_report,
         searches.search_sample_configurations,
         store.model_store_save_load,
         store.model_summary,
@@ -91,6 +94,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         flowers.flower_class_weights,
         flowers.flower_augment,
         flowers.flower_embeddings,
+        flowers.flower_nearest_train_pictures,
         flowers.flower_predict_unlabelled,
         flowers.flower_evaluate_model,
         flowers.flower_head_training,
@@ -103,6 +107,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         pets.pet_prepare_tensors,
         pets.pet_positional_split,
         pets.pet_augment,
+        pets.pet_predict,
         pets.pet_channel_order_check,
         pets.pet_classifier_training,
         frames.frame_resize_hermite,

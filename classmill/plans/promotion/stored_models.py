@@ -1,17 +1,20 @@
-"""Applying the stored promotion models to the staff table. Repeated employees count once."""
+"""Applying stored or newly trained promotion models to the staff table. Repeated employees count once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import apply_threshold
+from classmill.operators.features import FittedFeatures
 from classmill.operators.sampling import in_split
 from classmill.operators.scoring import Model, evaluate, score_with_each
+from classmill.plans.staff.features import RAW_INPUTS
 from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff, split_staff
-from classmill.sources.feature_store import load_features
+from classmill.sources.feature_store import features_of, load_features
 from classmill.sources.model_store import fetch_models, load_models, weight_penalties
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import read_table
@@ -25,32 +28,46 @@ def promotion_predict(
     """Give each employee's chance of promotion according to each stored model, and the decision at 0.5.
 
     A model fills and scales its inputs by the values saved with it. With `trained_dir`, the output folder of a
-    training job, the models and fitted features are that job's. Writes `scores`, divided by model.
+    training job, the models are that job's, each with its own fitted features. Writes `scores`, divided by model.
     """
-    staff = read_staff(spark, data_dir)
-    if trained_dir:
-        staff = staff.transform(load_features(spark, f"{trained_dir}/fitted_features"))
-        stored = load_models(spark, f"{trained_dir}/models")
-    else:
-        stored = _promotion_models(spark, data_dir)
-    models = fetch_models(stored)
-    employees = spread(distinct_staff(staff, _input_columns(models)), ID)
-    scores = score_with_each(employees, models, keep=[ID]).withColumn("predicted", apply_threshold(F.col("score")))
-    return write_table(scores, f"{output_folder(spark, out_dir, 'promotion_predict')}/scores", ["model_name"])
+    saved = _open_models(spark, data_dir, trained_dir)
+    scores = saved.score(spread(distinct_staff(read_staff(spark, data_dir), saved.columns), ID), keep=[ID])
+    decided = scores.withColumn("predicted", apply_threshold(F.col("score")))
+    return write_table(decided, f"{output_folder(spark, out_dir, 'promotion_predict')}/scores", ["model_name"])
 
 
-def promotion_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalised loss and every training metric of each stored promotion model, on the test employees."""
-    stored = _promotion_models(spark, data_dir)
-    models = fetch_models(stored)
-    test = in_split(split_staff(read_staff(spark, data_dir), _input_columns(models)), "test")
-    cases = materialize(score_with_each(test.withColumn("label", F.col(LABEL)), models, keep=[ID, "label"]))
-    return evaluate(cases, weight_penalties(stored), order_by=[ID])
+def promotion_evaluate_models(
+    spark: SparkSession, data_dir: str, trained_dir: str | None = None, model: str | None = None
+) -> DataFrame:
+    """The penalised loss and every training metric of each stored promotion model, on the test employees.
+
+    With `trained_dir`, the models are those that training or tuning jobs saved there. `model` picks one by name.
+    """
+    saved = _open_models(spark, data_dir, trained_dir, model)
+    test = in_split(split_staff(read_staff(spark, data_dir), saved.columns), "test").withColumn("label", F.col(LABEL))
+    return evaluate(materialize(saved.score(test, keep=[ID, "label"])), weight_penalties(saved.table), order_by=[ID])
+
+
+@dataclass(frozen=True)
+class _SavedModels:
+    """Models as a table and as objects, their fitted features, and the staff `columns` that they need."""
 
+    table: DataFrame
+    models: Sequence[Model]
+    preparations: Mapping[str, FittedFeatures]
+    columns: Sequence[str]
 
-def _promotion_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_models").where(F.col("task") == "promotion")
+    def score(self, employees: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return score_with_each(employees, self.models, keep, self.preparations)
 
 
-def _input_columns(models: Sequence[Model]) -> list[str]:
-    return sorted({name for model in models for name, *_ in model.features})
+def _open_models(spark: SparkSession, data_dir: str, trained_dir: str | None, name: str | None = None) -> _SavedModels:
+    table = load_models(spark, f"{trained_dir}/models") if trained_dir else read_table(spark, data_dir, "stored_models")
+    table = table.where((F.col("task") == "promotion") & (F.col("model_name") == name if name else F.lit(True)))
+    models = fetch_models(table)
+    if name and not models:
+        raise LookupError(f"there is no promotion model named {name!r}")
+    if not trained_dir:
+        return _SavedModels(table, models, {}, sorted({column for model in models for column, *_ in model.features}))
+    fitted = {model.name: load_features(spark, features_of(trained_dir, model.name)) for model in models}
+    return _SavedModels(table, models, fitted, RAW_INPUTS)

@@ -38,6 +38,7 @@ from classmill.sources.sinks import write_table
 from classmill.workspace import materialize, output_folder
 
 RATING, SCORE, SERVICE, AWARD = "previous_year_rating", "avg_training_score", "length_of_service", "awards_won"
+RAW_INPUTS = [RATING, SCORE, AWARD]
 
 FILL_NUMBERS = [partial(impute_median, columns=[RATING]), partial(impute_mean, columns=[SCORE])]
 FILL_ALL = [*FILL_NUMBERS, partial(impute_mode, columns=["education"])]
@@ -61,7 +62,7 @@ class FeatureSet:
 
     def prepare(self, staff: DataFrame) -> tuple[DataFrame, FittedFeatures]:
         """Every employee's id, `split_name`, `label` and features, and the fitted steps that gave them."""
-        employees = split_staff(staff, [RATING, SCORE, AWARD])
+        employees = split_staff(staff, RAW_INPUTS)
         fitted = prepare_features(in_split(employees, "train"), self.recipe)
         return fitted(employees).select(ID, "split_name", F.col(LABEL).alias("label"), *self.columns), fitted
 

@@ -22,12 +22,17 @@ from classmill.operators.features import (
     Scale,
     Step,
 )
-from classmill.sources.sinks import write_table
+from classmill.sources.sinks import folder_for, write_table
 from classmill.sources.tables import small_table
 
 STEP_TYPES = {step.__name__: step for step in (Clip, Derive, Encode, Fill, PowerTransform, Project, Scale)}
 
 
+def features_of(out_dir: str, model_name: str) -> str:
+    """Where a training job keeps the fitted features of one model, apart from those of any other."""
+    return f"{out_dir}/model_features/{folder_for(model_name)}"
+
+
 def save_features(spark: SparkSession, fitted: FittedFeatures, path: str) -> None:
     """Write fitted steps to `path`, replacing those saved there before."""
     rows = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -44,6 +46,11 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
+def folder_for(name: str) -> str:
+    """A folder name that is safe on any file system and differs for different names."""
+    return f"{re.sub('[^A-Za-z0-9]+', '-', name)[:40]}-{hashlib.md5(name.encode()).hexdigest()}"
+
+
 def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
     options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     df.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)

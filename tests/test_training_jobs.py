@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
+from classmill.operators.networks import binary_perceptron, new_network
 from classmill.plans.pictures import digits, flowers, pets
 from classmill.plans.promotion import classifiers
-from classmill.plans.promotion.stored_models import promotion_predict
+from classmill.plans.promotion.stored_models import promotion_evaluate_models, promotion_predict
+from classmill.plans.staff.features import FOUR_FEATURES, SIX_FEATURES
+from classmill.plans.staff.table import read_staff
 from classmill.sources.model_store import fetch_models, load_models, open_model
 from classmill.streaming.cameras import stream_pet_live_label
 from classmill.streaming.promotion import stream_score_employee_files
@@ -53,6 +56,53 @@ def test_weighted_network_beats_always_promoting_and_can_be_reloaded(spark, data
     assert_same_rows(rows(again.join(scored, "employee_id", "left_semi")), rows(scored.select(again.columns)))
 
 
+def test_models_in_one_folder_keep_their_own_fitted_features(spark, tiny_dir, data_dir, tmp_path):
+    def save(name, feature_set, staff_dir):
+        study = classifiers._Study(read_staff(spark, staff_dir), feature_set, str(tmp_path))
+        model = study.model(name, new_network(binary_perceptron(len(feature_set.columns), [(4, 0.0, 0.1)])))
+        study.save([model])
+        return rows(study.score(model).select("model_name", "employee_id", "score"))
+
+    expected = save("six", SIX_FEATURES, tiny_dir) + save("four", FOUR_FEATURES, tiny_dir)
+    save("six / later", SIX_FEATURES, data_dir)
+    found = {(row["model_name"], row["employee_id"]): row for row in rows(promotion_predict(spark, tiny_dir, None, tmp_path))}
+    assert [found[row["model_name"], row["employee_id"]]["score"] for row in expected] == [row["score"] for row in expected]
+    assert promotion_evaluate_models(spark, tiny_dir, tmp_path).count() == 3
+
+
+def test_every_epoch_is_judged_by_its_own_weights(spark, data_dir, tmp_path):
+    found = rows(classifiers.promotion_train_and_evaluate(spark, data_dir, tmp_path), "epoch", "split_name")
+    assert len(found) == 61 and len({tuple(row["weights"]) for row in found}) == 30
+    staff = sql_result("promotion_features_six", data_dir).to_pandas().sort_values("employee_id")
+    for row in found[:2] + found[-3:]:
+        split = staff[staff.split_name == row["split_name"]]
+        first, first_bias, second, second_bias, last, last_bias = np.split(row["weights"], np.cumsum([384, 64, 2048, 32, 32]))
+        hidden = (split.iloc[:, 3:].to_numpy(float) @ first.reshape(6, 64) + first_bias).clip(0)
+        scores = 1 / (1 + np.exp(-((hidden @ second.reshape(64, 32) + second_bias).clip(0) @ last + last_bias)))
+        labels, penalty = split.label.to_numpy(), 1e-4 * (first @ first + second @ second)
+        starts = range(0, len(split), 32 if row["split_name"] == "test" else 64)
+        hits, sizes = (np.add.reduceat(counts, starts) for counts in (labels * (scores > 0.5), labels + (scores > 0.5)))
+        expected = {
+            "cases": len(split),
+            "penalty": penalty,
+            "loss": penalty - np.log(abs(1 - labels - scores)).mean(),
+            "recall": hits.sum() / labels.sum(),
+            "batch_f1": np.mean(2 * hits / sizes.clip(1)),
+        }
+        assert {name: row[name] for name in expected} == pytest.approx(expected, abs=1e-6)
+        assert row["epoch"] == 0 or row["pr_area"] >= 2 * labels.mean()
+
+
+def test_from_cluster_centres_to_a_tuned_model(spark, data_dir, tmp_path):
+    found = rows(classifiers.promotion_model_centroids(spark, data_dir, tmp_path).where("split_name = 'test'"))
+    others, promoted = (np.mean([row["score"] for row in found if row["label"] == label]) for label in (0, 1))
+    assert promoted > others
+    majority, minority = written(spark, tmp_path, "class_counts", "label")
+    assert majority["rows_before"] > majority["rows_after"] == minority["rows_after"] == minority["rows_before"]
+    logs = [dict(trial["metrics"]) for trial in written(spark, tmp_path, "trials")] + written(spark, tmp_path, "history")
+    assert len(logs) == 90 + 30 and all(0 < log["pr_area"] <= 1 and 0 < log["val_pr_area"] <= 1 for log in logs)
+
+
 def test_all_rebalancing_strategies_are_tested_on_the_same_employees(spark, data_dir, tmp_path):
     found = {row["strategy"]: row for row in rows(classifiers.promotion_compare_rebalancing(spark, data_dir, tmp_path))}
     split = sql_result("employee_split", data_dir).to_pandas().groupby("split_name").label
@@ -148,3 +198,4 @@ def test_pet_classifier_tells_cats_from_dogs_and_serves_the_camera_job(spark, da
     assert accuracy(found) >= 0.6
     assert [model.network.weights.size for model in saved_models(spark, tmp_path)] == [1_372_873]
     assert stream_pet_live_label(spark, tiny_dir, model="pets_trained", store=f"{tmp_path}/models").count() > 0
+    assert pets.pet_predict(spark, tiny_dir, model="pets_trained", store=f"{tmp_path}/models").count() > 0
