@@ -6,8 +6,11 @@ captured later, then the one with the greater id; when a frame was received neve
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classmill.functions.decisions import apply_threshold, top_class
 from classmill.operators.images import (
@@ -26,15 +29,19 @@ from classmill.operators.scoring import predict, predict_score, share_model
 from classmill.plans.pictures.frames import SHRINK_FOR_PETS, VIEW
 from classmill.sources.model_store import open_model
 from classmill.sources.sinks import accepted
-from classmill.sources.tables import read_if_written, read_table, stream_table
-from classmill.streaming.repeats import first_deliveries
+from classmill.sources.tables import SCHEMAS, read_if_written, read_table, stream_table
+from classmill.streaming.repeats import first_deliveries, rows_at
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
-from classmill.streaming.sinks import append_batch, bucket_of, quarantine_batch, replacing, upsert
-from classmill.workspace import cached, output_folder
+from classmill.streaming.sinks import append_batch, quarantine_batch, read_upserted, replacing, upsert
+from classmill.tasks import task_count
+from classmill.workspace import cached, materialize, output_folder, release
 
 PET_INPUT = Pictures([*SHRINK_FOR_PETS, grayscale(), normalize_pixels("unit")])
 FLOWER_INPUT = Pictures([pack_tensor(crop=VIEW), resize_bilinear(224, 224)])
 TICK_MICROSECONDS = 150_000
+PET_ANSWERS = "frame_id bigint, camera_id bigint, captured_at timestamp, score double, class_name string"
+FLOWER_ANSWERS = "frame_id bigint, camera_id bigint, predicted int, class_name string, confidence double"
+LIVE_LABELS = "camera_id bigint, frame_id bigint, captured_at timestamp, score double, class_name string"
 
 
 def stream_latest_frame(
@@ -46,35 +53,32 @@ def stream_latest_frame(
     latest, table = greatest_per_key(frames, ["camera_id"], _age_order()), f"{out_dir}/latest_frames"
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        upsert(changes, table, bucket_of("camera_id"), replacing("camera_id"), batch_id)
+        upsert(changes, table, replacing("camera_id"), batch_id)
 
     run_stream(latest, write, out_dir, every, "update")
-    return read_if_written(spark, table, latest.schema)
+    return read_upserted(spark, table, latest.schema, replacing("camera_id"))
 
 
 def stream_frame_shedding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the table `ticks`: per pet camera and 150 ms of capture time, its newest frame and how many it skips.
-
-    The table is divided by day, so a batch rewrites only the days that its frames fall on.
-    """
+    """Keep the table `ticks`: per pet camera and 150 ms of capture time, its newest frame and how many it skips."""
     out_dir = output_folder(spark, out_dir, "stream_frame_shedding")
     frames = accepted(_frames(spark, data_dir, "pets")).select("camera_id", "frame_id", "captured_at")
     captured = F.unix_micros("captured_at")
     tick_start = F.timestamp_micros(captured - F.pmod(captured, F.lit(TICK_MICROSECONDS))).alias("tick_start")
     ticks = (
-        first_deliveries(frames, ["frame_id"])
+        frames.dropDuplicates(["frame_id"])
         .groupBy("camera_id", tick_start)
         .agg(F.max_by("frame_id", _age_order()).alias("frame_id"), (F.count("*") - 1).alias("skipped"))
     )
+    table, newest = f"{out_dir}/ticks", replacing("camera_id", "tick_start")
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        day = F.floor(F.unix_seconds("tick_start") / 86_400)
-        upsert(changes, f"{out_dir}/ticks", day, replacing("camera_id", "tick_start"), batch_id)
+        upsert(changes, table, newest, batch_id)
 
     run_stream(ticks, write, out_dir, every, "update")
-    return read_if_written(spark, f"{out_dir}/ticks", ticks.schema)
+    return read_upserted(spark, table, ticks.schema, newest)
 
 
 def stream_pet_classify_frames(
@@ -86,10 +90,13 @@ def stream_pet_classify_frames(
     store: str | None = None,
 ) -> DataFrame:
     """Call every pet frame a cat or a dog. Appends each once to `results`, or to `quarantine` if unusable."""
-    network = open_model(spark, data_dir, model, store).network
-    frames = _ready_to_score(_frames(spark, data_dir, "pets"), "frame_id", "camera_id", "captured_at")
-    named = _name_pets(predict_score(frames, network, PET_INPUT), data_dir)
-    return _append_each_frame_once(named, output_folder(spark, out_dir, "stream_pet_classify_frames"), every)
+    network = share_model(spark, open_model(spark, data_dir, model, store).network)
+
+    def answer(frames: DataFrame) -> DataFrame:
+        return _name_pets(predict_score(frames, network, PET_INPUT), data_dir)
+
+    out_dir = output_folder(spark, out_dir, "stream_pet_classify_frames")
+    return _answer_each_frame_once(_frames(spark, data_dir, "pets"), answer, PET_ANSWERS, out_dir, every)
 
 
 def stream_flower_on_demand(
@@ -99,12 +106,15 @@ def stream_flower_on_demand(
 
     Appends each answer once to `results`; requested frames that are unusable go to `quarantine`.
     """
-    network = open_model(spark, data_dir, model, store).network
-    frames = _ready_to_score(_frames(spark, data_dir, "flowers").where("requested"), "frame_id", "camera_id")
-    decided = predict(frames, network, probs=FLOWER_INPUT).withColumns(top_class(F.col("probs")))
-    named = decode_labels(decided, read_table(spark, data_dir, "class_names"), "flowers", "predicted")
-    answers = named.select("frame_id", "camera_id", "predicted", "class_name", "confidence", "reason")
-    return _append_each_frame_once(answers, output_folder(spark, out_dir, "stream_flower_on_demand"), every=None)
+    network = share_model(spark, open_model(spark, data_dir, model, store).network)
+
+    def answer(frames: DataFrame) -> DataFrame:
+        decided = predict(frames, network, probs=FLOWER_INPUT).withColumns(top_class(F.col("probs")))
+        return decode_labels(decided, read_table(frames.sparkSession, data_dir, "class_names"), "flowers", "predicted")
+
+    requested = _frames(spark, data_dir, "flowers").where("requested")
+    out_dir = output_folder(spark, out_dir, "stream_flower_on_demand")
+    return _answer_each_frame_once(requested, answer, FLOWER_ANSWERS, out_dir, every=None)
 
 
 def stream_pet_live_label(
@@ -121,8 +131,7 @@ def stream_pet_live_label(
     label. Unusable frames are counted per batch, camera and reason in `skipped`.
     """
     out_dir = output_folder(spark, out_dir, "stream_pet_live_label")
-    table = f"{out_dir}/labels"
-    schema = "camera_id bigint, frame_id bigint, captured_at timestamp, score double, class_name string"
+    table, schema = f"{out_dir}/labels", StructType.fromDDL(LIVE_LABELS)
     network = share_model(spark, open_model(spark, data_dir, model, store).network)
 
     def write(frames: DataFrame, batch_id: int) -> None:
@@ -130,14 +139,17 @@ def stream_pet_live_label(
         append_batch(skipped.agg(F.count_distinct("frame_id").alias("frames")), f"{out_dir}/skipped", batch_id)
 
         usable = accepted(frames).select("camera_id", "frame_id", "captured_at", *PICTURE)
-        current = read_if_written(frames.sparkSession, table, schema).select("camera_id", _age_order().alias("shown"))
-        newest = greatest_per_key(usable, ["camera_id"], _age_order()).join(current, "camera_id", "left")
-        fresh = newest.where(F.col("shown").isNull() | (_age_order() > F.col("shown"))).drop("shown")
-        labels = _name_pets(predict_score(_on_all_cores(fresh), network, PET_INPUT), data_dir)
-        upsert(labels, table, bucket_of("camera_id"), replacing("camera_id"), batch_id)
+        current = read_upserted(frames.sparkSession, table, schema, replacing("camera_id"), before_batch=batch_id)
+        newest = greatest_per_key(usable.drop(*PICTURE), ["camera_id"], _age_order())
+        newest = newest.join(current.select("camera_id", _age_order().alias("shown")), "camera_id", "left")
+        fresh = materialize(newest.where(F.col("shown").isNull() | (_age_order() > F.col("shown"))).select("frame_id"))
+        chosen = usable.join(fresh, "frame_id", "left_semi").repartition(task_count(usable), "frame_id")
+        labels = _name_pets(predict_score(chosen.dropDuplicates(["frame_id"]), network, PET_INPUT), data_dir)
+        upsert(labels, table, replacing("camera_id"), batch_id)
+        release(fresh)
 
     run_stream(_frames(spark, data_dir, "pets"), write, out_dir, every)
-    return read_if_written(spark, table, schema)
+    return read_upserted(spark, table, schema, replacing("camera_id"))
 
 
 def _frames(spark: SparkSession, data_dir: str, app: str | None = None) -> DataFrame:
@@ -150,28 +162,24 @@ def _age_order() -> Column:
     return F.struct("captured_at", "frame_id")
 
 
-def _on_all_cores(frames: DataFrame) -> DataFrame:
-    """A batch often has fewer files than there are cores, and scoring a frame costs far more than moving it."""
-    return frames.repartition(frames.sparkSession.sparkContext.defaultParallelism)
-
-
-def _ready_to_score(frames: DataFrame, *keep: str) -> DataFrame:
-    return _on_all_cores(without_faulty_pixels(frames).select(*keep, "reason", *PICTURE))
-
-
 def _name_pets(scored: DataFrame, data_dir: str) -> DataFrame:
     decided = scored.withColumn("predicted", apply_threshold(F.col("score"), inclusive=True))
     class_names = read_table(scored.sparkSession, data_dir, "class_names")
     return decode_labels(decided, class_names, "pets", "predicted").drop("predicted")
 
 
-def _append_each_frame_once(answers: DataFrame, out_dir: str, every: str | None) -> DataFrame:
-    """Repeats are removed after scoring, when the rows that must meet in one task no longer hold pixels."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            usable = quarantine_batch(batch, out_dir, ["frame_id", "camera_id"], batch_id)
-            append_batch(usable, f"{out_dir}/results", batch_id)
-
-    run_stream(first_deliveries(answers, ["frame_id"]), write, out_dir, every)
-    return read_if_written(answers.sparkSession, f"{out_dir}/results", answers.drop("reason").schema)
+def _answer_each_frame_once(
+    frames: DataFrame, answer: Callable[[DataFrame], DataFrame], schema: str, out_dir: str, every: str | None
+) -> DataFrame:
+    """Repeats are dropped by their ids alone, so their pixels are neither moved nor scored."""
+    columns = StructType.fromDDL(schema).names
+
+    def write(addresses: DataFrame, batch_id: int) -> None:
+        with rows_at(addresses, SCHEMAS["camera_frames"]) as new:
+            checked = new.select("frame_id", "camera_id", "captured_at", *PICTURE, pixel_fault(4).alias("reason"))
+            with cached(answer(without_faulty_pixels(checked)).select(*columns, "reason")) as answers:
+                usable = quarantine_batch(answers, out_dir, ["frame_id", "camera_id"], batch_id)
+                append_batch(usable, f"{out_dir}/results", batch_id)
+
+    run_stream(first_deliveries(frames, ["frame_id"]), write, out_dir, every)
+    return read_if_written(frames.sparkSession, f"{out_dir}/results", schema)

@@ -13,12 +13,11 @@ from classmill.operators.scoring import predict_score, share_model
 from classmill.plans.staff.exports import check_staff_lines
 from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff
 from classmill.sources.csv_exports import stream_exports
-from classmill.sources.feature_store import load_features
+from classmill.sources.feature_store import features_of, load_features
 from classmill.sources.model_store import open_model
 from classmill.sources.tables import read_if_written, stream_table
-from classmill.streaming.repeats import first_deliveries
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
-from classmill.streaming.sinks import append_batch, bucket_of, quarantine_batch, replacing, upsert
+from classmill.streaming.sinks import append_batch, quarantine_batch, read_upserted, replacing, upsert
 from classmill.workspace import cached, output_folder
 
 
@@ -38,7 +37,7 @@ def stream_score_employee_files(
     """
     out_dir = output_folder(spark, out_dir, "stream_score_employee_files")
     stored = open_model(spark, data_dir, model, f"{trained_dir}/models" if trained_dir else None)
-    prepare = load_features(spark, f"{trained_dir}/fitted_features") if trained_dir else FittedFeatures([])
+    prepare = load_features(spark, features_of(trained_dir, model)) if trained_dir else FittedFeatures([])
     network = share_model(spark, stored.network)
 
     def write(files: DataFrame, batch_id: int) -> None:
@@ -68,7 +67,8 @@ def stream_running_metrics(
     labels = distinct_staff(read_staff(spark, data_dir), [LABEL])
     label, score = F.col(LABEL), F.col("score")
     metrics = (
-        first_deliveries(drop_missing(scores, ["score"]), ["run_id", ID])
+        drop_missing(scores, ["score"])
+        .dropDuplicates(["run_id", ID])
         .join(labels, ID)
         .groupBy("run_id")
         .agg(*confusion_counts(label, apply_threshold(score)), F.avg(binary_cross_entropy(label, score)).alias("loss"))
@@ -76,7 +76,7 @@ def stream_running_metrics(
     )
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        upsert(changes, f"{out_dir}/metrics", bucket_of("run_id"), replacing("run_id"), batch_id)
+        upsert(changes, f"{out_dir}/metrics", replacing("run_id"), batch_id)
 
     run_stream(metrics, write, out_dir, every, "update")
-    return read_if_written(spark, f"{out_dir}/metrics", metrics.schema)
+    return read_upserted(spark, f"{out_dir}/metrics", metrics.schema, replacing("run_id"))

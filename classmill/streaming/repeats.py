@@ -1,28 +1,34 @@
-"""Removing repeated deliveries from a stream."""
+"""Handling each row of a stream once, however late its repeats arrive, without moving its wide columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from classmill.tasks import Batches, map_batches
+from classmill.operators.relational import row_address
+from classmill.sources.tables import small_table
+from classmill.tasks import spread
+from classmill.workspace import materialize, release
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row once, however late its repeats arrive.
-
-    Spark's stateful deduplication does not combine rows before its shuffle, so a row that is repeated
-    millions of times would all go to one task. Every Arrow batch therefore drops its own repeats first.
-    """
-    keys = list(keys)
-
-    def thinned(batches: Batches) -> Batches:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    return map_batches(stream, thinned, stream.schema).dropDuplicates(keys)
+    """The `address` of the first row of each key in a stream of Parquet files. Only the keys are read."""
+    return stream.select(*keys, row_address().alias("address")).dropDuplicates(list(keys)).select("address")
+
+
+@contextmanager
+def rows_at(addresses: DataFrame, schema: str) -> Iterator[DataFrame]:
+    """The whole rows for a micro-batch of `first_deliveries`, read from its files, of which a batch has few."""
+    spark, addresses = addresses.sparkSession, materialize(addresses)
+    uris = [row.file for row in addresses.select("address.file").distinct().collect()]
+    if uris:
+        scan = spark.read.schema(schema).parquet(*[re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris])
+        addressed = spread(scan.withColumn("address", row_address()), "address")
+        yield addressed.join(addresses, "address", "left_semi").drop("address")
+    else:
+        yield small_table(spark, [], schema)
+    release(addresses)

@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.conf import RuntimeConfig
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from classmill.streaming.lease import lease
 
 FILES_PER_BATCH = 1000
 
@@ -27,8 +31,8 @@ def run_stream(
 ) -> None:
     """Feed `stream` to `write_batch` until all that has arrived is handled, or on the timer `every`.
 
-    After a failure Spark hands the last batch over again, so `write_batch` must be idempotent. The query
-    is named after `out_dir`, which makes Spark refuse a second run on that folder while one is active.
+    After a failure Spark hands the last batch over again, so `write_batch` must be idempotent. The run
+    holds a lease on `out_dir`, so a second one, from whatever session or machine, is refused while it is active.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -38,16 +42,21 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    conf = stream.sparkSession.conf
+    with lease(stream.sparkSession, f"{out_dir}/lease"):
+        query = _start(writer, stream.sparkSession.conf)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _start(writer: DataStreamWriter, conf: RuntimeConfig) -> StreamingQuery:
+    """Start a query with the `STATE_SETTINGS` that the session leaves open."""
     unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     try:
         for key in unset:
             conf.set(key, STATE_SETTINGS[key])
-        query = writer.start()
+        return writer.start()
     finally:
         for key in unset:
             conf.unset(key)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -1,19 +1,27 @@
-"""Idempotent ways of writing a micro-batch to a plain Parquet table."""
+"""Idempotent ways of writing a micro-batch to a plain Parquet table.
+
+An upserted table is a log: a batch writes only its own changes, and reading picks each key's newest row. The log is
+compacted like the digits of a counter. Every eighth batch merges the seven parts before it into its own, every 64th
+also the seven such merged parts, and so on, so a row is rewritten a logarithmic number of times and the parts stay few.
+A merged part's folder is reused by a later batch; until then its rows are merely out of date.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from classmill.sources.sinks import replace_partitions, write_table
+from classmill.operators.ordering import greatest_per_key
+from classmill.sources.sinks import write_table
 from classmill.sources.tables import read_if_written
-from classmill.workspace import cached, exists
 
-BUCKETS = 16
+PARTS_PER_LEVEL = 8
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# From rows of any age, with the `batch` that wrote each, to the current rows.
+Resolve = Callable[[DataFrame], DataFrame]
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -28,35 +36,39 @@ def quarantine_batch(checked: DataFrame, out_dir: str, columns: Sequence[str], b
     return checked.where(~rejected).drop("reason")
 
 
-def upsert(changes: DataFrame, path: str, part: Column, merge: Merge, batch_id: int) -> None:
-    """Replace the parts of a table that `changes` touch by `merge(their rows, changes)`.
+def upsert(changes: DataFrame, path: str, resolve: Resolve, batch_id: int) -> None:
+    """Add a batch's changes to a table. Every batch must do so, even without changes.
 
-    `part` divides the table and must follow from the key; `merge` must leave a row in every touched part.
-    The merged parts are staged in full before any is replaced, so a batch that fails halfway through the
-    replacement is finished from the staged copy.
+    It writes one part, which no current row depends on, so a batch that fails or is repeated does no harm.
     """
-    spark, staged = changes.sparkSession, f"{path}_staged"
-    parted = changes.withColumn("part", part)
-    if not exists(spark, path):
-        replace_partitions(parted.hint("rebalance", "part"), path, ["part"])
-        return
-    with cached(parted):
-        # This also runs a repeated batch to its end, without which Spark would not commit its state.
-        touched = [row.part for row in parted.select("part").distinct().collect()]
-        if not (exists(spark, f"{staged}/batch={batch_id}") and exists(spark, f"{staged}/_SUCCESS")):
-            if not touched:
-                return
-            stored = read_if_written(spark, path, parted.schema).where(F.col("part").isin(touched))
-            merged = merge(stored.drop("part"), parted.drop("part")).withColumn("part", part)
-            write_table(merged.withColumn("batch", F.lit(batch_id)), staged, ["batch"])
-    replace_partitions(read_if_written(spark, staged, parted.schema).hint("rebalance", "part"), path, ["part"])
-
-
-def replacing(*keys: str) -> Merge:
-    """The merge in which a changed row takes the place of the stored row with the same keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
-def bucket_of(key: str) -> Column:
-    """One of a fixed number of table parts, by a hash of `key`."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    rows = changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    before, after = _parts(path, batch_id), _parts(path, batch_id + 1)
+    if merged := before - after:
+        rows = resolve(rows.unionByName(changes.sparkSession.read.schema(rows.schema).parquet(*merged)))
+    write_table(rows, *(after - before))
+
+
+def read_upserted(
+    spark: SparkSession, path: str, schema: StructType, resolve: Resolve, before_batch: int | None = None
+) -> DataFrame:
+    """The current rows of an upserted table, or those that it had before a given batch."""
+    logged = StructType([*schema, StructField("batch", LongType())])
+    if before_batch:
+        rows = spark.read.schema(logged).parquet(*_parts(path, before_batch))
+    else:
+        rows = read_if_written(spark, path, logged).where(F.lit(before_batch is None))
+    return resolve(rows).select(*schema.names)
+
+
+def replacing(*keys: str) -> Resolve:
+    """A changed row takes the place of the earlier rows with the same keys."""
+    return lambda rows: greatest_per_key(rows, keys, F.col("batch"))
+
+
+def _parts(path: str, batches: int) -> set[str]:
+    """The folders that hold the table after that many batches: as many of each level as the count's digit says."""
+    parts, span = set(), 1
+    while span <= batches:
+        parts |= {f"{path}/part={digit * span}" for digit in range(1, batches // span % PARTS_PER_LEVEL + 1)}
+        span *= PARTS_PER_LEVEL
+    return parts

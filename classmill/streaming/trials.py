@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.operators.ordering import greatest_per_key
-from classmill.operators.relational import attach
-from classmill.sources.tables import read_if_written, stream_table
-from classmill.sources.trial_files import OUTCOME, TRIAL_KEY, check_saves, outcome_columns, save_order
+from classmill.sources.tables import stream_table
+from classmill.sources.trial_files import OUTCOME, TRIAL_KEY, check_saves, outcome_columns, save_order, within_attempts
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
-from classmill.streaming.sinks import bucket_of, quarantine_batch, upsert
-from classmill.workspace import cached, output_folder
+from classmill.streaming.sinks import quarantine_batch, read_upserted, upsert
+from classmill.workspace import cached, materialize, output_folder
 
 STATE = ["started_at", "saved_at", "save_id", "status", "score"]
 
@@ -32,16 +31,18 @@ def stream_trial_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             readable = quarantine_batch(batch, out_dir, ["save_id", *TRIAL_KEY, "body"], batch_id).drop("body")
-            attempts = batch.groupBy("search_name").agg(F.max("started_at").alias("started_at"))
-            upsert(_newest(readable, attempts), f"{out_dir}/trials", bucket_of("search_name"), _newest, batch_id)
+            changes = readable.unionByName(_attempts(batch), allowMissingColumns=True)
+            upsert(greatest_per_key(changes, TRIAL_KEY, save_order()), f"{out_dir}/trials", _current, batch_id)
 
     run_stream(checked, write, out_dir, every)
-    table = read_if_written(spark, f"{out_dir}/trials", checked.select(*TRIAL_KEY, *STATE).schema)
+    table = read_upserted(spark, f"{out_dir}/trials", checked.select(*TRIAL_KEY, *STATE).schema, _current)
     return table.where(F.col("trial_id").isNotNull()).drop("saved_at")
 
 
-def _newest(some: DataFrame, others: DataFrame) -> DataFrame:
-    """Of both tables together, each trial's newest row, if that belongs to its search's newest attempt."""
-    rows = some.unionByName(others, allowMissingColumns=True)
-    attempts = rows.groupBy("search_name").agg(F.max("started_at").alias("started_at"))
-    return attach(greatest_per_key(rows, TRIAL_KEY, save_order()), attempts, ["search_name", "started_at"])
+def _attempts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("search_name").agg(F.max("started_at").alias("started_at"))
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """Each trial's newest row, if that belongs to its search's newest attempt."""
+    return within_attempts(greatest_per_key(rows, TRIAL_KEY, save_order()), materialize(_attempts(rows)), rows)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -11,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from classmill.catalog import JOBS
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import stream_table
-from classmill.streaming import cameras, promotion, sinks
+from classmill.streaming import cameras, lease, promotion, sinks
 from classmill.streaming.runner import run_stream
 from tests import brute_force
 from tests.made_up import HEADER, camera_frame, employee, export_line, moment, trial_saves
-from tests.support import add_file, assert_matches_sql, assert_same_rows, input_rows, rows, sql_result, tuples
+from tests.support import add_file, assert_matches_sql, assert_same_rows, frame, input_rows, rows, sql_result, tuples
 
 EARLY = [
     camera_frame(10, 1, 149),
@@ -140,16 +141,16 @@ def test_an_upsert_that_fails_while_replacing_a_part_loses_nothing(spark, tmp_pa
     def run():
         return cameras.stream_frame_shedding(spark, str(tmp_path), tmp_path / "out")
 
-    def empty_the_parts_then_fail(changes, path, partition_by):
-        for (part,) in changes.select("part").distinct().collect():
-            write_table(changes.drop("part").limit(0), f"{path}/part={part}")
+    def empty_the_part_then_fail(changes, path):
+        write_table(changes.limit(0), path)
         raise InterruptedError
 
+    monkeypatch.setattr(sinks, "PARTS_PER_LEVEL", 2)
     add_file(tmp_path, "camera_frames", EARLY)
     run()
     add_file(tmp_path, "camera_frames", LATE)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks, "replace_partitions", empty_the_parts_then_fail)
+        patch.setattr(sinks, "write_table", empty_the_part_then_fail)
         run()
     add_file(tmp_path, "camera_frames", LATE)
     assert_matches_sql(run(), "stream_frame_shedding", tmp_path)
@@ -173,11 +174,57 @@ def test_on_a_timer_a_job_keeps_taking_new_files_until_it_is_stopped(spark, tmp_
     assert_matches_sql(running.result(), "stream_latest_frame", tmp_path)
 
 
-def test_a_second_run_on_the_same_folder_is_refused_while_the_first_is_active(spark, tmp_path):
+def test_another_session_is_refused_while_the_first_run_finishes(spark, tmp_path):
     add_file(tmp_path, "camera_frames", EARLY)
+    refusals = []
 
     def start_another(batch, batch_id):
-        cameras.stream_latest_frame(spark, str(tmp_path), tmp_path / "out")
+        with pytest.raises(lease.RunInProgress, match="already active") as refusal:
+            cameras.stream_latest_frame(spark.newSession(), str(tmp_path), tmp_path / "out")
+        refusals.append(refusal)
 
-    with pytest.raises(StreamingQueryException, match="already active"):
-        run_stream(stream_table(spark, str(tmp_path), "camera_frames", 1), start_another, f"{tmp_path}/out")
+    run_stream(stream_table(spark, str(tmp_path), "camera_frames", 1), start_another, f"{tmp_path}/out")
+    assert len(refusals) == 1 and not list((tmp_path / "out" / "lease").iterdir())
+
+
+def test_the_lease_of_a_crashed_run_is_taken_over_once_it_expires(spark, tmp_path):
+    (tmp_path / "1").touch()
+    os.utime(tmp_path / "1", (0, time.time() - lease.EXPIRY_SECONDS + 1))
+    with lease.lease(spark, str(tmp_path)):
+        assert (tmp_path / "2").exists()
+
+
+def test_an_upsert_writes_as_much_whatever_the_size_of_the_table(spark, tmp_path):
+    def bytes_of_second_batch(table_rows):
+        folder, sizes = tmp_path / str(table_rows), []
+        for batch_id, count in enumerate([table_rows, 50]):
+            sinks.upsert(spark.range(count).selectExpr("id", "md5(string(id)) AS v"), str(folder), sinks.replacing("id"), batch_id)
+            sizes.append({file: file.stat().st_size for file in folder.rglob("*.parquet")})
+        return sum(size for file, size in sizes[1].items() if file not in sizes[0])
+
+    assert bytes_of_second_batch(100) == bytes_of_second_batch(100_000) > 0
+
+
+def test_compaction_keeps_the_newest_rows_in_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_LEVEL", 3)
+    newest, expected = sinks.replacing("id"), {}
+    for batch_id in [*range(9), 8, 9, 10]:
+        changes = frame(spark, [(batch_id % 4, batch_id), (100 + batch_id, batch_id)], "id bigint, version bigint")
+        sinks.upsert(changes, str(tmp_path), newest, batch_id)
+        expected |= {batch_id % 4: batch_id, 100 + batch_id: batch_id}
+    for before_batch in (None, 11):
+        assert dict(tuples(sinks.read_upserted(spark, str(tmp_path), changes.schema, newest, before_batch))) == expected
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_repeated_frame_is_not_scored_again(spark, tmp_path, tiny_dir, monkeypatch):
+    predict_score, scored = cameras.predict_score, []
+
+    def watched(frames, *rest):
+        scored.extend(frame_id for (frame_id,) in tuples(frames.select("frame_id")))
+        return predict_score(frames, *rest)
+
+    monkeypatch.setattr(cameras, "predict_score", watched)
+    (folder := tmp_path / "a 100% odd+name").mkdir()
+    deliver(spark, "stream_pet_classify_frames", folder, tiny_dir, "camera_frames", [EARLY * 2, EARLY])
+    assert sorted(scored) == [10, 11, 12, 20]
