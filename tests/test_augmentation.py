@@ -13,6 +13,9 @@ PICTURE = np.arange(16.0).reshape(4, 4, 1)
 def test_single_steps_move_pixels_as_their_names_say():
     np.testing.assert_allclose(augmentation.random_rotate(90).apply(PICTURE, angle=90), np.rot90(PICTURE), atol=1e-12)
     np.testing.assert_allclose(augmentation.random_shear().apply(PICTURE, shear=0), PICTURE)
+    # The picture's value is 4y + x, and the inner pixels, half a pixel from the centre, read inside it.
+    sheared = [[7.5 + 4 * y * 3**0.5 / 2 + x - y / 2 for x in (-0.5, 0.5)] for y in (-0.5, 0.5)]
+    np.testing.assert_allclose(augmentation.random_shear().apply(PICTURE, shear=30)[1:3, 1:3, 0], sheared)
     np.testing.assert_allclose(augmentation.random_shift(2).apply(PICTURE, shift_x=2), PICTURE[:, [2, 3, 3, 3]])
     np.testing.assert_allclose(augmentation.random_shift(2, "reflect").apply(PICTURE, shift_y=2), PICTURE[[2, 3, 3, 2]])
     assert list(augmentation.random_zoom(per_axis=True).draws) == ["zoom_x", "zoom_y"]

@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from classmill.catalog import JOBS
+from classmill.operators.features import target_encode
 from classmill.operators.profiling import with_class_weights
+from classmill.operators.scoring import score_with_each
+from classmill.plans.pictures.flowers import parse_records, read_shards
+from classmill.sources.model_store import fetch_models
+from classmill.sources.tables import read_table
 from tests.support import executed_plan, settings
 
 
@@ -42,3 +48,39 @@ def test_rows_are_not_shuffled_to_receive_their_class_weight(spark):
     rows = spark.range(20_000).selectExpr("id", "id % 3 as label")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert "hashpartitioning" not in executed_plan(with_class_weights(rows))
+
+
+def test_the_split_is_pushed_down_and_records_cross_to_python_once(spark, tiny_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(parse_records(read_shards(spark, tiny_dir, None, "test")))
+    assert "StringStartsWith(path,test/)" in plan and plan.count("MapInArrow") == 1
+
+
+def test_scores_are_shuffled_once_to_drop_repeats_and_meet_their_labels(spark, tiny_dir, as_if_large):
+    plan = executed_plan(JOBS["score_binary_metrics"](spark, tiny_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*employee_id", plan)) == 2
+
+
+def test_all_models_score_in_one_pass(spark, tiny_dir):
+    models = fetch_models(read_table(spark, tiny_dir, "stored_models").where("task = 'promotion'"))
+    plan = executed_plan(score_with_each(read_table(spark, tiny_dir, "employees"), models, ["employee_id"]))
+    assert len(models) == 3 and plan.count("FileScan") == plan.count("MapInArrow") == 1
+
+
+def test_small_rate_tables_are_broadcast_and_a_large_one_is_salted(spark):
+    staff = spark.range(20_000).selectExpr("id", "id % 2 AS gender", "md5(string(id)) AS region", "id % 3 AS label")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = executed_plan(target_encode(staff, ["gender", "region"], "label")(staff))
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    assert any("region" in line and "_salt" in line for line in shuffles) and not any("gender" in line for line in shuffles)
+
+
+def test_the_staff_table_is_written_once(spark, tiny_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "classmill-scratch")
+    before = set(scratch.glob("*"))
+    JOBS["employee_split"](spark, tiny_dir)
+    assert len(set(scratch.glob("*")) - before) == 1
+
+
+def test_pixels_are_not_aggregated_to_drop_repeated_frames(spark, tiny_dir):
+    assert "Aggregate" not in executed_plan(JOBS["frame_resize_hermite"](spark, tiny_dir))
