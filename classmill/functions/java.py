@@ -35,7 +35,7 @@ def decode_picture(
 
 
 def list_folder(spark: SparkSession, folder: Column | str, glob: str) -> Column:
-    """The `location` of each subfolder (`is_folder`) and of each empty file that matches `glob`, but for hidden ones."""
+    """The `location` of each subfolder (`is_folder`) and each empty file that matches `glob`, unless hidden."""
     function = _register(spark, "ListFolder", "array<struct<location: string, is_folder: boolean>>")
     return F.call_udf(function, folder, F.lit(glob))
 

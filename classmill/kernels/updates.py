@@ -79,7 +79,8 @@ def tally(outputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, batch_si
     f1 = smoothed_f1(*np.add.reduceat(outcomes, range(0, len(labels), batch_size), axis=1))
     counts = [len(labels), loss, (predicted == labels).sum(), *outcomes.sum(axis=1), len(f1), f1.sum()]
     interval = np.searchsorted(INNER_THRESHOLDS, probs[:, 1])
-    return np.concatenate([counts, *[np.bincount(some, minlength=INTERVALS) for some in (interval, interval[positive])]])
+    by_interval = [np.bincount(some, minlength=INTERVALS) for some in (interval, interval[positive])]
+    return np.concatenate([counts, *by_interval])
 
 
 def metrics_of(tallies: np.ndarray, network: Network, with_batches: bool) -> dict[str, float]:
@@ -87,7 +88,8 @@ def metrics_of(tallies: np.ndarray, network: Network, with_batches: bool) -> dic
     counts = dict(zip(TALLIES, tallies.tolist()))
     if not counts["rows"]:
         return {}
-    metrics = {"loss": counts["loss"] / counts["rows"] + weight_penalty(network), "accuracy": counts["hits"] / counts["rows"]}
+    loss = counts["loss"] / counts["rows"] + weight_penalty(network)
+    metrics = {"loss": loss, "accuracy": counts["hits"] / counts["rows"]}
     if network.layers[-1].activation == "sigmoid":
         tp, fp, fn = counts["tp"], counts["fp"], counts["fn"]
         metrics["precision"], metrics["recall"] = tp / (tp + fp or 1), tp / (tp + fn or 1)
@@ -105,7 +107,7 @@ def weight_penalty(network: Network) -> float:
 
 
 def _pr_area(cases: np.ndarray, positives: np.ndarray) -> float:
-    """The precision-recall area from the intervals in descending order, interpolated as by Davis and Goadrich (2006)."""
+    """The precision-recall area from descending intervals, interpolated as by Davis and Goadrich (2006)."""
     above, positives_above = np.cumsum(cases) - cases, np.cumsum(positives) - positives
     slope, growth = positives / np.maximum(cases, 1), np.log1p(cases / np.maximum(above, 1)) * (above > 0)
     return float(slope @ (positives + (positives_above - slope * above) * growth) / max(positives.sum(), 1))

@@ -51,7 +51,9 @@ AUGMENTATION = [random_flip(), random_rotate(72, fill="reflect"), random_zoom(fi
 
 def read_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None, *splits: str) -> DataFrame:
     """The shard files of the given splits, or of all."""
-    files = read_files(spark, files_dir, "*.tfrec", splits) if files_dir else read_table(spark, data_dir, "flower_shards")
+    if files_dir:
+        return read_files(spark, files_dir, "*.tfrec", splits)
+    files = read_table(spark, data_dir, "flower_shards")
     in_splits = reduce(or_, [F.col("path").startswith(f"{name}/") for name in splits] or [F.lit(True)])
     return files.where(F.col("path").endswith(".tfrec") & in_splits)
 
@@ -162,7 +164,8 @@ def flower_nearest_train_pictures(
 
     def described(other: Column) -> Column:
         names = {"path": "neighbour_path", "record_index": "neighbour_index", "label": "neighbour_label"}
-        return F.struct(F.sqrt(other.squared_distance).alias("distance"), *[other[a].alias(b) for a, b in names.items()])
+        renamed = [other[name].alias(new_name) for name, new_name in names.items()]
+        return F.struct(F.sqrt(other.squared_distance).alias("distance"), *renamed)
 
     listed = found.select("*", F.posexplode(F.sort_array(F.transform("neighbours", described))))
     neighbour = [f"col.{name}" for name in ("neighbour_path", "neighbour_index", "neighbour_label", "distance")]

@@ -14,7 +14,7 @@ from classmill.plans.staff.features import FOUR_FEATURES, SIX_FEATURES, FeatureS
 from classmill.plans.staff.table import ID, NUMERIC, distinct_staff, read_staff
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import read_table
-from classmill.workspace import materialize, output_folder
+from classmill.workspace import output_folder
 
 EMBEDDING_SIZE = 64
 
@@ -56,7 +56,8 @@ def promotion_oversample_and_clean(spark: SparkSession, data_dir: str, out_dir:
     Writes the kept rows as `training_rows/kept=true`, the others beside them, and `class_counts` before and after.
     """
     out_dir = output_folder(spark, out_dir, "promotion_oversample_and_clean")
-    judged = write_table(smote_enn(_train_examples(spark, data_dir, SIX_FEATURES)), f"{out_dir}/training_rows", ["kept"])
+    train = _train_examples(spark, data_dir, SIX_FEATURES)
+    judged = write_table(smote_enn(train), f"{out_dir}/training_rows", ["kept"])
     write_table(class_counts(judged.where(~F.col("synthetic")), judged.where("kept")), f"{out_dir}/class_counts")
     return judged
 

@@ -91,7 +91,8 @@ def parse_examples(shards: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def _frames(shards: DataFrame, parsed: Sequence[str] = (), parse: Callable = lambda payload: ()) -> DataFrame:
     """A row per complete record and a closing row, the only one with an `ending`, per shard."""
     schema = StructType.fromDDL(", ".join([FRAMES, *parsed]))
-    frames = map_batches(shards.select("path", "content"), partial(_split_shards, parse, to_arrow_schema(schema)), schema)
+    split = partial(_split_shards, parse, to_arrow_schema(schema))
+    frames = map_batches(shards.select("path", "content"), split, schema)
     return frames.withColumn("checksum_ok", crc32c(shards.sparkSession, "payload") == F.col("crc")).drop("crc")
 
 

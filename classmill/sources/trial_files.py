@@ -133,7 +133,8 @@ def search_summaries(saves: DataFrame, metrics: Sequence[str]) -> DataFrame:
         *[F.count_if(F.col("status") == state.upper()).alias(state) for state in ("completed", "running", "failed")],
         F.min_by(winner, F.when(contends, F.struct(-F.col("score"), "trial_id"))).alias("best"),
     )
-    return greatest_per_key(attempts, ["search_name"], F.col("started_at")).select("*", "best.*").drop("started_at", "best")
+    newest = greatest_per_key(attempts, ["search_name"], F.col("started_at"))
+    return newest.select("*", "best.*").drop("started_at", "best")
 
 
 def outcome_columns() -> dict[str, Column]:

@@ -93,7 +93,8 @@ def test_a_join_of_two_tables_may_match_equal_keys_and_gives_all_if_there_are_fe
     left, right = points_frame(spark, [[0, 0], [9, 9]]), points_frame(spark, [[0, 1], [5, 5], [5, 5]])
     found = rows(approximate_neighbours(left, ["id"], 5, among=right), "id")
     assert [[other["id"] for other in row["neighbours"]] for row in found] == [[0, 1, 2], [1, 2, 0]]
-    assert [row["neighbours"] for row in rows(approximate_neighbours(left, ["id"], 5, among=right.limit(0)))] == [[], []]
+    unmatched = approximate_neighbours(left, ["id"], 5, among=right.limit(0))
+    assert [row["neighbours"] for row in rows(unmatched)] == [[], []]
 
 
 def test_held_out_flowers_get_mostly_their_true_nearest_train_pictures(spark, data_dir, tmp_path):
@@ -105,6 +106,7 @@ def test_held_out_flowers_get_mostly_their_true_nearest_train_pictures(spark, da
     hits = 0
     for row in found:
         own, other = vectors[row["path"], row["record_index"]], vectors[row["neighbour_path"], row["neighbour_index"]]
-        assert row["neighbour_path"].startswith("train/") and row["distance"] == pytest.approx(np.linalg.norm(own - other))
+        assert row["neighbour_path"].startswith("train/")
+        assert row["distance"] == pytest.approx(np.linalg.norm(own - other))
         hits += row["distance"] <= np.sort(np.linalg.norm(train - own, axis=1))[4] + 1e-9
     assert hits >= 0.8 * len(found)

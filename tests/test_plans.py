@@ -72,7 +72,8 @@ def test_small_rate_tables_are_broadcast_and_a_large_one_is_salted(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         plan = executed_plan(target_encode(staff, ["gender", "region"], "label")(staff))
     shuffles = re.findall("Exchange hashpartitioning.*", plan)
-    assert any("region" in line and "_salt" in line for line in shuffles) and not any("gender" in line for line in shuffles)
+    assert any("region" in line and "_salt" in line for line in shuffles)
+    assert not any("gender" in line for line in shuffles)
 
 
 def test_the_staff_table_is_written_once(spark, tiny_dir):

@@ -89,12 +89,14 @@ def test_pet_scores_under_both_channel_orders(spark, tiny_dir):
 
 
 def test_every_usable_photo_is_named_and_every_other_quarantined(spark, tiny_dir, tmp_path):
-    run, names = brute_force.runner(brute_force.stored_model(tiny_dir, "pets_net")), brute_force.class_names(tiny_dir, "pets")
+    run = brute_force.runner(brute_force.stored_model(tiny_dir, "pets_net"))
+    names = brute_force.class_names(tiny_dir, "pets")
     photos, expected = input_rows(tiny_dir, "pet_photos"), []
     for row in sorted(photos, key=lambda row: row["photo_id"]):
         if (photo := brute_force.picture_of(row, 3)) is not None:
             (score,) = run(brute_force.gray(brute_force.stretch(photo, 100)))
-            expected.append(("pets_net", row["photo_id"], row["label"], pytest.approx(score), score > 0.5, names[score > 0.5]))
+            decision = pytest.approx(score), score > 0.5, names[score > 0.5]
+            expected.append(("pets_net", row["photo_id"], row["label"], *decision))
     assert tuples(pets.pet_predict(spark, tiny_dir, tmp_path), "photo_id") == expected
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(photos) - len(expected)
 

@@ -198,7 +198,8 @@ def test_an_upsert_writes_as_much_whatever_the_size_of_the_table(spark, tmp_path
     def bytes_of_second_batch(table_rows):
         folder, sizes = tmp_path / str(table_rows), []
         for batch_id, count in enumerate([table_rows, 50]):
-            sinks.upsert(spark.range(count).selectExpr("id", "md5(string(id)) AS v"), str(folder), sinks.replacing("id"), batch_id)
+            changes = spark.range(count).selectExpr("id", "md5(string(id)) AS v")
+            sinks.upsert(changes, str(folder), sinks.replacing("id"), batch_id)
             sizes.append({file: file.stat().st_size for file in folder.rglob("*.parquet")})
         return sum(size for file, size in sizes[1].items() if file not in sizes[0])
 

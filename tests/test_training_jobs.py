@@ -13,7 +13,7 @@ from classmill.sources.model_store import fetch_models, load_models, open_model
 from classmill.streaming.cameras import stream_pet_live_label
 from classmill.streaming.promotion import stream_score_employee_files
 from tests.made_up import HEADER, export_line
-from tests.support import add_file, assert_same_rows, input_rows, rows, sql_result
+from tests.support import add_file, assert_same_rows, input_rows, rows, sql_result, tuples
 
 
 def saved_models(spark, out_dir):
@@ -65,8 +65,8 @@ def test_models_in_one_folder_keep_their_own_fitted_features(spark, tiny_dir, da
 
     expected = save("six", SIX_FEATURES, tiny_dir) + save("four", FOUR_FEATURES, tiny_dir)
     save("six / later", SIX_FEATURES, data_dir)
-    found = {(row["model_name"], row["employee_id"]): row for row in rows(promotion_predict(spark, tiny_dir, None, tmp_path))}
-    assert [found[row["model_name"], row["employee_id"]]["score"] for row in expected] == [row["score"] for row in expected]
+    found = set(tuples(promotion_predict(spark, tiny_dir, trained_dir=tmp_path).drop("predicted")))
+    assert {tuple(row.values()) for row in expected} <= found
     assert promotion_evaluate_models(spark, tiny_dir, tmp_path).count() == 3
 
 
@@ -76,7 +76,8 @@ def test_every_epoch_is_judged_by_its_own_weights(spark, data_dir, tmp_path):
     staff = sql_result("promotion_features_six", data_dir).to_pandas().sort_values("employee_id")
     for row in found[:2] + found[-3:]:
         split = staff[staff.split_name == row["split_name"]]
-        first, first_bias, second, second_bias, last, last_bias = np.split(row["weights"], np.cumsum([384, 64, 2048, 32, 32]))
+        tensors = np.split(row["weights"], np.cumsum([384, 64, 2048, 32, 32]))
+        first, first_bias, second, second_bias, last, last_bias = tensors
         hidden = (split.iloc[:, 3:].to_numpy(float) @ first.reshape(6, 64) + first_bias).clip(0)
         scores = 1 / (1 + np.exp(-((hidden @ second.reshape(64, 32) + second_bias).clip(0) @ last + last_bias)))
         labels, penalty = split.label.to_numpy(), 1e-4 * (first @ first + second @ second)
@@ -99,7 +100,8 @@ def test_from_cluster_centres_to_a_tuned_model(spark, data_dir, tmp_path):
     assert promoted > others
     majority, minority = written(spark, tmp_path, "class_counts", "label")
     assert majority["rows_before"] > majority["rows_after"] == minority["rows_after"] == minority["rows_before"]
-    logs = [dict(trial["metrics"]) for trial in written(spark, tmp_path, "trials")] + written(spark, tmp_path, "history")
+    logs = [dict(trial["metrics"]) for trial in written(spark, tmp_path, "trials")]
+    logs += written(spark, tmp_path, "history")
     assert len(logs) == 90 + 30 and all(0 < log["pr_area"] <= 1 and 0 < log["val_pr_area"] <= 1 for log in logs)
 
 

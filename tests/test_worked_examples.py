@@ -22,7 +22,8 @@ def job(spark, tmp_path_factory):
     examples = [(0, [0.5, 0.5]), (0, [0.25, 0.75]), (1, [0.875, 0.125]), (2, [0.5, 0.5]), (0, [NAN, 1.0])]
     add_file(folder, "class_scores", [(1, n, "digits", *example) for n, example in enumerate(examples)])
     curves = {"loss": [3.0, NAN], "val_loss": [4.0], "val_f1": [0.1, 0.3, 0.2]}
-    add_file(folder, "training_runs", [{"run_id": 2, "phase": "fit", "task": "promotion", "first_epoch": 5, **curves}] * 2)
+    run = {"run_id": 2, "phase": "fit", "task": "promotion", "first_epoch": 5, **curves}
+    add_file(folder, "training_runs", [run, run])
 
     outcomes = [(0.2, "COMPLETED"), (0.4, "COMPLETED"), (None, "RUNNING"), (None, "FAILED")]
     saves = [
@@ -114,10 +115,14 @@ def test_trial_metrics_take_the_last_observation(job):
 
 
 def test_one_of_the_first_round_moves_on(job):
-    assert_rows(job("trial_round_promotions"), ("s", "0001", 1, 0, 0.4, 1, 1, True), ("s", "0000", 1, 0, 0.2, 2, 1, False))
+    found = job("trial_round_promotions")
+    assert_rows(found, ("s", "0001", 1, 0, 0.4, 1, 1, True), ("s", "0000", 1, 0, 0.2, 2, 1, False))
 
 
 def test_a_running_trial_is_owed_and_a_failed_one_is_not(job):
     assert_rows(
-        job("search_resume_plan"), ("s", 0, 0, 2, 3, 0, 0, 1, 1), ("s", 1, 0, 3, 1, 2, 1, 0, 1), ("s", 1, 1, 1, 3, 0, 0, 0, 1)
+        job("search_resume_plan"),
+        ("s", 0, 0, 2, 3, 0, 0, 1, 1),
+        ("s", 1, 0, 3, 1, 2, 1, 0, 1),
+        ("s", 1, 1, 1, 3, 0, 0, 0, 1),
     )
