@@ -56,8 +56,8 @@ def close_pairs(
 
 def _ancestor(depth: int) -> Column:
     """The fingerprint's node at that depth: a 1 bit, then the path from the root."""
-    path = F.shiftrightunsigned("fingerprint", BITS - depth) if depth else F.lit(0).cast("bigint")
-    return path + (1 << depth)
+    # Two shifts, as the JVM would take a single one by 64 for none.
+    return F.shiftrightunsigned(F.shiftrightunsigned("fingerprint", 1), BITS - 1 - depth) + (1 << depth)
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
