@@ -39,7 +39,7 @@ def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
 
 def version(text: Column | str) -> Column:
     """What `compare` needs of a text: its `sketch`, and its `digests` in case a larger one has to be made."""
-    return _let(paragraph_digests(text), lambda digests: F.struct(digests.alias("digests"), sketch(digests).alias("sketch")))
+    return _let(paragraph_digests(text), lambda own: F.struct(own.alias("digests"), sketch(own).alias("sketch")))
 
 
 def to_fingerprint(cells: Column) -> Column:
@@ -104,7 +104,8 @@ def _cell(*values: Column) -> Column:
 
 
 def _signed(digests: Column, sign: int) -> Column:
-    return F.transform(digests, lambda digest: F.struct(digest.alias("digest"), F.lit(sign).cast("bigint").alias("sign")))
+    count = F.lit(sign).cast("bigint")
+    return F.transform(digests, lambda digest: F.struct(digest.alias("digest"), count.alias("sign")))
 
 
 def _entries(signed: Column, width: Column) -> Column:
@@ -132,7 +133,8 @@ def _combined(entries: Column) -> Column:
 
         def between(bounds: Column) -> Column:
             def total(stop: Column, run: Column) -> Column:
-                return F.aggregate(F.slice(in_order, bounds[run] + 2, stop - bounds[run] - 1), in_order[bounds[run]], add)
+                start = bounds[run]
+                return F.aggregate(F.slice(in_order, start + 2, stop - start - 1), in_order[start], add)
 
             return F.transform(F.slice(bounds, 2, F.size(bounds)), total)
 
@@ -162,7 +164,9 @@ def _peeled(cells: Column, width: Column) -> Column:
         return F.when(now["moving"] & (F.size(now["cells"]) > 0), _let(pure, without)).otherwise(now)
 
     def outcome(end: Column) -> Column:
-        return F.struct(*[F.sort_array(end[side]).alias(side) for side in SIDES], (F.size(end["cells"]) == 0).alias("complete"))
+        found = [F.sort_array(end[side]).alias(side) for side in SIDES]
+        return F.struct(*found, (F.size(end["cells"]) == 0).alias("complete"))
 
     none = F.array().cast("array<bigint>")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), state(cells, none, none, F.lit(True)), peel, outcome)
+    start = state(cells, none, none, F.lit(True))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, peel, outcome)

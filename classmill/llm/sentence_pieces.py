@@ -45,7 +45,7 @@ def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> Dat
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """`doc_id` and `text` from `doc_id` and `ids`. Null ids give an empty text; a null or unknown id reads as unknown."""
+    """`doc_id` and `text` from `doc_id` and `ids`. A null list is empty; a null or foreign id reads as unknown."""
     model = broadcast_file(encoded.sparkSession, model_file)
 
     def decode(batches: Batches) -> Batches:

@@ -109,7 +109,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_bytes: int, samp
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) * weight < 1 << 52
     chosen = materialize(labelled.where(drawn).select("doc_id", "toxic"))
     release(labelled)
-    return texts(docs).join(chosen, "doc_id").select(F.make_valid_utf8("text").alias("text"), "toxic", weight.alias("weight"))
+    text = F.make_valid_utf8("text").alias("text")
+    return texts(docs).join(chosen, "doc_id").select(text, "toxic", weight.alias("weight"))
 
 
 def _suspect_features(sample: DataFrame, limit: int) -> np.ndarray:

@@ -82,13 +82,14 @@ class PieceTransducer:
             or not model.normalizer_spec.escape_whitespaces
             or any(piece.type in (Kind.USER_DEFINED, Kind.UNUSED) for piece in model.pieces)
         ):
-            raise ValueError("expected a unigram or BPE model with leading space marks and no user-defined or unused piece")
+            raise ValueError("expected a unigram or BPE model with leading space marks and only ordinary pieces")
         is_bpe = trainer.model_type == TrainerSpec.BPE
         self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == Kind.NORMAL}
         ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
         self._prefixes = {piece[:end] for piece in self._scores for end in range(len(piece) + 1)}
         self._arcs = {
-            piece: (piece, len(piece), (ids[piece],), 0.0 if is_bpe else -score) for piece, score in self._scores.items()
+            piece: (piece, len(piece), (ids[piece],), 0.0 if is_bpe else -score)
+            for piece, score in self._scores.items()
         }
         self._step = lru_cache(ARCS_KEPT)(self._transition)
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if trainer.byte_fallback else None

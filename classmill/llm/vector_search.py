@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -87,14 +88,16 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_quer
     def scan(batches: Batches) -> Batches:
         for batch in rebatch(batches, 16 * QUERIES_PER_STEP):
             row_ids, rows = batch["vec_id"].to_numpy(), to_matrix(batch["embedding"])
-            estimates = np.where((ids[:, None] != row_ids) & _first_copies(row_ids, rows, k + 1), vectors @ rows.T, -np.inf)
+            eligible = (ids[:, None] != row_ids) & _first_copies(row_ids, rows, k + 1)
+            estimates = np.where(eligible, vectors @ rows.T, -np.inf)
             query, row, score = _rerank(estimates, vectors, row_ids, rows, k)
             found = batch.select(["vec_id", "partition"]).take(row)
             yield found.append_column("query", pa.array(query)).append_column("score", pa.array(score))
 
     found = map_batches(index.rows, scan, "vec_id bigint, partition bigint, query bigint, score double")
     truth = _best(found, "query", k).select("query", "partition").toArrow()
-    visited_at = np.argsort(index.router.ranking(vectors), axis=1)[truth["query"].to_numpy(), truth["partition"].to_numpy()]
+    turns = np.argsort(index.router.ranking(vectors), axis=1)
+    visited_at = turns[truth["query"].to_numpy(), truth["partition"].to_numpy()]
     missed = truth.num_rows - np.cumsum(np.bincount(visited_at, minlength=len(index.sizes)))
     return 1 - missed / max(truth.num_rows, 1)
 
@@ -114,7 +117,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, block_ro
     )
     tasks = min(task_count(both), int(bounds[-1]) // block_rows + 1)
     rows_first = both.repartitionById(tasks, "block").sortWithinPartitions("block", F.col("query").isNotNull())
-    found = map_batches(rows_first, lambda batches: _search_blocks(batches, k + 1), "query binary, vec_id bigint, score double")
+    found = map_batches(rows_first, partial(_search_blocks, k=k + 1), "query binary, vec_id bigint, score double")
 
     ranked = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
     nearest = _best(found, "query", k + 1).groupBy("query").agg(ranked.alias("nearest"))
@@ -158,7 +161,9 @@ def _neighbour_graph(rows: DataFrame, sample: np.ndarray) -> np.ndarray:
     return to_matrix(graph["nearest"], np.int64)
 
 
-def _visits(queries: DataFrame, router: Router, bounds: np.ndarray, probes: int, needed: int, block_rows: int) -> DataFrame:
+def _visits(
+    queries: DataFrame, router: Router, bounds: np.ndarray, probes: int, needed: int, block_rows: int
+) -> DataFrame:
     """One row per query and block, with the partitions that it has `probed` there."""
 
     def route(batches: Batches) -> Batches:
@@ -170,7 +175,8 @@ def _visits(queries: DataFrame, router: Router, bounds: np.ndarray, probes: int,
             yield batch.append_column("partitions", partitions)
 
     def blocks_of(partition):
-        first, last = (F.get(F.lit(edges // block_rows), partition.cast("int")) for edges in (bounds[:-1], bounds[1:] - 1))
+        edges = bounds[:-1], bounds[1:] - 1
+        first, last = (F.get(F.lit(rows // block_rows), partition.cast("int")) for rows in edges)
         return first.cast("int"), last.cast("int")
 
     routed = map_batches(queries, route, queries.withColumn("partitions", F.lit(None).cast("array<bigint>")).schema)
@@ -202,7 +208,8 @@ class _Block:
     """The rows of one block, by partition."""
 
     def __init__(self, rows: pa.Table, k: int):
-        rows = rows.filter(_first_copies(rows["vec_id"].to_numpy(), to_matrix(rows["embedding"]), k)).sort_by("partition")
+        contenders = _first_copies(rows["vec_id"].to_numpy(), to_matrix(rows["embedding"]), k)
+        rows = rows.filter(contenders).sort_by("partition")
         self.k, self.vectors = k, to_matrix(rows["embedding"])
         self.ids, self.partitions = rows["vec_id"].to_numpy(), rows["partition"].to_numpy()
 
@@ -211,7 +218,8 @@ class _Block:
         prober = np.repeat(np.arange(len(queries)), batch["probed"].value_lengths().to_numpy())
         estimates = np.full((len(queries), len(self.ids)), -np.inf)
         for partition in np.unique(probed):
-            visitors, members = prober[probed == partition], slice(*np.searchsorted(self.partitions, [partition, partition + 1]))
+            visitors = prober[probed == partition]
+            members = slice(*np.searchsorted(self.partitions, [partition, partition + 1]))
             estimates[visitors, members] = queries[visitors] @ self.vectors[members].T
         query, row, score = _rerank(estimates, queries, self.ids, self.vectors, self.k)
         return pa.record_batch({"query": batch["query"].take(query), "vec_id": self.ids[row], "score": score})

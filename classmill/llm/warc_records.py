@@ -43,7 +43,8 @@ class Archive:
         """Every offset in the range at which the bytes that open a record occur."""
         magic = GZIP_MAGIC if self._compressed else WARC_MAGIC
         self._file.seek(start)
-        return (start + found.start() for found in re.finditer(re.escape(magic), self._file.read(stop - start + len(magic) - 1)))
+        content = self._file.read(stop - start + len(magic) - 1)
+        return (start + found.start() for found in re.finditer(re.escape(magic), content))
 
     def record_at(self, offset: int, with_block: bool = True) -> Record | None:
         """The record at `offset`, or None unless a complete and well-formed one starts there."""

@@ -33,7 +33,8 @@ def write_archives(
     url is written as about:blank. Repeated rows are each written.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    digest = F.sha1(payload).alias("digest")
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), digest)
     with short_lived_shuffles(pages.sparkSession):
         revisits = _revisits(pages.where(F.length("payload") >= min_revisit_bytes))
         marked = attach(pages, revisits, ["page_id", "digest"], "left")
@@ -59,7 +60,8 @@ def _revisits(large: DataFrame) -> DataFrame:
 def _record(date: datetime) -> Column:
     """A record up to the end of its block."""
     revisit = F.col("refers_to").isNotNull()
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")})
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", http_fields)
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     uri = F.coalesce("url", F.lit("about:blank"))
     for character in "\t\n\r ":
@@ -94,10 +96,11 @@ def _record_id(page_id: str) -> Column:
 
 def _members(batches: Batches) -> Batches:
     for batch in batches:
-        yield pa.record_batch({"record": pa.array((_member(record.as_py()) for record in batch["record"]), pa.binary())})
+        members = (_member(record.as_py()) for record in batch["record"])
+        yield pa.record_batch({"record": pa.array(members, pa.binary())})
 
 
 def _member(record: bytes) -> bytes:
-    """The closed record as a gzip member, less a final zero byte. From 16 MiB on, an empty member supplies that byte."""
+    """The closed record as a gzip member, less a final zero byte. From 16 MiB on, an empty member supplies it."""
     member = gzip.compress(record + 2 * CRLF.encode(), GZIP_LEVEL, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]

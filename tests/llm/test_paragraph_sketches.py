@@ -40,7 +40,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
 def test_stored_fingerprints_alone_tell_a_small_difference_and_own_up_to_a_large_one(spark):
     pairs = [(lines(range(500)), lines(range(1, 500)), "small"), (lines(range(500)), None, "large"), (None, "", "none")]
-    stored = frame(spark, pairs, PAIRS).withColumns({side: to_fingerprint(version(side).sketch) for side in ("left", "right")})
+    fingerprints = {side: to_fingerprint(version(side).sketch) for side in ("left", "right")}
+    stored = frame(spark, pairs, PAIRS).withColumns(fingerprints)
     outcome = difference(from_fingerprint("left"), from_fingerprint("right")).alias("outcome")
     large, none, small = rows(stored.select(outcome, "cells", F.length("left").alias("size")), "cells")
     assert small["outcome"] == {"only_left": [*digests(lines([0]))], "only_right": [], "complete": True}

@@ -16,7 +16,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, prose, samp
 from tests.support import frame, rows, tuples
 
 FILE = tokenizer_path("piece_bpe_32k.model")
-FRAGMENTS = [" ", "   ", "\n", "▁", "a", "e", "in", "the", "tion", "1", ".", "é", "é", "ﬁ", "Ａ", "水", "🦊", "\U000e0041"]
+FRAGMENTS = ["   ", "in", "the", "tion", "e\u0301", *" \n▁ae1.éﬁＡ水🦊\U000e0041"]
 
 
 def as_unigram(model):
@@ -70,5 +70,6 @@ def test_ids_that_no_text_gives(spark):
 
 def test_the_sample_corpus(spark, tiny_dir):
     library, found = SentencePieceProcessor(model_file=FILE), rows(piece_encodings(spark, tiny_dir))
-    assert {row["doc_id"]: row["ids"] for row in found} == {n: library.encode(text) for n, text in sample_rows(tiny_dir)}
+    expected = {doc_id: library.encode(text) for doc_id, text in sample_rows(tiny_dir)}
+    assert {row["doc_id"]: row["ids"] for row in found} == expected
     assert all(row["round_trip"] for row in found)

@@ -35,7 +35,8 @@ def brute_force(corpus):
     distinct = {value for _, value in prints}
     component = components_of(distinct, [(a, b) for a, b in combinations(distinct, 2) if (a ^ b).bit_count() <= 2])
     for doc_id, value in prints:
-        yield doc_id, value, min((n for n, other in prints if other in component[value] and n is not None), default=None)
+        members = [n for n, other in prints if other in component[value] and n is not None]
+        yield doc_id, value, min(members, default=None)
 
 
 def signed(value):
@@ -56,7 +57,8 @@ def test_the_trie_join_finds_every_close_pair_once(spark, max_distance, subtree_
 
 def test_components_that_span_many_tasks(spark):
     nodes = random.Random(5).sample(range(-500, 500), 120)
-    links = [*zip(nodes[:25], nodes[1:26]), *[(nodes[30], leaf) for leaf in nodes[31:100]], (nodes[101], nodes[102])] * 2
+    path, star = zip(nodes[:25], nodes[1:26]), [(nodes[30], leaf) for leaf in nodes[31:100]]
+    links = [*path, *star, (nodes[101], nodes[102])] * 2
     expected = [(node, min(group)) for node, group in components_of(nodes, links).items() if node != min(group)]
     found = connected_components(frame(spark, links, "a bigint, b bigint"), links_per_task=40)
     assert tuples(found, "node") == sorted(expected)

@@ -18,7 +18,8 @@ def made_up_document(number):
     """A text and, for every fifth, the one sentence in it that offends."""
     draw = random.Random(number)
     sentences = [f"{prose((number * 100 + n), 8)}. " for n in range(draw.randint(2, 12))]
-    offence = f"{prose(-number, 3)} “{draw.choice(INSULTS).title()}” {prose(number + 0.5, 3)}!\n" if number % 5 == 0 else ""
+    insulting = f"{prose(-number, 3)} “{draw.choice(INSULTS).title()}” {prose(number + 0.5, 3)}!\n"
+    offence = insulting if number % 5 == 0 else ""
     sentences.insert(draw.randrange(len(sentences)), offence)
     return "".join(sentences), offence
 
@@ -42,7 +43,8 @@ def test_document_labels_suffice_to_locate_the_offending_sentence(spark, model):
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     corpus = [*awkward_rows(), (1, made_up_document(5)[0])]
     scored = rows(score_toxicity(documents(spark, corpus), model, sentence_threshold=0))
-    assert sorted("".join(s["sentence"] for s in row["offending"]) for row in scored) == sorted(t or "" for _, t in corpus)
+    rejoined = ["".join(found["sentence"] for found in row["offending"]) for row in scored]
+    assert sorted(rejoined) == sorted(text or "" for _, text in corpus)
     for row in scored:
         assert row["score"] == pytest.approx(1 - math.prod(1 - sentence["score"] for sentence in row["offending"]))
 

@@ -63,6 +63,7 @@ def test_nothing_to_find(spark, vectors):
 
 
 def test_recall_on_the_sample_embeddings(spark, tiny_dir):
-    vectors, found = sample_rows(tiny_dir, "embeddings", ("vec_id", "embedding")), tuples(embedding_neighbours(spark, tiny_dir))
+    vectors = sample_rows(tiny_dir, "embeddings", ("vec_id", "embedding"))
+    found = tuples(embedding_neighbours(spark, tiny_dir))
     expected = list(exact(vectors, [n for n, _ in vectors if n % 20 == 0], 20))
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
