@@ -14,7 +14,9 @@ LOW_HALF = (1 << 32) - 1
 
 def byte_view(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between which each lies. Null is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = texts.fill_null(b"")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -97,17 +99,22 @@ def lexical_order(columns: Iterable[np.ndarray]) -> np.ndarray:
     rows = np.arange(len(columns[0]))
     row_bits = len(rows).bit_length()
     words, room = [], 0
-    for half in (half for column in columns for half in (column >> 32, column & LOW_HALF)):
-        bits = int(half.max(initial=0)).bit_length()
+    for part, bits in (part for column in columns for part in _narrow_parts(column)):
         if bits > room:
-            words.append(half)
+            words.append(part.copy())
             room = 63 - row_bits - bits
         elif bits:
-            words[-1] = words[-1] << bits | half
+            words[-1] <<= bits
+            words[-1] |= part
             room -= bits
     order = rows
     for word in reversed(words):
-        order = order[np.sort(word[order] << row_bits | rows) & (1 << row_bits) - 1]
+        keys = word if order is rows else word.take(order)
+        keys <<= row_bits
+        keys |= rows
+        keys.sort()
+        keys &= (1 << row_bits) - 1
+        order = keys if order is rows else order.take(keys)
     return order
 
 
@@ -124,18 +131,24 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as one compressed cell. Bytes of equal weight are stored together, where they compress best."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)
-    width = 8 if values.min(initial=0) < 0 else (int(values.max(initial=0)).bit_length() + 7) // 8
-    body = pa.compress(planes[:, :width].T.tobytes(), "zstd", asbytes=True)
-    return np.array([len(values), width], "<i8").tobytes() + body
+    """Integers as one compressed cell. Bytes of equal weight are stored together, unless they are all zero."""
+    values = np.ascontiguousarray(values, "<i8")
+    header = np.array([len(values), np.bitwise_or.reduce(values)], "<i8")
+    planes = [values.view(np.uint8)[weight::8].copy() for weight in np.flatnonzero(header[1:].view(np.uint8))]
+    return header.tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
 def unpack(cell: bytes) -> np.ndarray:
     """The integers that `pack` stored, as int64."""
-    count, width = np.frombuffer(cell, "<i8", 2)
-    body = pa.decompress(memoryview(cell)[16:], count * width, "zstd")
-    planes = np.zeros((count, 8), np.uint8)
-    for weight, plane in enumerate(np.frombuffer(body, np.uint8).reshape(width, count)):
-        planes[:, weight] = plane
-    return planes.view("<i8").ravel()
+    header = np.frombuffer(cell, "<i8", 2)
+    values, weights = np.zeros(header[0], "<i8"), np.flatnonzero(header[1:].view(np.uint8))
+    body = pa.decompress(memoryview(cell)[header.nbytes :], len(values) * len(weights), "zstd")
+    for weight, plane in zip(weights, np.frombuffer(body, np.uint8).reshape(len(weights), len(values))):
+        values.view(np.uint8)[weight::8] = plane
+    return values
+
+
+def _narrow_parts(column: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """A column, or else its two halves, each with the bits that it needs."""
+    bits = int(column.max(initial=0)).bit_length()
+    return [(column, bits)] if bits <= 32 else [(column >> 32, bits - 32), *_narrow_parts(column & LOW_HALF)]

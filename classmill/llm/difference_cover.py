@@ -41,7 +41,7 @@ class _Tuples:
     sample_only: bool = False
 
     def records(self, block: dict, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return np.stack([symbols[starts + step] for step in range(self.depth)])
+        return _gathered([(symbols[step:], starts) for step in range(self.depth)])
 
     def order(self, records: np.ndarray) -> np.ndarray:
         return lexical_order(records)
@@ -67,9 +67,10 @@ class _Cover:
 
     def records(self, block: dict, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         ranks, second_half = unpack(block["ranks"]), len(symbols[1::3]) + 1
-        sampled = [ranks[(starts + 1) // 3], ranks[second_half + starts // 3]]
+        triple = starts // 3
+        sampled = [(ranks, (starts + 1) // 3), (ranks[second_half:], triple)]
         steps = [0, 1, *range(3 * self.inner_depth, self.depth)]
-        return np.stack([starts % 3, *sampled, *[symbols[starts + step] for step in steps]])
+        return _gathered([(np.arange(3), starts - 3 * triple), *sampled, *[(symbols[step:], starts) for step in steps]])
 
     def order(self, records: np.ndarray) -> np.ndarray:
         """Each shift takes two of the three residues into the sample, and so interleaves those two."""
@@ -77,8 +78,8 @@ class _Cover:
         place = np.zeros(len(phase), np.int64)
         for shift in range(3):
             rows = np.flatnonzero(phase != -shift % 3)
-            at_1 = phase[rows] == (1 - shift) % 3
-            rank = np.where(at_1, rank_at_1[rows], rank_at_2[rows])
+            at_1 = phase == (1 - shift) % 3
+            rank, at_1 = np.where(at_1, rank_at_1, rank_at_2).take(rows), at_1.take(rows)
             merged = lexical_order([*head[:shift].take(rows, 1), rank, *tail[shift:].take(rows, 1)])
             at_1 = at_1[merged]
             # A suffix counts its own residue and the next one here, and the third residue at its other shift.
@@ -88,11 +89,9 @@ class _Cover:
     def new_prefix(self, in_order: np.ndarray) -> np.ndarray:
         """Compare each suffix with the one before it, at a shift that takes both into the sample."""
         phase, rank_at_1, rank_at_2 = in_order[:3]
-        ahead = (phase[1:] - phase[:-1]) % 3
-        earlier = np.where(ahead == 2, rank_at_2[:-1], rank_at_1[:-1])
-        later = np.where(ahead == 1, rank_at_2[1:], rank_at_1[1:])
-        differs = changes(*in_order[3:])
-        differs[1:] |= earlier != later
+        ahead, differs = np.arange(3, dtype=np.int8).take(np.diff(phase)), changes(*in_order[3:])
+        for residues, (earlier, later) in enumerate([(rank_at_1,) * 2, (rank_at_1, rank_at_2), (rank_at_2, rank_at_1)]):
+            differs[1:] |= (ahead == residues) & (earlier[:-1] != later[1:])
         return differs
 
 
@@ -109,7 +108,7 @@ class SuffixSorter:
 
     size: int
     range_size: int = 400_000
-    passes: int = 2
+    passes: int = 3
 
     def ranks(self, text: DataFrame, depth: int) -> DataFrame:
         """(`block`, `ranks`): per position a number that orders suffixes as their first `depth` symbols do, or 0."""
@@ -158,7 +157,7 @@ class SuffixSorter:
             return {name: [cell] for name, cell in {**block, "places": pack(places), "samples": samples}.items()}
 
         columns = ", ".join(f"{name} {kind}" for name, kind in text.dtypes)
-        return store(map_blocks(text, sort, f"{columns}, places binary, samples array<binary>"))
+        return store(map_blocks(text, sort, f"{columns}, places binary, samples array<binary>"), packed=True)
 
     def _merge_runs(
         self, runs: DataFrame, comparison: _Comparison, output: str, arrange: Callable = np.asarray
@@ -167,14 +166,15 @@ class SuffixSorter:
         splitters, with_owners = self._splitters(runs, comparison.depth), "owners" in runs.columns
         shared = runs.sparkSession.sparkContext.broadcast(splitters)
 
-        def request(block: dict) -> tuple[np.ndarray, np.ndarray]:
+        def request(block: dict, due: range) -> tuple[np.ndarray, np.ndarray]:
             symbols, places = unpack(block["symbols"]), unpack(block["places"])
             starts = np.zeros(places.max(initial=0) + 1, np.int64)
             starts[places] = np.arange(len(places))
-            records = comparison.records(block, symbols, starts[1:])
+            cuts = _range_bounds(symbols, starts[1:], shared.value)[due.start : due.stop + 1]
+            records = comparison.records(block, symbols, starts[1:][cuts[0] : cuts[-1]])
             if with_owners:
-                records = np.vstack([records, unpack(block["owners"])])
-            return records, _ranges(symbols, starts[1:], shared.value)
+                records = np.vstack([records, unpack(block["owners"])[cuts[0] : cuts[-1]]])
+            return records, np.repeat(due, np.diff(cuts))
 
         def answer(number: int, records: np.ndarray) -> np.ndarray:
             keys = records[:-1] if with_owners else records
@@ -190,7 +190,7 @@ class SuffixSorter:
 
         replies = consult(runs.drop("samples"), request, answer, len(splitters) + 1, self.passes)
         places = runs.select("block", "places")
-        merged = store(deliver(places, self._blocks, [replies], finish, f"block bigint, {output} binary"))
+        merged = store(deliver(places, self._blocks, [replies], finish, f"block bigint, {output} binary"), packed=True)
         release(runs, *replies)
         shared.destroy()
         return merged
@@ -222,8 +222,16 @@ def _reduced_text(names: np.ndarray) -> np.ndarray:
     return np.concatenate([names[1::3], [0], names[2::3]])
 
 
-def _ranges(symbols: np.ndarray, in_order: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    """The range of each of a block's sorted suffixes, by a binary search for all splitters at once."""
+def _gathered(fields: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Records whose every field is some values taken at some indexes."""
+    records = np.empty((len(fields), len(fields[0][1])), np.int64)
+    for row, (values, indexes) in zip(records, fields):
+        values.take(indexes, out=row, mode="clip")
+    return records
+
+
+def _range_bounds(symbols: np.ndarray, in_order: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    """The offsets of the ranges among a block's sorted suffixes, by a binary search for all splitters at once."""
     count = len(in_order)
     below = np.zeros(len(splitters), np.int64)
     for bit in reversed(range(count.bit_length())):
@@ -231,4 +239,4 @@ def _ranges(symbols: np.ndarray, in_order: np.ndarray, splitters: np.ndarray) ->
         difference = sliding_window_view(symbols, splitters.shape[1])[in_order[tried - 1]] - splitters
         smaller = difference[np.arange(len(tried)), (difference != 0).argmax(axis=1)] < 0
         below = np.where(smaller, tried, below)
-    return np.repeat(np.arange(len(splitters) + 1), np.diff(below, prepend=0, append=count))
+    return np.concatenate([[0], below, [count]])

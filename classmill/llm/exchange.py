@@ -8,6 +8,7 @@ most once per block, so a very common key makes no shard large. Records are matr
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
@@ -24,21 +25,23 @@ from classmill.tasks import Batches, map_batches, task_count
 from classmill.workspace import materialize
 
 PARCELS = "block bigint, shard int, size bigint, layout binary, records binary"
-# Parquet settings for rows of a megabyte or so, which keep row groups small and compress cheaply.
+# Parquet settings for rows of a megabyte or so: small row groups, and no work that would gain nothing on them.
 WIDE_ROWS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
 }
+# A block or shard takes a fraction of a second, which alone would not repay starting a task.
+GROUPS_PER_TASK = 32
 
 Replies = list[DataFrame]
 
 
-def store(df: DataFrame) -> DataFrame:
-    """`materialize` for a table of blocks or parcels."""
-    return materialize(df, WIDE_ROWS)
+def store(df: DataFrame, packed: bool = False) -> DataFrame:
+    """`materialize` for a table of blocks or parcels. Cells that are `packed` are not compressed again."""
+    return materialize(df, {**WIDE_ROWS, "compression": "none" if packed else "zstd"})
 
 
 def block_numbers() -> Iterator[int]:
@@ -48,18 +51,30 @@ def block_numbers() -> Iterator[int]:
 
 def by_shard(parcels: DataFrame, shards: int) -> GroupedData:
     """Group parcels by their shard. Shards cost the same, so they are dealt to the tasks in turn."""
-    return parcels.repartitionById(min(shards, task_count(parcels)), "shard").groupBy("shard")
+    return parcels.repartitionById(_tasks(parcels, shards), "shard").groupBy("shard")
 
 
 def spread_blocks(df: DataFrame, count: int) -> DataFrame:
     """Partition rows by their `block`, of which there are about `count`, for work that is bound by computation."""
-    return df.repartition(min(count, task_count(df)), "block")
+    return df.repartition(_tasks(df, count), "block")
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
     """Apply `function` to one row at a time. It returns the columns of `schema`, with any number of rows."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return map_batches(blocks, lambda batches: (pa.record_batch(function(b), fields) for b in _rows(batches)), schema)
+
+    def apply(batches: Batches) -> Batches:
+        return (pa.record_batch(function(block), fields) for block in block_rows(batches))
+
+    return map_batches(blocks, apply, schema)
+
+
+def block_rows(batches: Batches) -> Iterator[dict]:
+    """One row at a time. Lists stay Arrow arrays, as they are too long to be worth converting."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            values = [cell.values if isinstance(cell, pa.ListScalar) else cell.as_py() for cell in cells]
+            yield dict(zip(batch.schema.names, values))
 
 
 def to_parcels(block: int, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
@@ -86,31 +101,31 @@ def from_parcels(parcels: pa.Table) -> np.ndarray:
 
 def consult(
     blocks: DataFrame,
-    request: Callable[[dict], tuple[np.ndarray, np.ndarray]],
+    request: Callable[[dict, range], tuple[np.ndarray, np.ndarray]],
     answer: Callable[[int, np.ndarray], np.ndarray],
     shards: int,
     passes: int = 1,
 ) -> Replies:
     """Have every block's records answered by the shard that sees all records with the same key.
 
-    `request` gives a block's records and their shards, in ascending order of shard. `answer` gives, for a shard's
-    number and records, one reply record each; it must not depend on their order. The shards are served in `passes`,
-    so that only that share of the requests is on disk at a time. The caller releases the returned tables.
+    The shards are served in `passes`, so that only that share of the requests is on disk at a time. `request` gives a
+    block's records for the shards that are due, and the shard of each, in ascending order. `answer` gives, for a
+    shard's number and records, one reply record each, whatever their order. The caller releases the returned tables.
     """
-    passes = min(passes, -(-shards // task_count(blocks)))
+    per_pass = math.ceil(shards / min(passes, math.ceil(shards / task_count(blocks))))
 
-    def send(turn: int, batches: Batches) -> Batches:
-        for block in _rows(batches):
-            records, shard = request(block)
-            due = shard * passes // shards == turn
-            yield to_parcels(block["block"], records[:, due], shard[due])
+    def send(due: range, batches: Batches) -> Batches:
+        return (to_parcels(block["block"], *request(block, due)) for block in block_rows(batches))
 
     def reply(parcels):
         block, shard, sizes = (parcels[name].to_numpy() for name in ("block", "shard", "size"))
         return pa.table(_sealed(block, shard, sizes, answer(int(shard[0]), from_parcels(parcels))))
 
-    requests = [map_batches(blocks, partial(send, turn), PARCELS) for turn in range(passes)]
-    return [store(by_shard(due, shards).applyInArrow(reply, PARCELS)) for due in requests]
+    def served(due: range) -> DataFrame:
+        requests = by_shard(map_batches(blocks, partial(send, due), PARCELS), len(due))
+        return store(requests.applyInArrow(reply, PARCELS))
+
+    return [served(range(shards)[first : first + per_pass]) for first in range(0, shards, per_pass)]
 
 
 def deliver(
@@ -126,14 +141,15 @@ def deliver(
     def receive(block, parcels):
         by_topic = [parcels.filter(parcels["topic"].to_numpy() == topic).sort_by("shard") for topic in topics]
         answers = [from_parcels(own) if own.num_rows else None for own in by_topic]
-        return pa.table(finish(block.to_pylist()[0], *answers), schema=fields)
+        return pa.table(finish(*block_rows(block.to_batches()), *answers), schema=fields)
 
     addressees, mail = (spread_blocks(side, count).groupBy("block") for side in (blocks, mail))
     return addressees.cogroup(mail).applyInArrow(receive, schema)
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+def _tasks(df: DataFrame, groups: int) -> int:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(groups, task_count(df), cores * max(1, groups // (GROUPS_PER_TASK * cores)))
 
 
 def _sealed(blocks: np.ndarray, shards: np.ndarray, sizes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:

@@ -165,7 +165,7 @@ def _firsts(block: dict) -> np.ndarray:
 
 def _ngrams(block: dict, order: int) -> Iterator[np.ndarray]:
     """For n from 1 to `order`, the hash of the n-gram that ends at each token."""
-    words, firsts = np.array(block["vocabulary"], np.int64).view(np.uint64)[unpack(block["tokens"])], _firsts(block)
+    words, firsts = block["vocabulary"].to_numpy().view(np.uint64)[unpack(block["tokens"])], _firsts(block)
     yield (ngrams := words)
     for _ in range(1, order):
         contexts = np.roll(ngrams, 1)
@@ -173,12 +173,16 @@ def _ngrams(block: dict, order: int) -> Iterator[np.ndarray]:
         yield (ngrams := scrambled(contexts) + words)
 
 
-def _request(order: int, shards: int, block: dict) -> tuple[np.ndarray, np.ndarray]:
+def _request(order: int, shards: int, block: dict, due: range) -> tuple[np.ndarray, np.ndarray]:
     """Records (n-gram, occurrences in training, occurrences in the deleted part)."""
+
+    def shard_of(keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * shards >> 32).view(np.int64)
+
     *_, ngrams = _ngrams(block, order)
-    (keys, counts), role = np.unique(ngrams, return_counts=True), block["block"] % len(ROLES)
-    records = np.stack([keys.view(np.int64), counts * (role != HELD_OUT), counts * (role == DELETED)])
-    return records, ((keys >> 32) * shards >> 32).astype(np.int64)
+    shard, role = shard_of(ngrams), block["block"] % len(ROLES)
+    keys, counts = np.unique(ngrams.compress((shard >= due.start) & (shard < due.stop)), return_counts=True)
+    return np.stack([keys.view(np.int64), counts * (role != HELD_OUT), counts * (role == DELETED)]), shard_of(keys)
 
 
 def _sum_counts(shard: int, records: np.ndarray) -> np.ndarray:
@@ -203,7 +207,7 @@ def _fit_weights(blocks: DataFrame, count: int, replies: list[Replies], model: M
         return {"lengths": [block["lengths"]], "counts": [[pack(count) for count in counts]]}
 
     def tally(lower: Mixture, block: dict) -> dict:
-        counts, firsts = [unpack(cell) for cell in block["counts"][: len(lower.weights) + 1]], _firsts(block)
+        counts, firsts = [unpack(cell.as_py()) for cell in block["counts"][: len(lower.weights) + 1]], _firsts(block)
         *_, (estimate, bucket) = lower.estimates(counts, firsts)
         with np.errstate(divide="ignore"):
             steps = np.round(np.log2(estimate / lower.probabilities(counts, firsts)) * RATIO_STEPS_PER_DOUBLING)

@@ -18,14 +18,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import LOW_HALF, byte_view, index_ranges, list_column, offsets_of, pack, slices_by_size, unpack
+from classmill.llm.arrays import (
+    LOW_HALF,
+    byte_view,
+    index_ranges,
+    list_column,
+    offsets_of,
+    pack,
+    slices_by_size,
+    unpack,
+)
 from classmill.llm.difference_cover import SuffixSorter
 from classmill.llm.documents import batch_function, texts, wrapped
 from classmill.llm.exchange import block_numbers, map_blocks, store
 from classmill.llm.shared_stretches import candidate_pieces
 from classmill.operators.relational import attach_salted
 from classmill.tasks import Batches, map_batches, task_count
-from classmill.workspace import release, short_lived_shuffles
+from classmill.workspace import materialize, release, short_lived_shuffles
 
 CUT = pa.struct({"removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()})
 BLOCKS = "block bigint, symbols binary, owners binary, sizes binary, digests array<binary>"
@@ -44,7 +53,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, block_size: int = 400_0
     cutter = batch_function(docs, cut, "removed array<struct<start: bigint, stop: bigint>>, kept binary")
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint").alias("n_bytes")
     marked = _with_spans(docs, length, block_size)
-    return marked.select("doc_id", n_bytes, cutter("row.text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    cuts = marked.select("doc_id", n_bytes, cutter("row.text", "spans").alias("cut"))
+    return cuts.select("doc_id", "n_bytes", "cut.*")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50, block_size: int = 400_000) -> DataFrame:
@@ -67,18 +77,21 @@ def _with_spans(docs: DataFrame, length: int, block_size: int) -> DataFrame:
     with short_lived_shuffles(docs.sparkSession):
         pieces = candidate_pieces(texts(docs).where(F.col("doc_id").isNotNull()), length)
         blocks, size = _distinct_pieces_in_blocks(pieces, block_size)
+        places = materialize(pieces.select("doc_id", "text_hash", "start", F.length("piece").alias("size"), _digest()))
+        release(pieces)
+
         least = SuffixSorter(size, block_size).least_owners(blocks.select("block", "symbols", "owners"), length)
         findings = store(_findings(blocks.drop("symbols").join(least, "block"), length))
         release(blocks, least)
 
-        places = pieces.select("doc_id", "text_hash", "start", F.length("piece").alias("size"), _digest())
         found = attach_salted(places, findings, "digest", ["doc_id", "start"])
         # Every suffix of a later copy of a piece has the first copy's suffix as its equal neighbour.
-        inside = F.when(F.col("doc_id") > F.col("owner"), F.array(F.col("size").cast("bigint"))).otherwise(F.col("spans"))
+        whole_piece = F.array(F.col("size").cast("bigint"))
+        inside = F.when(F.col("doc_id") > F.col("owner"), whole_piece).otherwise(F.col("spans"))
         in_document = F.col("span") + F.shiftleft("start", 32) + F.col("start")
         spans = found.select("doc_id", "text_hash", "start", F.explode(inside).alias("span"))
         spans = store(spans.groupBy("doc_id", "text_hash").agg(F.collect_set(in_document).alias("spans")))
-        release(pieces, findings)
+        release(places, findings)
     return wrapped(docs).join(spans, ["doc_id", "text_hash"], "left")
 
 
@@ -106,7 +119,7 @@ def _distinct_pieces_in_blocks(pieces: DataFrame, block_size: int) -> tuple[Data
                 }
             )
 
-    return store(map_batches(related, join_pieces, BLOCKS)), size
+    return store(map_batches(related, join_pieces, BLOCKS), packed=True), size
 
 
 def _findings(blocks: DataFrame, length: int) -> DataFrame:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from classmill.llm.exchange import map_blocks
+from classmill.llm.exchange import block_rows, map_blocks
 from classmill.llm.warc_records import Archive, split_http
 from classmill.tasks import Batches, map_batches, task_count
 from classmill.workspace import materialize, release
 
-CANDIDATES = "path string, size bigint, split bigint, offsets array<bigint>, successors array<bigint>, exits array<bigint>"
+CANDIDATES = """path string, size bigint, split bigint,
+    offsets array<bigint>, successors array<bigint>, exits array<bigint>"""
 RECORDS = """path string, offset bigint, fields map<string, string>, http_fields map<string, string>, payload binary,
     damaged boolean"""
 
@@ -37,7 +38,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 4 << 20,
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     last_split = F.floor((F.col("length") - 1) / split_bytes)
-    splits = listing.select("path", F.col("length").alias("size"), F.explode(F.sequence(F.lit(0), last_split)).alias("split"))
+    each_split = F.explode(F.sequence(F.lit(0), last_split)).alias("split")
+    splits = listing.select("path", F.col("length").alias("size"), each_split)
     count, longest_chain = splits.agg(F.count("*"), F.coalesce(F.max("split"), F.lit(0))).first()
     tasks = max(1, min(count, task_count(splits)))
     candidates = materialize(map_blocks(splits.repartition(tasks), partial(_candidates, split_bytes), CANDIDATES))
@@ -46,9 +48,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 4 << 20,
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def read(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield pa.RecordBatch.from_pylist(list(_records(batch.slice(row, 1).to_pylist()[0], strict)), schema)
+        return (pa.RecordBatch.from_pylist(list(_records(split, strict)), schema) for split in block_rows(batches))
 
     return map_batches(candidates.join(entries, ["path", "split"]).repartition(tasks), read, RECORDS)
 
@@ -57,8 +57,9 @@ def _candidates(split_bytes: int, split: dict) -> dict:
     """The candidates of a split. An exit is where a candidate's chain leaves them, normally for a later split."""
     start = split["split"] * split_bytes
     with closing(Archive(split["path"])) as archive:
-        tried = ((at, archive.record_at(at, with_block=False)) for at in archive.magic_offsets(start, start + split_bytes))
-        offsets, successors = np.array([(at, record.successor) for at, record in tried if record], np.int64).reshape(-1, 2).T
+        magic = archive.magic_offsets(start, start + split_bytes)
+        links = [(at, record.successor) for at in magic if (record := archive.record_at(at, with_block=False))]
+    offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
     last = _pointers(offsets, successors)
     for _ in range(len(last).bit_length()):
         last = last[last]
@@ -73,10 +74,11 @@ def _pointers(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 def _entries(candidates: DataFrame, longest_chain: int) -> DataFrame:
     """(`path`, `entry`): the offsets at which the chain from the file's start enters a split, or breaks off."""
-    hops = candidates.select("path", "size", F.inline(F.arrays_zip("offsets", "exits"))).where(F.col("exits") < F.col("size"))
+    hops = candidates.select("path", "size", F.inline(F.arrays_zip("offsets", "exits"))).where("exits < size")
     hops = hops.select("path", F.col("offsets").alias("entry"), F.col("exits").alias("target"))
     reached = candidates.where(F.col("split") == 0).select("path", F.lit(0).cast("bigint").alias("entry"))
-    jumps = materialize(hops.join(reached.union(hops.select("path", "target").distinct()), ["path", "entry"], "left_semi"))
+    possible_entries = reached.union(hops.select("path", "target").distinct())
+    jumps = materialize(hops.join(possible_entries, ["path", "entry"], "left_semi"))
     # After round r, `reached` holds the first 2^r entries and `jumps` span 2^r hops. One hop more may lead to a break.
     for rounds_left in reversed(range((longest_chain + 1).bit_length())):
         earlier = reached, jumps
@@ -90,8 +92,8 @@ def _entries(candidates: DataFrame, longest_chain: int) -> DataFrame:
 
 def _records(split: dict, strict: bool) -> Iterator[dict]:
     """The candidates of a split that are reachable from its entry."""
-    offsets = np.array(split["offsets"], np.int64)
-    reachable, jump = offsets == split["entry"], _pointers(offsets, np.array(split["successors"], np.int64))
+    offsets = split["offsets"].to_numpy()
+    reachable, jump = offsets == split["entry"], _pointers(offsets, split["successors"].to_numpy())
     if not reachable.any():
         if strict:
             raise ValueError(f"{split['path']} is damaged: no WARC record starts at byte {split['entry']}")
