@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.llm.documents import batch_function
 from classmill.llm.language_model import score_documents
-from classmill.llm.packing import pack_documents
+from classmill.llm.packing import pack_documents, piece_length
 from classmill.llm.repeated_passages import repeated_passages
 from classmill.llm.sentence_pieces import encode_pieces
 from classmill.llm.simhash import near_duplicate_groups
@@ -79,11 +75,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with their `length` and `ids_crc32`, the CRC-32 of their ids as little-endian 32-bit numbers."""
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(piece.values.to_numpy().astype("<u4")) for piece in ids], pa.int64())
-
-    length, checksum = F.size("ids").cast("bigint"), batch_function(pieces, checksums, "bigint")("ids")
+    length, checksum = piece_length(), F.crc32("ids")
     placement = ["doc_tokens", "sequence_id", "offset", "ids"]
     return pieces.select("doc_id", "start", length.alias("length"), checksum.alias("ids_crc32"), *placement)
 

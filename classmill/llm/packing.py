@@ -16,19 +16,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import slices_by_size
 from classmill.llm.documents import texts
 from classmill.llm.tokenizing import BATCH_BYTES, broadcast_file, text_encoder
-from classmill.tasks import Batches, map_batches, to_lists
+from classmill.tasks import Batches, map_batches
 from classmill.workspace import materialize
 
 NUMBERS = ("doc_id", "start", "doc_tokens", "sequence_id", "offset")
-PLACED = ", ".join([*[f"{name} bigint" for name in NUMBERS], "ids array<int>", "leftover boolean"])
+PLACED = ", ".join([*[f"{name} bigint" for name in NUMBERS], "ids binary", "leftover boolean"])
+ID_TYPE = np.dtype("<u4")
 PARTITIONS_PER_MERGE = 64
 WINDOWS_PER_BATCH = 256
+# Leftovers close each file, so with small row groups the merge stage reads little else.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.enable.dictionary": "false"}
 # A sequence id holds its partition above this bit, and whether it comes from the merge stage in this bit.
 MERGED_BIT = 32
 
@@ -108,8 +111,9 @@ def pack_documents(
     """Encode every row, close it with `end_id`, and place all its ids in sequences of at most `capacity` tokens.
 
     Returns one row per piece: `doc_id`, `start` within the document, `doc_tokens`, `sequence_id`, `offset` within the
-    sequence, and the `ids`. A document is cut where it exceeds a sequence, or to fill a window that would otherwise
-    be emitted with more than `max_gap` tokens of padding. One sequence per 64 partitions may lack more than that.
+    sequence, and the `ids` as little-endian unsigned 32-bit numbers, the way training loaders map them. A document is
+    cut where it exceeds a sequence, or to fill a window that would otherwise be emitted with more than `max_gap` tokens
+    of padding. One sequence per 64 partitions may lack more than that.
 
     A null or empty text is the single token `end_id`. Repeated rows are each packed; a null id stays null.
     """
@@ -135,21 +139,27 @@ def pack_documents(
 
     corpus = texts(docs).withColumn("text", F.make_valid_utf8("text"))
     # Placement depends on row order, so it is written down once and a retried task cannot contradict it.
-    placed = materialize(map_batches(corpus, pack_partition, PLACED), {"parquet.block.size": str(32 << 20)})
+    placed = materialize(map_batches(corpus, pack_partition, PLACED), SMALL_ROW_GROUPS)
     leftovers = materialize(placed.where("leftover"))
     partition = F.shiftright("sequence_id", MERGED_BIT + 1).cast("int")
     merges = (leftovers.agg(F.max(partition)).first()[0] or 0) // PARTITIONS_PER_MERGE + 1
     gathered = leftovers.repartitionById(merges, partition)
-    longest_first = gathered.sortWithinPartitions(F.size("ids").desc(), "sequence_id", "offset")
+    longest_first = gathered.sortWithinPartitions(piece_length().desc(), "sequence_id", "offset")
     return placed.where(~F.col("leftover")).union(map_batches(longest_first, merge, PLACED)).drop("leftover")
 
 
+def piece_length() -> Column:
+    """The number of tokens in `ids`."""
+    return (F.length("ids") / ID_TYPE.itemsize).cast("bigint")
+
+
 def training_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
     """Per `sequence_id`: `n_tokens`, the pieces' `offsets`, and `ids` padded to `capacity` unless at a power of two."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(F.sum(F.size("ids")).alias("n_tokens"), in_order.alias("pieces"))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum(piece_length()).alias("n_tokens"), in_order.alias("pieces"))
     padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens")).cast("int")
-    ids = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding))
+    parts = F.concat("pieces.ids", F.array_repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes()), padding))
+    ids = F.array_join(parts.cast("array<string>"), "").cast("binary")
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
@@ -160,7 +170,7 @@ def _sequence_ids(merged: bool) -> Iterator[int]:
 def _pieces(batches: Batches) -> Iterator[Piece]:
     for batch in batches:
         numbers = [batch[name].to_pylist() for name in ("doc_id", "start", "doc_tokens")]
-        yield from map(Piece, *numbers, (ids.values.to_numpy() for ids in batch["ids"]))
+        yield from map(Piece, *numbers, (np.frombuffer(ids, ID_TYPE) for ids in batch["ids"].to_pylist()))
 
 
 def _placed(windows: Iterable[Window], sequence_ids: Iterator[int], leftover: bool = False) -> Batches:
@@ -171,7 +181,7 @@ def _placed(windows: Iterable[Window], sequence_ids: Iterator[int], leftover: bo
             offset = 0
             for piece in window.pieces:
                 rows.append((piece.doc_id, piece.start, piece.doc_tokens, sequence_id, offset))
-                ids.append(piece.ids)
+                ids.append(piece.ids.astype(ID_TYPE).tobytes())
                 offset += len(piece.ids)
         numbers = {name: pa.array(column, pa.int64()) for name, column in zip(NUMBERS, zip(*rows))}
-        yield pa.record_batch({**numbers, "ids": to_lists(ids, np.int32), "leftover": [leftover] * len(ids)})
+        yield pa.record_batch({**numbers, "ids": ids, "leftover": [leftover] * len(ids)})

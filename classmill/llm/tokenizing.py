@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from classmill.llm.arrays import binary_column, byte_view, list_column, offsets_of
@@ -19,7 +20,14 @@ from classmill.llm.arrays import binary_column, byte_view, list_column, offsets_
 BATCH_BYTES = 8 << 20
 MAX_TOKENIZER_BYTES = 128 << 20
 WORDS_PER_TEXT = 256
-TEXTS_PER_CALL = 64
+# Merging by rank is quadratic in the length of a word.
+MAX_RANKED_CHARACTERS = 1 << 14
+# How byte-level tokenizers split a text before merging.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The bytes that stand for themselves in a byte-level vocabulary; the others are numbered from U+0100.
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Characters on whose class two regular-expression engines may disagree, as Unicode still adds to them.
+UNSETTLED_CHARACTER = re.compile("[^\0-\u07ff\u2000-\u205f]")
 # The bytes with which a white-space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -50,18 +58,23 @@ def encode_by_word(
 
 
 class TextEncoder:
-    """A tokenizer in the JSON format of the `tokenizers` library. It adds no special tokens, padding or truncation."""
+    """A tokenizer in the JSON format of the `tokenizers` library. It adds no special tokens, padding or truncation.
+
+    A plain byte-level BPE is applied to distinct words only, and by `tiktoken` wherever that gives the same ids.
+    """
 
     def __init__(self, content: bytes):
-        self._tokenizer = Tokenizer.from_buffer(content)
+        self._tokenizer, definition = Tokenizer.from_buffer(content), json.loads(content)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._token_bytes = self._token_sizes() if _splits_before_spaces(json.loads(content)) else None
+        by_word = _splits_before_spaces(definition)
+        self._token_bytes = self._token_sizes() if by_word else None
+        self._by_rank = _rank_encoder(definition, self._tokenizer) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._token_bytes is None:
-            return pa.array(self._ids(texts), pa.list_(pa.int32()))
+            return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.int32()))
         data, offsets = byte_view(texts)
         return encode_by_word(data, offsets, _word_begins(data, offsets), self._encode_words)
 
@@ -70,14 +83,14 @@ class TextEncoder:
         data, offsets = byte_view(words)
         joinable = np.append(_word_begins(data, offsets)[offsets[:-1]], False)
         joinable[::WORDS_PER_TEXT] = False
-        joined = binary_column(data, offsets[~joinable]).cast(pa.large_string())
-        ids = np.fromiter(chain.from_iterable(self._ids(joined)), np.int32)
+        joined = binary_column(data, offsets[~joinable]).cast(pa.large_string()).to_pylist()
+        ids = np.concatenate([self._ids(text) for text in joined or [""]])
         return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def _ids(self, texts: pa.Array):
-        for at in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts.slice(at, TEXTS_PER_CALL).to_pylist()
-            yield from (encoded.ids for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    def _ids(self, text: str) -> np.ndarray:
+        if self._by_rank and len(text) < MAX_RANKED_CHARACTERS and not UNSETTLED_CHARACTER.search(text):
+            return np.array(self._by_rank.encode(text, allowed_special="all"), np.int32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _token_sizes(self) -> np.ndarray:
         vocabulary = self._tokenizer.get_vocab()
@@ -95,9 +108,11 @@ def text_encoder(content: bytes) -> TextEncoder:
 
 def _word_begins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Marks each space that is followed, within its text, by something other than white space."""
-    followed = np.append(~MAY_BEGIN_SPACE[data], False)
-    followed[offsets] = False
-    return (data == ord(" ")) & followed[1:]
+    begins = data == ord(" ")
+    begins[offsets[offsets > 0] - 1] = False
+    spaces = np.flatnonzero(begins)
+    begins[spaces[MAY_BEGIN_SPACE[data[spaces + 1]]]] = False
+    return begins
 
 
 def _splits_before_spaces(definition: dict) -> bool:
@@ -114,6 +129,20 @@ def _splits_before_spaces(definition: dict) -> bool:
     )
 
 
+def _rank_encoder(definition: dict, tokenizer: Tokenizer) -> Encoding | None:
+    """The vocabulary as merge ranks: the same BPE if ids follow the merges and every token encodes to itself."""
+    vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    ranks = {token: rank for token, rank in vocabulary.items() if token not in added}
+    merged = [vocabulary["".join(merge).replace(" ", "")] for merge in merges]
+    unreachable = any(len(tokenizer.model.tokenize(token)) > 1 for token in ranks)
+    if unreachable or len(added) > 1 or merged != sorted(set(merged)):
+        return None
+    shifted = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), 0x100))
+    ranks = {token.translate(shifted).encode("latin-1"): rank for token, rank in ranks.items()}
+    return Encoding("by rank", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
 def _is_plain(token: dict) -> bool:
     strips = token["lstrip"] or token["rstrip"] or token["single_word"]
     return not strips and all("!" <= character <= "~" for character in token["content"])

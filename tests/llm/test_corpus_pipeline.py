@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -23,8 +24,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     ids, tokenizer = defaultdict(list), Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     for piece in rows(corpus_pipeline.run(spark, str(tmp_path)), "start"):
-        ids[piece["doc_id"]] += piece["ids"]
-    assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == {**clean, 201: texts[201], 202: "second<>", 203: ""}
+        ids[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+    expected = {**clean, 201: texts[201], 202: "second<>", 203: ""}
+    assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == expected
 
 
 def test_stages_keep_extra_columns_on_awkward_rows(spark, tiny_dir):

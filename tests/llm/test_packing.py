@@ -9,7 +9,7 @@ from classmill.llm.jobs import packed_pieces
 from classmill.llm.packing import BestFit, Piece, pack_documents, training_sequences
 from classmill.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import awkward_rows, documents, prose, sample_rows
-from tests.support import rows, tuples
+from tests.support import frame, rows, tuples
 
 FILE = tokenizer_path("byte_bpe_50k.json")
 
@@ -19,6 +19,10 @@ def encoded(corpus):
     return [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in corpus]
 
 
+def as_bytes(*ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def packed_lengths(packer, lengths):
     pieces = [Piece(number, 0, length, np.zeros(length)) for number, length in enumerate(lengths)]
     closed = list(packer.pack(pieces))
@@ -38,6 +42,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
     pieces = pack_documents(documents(spark, corpus, partitions=5), FILE, capacity=128, open_windows=4, max_gap=3)
     found, filled = rows(pieces, "sequence_id", "offset"), Counter()
     for piece in found:
+        piece["ids"] = np.frombuffer(piece["ids"], "<u4").tolist()
         assert piece["offset"] == filled[piece["sequence_id"]]
         filled[piece["sequence_id"]] += len(piece["ids"])
 
@@ -48,9 +53,9 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
-    pieces = [(1, 1, [6, 7]), (1, 0, [5]), (2, 0, [1, 2, 3, 4])]
-    pieces = spark.createDataFrame(pieces, "sequence_id bigint, offset bigint, ids array<int>")
-    expected = [(1, 3, [0, 1], [5, 6, 7, 9, 9, 9, 9, 9]), (2, 4, [0], [1, 2, 3, 4])]
+    pieces = [(1, 1, as_bytes(6, 50_175)), (1, 0, as_bytes(5)), (2, 0, as_bytes(1, 2, 3, 4))]
+    pieces = frame(spark, pieces, "sequence_id bigint, offset bigint, ids binary")
+    expected = [(1, 3, [0, 1], as_bytes(5, 6, 50_175, 9, 9, 9, 9, 9)), (2, 4, [0], as_bytes(1, 2, 3, 4))]
     assert tuples(training_sequences(pieces, 8, pad_id=9), "sequence_id") == expected
 
 
@@ -62,6 +67,6 @@ def test_checksums_and_padding_on_the_sample_corpus(spark, tiny_dir):
     ids, filled = dict(encoded(sample_rows(tiny_dir))), defaultdict(int)
     for piece in rows(packed_pieces(spark, tiny_dir)):
         own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
-        assert piece["ids_crc32"] == zlib.crc32(struct.pack(f"<{piece['length']}I", *own))
+        assert piece["ids_crc32"] == zlib.crc32(as_bytes(*own))
         filled[piece["sequence_id"]] += piece["length"]
     assert sum(filled.values()) == sum(map(len, ids.values())) > 0.99 * 2048 * (len(filled) - 1)

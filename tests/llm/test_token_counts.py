@@ -31,8 +31,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     assert ours.encode(pa.array(texts)).to_pylist() == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_character_on_the_fast_route_splits_as_in_the_library(encoders):
+    ours, plain = encoders
+    texts = [f"a{c}b {c}{c} 1{c}. {c}'s" for c in map(chr, [*range(0x800), *range(0x2000, 0x2060)])]
+    assert ours.encode(pa.array(texts)).to_pylist() == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_histogram_answers_totals_quantiles_and_limits(spark, tiny_dir, as_if_large):
-    corpus, tokenizer = [*sample_rows(tiny_dir), *awkward_rows(), (-1, prose("long", 60_000))], Tokenizer.from_file(FILE)
+    corpus = [*sample_rows(tiny_dir), *awkward_rows(), (-1, prose("long", 60_000))]
+    tokenizer = Tokenizer.from_file(FILE)
     lengths = sorted(len(tokenizer.encode(text or "", add_special_tokens=False)) for _, text in corpus)
     histogram = length_histogram(documents(spark, corpus), FILE)
 
