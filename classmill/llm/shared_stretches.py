@@ -19,6 +19,7 @@ from classmill.llm.arrays import (
     eight_bytes_at,
     index_ranges,
     lexical_order,
+    list_column,
     offsets_of,
     over_runs,
     scrambled,
@@ -32,6 +33,8 @@ from classmill.workspace import release
 BATCH_BYTES = 4 << 20
 CACHE_BYTES = 1 << 15
 ANCHORS_PER_SHARD = 600_000
+# An anchor that occurs more often passes as shared even within one id, so that repeated rows crowd no shard either.
+CROWDED = 256
 # Stretches are cut at one anchor in so many, chosen by content, so that copies of a passage give equal pieces.
 ANCHORS_PER_PIECE = 16
 MAX_PIECE_WINDOWS = 1 << 12
@@ -61,24 +64,46 @@ def _shared_runs(corpus: DataFrame, length: int) -> DataFrame:
 
     def send(batches: Batches) -> Batches:
         for batch in slices_by_size(batches, "text", BATCH_BYTES):
-            anchors = _anchors(batch, length)
-            anchors = anchors.take(lexical_order([anchors[0] % shards]), 1)
-            yield to_parcels(0, anchors, anchors[0] % shards)
+            records, begins = _mark_shared(_anchors(batch, length))
+            # One record is enough to tell an anchor's shard that it is shared. The others are dealt to all shards.
+            salt = np.arange(len(begins)) * (records[-1] & ~begins)
+            yield _addressed(records, (records[0] + salt) % shards)
 
     def keep_shared(parcels):
-        records = from_parcels(parcels)
-        records = records.take(np.argsort(records[0]), 1)
-        begins = changes(records[0])
-        shared = over_runs(np.minimum, records[1], begins) < over_runs(np.maximum, records[1], begins)
-        anchor, doc_id, start, windows = records[:, shared]
-        return pa.table({"doc_id": doc_id, "run": start << 32 | windows << 1 | (anchor % ANCHORS_PER_PIECE == 0)})
+        records, _ = _mark_shared(from_parcels(parcels))
+        anchor, doc_id, start, windows, _ = records.compress(records[-1], 1)
+        run = start << 32 | windows << 1 | (anchor % ANCHORS_PER_PIECE == 0)
+        home = (scrambled(doc_id.view(np.uint64)) % shards).view(np.int64)
+        return pa.table(_addressed(np.stack([doc_id, run]), home))
 
-    shared = by_shard(map_batches(corpus, send, PARCELS), shards).applyInArrow(keep_shared, "doc_id bigint, run bigint")
-    return shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("run")).alias("runs"))
+    def list_by_document(parcels):
+        doc_id, run = from_parcels(parcels)
+        ids, number = np.unique(doc_id, return_inverse=True)
+        records = np.stack([number, run]).take(lexical_order([number, run]), 1)
+        number, run = records.compress(changes(*records), 1)
+        return pa.table({"doc_id": ids, "runs": list_column(run, offsets_of(np.bincount(number)))})
+
+    shared = by_shard(map_batches(corpus, send, PARCELS), shards).applyInArrow(keep_shared, PARCELS)
+    return by_shard(shared, shards).applyInArrow(list_by_document, "doc_id bigint, runs array<bigint>")
+
+
+def _mark_shared(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records ordered by anchor, with `shared` set as far as they show it, and where each anchor begins."""
+    records = records.take(np.argsort(records[0]), 1)
+    begins = changes(records[0])
+    evidence = records[-1] | (changes(records[1]) & ~begins)
+    evidence[CROWDED:] |= records[0, CROWDED:] == records[0, :-CROWDED]
+    records[-1] = over_runs(np.maximum, evidence, begins)
+    return records, begins
+
+
+def _addressed(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    order = lexical_order([shards])
+    return to_parcels(0, records.take(order, 1), shards.take(order))
 
 
 def _anchors(batch: pa.RecordBatch, length: int) -> np.ndarray:
-    """One record (anchor, doc_id, start, windows) for each run of windows that have the same anchor."""
+    """One record (anchor, doc_id, start, windows, shared = 0) for each run of windows that have the same anchor."""
     data, offsets = byte_view(batch["text"])
     first_byte = np.zeros(len(data) + 1, bool)
     first_byte[offsets] = True
@@ -91,7 +116,8 @@ def _anchors(batch: pa.RecordBatch, length: int) -> np.ndarray:
     starts, anchors = np.concatenate(starts), (scrambled(np.concatenate(anchors)) >> 16).astype(np.int64)
     row = np.searchsorted(offsets, starts, "right") - 1
     windows = np.minimum(np.diff(starts, append=len(data)), offsets[row + 1] - length + 1 - starts)
-    return np.stack([anchors, batch["doc_id"].to_numpy()[row], starts - offsets[row], windows])[:, windows > 0]
+    fields = [anchors, batch["doc_id"].to_numpy()[row], starts - offsets[row], windows, np.zeros_like(row)]
+    return np.stack(fields).compress(windows > 0, 1)
 
 
 def _pieces(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:

@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from classmill.llm import shared_stretches
 from classmill.llm.arrays import pack, unpack
 from classmill.llm.difference_cover import SuffixSorter
+from classmill.llm.documents import texts
 from classmill.llm.jobs import repeated_passage_report
 from classmill.llm.repeated_passages import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import CLASHING, awkward_rows, documents, prose, sample_rows
@@ -70,6 +72,19 @@ def test_removals_match_brute_force_on_awkward_rows(spark, as_if_large):
     assert Counter(as_tuples) == Counter(brute_force(corpus, 50))
 
 
+def test_candidates_hold_every_shared_window_when_a_hot_passage_is_dealt_to_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(shared_stretches, "ANCHORS_PER_SHARD", 500)
+    passage, repeated, private = (prose(seed, 20) for seed in ("hot", "repeated row", "private"))
+    crowd = [*[(n, passage) for n in range(-150, 150)], *[(500, repeated)] * 300]
+    loners = [(1000, passage), (1001, repeated), (1002, private.upper())]
+    corpus = texts(documents(spark, crowd).coalesce(2).union(documents(spark, loners)))
+
+    covered = {}
+    for row in rows(shared_stretches.candidate_pieces(corpus, 50)):
+        covered.setdefault(row["doc_id"], set()).update(range(row["start"], row["start"] + len(row["piece"]) - 49))
+    assert covered == {doc_id: set(range(len(text.encode()) - 49)) for doc_id, text in [*crowd, *loners[:2]]}
+
+
 def test_shortened_texts_stay_valid_and_keep_their_columns(spark):
     docs = documents(spark, [(1, "abcdé"), (2, "<abcdè>"), (3, None), (4, "fresh"), (5, "fresh")])
     shortened = remove_repeated_passages(docs, length=4)
