@@ -13,6 +13,8 @@ are used by training groups of networks side by side.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +33,7 @@ from classmill.kernels.updates import TALLIES, TALLY_SIZE, LocalRun, Progress, m
 from classmill.operators.augmentation import draw_parameters
 from classmill.operators.inputs import Inputs, Vectors
 from classmill.operators.scoring import MAX_MODEL_BYTES
+from classmill.sources.snapshots import Arrays, Snapshots
 from classmill.tasks import Batches, map_batches, rebatch
 
 # What one task, or the application itself, takes in when the shards' results are added up.
@@ -66,6 +69,7 @@ class Learner:
     ):
         moments = np.zeros((2, sum(layer.size for layer in network.layers[frozen_layers:])), np.float32)
         self.progress = Progress(network, optimizer, learning_rate, frozen_layers, moments)
+        self.settings = network.layers, optimizer, learning_rate, frozen_layers, watch
         self.watch, self.epoch = watch, epoch
         self.history: list[dict] = []
         self.best_metrics: dict = {}
@@ -93,6 +97,24 @@ class Learner:
                 return
         self.best_metrics, self.trained = latest, self.progress.network
 
+    def snapshot(self) -> dict[str, np.ndarray]:
+        """Everything that training changes."""
+        progress = self.progress
+        facts = [progress.steps, self.epoch, self.history, self.best_metrics, self.validated, self.stopped]
+        return {
+            "facts": np.array(json.dumps(facts).encode()),
+            "weights": progress.network.weights,
+            "moments": progress.moments,
+            "trained": self.trained.weights,
+        }
+
+    def restore(self, saved: Arrays) -> None:
+        """Carry on from the snapshot of a learner with the same layers and settings."""
+        layers, facts = self.trained.layers, json.loads(saved["facts"].item())
+        steps, self.epoch, self.history, self.best_metrics, self.validated, self.stopped = facts
+        network, self.trained = Network(layers, saved["weights"]), Network(layers, saved["trained"])
+        self.progress = self.progress._replace(network=network, moments=saved["moments"], steps=steps)
+
 
 class RecordingLearner(Learner):
     """A learner that keeps the network of every epoch in `versions`."""
@@ -105,6 +127,18 @@ class RecordingLearner(Learner):
         super().adopt(state, steps, metrics)
         self.versions.append(self.progress.network)
 
+    def snapshot(self) -> dict[str, np.ndarray]:
+        return super().snapshot() | {"versions": np.array([network.weights for network in self.versions])}
+
+    def restore(self, saved: Arrays) -> None:
+        super().restore(saved)
+        self.versions = [Network(self.trained.layers, weights) for weights in saved["versions"]]
+
+
+def state_folder(out_dir: str | None, name: str = "fit") -> str | None:
+    """Where a job keeps its training state. Without a chosen `out_dir` no later run could find it, so none is kept."""
+    return f"{str(out_dir).rstrip('/')}/training_state/{name}" if out_dir else None
+
 
 class Trainer:
     """Holds sharded train and validation rows for the length of a `with` block, and fits learners on them.
@@ -158,8 +192,14 @@ class Trainer:
         digest = self.rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
         return *digest, self.task.batch_size, self.seed, self.shards
 
-    def fit(self, learners: Sequence[Learner], until_epoch: int) -> None:
-        """Train every learner until it has `until_epoch` epochs behind it or stops early."""
+    def fit(self, learners: Sequence[Learner], until_epoch: int, state_dir: str | None = None) -> None:
+        """Train every learner until it has `until_epoch` epochs behind it or stops early.
+
+        With `state_dir`, the learners are saved after every pass. A later call with the same rows, settings and
+        starting weights carries on from there and ends with the same weights; any other call starts afresh. The steps
+        of `inputs` and `augmented` cannot be compared, so different ones need a different folder.
+        """
+        snapshots = self._resume(learners, until_epoch, state_dir) if state_dir else None
 
         def goes_on(learner: Learner) -> bool:
             return self.train_rows > 0 and learner.epoch < until_epoch and not learner.stopped
@@ -176,6 +216,20 @@ class Trainer:
                 if goes_on(learner):
                     counts, metrics = dict(zip(TALLIES, trained)), metrics_of(trained, learner.progress.network, False)
                     learner.adopt(state / np.float32(counts["rows"]), round(counts["batches"] / self.shards), metrics)
+            if snapshots:
+                snapshots.save(_snapshot(learners))
+
+    def _resume(self, learners: Sequence[Learner], until_epoch: int, state_dir: str) -> Snapshots:
+        """Open the snapshots of this very training, and bring the learners to the newest."""
+        settings = [learner.settings for learner in learners]
+        digest = hashlib.sha256(repr((self.fingerprint(), until_epoch, settings)).encode())
+        for name, array in _snapshot(learners).items():
+            digest.update(name.encode() + array.tobytes())
+        snapshots = Snapshots(self.spark, f"{state_dir}/{digest.hexdigest()}")
+        if snapshots.found:
+            for index, learner in enumerate(learners):
+                learner.restore({name: snapshots.found[f"{name}_{index}"] for name in learner.snapshot()})
+        return snapshots
 
     def _run(self, progress: Sequence[Progress], epoch: int, training: bool) -> list[tuple[np.ndarray, np.ndarray]]:
         """One pass over the shards. Returns each network's tallies and row-weighted state, summed over them."""
@@ -249,6 +303,10 @@ class _ShardTask:
         return [np.concatenate(own)[in_order] for own in outputs]
 
 
+def _snapshot(learners: Sequence[Learner]) -> Arrays:
+    return {f"{name}_{index}": array for index, one in enumerate(learners) for name, array in one.snapshot().items()}
+
+
 def _by_role(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """A sorted batch's train rows, which come first, and its validation rows."""
     train_rows = batch["val_batch"].null_count

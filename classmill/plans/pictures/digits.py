@@ -16,7 +16,7 @@ from classmill.operators.inputs import Pictures, Vectors
 from classmill.operators.networks import convolution_blocks, dense, dropout, new_network, split_network, stack_networks
 from classmill.operators.sampling import assign_batches, in_split, shuffle_epochs
 from classmill.operators.scoring import Model, predict
-from classmill.operators.training import Learner, Trainer
+from classmill.operators.training import Learner, Trainer, state_folder
 from classmill.plans.outputs import write_training
 from classmill.sources.folders import folder_at, read_files
 from classmill.sources.model_store import open_model
@@ -91,13 +91,13 @@ def digit_classifier_training(
     Writes `quarantine`, `history`, whose validation figures are those of the test files, and the model
     `digits_trained` in `models`.
     """
-    out_dir = output_folder(spark, out_dir, "digit_classifier_training")
+    state_dir, out_dir = state_folder(out_dir), output_folder(spark, out_dir, "digit_classifier_training")
     train, test = _splits(check_digit_files(spark, data_dir, files_dir), out_dir)
     blocks, width = convolution_blocks(SIDE)
     top = [dropout(0.5), Layer("flatten"), dense(width, 512, "relu"), dense(512, 10, "softmax")]
     learner = Learner(new_network([*blocks, *top]))
     with Trainer(train, test, ["path"], TENSORS) as trainer:
-        trainer.fit([learner], EPOCHS)
+        trainer.fit([learner], EPOCHS, state_dir)
     write_training(spark, out_dir, [Model("digits_trained", "digits", learner.trained)], {"fit": learner})
     return predict(test, learner.trained, probs=TENSORS).withColumns(top_class(F.col("probs"))).drop("probs")
 
@@ -110,7 +110,7 @@ def digit_fine_tune(
     The frozen layers see every picture once, and the epochs run on their outputs. Writes `quarantine`,
     `history` and the model `digits_net_tuned` in `models`.
     """
-    out_dir = output_folder(spark, out_dir, "digit_fine_tune")
+    state_dir, out_dir = state_folder(out_dir), output_folder(spark, out_dir, "digit_fine_tune")
     stored = open_model(spark, data_dir, "digits_net").network
     depth = next(index for index, layer in enumerate(stored.layers) if layer.kind in ("dropout", "dense"))
     frozen, top = split_network(stored, depth)
@@ -120,7 +120,7 @@ def digit_fine_tune(
 
     learner = Learner(top, learning_rate=1e-4)
     with Trainer(train, test, ["path"]) as trainer:
-        trainer.fit([learner], FINE_TUNING_EPOCHS)
+        trainer.fit([learner], FINE_TUNING_EPOCHS, state_dir)
     tuned = Model("digits_net_tuned", "digits", stack_networks(frozen, learner.trained))
     write_training(spark, out_dir, [tuned], {"fine_tune": learner})
 

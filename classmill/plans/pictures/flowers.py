@@ -29,7 +29,7 @@ from classmill.operators.profiling import class_weights, with_class_weights
 from classmill.operators.relational import decode_labels
 from classmill.operators.sampling import in_split
 from classmill.operators.scoring import Model, OnnxModel, extract_features, predict
-from classmill.operators.training import Learner, Trainer, Watch
+from classmill.operators.training import Learner, Trainer, Watch, state_folder
 from classmill.plans.outputs import write_reports, write_training
 from classmill.sources.folders import folder_at, read_files
 from classmill.sources.model_store import open_model
@@ -212,13 +212,13 @@ def flower_head_training(
     Every picture passes through the backbone once, however many epochs follow. Writes `quarantine`,
     `embeddings`, `history` and the model `flowers_head` in `models`.
     """
-    out_dir = output_folder(spark, out_dir, "flower_head_training")
+    state_dir, out_dir = state_folder(out_dir), output_folder(spark, out_dir, "flower_head_training")
     model, inputs = open_model(spark, data_dir, "flowers_net"), Vectors("embedding")
     embedded = _publish_embeddings(read_shards(spark, data_dir, files_dir, "train", "val"), model, out_dir, onnx)
     val = in_split(embedded, "val")
     head = Learner(softmax_head(backbone_of(model.network), CLASSES), watch=UNTIL_PLATEAU)
     with Trainer(with_class_weights(in_split(embedded, "train")), val, RECORD, inputs) as trainer:
-        trainer.fit([head], HEAD_EPOCHS)
+        trainer.fit([head], HEAD_EPOCHS, state_dir)
     write_training(spark, out_dir, [Model("flowers_head", "flowers", head.trained)], {"fit": head})
     return _decide(val, head.trained, inputs).drop("split_name")
 
@@ -232,7 +232,7 @@ def flower_transfer_learning(
     lowest validation loss. Writes `quarantine`, `history`, the model `flowers_tuned` in `models`,
     `predictions`, and for the validation records `metrics`, `confusion_matrix` and `class_report`.
     """
-    out_dir = output_folder(spark, out_dir, "flower_transfer_learning")
+    state_dir, out_dir = state_folder(out_dir), output_folder(spark, out_dir, "flower_transfer_learning")
     pictures = quarantine(materialize(network_inputs(read_shards(spark, data_dir, files_dir))), out_dir, RECORD)
     train, val = with_class_weights(in_split(pictures, "train")), in_split(pictures, "val")
     backbone = backbone_of(open_model(spark, data_dir, "flowers_net").network)
@@ -241,10 +241,10 @@ def flower_transfer_learning(
     with Trainer(train, val, RECORD, AS_STORED, Pictures(AUGMENTATION)) as trainer:
         classifier = stack_networks(backbone, softmax_head(backbone, CLASSES))
         head = Learner(classifier, frozen_layers=depth, watch=UNTIL_PLATEAU)
-        trainer.fit([head], HEAD_EPOCHS)
+        trainer.fit([head], HEAD_EPOCHS, state_dir)
         frozen = max(0, depth - TUNED_LAYERS)
         tuned = Learner(head.trained, learning_rate=1e-4, frozen_layers=frozen, watch=UNTIL_PLATEAU, epoch=head.epoch)
-        trainer.fit([tuned], TOTAL_EPOCHS)
+        trainer.fit([tuned], TOTAL_EPOCHS, state_dir)
     model = Model("flowers_tuned", "flowers", tuned.trained)
     write_training(spark, out_dir, [model], {"fit": head, "fine_tune": tuned})
 

@@ -10,7 +10,7 @@ from classmill.operators.networks import binary_perceptron, new_network
 from classmill.operators.sampling import assign_batches
 from classmill.operators.scoring import predict_score
 from classmill.operators.search_space import Parameter
-from classmill.operators.training import Learner, Trainer, Watch
+from classmill.operators.training import Learner, RecordingLearner, Trainer, Watch
 from classmill.operators.trials import lineage
 from classmill.operators.tuning import Search, hyperband_search
 from tests.support import frame, rows, tuples
@@ -98,6 +98,45 @@ def test_tasks_that_fail_halfway_and_are_retried_give_the_same_weights(train, va
     np.testing.assert_array_equal(disturbed.trained.weights, fitted(train, val, 1).trained.weights)
 
 
+def test_an_interrupted_training_carries_on_from_its_last_whole_snapshot(train, val, tmp_path, monkeypatch):
+    run, passes = Trainer._run, []
+
+    def failing_once(trainer, progress, epoch, training):
+        passes.append(epoch)
+        if passes == [0, 1, 2, 3]:
+            raise InterruptedError
+        return run(trainer, progress, epoch, training)
+
+    def fit(state_dir):
+        learner = RecordingLearner(new_network(LAYERS), learning_rate=0.05, watch=Watch("val_loss", True))
+        trainer.fit([learner], 4, state_dir)
+        return learner
+
+    with Trainer(train, val, ["id"], shards=2) as trainer:
+        undisturbed = fit(None)
+        monkeypatch.setattr(Trainer, "_run", failing_once)
+        with pytest.raises(InterruptedError):
+            fit(str(tmp_path))
+        # A torn write, made up for the test.
+        [newest] = tmp_path.glob("*/snapshot-1.npz")
+        newest.write_bytes(newest.read_bytes()[:500])
+        resumed, finished = fit(str(tmp_path)), fit(str(tmp_path))
+    assert passes == [0, 1, 2, 3, 2, 3, 4] and undisturbed.best_metrics["epoch"] == 0
+    for learner in (resumed, finished):
+        np.testing.assert_equal(learner.snapshot(), undisturbed.snapshot())
+
+
+def test_snapshots_of_other_rows_or_settings_are_not_used(train, val, tmp_path):
+    def weights(rows, rate, epochs):
+        learner = Learner(new_network(LAYERS), learning_rate=rate)
+        with Trainer(rows, val, ["id"], shards=2) as trainer:
+            trainer.fit([learner], epochs, str(tmp_path))
+        return learner.trained.weights.tobytes()
+
+    trainings = [(train, 0.1, 2), (train, 0.1, 1), (train, 0.2, 1), (train.where("id > 0"), 0.1, 1)]
+    assert len({weights(*training) for training in trainings}) == len(trainings)
+
+
 def test_frozen_layers_keep_their_bits(train, val):
     before, after = new_network(LAYERS), fitted(train, val, 1, frozen_layers=1).trained
     assert [np.array_equal(a[0], b[0]) for a, b in zip(before.tensors[::2], after.tensors[::2])] == [True, False]
