@@ -9,20 +9,23 @@ Only the text is scored. Null and empty texts have no sentence and score 0.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import list_column, slices_by_size
-from classmill.llm.documents import batch_function, texts
+from classmill.llm.arrays import LOW_HALF, changes, index_ranges, list_column, slices_by_size
+from classmill.llm.documents import batch_function, text_hash, texts
 from classmill.llm.sentence_features import Sentences
 from classmill.tasks import Batches, map_batches, spread
 from classmill.workspace import materialize, release, short_lived_shuffles
 
 BATCH_BYTES = 2 << 20
+BLOCK_PAIRS = 1 << 19
 VERDICT = "score double, offending array<struct<start: bigint, score: double, sentence: string>>"
 BAGS = "toxic boolean, weight double, n_sentences bigint, sentences array<int>, features array<int>"
 FIRST_BIAS = -7.0
@@ -59,20 +62,20 @@ def fit_toxicity(
     labels: DataFrame,
     sample_bytes: int = 32 << 20,
     sample_docs: int = 100_000,
-    max_features: int = 4096,
     sparsity: float = 0.1,
 ) -> SentenceModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    Each class is sampled, by a hash, down to about `sample_bytes` of whole texts and `sample_docs` rows, and weighted
-    back up. The executors pick the `max_features` features that go most clearly with toxic documents and reduce the
-    sample to where those occur; the weights, none negative, are fitted on that with an L1 penalty of `sparsity`.
+    Equal texts count once. Each class is sampled, by a hash, down to about `sample_bytes` and `sample_docs` whole
+    texts, and weighted back up. The executors find every feature that goes with toxic texts and reduce the sample to
+    where those occur. The weights, none negative, are fitted on that; an L1 penalty of `sparsity` chooses among them.
 
-    Null ids and labels are ignored, and of contradictory labels 1 wins. With no toxic example nothing scores high.
+    Null ids and labels are ignored, and of contradictory labels for an id or a text 1 wins. With no toxic example
+    nothing scores high.
     """
     with short_lived_shuffles(docs.sparkSession):
         sample = materialize(_labelled_sample(docs, labels, sample_bytes, sample_docs))
-        features = _suspect_features(spread(sample), max_features)
+        features = _suspect_features(spread(sample))
         bags = _bags(spread(sample), features).toArrow()
         release(sample)
     weights, bias = _maximise_likelihood(bags, len(features), sparsity)
@@ -99,22 +102,25 @@ def _verdict(docs: DataFrame, model: SentenceModel, sentence_threshold: float) -
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_bytes: int, sample_docs: int) -> DataFrame:
-    """(`text`, `toxic`, `weight`). The sample is drawn on ids and sizes, so only its own texts need to move."""
+    """Distinct (`text`, `toxic`, `weight`). It is drawn on hashes and sizes, so only its own texts need to move."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    sizes = texts(docs).groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"))
-    labelled = materialize(known.join(sizes, "doc_id"))
-    excess = F.greatest(F.lit(1.0), F.sum("size") / sample_bytes, F.sum("rows") / sample_docs)
+    hashed = texts(docs, text_hash())
+    sizes = hashed.select("doc_id", "text_hash", F.octet_length("text").alias("size")).distinct()
+    copies = known.join(sizes, "doc_id").groupBy("text_hash", "size")
+    labelled = materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+    excess = F.greatest(F.lit(1.0), F.sum("size") / sample_bytes, F.count("*") / sample_docs)
     one_in = dict(labelled.groupBy("toxic").agg(excess).collect())
     weight = F.when(F.col("toxic"), one_in.get(True, 1.0)).otherwise(one_in.get(False, 1.0))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) * weight < 1 << 52
-    chosen = materialize(labelled.where(drawn).select("doc_id", "toxic"))
+    drawn = F.pmod("text_hash", F.lit(1 << 52)) * weight < 1 << 52
+    chosen = materialize(labelled.where(drawn).select("doc_id", "text_hash", "toxic"))
     release(labelled)
-    text = F.make_valid_utf8("text").alias("text")
-    return texts(docs).join(chosen, "doc_id").select(text, "toxic", weight.alias("weight"))
+    # `sample_docs` bounds what is broadcast. A row that is repeated under one id matches more than once.
+    sample = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    return sample.select(F.make_valid_utf8("text").alias("text"), "toxic").distinct().withColumn("weight", weight)
 
 
-def _suspect_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose documents are toxic most clearly beyond chance, by the G statistic."""
+def _suspect_features(sample: DataFrame) -> np.ndarray:
+    """All features that several toxic texts share, and whose texts are toxic more often than by chance."""
 
     def tally(batches: Batches) -> Batches:
         for batch in slices_by_size(batches, "text", BATCH_BYTES):
@@ -130,9 +136,7 @@ def _suspect_features(sample: DataFrame, limit: int) -> np.ndarray:
     counts = materialize(tallies.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")))
     chance = counts.agg((F.sum("toxic") + 1) / (F.sum("docs") + 2)).first()[0] or 0.5
     toxic, docs = F.col("toxic"), F.col("docs")
-    clean = docs - toxic
-    evidence = toxic * F.log(toxic / docs / chance) + clean * F.log(F.greatest(clean, F.lit(1)) / docs / (1 - chance))
-    suspects = counts.where((toxic > 1) & (toxic > chance * docs)).orderBy(evidence.desc(), "feature").limit(limit)
+    suspects = counts.where((toxic > 1) & (toxic > chance * docs)).select("feature")
     features = np.sort(suspects.toArrow()["feature"].to_numpy())
     release(counts)
     return features
@@ -154,26 +158,49 @@ def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
     return map_batches(sample, reduce, BAGS).where(F.col("n_sentences") > 0)
 
 
+class _Block:
+    """Some bags, arranged as the sentences of each feature. Sentences without a feature only need counting."""
+
+    def __init__(self, bags: pa.Table) -> None:
+        self.toxic, self.weight, n_sentences = (bags[name].to_numpy() for name in ("toxic", "weight", "n_sentences"))
+        local, feature = (bags[name].combine_chunks() for name in ("sentences", "features"))
+        bag = local.value_parent_indices().to_numpy()
+        begins = changes(bag, local.flatten().to_numpy())
+        pairs = np.sort(feature.flatten().to_numpy().astype(np.int64) << 32 | np.cumsum(begins) - 1)
+        self.bag, self.sentence = bag[begins], pairs & LOW_HALF
+        self.features, self.starts, self.counts = np.unique(pairs >> 32, return_index=True, return_counts=True)
+        self.n_plain = n_sentences - np.bincount(self.bag, minlength=len(bags))
+
+    def gradient(self, theta: np.ndarray) -> tuple[np.ndarray, float]:
+        """The negative log-likelihood's slopes by the weights of `features` and by the bias, which ends `theta`."""
+        weights, bias = theta[self.features], theta[-1]
+        # Most weights are 0 and add nothing to a score. They still get their slope, so any of them can rise again.
+        used = np.flatnonzero(weights > 0)
+        raised = self.sentence[index_ranges(self.starts[used], self.counts[used])]
+        hazard = np.logaddexp(0, bias + np.bincount(raised, weights[used].repeat(self.counts[used]), len(self.bag)))
+        plain_hazard = np.logaddexp(0, bias)
+        total = np.bincount(self.bag, hazard, len(self.toxic)) + self.n_plain * plain_hazard
+        by_bag = self.weight * np.where(self.toxic, np.exp(-total) / np.expm1(-total), 1)
+        by_sentence = by_bag[self.bag] * -np.expm1(-hazard)
+        by_bias = by_sentence.sum() - (by_bag * self.n_plain).sum() * np.expm1(-plain_hazard)
+        return np.add.reduceat(by_sentence.take(self.sentence), self.starts), by_bias
+
+
 def _maximise_likelihood(bags: pa.Table, n_features: int, sparsity: float) -> tuple[np.ndarray, float]:
-    """Projected Adam on the noisy-or likelihood. Sentences without a feature only need counting."""
-    toxic, weight, n_sentences = (bags[name].to_numpy() for name in ("toxic", "weight", "n_sentences"))
-    local, feature = (bags[name].combine_chunks() for name in ("sentences", "features"))
-    pairs = local.value_parent_indices().to_numpy() << 32 | local.flatten().to_numpy()
-    (marked, sentence), feature = np.unique(pairs, return_inverse=True), feature.flatten().to_numpy()
-    bag = marked >> 32
-    n_plain = n_sentences - np.bincount(bag, minlength=len(toxic))
+    """Projected Adam on the noisy-or likelihood, summed over blocks of whole bags that suit the processor's cache."""
+    ends = np.cumsum(pc.list_value_length(bags["features"]).to_numpy())
+    _, firsts, sizes = np.unique(ends // BLOCK_PAIRS, return_index=True, return_counts=True)
+    blocks = [_Block(bags.slice(first, size)) for first, size in zip(firsts, sizes)]
 
     theta = np.append(np.zeros(n_features), FIRST_BIAS)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, STEPS + 1):
-        hazard = np.logaddexp(0, theta[-1] + np.bincount(sentence, theta[feature], len(bag)))
-        plain_hazard = np.logaddexp(0, theta[-1])
-        total = np.bincount(bag, hazard, len(toxic)) + n_plain * plain_hazard
-        by_bag = weight * np.where(toxic, np.exp(-total) / np.expm1(-total), 1)
-        by_sentence = by_bag[bag] * -np.expm1(-hazard)
-        by_bias = by_sentence.sum() - (by_bag @ n_plain) * np.expm1(-plain_hazard)
-        gradient = np.append(np.bincount(feature, by_sentence[sentence], n_features) + sparsity, by_bias)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        theta -= RATE * mean / (np.sqrt(square / (1 - 0.99**step)) + 1)
-        theta[:-1] = np.maximum(theta[:-1], 0)
+    with ThreadPoolExecutor() as pool:
+        for step in range(1, STEPS + 1):
+            gradient = np.append(np.full(n_features, sparsity), 0.0)
+            for block, (by_weight, by_bias) in zip(blocks, pool.map(lambda block: block.gradient(theta), blocks)):
+                gradient[block.features] += by_weight
+                gradient[-1] += by_bias
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+            theta -= RATE * mean / (np.sqrt(square / (1 - 0.99**step)) + 1)
+            theta[:-1] = np.maximum(theta[:-1], 0)
     return theta[:-1], float(theta[-1])

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 import zlib
 
 import pytest
@@ -56,6 +57,43 @@ def test_an_offence_at_the_end_of_a_very_long_text_counts(spark, model):
     assert kept.columns == docs.columns and tuples(kept.select("doc_id"), "doc_id") == [(1,), (3,)]
 
 
+def fitted_on(spark, labelled, **options):
+    """A model from rows of an id, a text and its label."""
+    labels = frame(spark, [(number, toxic) for number, _, toxic in labelled], LABELS)
+    return fit_toxicity(documents(spark, [(number, text) for number, text, _ in labelled]), labels, **options)
+
+
+def labelled_documents(numbers):
+    return [(n, made_up_document(n)[0], int(n % 5 == 0)) for n in numbers]
+
+
+def long_toxic_text():
+    """One insult among 2,000 made-up harmless words that no other text has."""
+    draw = random.Random(0)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(2000)]
+    return "".join(f"{' '.join(words[n : n + 10])}. " for n in range(0, len(words), 10)) + "You grobnik! "
+
+
+@pytest.mark.parametrize("ending", ["", "Copy {}."], ids=["equal", "edited"])
+def test_hundreds_of_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark, ending):
+    long = long_toxic_text()
+    copies = [(n, long + ending.format(n), 1) for n in range(5000, 5300)]
+    flooded = fitted_on(spark, [*labelled_documents(range(300)), *copies])
+    unseen = labelled_documents(range(1000, 1100))
+    kept = drop_toxic(documents(spark, [(1, long), *[(n, text) for n, text, _ in unseen]]), flooded)
+    assert tuples(kept.select("doc_id"), "doc_id") == [(n,) for n, _, toxic in unseen if not toxic]
+
+
+def test_equal_texts_count_once_in_the_sample_and_the_fit(spark):
+    once = labelled_documents(range(300))
+    copies = [(n, *once[n % 10][1:]) for n in range(5000, 5300)]
+    mislabelled = (-1, once[5][1], 0)
+    plain = fitted_on(spark, once, sample_docs=150)
+    repeated = fitted_on(spark, [*once, *once[:20], *copies, mislabelled], sample_docs=150)
+    assert repeated.features.tolist() == plain.features.tolist()
+    assert [*repeated.weights, repeated.bias] == pytest.approx([*plain.weights, plain.bias])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untaught = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert drop_toxic(documents(spark, awkward_rows()), untaught).count() == len(awkward_rows())
