@@ -89,6 +89,14 @@ def test_approximate_search_of_clusters_in_blocks_and_shifts(spark):
     assert share_of_true_neighbours(listed, dict(enumerate(points))) >= 0.85
 
 
+def test_by_default_nine_in_ten_true_neighbours_of_shapeless_vectors_are_found(spark):
+    # So few rows all take part in the calibration, which makes the target a floor and not an estimate.
+    points = np.random.default_rng(4).normal(0, 1, (600, 32))
+    found = rows(approximate_neighbours(points_frame(spark, points), ["id"], 5))
+    listed = {row["id"]: [(n["squared_distance"] ** 0.5, n["id"]) for n in row["neighbours"]] for row in found}
+    assert share_of_true_neighbours(listed, dict(enumerate(points))) >= 0.9
+
+
 def test_a_join_of_two_tables_may_match_equal_keys_and_gives_all_if_there_are_few(spark):
     left, right = points_frame(spark, [[0, 0], [9, 9]]), points_frame(spark, [[0, 1], [5, 5], [5, 5]])
     found = rows(approximate_neighbours(left, ["id"], 5, among=right), "id")
