@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +15,24 @@ from classmill.llm.simhash import near_duplicate_groups
 from classmill.llm.token_counts import length_histogram
 from classmill.llm.tokenizing import tokenizer_path
 from classmill.llm.toxicity import fit_toxicity, score_toxicity
+from classmill.llm.two_fit_packing import cut_into_pieces, place_pieces
+from classmill.llm.vector_codes import encode_vectors, train_codebooks
 from classmill.llm.vector_search import nearest_neighbours
 from classmill.llm.warc_reader import read_archives
 from classmill.llm.warc_writer import write_archives
+from classmill.operators.relational import attach_salted
 from classmill.tasks import spread
-from classmill.workspace import scratch_folder
+from classmill.workspace import materialize, scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 
@@ -114,6 +121,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code in hexadecimal, its error, that of its whole label, and the codebooks' digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    codes = materialize(encode_vectors(vectors, codebooks, keep=["vec_id", "label"]))
+    by_label = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return attach_salted(codes, by_label, "label", ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def tightly_packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every document lies, uncut if it fits, in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    docs = read_corpus_table(spark, data_dir)
+    pieces = cut_into_pieces(docs, tokenizer_file or tokenizer_path(WORD_TOKENIZER), capacity=4096)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the document's id falls into that fold. A document without an id is in every fold that is held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
