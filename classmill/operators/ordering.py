@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classmill.functions.numeric import whole_quotient
 from classmill.operators.relational import attach
 from classmill.tasks import task_count
 from classmill.workspace import materialize
@@ -63,6 +64,17 @@ def with_position(df: DataFrame, order: Sequence[Column | str], by: Sequence[str
     return counted.withColumnsRenamed({"rows_through": "position", "rows_total": "group_size"})
 
 
+def dealt_shares(amount: str, places: Column) -> tuple[Column, Column]:
+    """How many of `places` are dealt before and through a row, in proportion to a running total."""
+
+    def dealt(so_far: Column) -> Column:
+        total = F.greatest(f"{amount}_total", F.lit(1))
+        return whole_quotient(so_far.cast("decimal(18,0)") * places.cast("decimal(18,0)"), total)
+
+    through = F.col(f"{amount}_through")
+    return dealt(through - F.col(amount)), dealt(through)
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """Each key's row with the greatest `rank`, reduced in every task first. A null rank never wins."""
     others = [name for name in df.columns if name not in keys]

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from classmill.shipping import ship_package
@@ -23,6 +24,27 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: S
     return df.mapInArrow(function, schema)
 
 
+def map_to_rows(df: DataFrame, function: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
+    """`map_batches` for a function that yields wide rows, which are sent on one at a time. Missing keys are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batches(batches: Batches) -> Batches:
+        return (pa.RecordBatch.from_pylist([row], fields) for row in function(batches))
+
+    return map_batches(df, as_batches, schema)
+
+
+def each_row(batches: Batches) -> Iterator[dict]:
+    """Wide rows one at a time, with lists of numbers as NumPy arrays."""
+
+    def value(cell: pa.Scalar) -> object:
+        return cell.values.to_numpy() if isinstance(cell, pa.ListScalar) and cell.is_valid else cell.as_py()
+
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield dict(zip(batch.schema.names, map(value, cells)))
+
+
 def task_count(df: DataFrame) -> int:
     """Partitions for a stage that is bound by computation, which Spark would merge if it went by size."""
     spark = df.sparkSession

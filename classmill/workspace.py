@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +45,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a scratch table, written with the given Parquet `options`.
 
     The table outlives lost executors, cuts the lineage, and gives the planner a measured size to decide
@@ -51,12 +53,21 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
     """
     spark = df.sparkSession
     folder = scratch_folder(spark)
-    df.write.mode("append").options(**(options or {})).parquet(folder)
+    df.write.mode("append").options(**(options or {})).partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(df.schema).parquet(folder)
     _scratch_tables[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
+def materialize_measured(df: DataFrame, *measures: Column) -> tuple:
+    """`materialize(df)`, and the value of each aggregate in `measures`, which costs no further job."""
+    observed = Observation()
+    table = materialize(df.observe(observed, *[measure.alias(f"m{place}") for place, measure in enumerate(measures)]))
+    # Spark reports nothing if it can tell beforehand that there are no rows.
+    return table, *(observed.get.values() if observed._jo.getRow().size() else table.agg(*measures).first())
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again. Others are left alone."""
     for table in tables:
@@ -66,6 +77,19 @@ def release(*tables: DataFrame) -> None:
             filesystem.delete(path, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release the tables that this thread materializes within a block, but for those put into the yielded list."""
+    made, kept = [], []
+    outer = _scope.set(made)
+    try:
+        yield kept
+    finally:
+        _scope.reset(outer)
+        _scope.get([]).extend(kept)
+        release(*[table for table in made if not any(table is other for other in kept)])
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
@@ -93,6 +117,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the few entries of a folder; none if it does not exist."""
+    filesystem, path = hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
+def write_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create or replace a small file, without a Spark job."""
+    filesystem, path = hadoop_path(spark, location)
+    stream = filesystem.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme, the way Spark reports the files that it reads."""
     filesystem, path = hadoop_path(spark, location)
