@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from classmill.functions.draws import SEED, shuffle_key
 from classmill.functions.numeric import whole_quotient
-from classmill.operators.ordering import with_position
-from classmill.operators.relational import evaluate_once, head
-from classmill.workspace import materialize
+from classmill.operators.ordering import running_totals, with_position
+from classmill.operators.relational import attach_salted, evaluate_once, head
+from classmill.workspace import materialize, materialize_measured, release
 
 DIGITS_PER_PASS = 3
 BUCKETS = 16**DIGITS_PER_PASS
@@ -46,17 +46,27 @@ class _Boundary:
 
 
 def stratified_split(
-    df: DataFrame, key: str, label: str, test: float = 0.2, val: float = 0.1, seed: int = SEED
+    df: DataFrame,
+    key: str,
+    label: str | Sequence[str],
+    test: float = 0.2,
+    val: float = 0.1,
+    seed: int = SEED,
+    few_classes: bool = False,
 ) -> DataFrame:
     """Add `split_name`: ceil(test*n) rows are 'test', ceil(val*rest) are 'val' and the others 'train'.
 
-    Both sizes are shared among the classes by largest remainder, and within a class the rows fill the
-    splits in shuffle-key order. `key` must be unique and `label` never null; more than 256 classes are an error.
+    A class is a value of the `label` column or columns, null included, and there may be any number. Both sizes are
+    shared among them by largest remainder, ties going to the smaller class, and within a class the rows fill the
+    splits in shuffle-key order. `key` must be unique. Pass a table that is cheap to scan.
 
-    Rows are neither sorted nor moved. A few counting passes narrow down the key at which each split ends,
-    and the assignment is then a comparison with those keys. Pass a table that is cheap to scan.
+    `few_classes` promises one label column with at most 256 values and no null. The split is the same, but rows are
+    neither sorted nor moved: a few counting passes narrow down the key at which each split ends.
     """
     drawn, draw = evaluate_once(df, {"_draw": shuffle_key("split", key, seed)}), F.col("_draw")
+    if not few_classes:
+        classed = drawn.withColumn("_class", F.struct(label))
+        return _split_by_quotas(classed, key, {"test": test, "val": val}).select(*df.columns, "split_name")
     draws = drawn.select(F.col(label).alias("label"), draw.alias("draw"), F.col(key).alias("key"))
     split_name = F.lit("train")
     for boundary, last in reversed(_last_rows(draws, {"test": test, "val": val}).items()):
@@ -78,13 +88,13 @@ def in_split(df: DataFrame, *names: str) -> DataFrame:
     return df.where(F.col("split_name").isin(*names))
 
 
-def sample_n(df: DataFrame, key: str, n: int = 5000, seed: int = SEED) -> DataFrame:
-    """The `n` rows with the smallest shuffle keys, or all if there are fewer.
+def sample_n(df: DataFrame, key: str, n: int = 5000, seed: int = SEED, rows: int | None = None) -> DataFrame:
+    """The `n` rows with the smallest shuffle keys, or all if there are fewer. Giving `rows` saves counting them.
 
     Taking the first `n` of every task would send too much to the one that merges them. The keys are
     uniform, so only those in a range that holds about 2n take part; it is widened if it holds too few.
     """
-    draw, share = shuffle_key("sample", key, seed), (2 * n + 100) / max(df.count(), 1)
+    draw, share = shuffle_key("sample", key, seed), (2 * n + 100) / max(rows or df.count(), 1)
     while share < 1:
         contenders = materialize(df.where(draw < f"{int(share * 16**16):016x}"))
         if contenders.count() >= n:
@@ -117,6 +127,31 @@ def apportion(places: int, sizes: Mapping) -> dict:
     return shares
 
 
+def apportion_table(sizes: DataFrame, size: Column, places: int, total: int, order: Sequence[str]) -> DataFrame:
+    """`apportion` for any number of rows, whose `size`s add up to `total`: adds `share`. `order` breaks the ties."""
+    exact = size.cast("decimal(18,0)") * F.lit(places).cast("decimal(18,0)")
+    parts = sizes.withColumns({"_floor": whole_quotient(exact, total or 1), "_remainder": exact % (total or 1)})
+    ranked = running_totals(parts, [], [F.desc("_remainder"), *order], {"turn": F.lit(1), "floors": F.col("_floor")})
+    gets_leftover = F.col("turn_through") <= places - F.col("floors_total")
+    return ranked.select(*sizes.columns, (F.col("_floor") + gets_leftover.cast("long")).alias("share"))
+
+
+def _split_by_quotas(rows: DataFrame, key: str, shares: Mapping[str, float]) -> DataFrame:
+    """Work out, as a table, the position at which each split ends in each `_class`, and rank the rows against that."""
+    sizes = rows.groupBy("_class").agg(F.count("*").alias("_size"), F.lit(0).cast("long").alias("_taken"))
+    quotas, left = materialize_measured(sizes, F.zeroifnull(F.sum("_size")))
+    for name, share in shares.items():
+        places = math.ceil(Fraction(str(share)) * left)
+        dealt = apportion_table(quotas, F.col("_size") - F.col("_taken"), places, left, ["_class"])
+        ends = dict.fromkeys(["_taken", f"_{name}_end"], F.col("_taken") + F.col("share"))
+        earlier, quotas, left = quotas, materialize(dealt.withColumns(ends).drop("share")), left - places
+        release(earlier)
+    split_name = F.coalesce(*[F.when(F.col("_rank_through") <= F.col(f"_{name}_end"), name) for name in shares])
+    ranked = running_totals(rows, ["_class"], ["_draw", key], {"_rank": F.lit(1)})
+    limited = attach_salted(ranked, quotas, "_class", [key], counted_on=rows)
+    return limited.withColumn("split_name", F.coalesce(split_name, F.lit("train")))
+
+
 def _last_rows(draws: DataFrame, shares: Mapping[str, float]) -> dict:
     """The last row of each held-out split in each class, in the order in which the splits are filled."""
     buckets = _bucket_sizes(draws, DIGITS_PER_PASS)
@@ -153,7 +188,7 @@ def _bucket_sizes(draws: DataFrame, digits: int) -> dict[tuple, int]:
     limit = 2 * MAX_CLASSES * BUCKETS
     rows = draws.groupBy("label", F.substring("draw", 1, digits)).count().limit(limit + 1).collect()
     if len({label for label, _, _ in rows}) > MAX_CLASSES:
-        raise ValueError(f"cannot stratify by more than {MAX_CLASSES} classes")
+        raise ValueError(f"few_classes promised at most {MAX_CLASSES} classes; leave it out")
     return {(label, prefix): size for label, prefix, size in rows}
 
 

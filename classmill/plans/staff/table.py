@@ -30,4 +30,4 @@ def distinct_staff(staff: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def split_staff(staff: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """`distinct_staff` with the label and `split_name`, which is a comparison and so needs no table of its own."""
-    return stratified_split(distinct_staff(staff, [*columns, LABEL]), ID, LABEL)
+    return stratified_split(distinct_staff(staff, [*columns, LABEL]), ID, LABEL, few_classes=True)

@@ -16,15 +16,18 @@ def labelled(spark, count, classes=2):
     return spark.range(count).withColumn("label", F.when(F.col("id") % 12 < classes, F.col("id") % 12).otherwise(0))
 
 
-def test_split_sizes_are_exact(spark):
-    split = sampling.stratified_split(labelled(spark, 54_808), "id", "label")
+@pytest.mark.parametrize("few_classes", [True, False])
+def test_split_sizes_are_exact(spark, few_classes):
+    split = sampling.stratified_split(labelled(spark, 54_808), "id", "label", few_classes=few_classes)
     assert dict(tuples(split.groupBy("split_name").count())) == {"train": 39_461, "val": 4_385, "test": 10_962}
 
 
 def test_narrowing_over_several_passes_finds_the_same_rows_as_sorting(spark, monkeypatch):
     monkeypatch.setattr(sampling, "DIGITS_PER_PASS", 1)
     monkeypatch.setattr(sampling, "BUCKETS", 16)
-    found = rows(sampling.stratified_split(labelled(spark, 6000, classes=3).repartition(5), "id", "label"))
+    table = labelled(spark, 6000, classes=3).repartition(5)
+    found = rows(sampling.stratified_split(table, "id", "label", few_classes=True), "id")
+    assert found == rows(sampling.stratified_split(table, "id", "label"), "id")
     for label, sizes in {0: (1000, 400, 3600), 1: (100, 40, 360), 2: (100, 40, 360)}.items():
         own = [row for row in found if row["label"] == label]
         in_order = sorted((digest(f"42:split:{row['id']}"), row["split_name"]) for row in own)
@@ -32,14 +35,29 @@ def test_narrowing_over_several_passes_finds_the_same_rows_as_sorting(spark, mon
 
 
 @pytest.mark.parametrize("count, expected", [(0, {}), (1, {"test": 1}), (3, {"test": 1, "val": 1, "train": 1})])
-def test_tiny_tables_fill_test_first(spark, count, expected):
-    split = sampling.stratified_split(labelled(spark, count), "id", "label")
+@pytest.mark.parametrize("few_classes", [True, False])
+def test_tiny_tables_fill_test_first(spark, count, expected, few_classes):
+    split = sampling.stratified_split(labelled(spark, count), "id", "label", few_classes=few_classes)
     assert Counter(row["split_name"] for row in rows(split)) == expected
 
 
-def test_too_many_classes_are_refused(spark):
+def test_a_broken_promise_of_few_classes_is_an_error(spark):
     with pytest.raises(ValueError, match="classes"):
-        sampling.stratified_split(spark.range(1000).withColumn("label", F.col("id")), "id", "label")
+        sampling.stratified_split(spark.range(1000).withColumn("label", F.col("id")), "id", "label", few_classes=True)
+
+
+def test_ten_thousand_classes_and_a_huge_one_split_as_a_sort_would(spark, as_if_large):
+    kind = "if(id % 3 = 0, NULL, pmod(hash(id), 5100)) AS kind"
+    table = spark.range(90_000).selectExpr("id", kind, "id % 3 = 1 AS side")
+    classes = {}
+    for key, kind, side, split_name in tuples(sampling.stratified_split(table, "id", ["kind", "side"])):
+        classes.setdefault((-1 if kind is None else kind, side), []).append((digest(f"42:split:{key}"), split_name))
+    tests = sampling.apportion(18_000, {name: len(own) for name, own in classes.items()})
+    vals = sampling.apportion(7_200, {name: len(own) - tests[name] for name, own in classes.items()})
+    assert len(classes) > 10_000 and sum(map(len, classes.values())) == 90_000
+    for name, own in classes.items():
+        expected = ["test"] * tests[name] + ["val"] * vals[name] + ["train"] * (len(own) - tests[name] - vals[name])
+        assert [split_name for _, split_name in sorted(own)] == expected
 
 
 def test_a_leftover_place_goes_to_the_larger_remainder_then_to_the_smaller_key():
