@@ -1,7 +1,9 @@
 """Feature transforms that are fitted on train rows and then applied to any rows, streams included.
 
-Each fitting function takes the train rows and returns a step, which is a plain function of a DataFrame:
+Each is a Spark ML estimator with its model, for use in a `FeaturePipeline`, and has a function that fits it alone:
 
+    recipe = FeaturePipeline(stages=[ImputeMean(inputCols=["age"]), StandardScale(inputCols=["age"])])
+    scaled = recipe.fit(train).transform(employees)
     scaled = employees.transform(standard_scale(train, ["age"]))
 
 Null and NaN are missing. Where the train rows have no values, the columns that depend on them are null.
@@ -9,22 +11,29 @@ Null and NaN are missing. Where the train rows have no values, the columns that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.numeric import clip, number, present, varies, zero_if_negligible
-from classmill.operators.quantiles import column_quantiles
+from classmill.operators.pipelines import (
+    FeatureEstimator,
+    FeatureModel,
+    FeaturePipeline,
+    FittedFeatures,
+    Stage,
+    StageWriter,
+    ValueCounts,
+    param,
+)
 from classmill.operators.relational import lookup, nan_to_null
 from classmill.workspace import materialize
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def product_features(df: DataFrame, pairs: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a*b under each name."""
@@ -41,214 +50,306 @@ def square_features(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return product_features(df, {name: (a, a) for name, a in columns.items()})
 
 
-@dataclass(frozen=True)
-class Derive:
-    """Adds products, ratios and squares. It has nothing to learn, so `fit` returns the step itself."""
+class Derive(Stage, Transformer):
+    """Adds products, ratios and squares. It has nothing to learn."""
 
-    products: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    ratios: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    squares: Mapping[str, str] = field(default_factory=dict)
+    products = param("products", "by new column, the two to multiply")
+    ratios = param("ratios", "by new column, the a and b of a/(b+1)")
+    squares = param("squares", "by new column, the one to square")
+    DEFAULTS = {"products": {}, "ratios": {}, "squares": {}}
 
-    @property
     def columns(self) -> list[str]:
-        return [*self.products, *self.ratios, *self.squares]
+        return [*self["products"], *self["ratios"], *self["squares"]]
 
-    def fit(self, train: DataFrame) -> Derive:
-        return self
+    def writes(self) -> set[str]:
+        return set(self.columns())
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        return square_features(ratio_features(product_features(df, self.products), self.ratios), self.squares)
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return square_features(ratio_features(product_features(df, self["products"]), self["ratios"]), self["squares"])
 
 
-@dataclass(frozen=True)
-class Fill:
+class Fill(FeatureModel):
     """Replaces missing values in place."""
 
-    values: Mapping[str, object]
+    values = param("values", "by column, what takes the place of a missing value")
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.values.items()}
+    def _transform(self, df: DataFrame) -> DataFrame:
+        filled = {name: F.coalesce(name, F.lit(value)) for name, value in self["values"].items()}
         return nan_to_null(df).withColumns(filled)
 
 
-@dataclass(frozen=True)
-class Clip:
-    """Adds `<column>_wins`, the value limited to its (low, high) bounds."""
+class ImputeMedian(FeatureEstimator):
+    """Fill with the interpolated median."""
+
+    def counted(self) -> list[Column]:
+        return list(map(present, self["inputCols"]))
+
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Fill:
+        return Fill(values={name: own.quantiles([0.5])[0] for name, own in zip(self["inputCols"], counts)})
+
+
+class ImputeMean(FeatureEstimator):
+    """Fill with the mean."""
+
+    def aggregates(self) -> list[Column]:
+        return [_mean(present(name)) for name in self["inputCols"]]
+
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Fill:
+        return Fill(values=dict(zip(self["inputCols"], figures)))
+
 
-    bounds: Mapping[str, Sequence[float | None]]
+class ImputeMode(FeatureEstimator):
+    """Fill a category with its commonest value, the smallest on ties."""
 
-    def __call__(self, df: DataFrame) -> DataFrame:
+    def counted(self) -> list[Column]:
+        return list(map(F.col, self["inputCols"]))
+
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Fill:
+        return Fill(values={name: own.commonest for name, own in zip(self["inputCols"], counts)})
+
+
+class Clip(FeatureModel):
+    """Adds `<column>_wins`, the value limited to its bounds."""
+
+    bounds = param("bounds", "by column, the least and the greatest value")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
             {
                 f"{name}_wins": number(None) if low is None else clip(present(name), low, high)
-                for name, (low, high) in self.bounds.items()
+                for name, (low, high) in self["bounds"].items()
             }
         )
 
 
-@dataclass(frozen=True)
-class Scale:
-    """Adds `<column>_ss`, the value standardised by its (mean, deviation)."""
+class Winsorize(FeatureEstimator):
+    """Clip to two quantiles."""
+
+    levels = param("levels", "the low and the high quantile")
+    DEFAULTS, SUFFIX = {"levels": [0.01, 0.99]}, "_wins"
+
+    def counted(self) -> list[Column]:
+        return list(map(present, self["inputCols"]))
+
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Clip:
+        return Clip(bounds={name: own.quantiles(self["levels"]) for name, own in zip(self["inputCols"], counts)})
+
 
-    moments: Mapping[str, Sequence[float | None]]
+class Scale(FeatureModel):
+    """Adds `<column>_ss`, the standardised value."""
 
-    def __call__(self, df: DataFrame) -> DataFrame:
+    moments = param("moments", "by column, the mean and the deviation")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
             {
                 f"{name}_ss": zero_if_negligible((present(name) - number(mean)) / deviation)
-                for name, (mean, deviation) in self.moments.items()
+                for name, (mean, deviation) in self["moments"].items()
             }
         )
 
 
-@dataclass(frozen=True)
-class Encode:
-    """Adds `<column>_te` from a table of `rates`, which may be as large as the column has values."""
+class StandardScale(FeatureEstimator):
+    """Standardise by the mean and the population deviation, which counts as 1 for a constant."""
+
+    SUFFIX = "_ss"
+
+    def aggregates(self) -> list[Column]:
+        values = map(present, self["inputCols"])
+        return [figure for value in values for figure in (_mean(value), F.when(varies(value), F.stddev_pop(value)))]
+
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Scale:
+        moments = zip(self["inputCols"], figures[::2], figures[1::2])
+        return Scale(moments={name: [mean, deviation or 1.0] for name, mean, deviation in moments})
+
+
+class Encode(FeatureModel):
+    """Adds `<column>_te` from a table of `rates` for each column, which may be as large as that has values."""
+
+    inputCols = param("inputCols", "the columns to encode")
+    overall = param("overall", "the rate of a null or unseen value")
+
+    def __init__(self, rates: Sequence[DataFrame] = (), **values):
+        super().__init__(**values)
+        self.rates = rates
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for name, rates in zip(self["inputCols"], self.rates, strict=True):
+            df = lookup(df, name, rates, self["overall"])
+        return df
+
+    def write(self) -> StageWriter:
+        return _EncodeWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _EncodeReader(cls)
+
+
+class _EncodeWriter(StageWriter):
+    def saveImpl(self, path: str) -> None:
+        for place, rates in enumerate(self.instance.rates):
+            rates.write.parquet(f"{path}/rates_{place}")
+        super().saveImpl(path)
+
+
+class _EncodeReader(DefaultParamsReader):
+    def load(self, path: str) -> Encode:
+        step = super().load(path)
+        step.rates = [self.sparkSession.read.parquet(f"{path}/rates_{at}") for at in range(len(step["inputCols"]))]
+        return step
+
+
+class TargetEncode(FeatureEstimator):
+    """Encode each value by its unsmoothed mean label. Null and unseen values get the overall mean."""
+
+    labelCol = param("labelCol", "the column to average")
+    SUFFIX = "_te"
+
+    def reads(self) -> set[str]:
+        return {*self["inputCols"], self["labelCol"]}
 
-    column: str
-    overall: float | None
-    rates: DataFrame
+    def aggregates(self) -> list[Column]:
+        return [F.avg(self["labelCol"]).alias("rate")]
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        return lookup(df, self.column, self.rates, self.overall)
+    def counted(self) -> list[Column]:
+        return list(map(F.col, self["inputCols"]))
 
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Encode:
+        """Each column gets its own table, so one with many values does not keep the others from being broadcast."""
+        named = zip(self["inputCols"], counts)
+        rates = [materialize(own.table.select("value", "figures.rate").toDF(name, f"{name}_te")) for name, own in named]
+        return Encode(rates, inputCols=self["inputCols"], overall=figures[0])
 
-@dataclass(frozen=True)
-class PowerTransform:
+
+class PowerTransform(FeatureModel):
     """Adds `<column>_box_cox`, the standardised Box-Cox transform of the column's positive values."""
 
-    column: str
-    exponent: float | None = None
-    mean_log: float | None = None
-    mean: float | None = None
-    deviation: float | None = None
+    powers = param("powers", "by column, the exponent, the mean logarithm, and the transform's mean and deviation")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for name, fitted in self["powers"].items():
+            exponent, mean_log, mean, deviation = map(number, fitted)
+            powered = _power(F.log(present(name)) - mean_log, exponent)
+            df = df.withColumn(f"{name}_box_cox", (powered - mean) / deviation)
+        return df
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        powered = _power(F.log(present(self.column)) - number(self.mean_log), number(self.exponent))
-        return df.withColumn(f"{self.column}_box_cox", (powered - number(self.mean)) / number(self.deviation))
+    def exponent(self, column: str) -> float | None:
+        return self["powers"][column][0]
 
 
-@dataclass(frozen=True)
-class Project:
+class BoxCox(FeatureEstimator):
+    """Remove skew with the maximum-likelihood Box-Cox exponent among the multiples of 0.001 in -5..5.
+
+    Once the values are divided by their geometric mean, the likeliest exponent is the one that leaves the
+    least variance. The likelihood is concave in the exponent (Kouider and Chen 1995), so a coarse grid and
+    a fine grid around its winner find the same optimum as the whole grid would.
+    """
+
+    SUFFIX = "_box_cox"
+
+    def counted(self) -> list[Column]:
+        return [F.log(present(name)) for name in self["inputCols"]]
+
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> PowerTransform:
+        powers = [_likeliest_power(own.table) if own.size > 1 else [None] * 4 for own in counts]
+        return PowerTransform(powers=dict(zip(self["inputCols"], powers)))
+
+
+class Project(FeatureModel):
     """Adds one coordinate per named axis: the dot product with the centred features."""
 
-    means: Mapping[str, float | None]
-    axes: Mapping[str, Sequence[float]]
+    means = param("means", "by column, its mean")
+    axes = param("axes", "by new column, the weight of each centred column")
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        centred = [present(name) - number(mean) for name, mean in self.means.items()]
+    def _transform(self, df: DataFrame) -> DataFrame:
+        centred = [present(name) - number(mean) for name, mean in self["means"].items()]
         return df.withColumns(
-            {name: sum(value * part for value, part in zip(centred, axis)) for name, axis in self.axes.items()}
+            {name: sum(value * part for value, part in zip(centred, axis)) for name, axis in self["axes"].items()}
         )
 
 
-@dataclass(frozen=True)
-class FittedFeatures:
-    """A chain of fitted steps."""
+class PrincipalPlane(FeatureEstimator):
+    """Project on the two principal axes, as `x` and `y`."""
+
+    upwardCol = param("upwardCol", "the input towards whose greater values both axes point")
 
-    steps: Sequence[Step]
+    def writes(self) -> set[str]:
+        return {"x", "y"}
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        return reduce(lambda rows, step: step(rows), self.steps, df)
+    def aggregates(self) -> list[Column]:
+        values = list(map(present, self["inputCols"]))
+        return [*map(F.avg, values), *[F.covar_pop(a, b) for a, b in combinations_with_replacement(values, 2)]]
 
+    def model(self, figures: Sequence, counts: Sequence[ValueCounts]) -> Project:
+        columns = list(self["inputCols"])
+        covariance = np.zeros((len(columns), len(columns)))
+        covariance[np.triu_indices(len(columns))] = [product or 0.0 for product in figures[len(columns) :]]
+        axes = np.linalg.eigh(covariance, UPLO="U").eigenvectors.T[::-1][:2]
+        axes = np.where(axes[:, [columns.index(self["upwardCol"])]] < 0, -axes, axes)
+        return Project(means=dict(zip(columns, figures)), axes=dict(zip("xy", axes.tolist())))
 
-def prepare_features(train: DataFrame, recipe: Sequence[Callable[[DataFrame], Step]]) -> FittedFeatures:
-    """Fit each entry of `recipe` on the train rows as the entries before it have left them."""
-    steps = []
-    for fit in recipe:
-        steps.append(fit(train))
-        train = steps[-1](train)
-    return FittedFeatures(steps)
+
+def prepare_features(train: DataFrame, recipe: Sequence[Stage]) -> FittedFeatures:
+    """Fit each stage of `recipe` on the train rows as the stages before it have left them."""
+    return FeaturePipeline(stages=list(recipe)).fit(train)
 
 
 def impute_median(train: DataFrame, columns: Sequence[str]) -> Fill:
-    """Fill with the interpolated median."""
-    return Fill({name: median for name, (median,) in column_quantiles(train, columns, [0.5]).items()})
+    """Fit `ImputeMedian`."""
+    return ImputeMedian(inputCols=columns).fit(train)
 
 
 def impute_mean(train: DataFrame, columns: Sequence[str]) -> Fill:
-    """Fill with the mean."""
-    return Fill(train.agg(*[_mean(present(name)).alias(name) for name in columns]).first().asDict())
+    """Fit `ImputeMean`."""
+    return ImputeMean(inputCols=columns).fit(train)
 
 
 def impute_mode(train: DataFrame, columns: Sequence[str]) -> Fill:
-    """Fill with the commonest value, the smallest on ties."""
-
-    def mode(name: str) -> object:
-        counts = train.select(F.col(name).alias("value")).dropna().groupBy("value").count()
-        commonest = counts.orderBy(F.desc("count"), "value").first()
-        return commonest.value if commonest else None
-
-    return Fill({name: mode(name) for name in columns})
+    """Fit `ImputeMode`."""
+    return ImputeMode(inputCols=columns).fit(train)
 
 
 def winsorize(train: DataFrame, columns: Sequence[str], low: float = 0.01, high: float = 0.99) -> Clip:
-    """Clip to the `low` and `high` quantiles."""
-    return Clip(column_quantiles(train, columns, [low, high]))
+    """Fit `Winsorize` for the `low` and `high` quantiles."""
+    return Winsorize(inputCols=columns, levels=[low, high]).fit(train)
 
 
 def standard_scale(train: DataFrame, columns: Sequence[str]) -> Scale:
-    """Standardise by the mean and the population deviation, which counts as 1 for a constant."""
+    """Fit `StandardScale`."""
+    return StandardScale(inputCols=columns).fit(train)
 
-    def moments(value: Column) -> Column:
-        return F.array(_mean(value), F.when(varies(value), F.stddev_pop(value)).otherwise(1.0))
 
-    return Scale(train.agg(*[moments(present(name)).alias(name) for name in columns]).first().asDict())
+def target_encode(train: DataFrame, columns: Sequence[str], label: str) -> Encode:
+    """Fit `TargetEncode`."""
+    return TargetEncode(inputCols=columns, labelCol=label).fit(train)
 
 
-def target_encode(train: DataFrame, columns: Sequence[str], label: str) -> FittedFeatures:
-    """Encode each value by its unsmoothed mean label. Null and unseen values get the overall mean."""
-    grouped = train.groupingSets([[name] for name in columns], *columns)
-    rates = materialize(grouped.agg(F.avg(label).alias("_rate")))
-    overall = train.agg(F.avg(label)).first()[0]
-
-    def rates_of(name: str) -> DataFrame:
-        """A table of its own, so that a column with many values does not keep the others from being broadcast."""
-        own = rates.where(F.col(name).isNotNull()).select(name, F.col("_rate").alias(f"{name}_te"))
-        return materialize(own) if len(columns) > 1 else own
-
-    return FittedFeatures([Encode(name, overall, rates_of(name)) for name in columns])
+def box_cox(train: DataFrame, column: str) -> PowerTransform:
+    """Fit `BoxCox` on one column."""
+    return BoxCox(inputCols=[column]).fit(train)
 
 
-def box_cox(train: DataFrame, column: str) -> PowerTransform:
-    """Remove skew with the maximum-likelihood Box-Cox exponent among the multiples of 0.001 in -5..5.
+def project_2d(train: DataFrame, columns: Sequence[str], upward: str) -> Project:
+    """Fit `PrincipalPlane`, with both axes pointing towards greater `upward`."""
+    return PrincipalPlane(inputCols=columns, upwardCol=upward).fit(train)
 
-    Once the values are divided by their geometric mean, the likeliest exponent is the one that leaves the
-    least variance. The likelihood is concave in the exponent (Kouider and Chen 1995), so a coarse grid and
-    a fine grid around its winner find the same optimum as the whole grid would.
-    """
-    count, log = F.col("count"), F.col("log")
-    logs = train.select(F.log(present(column)).alias("log")).dropna()
-    counts = materialize(logs.groupBy("log").count())
-    mean_log, is_varied = counts.agg(F.sum(log * count) / F.sum(count), varies(log)).first()
-    if not is_varied:
-        return PowerTransform(column)
 
+def _likeliest_power(logs: DataFrame) -> list[float]:
+    count, log = F.col("count"), F.col("value")
+    (mean_log,) = logs.agg(F.sum(log * count) / F.sum(count)).first()
     powered = _power(log - mean_log, F.col("thousandths") / 1000)
     mean = F.sum(count * powered) / F.sum(count)
     variance = F.sum(count * powered * powered) / F.sum(count) - mean * mean
 
     def best_of(first: int, last: int, step: int):
         grid = F.sequence(F.lit(max(first, -5000)), F.lit(min(last, 5000)), F.lit(step))
-        tried = counts.withColumn("thousandths", F.explode(grid)).groupBy("thousandths")
+        tried = logs.withColumn("thousandths", F.explode(grid)).groupBy("thousandths")
         return tried.agg(mean.alias("mean"), variance.alias("variance")).orderBy("variance", "thousandths").first()
 
     rough = best_of(-5000, 5000, 100).thousandths
     best = best_of(rough - 100, rough + 100, 1)
-    return PowerTransform(column, best.thousandths / 1000, mean_log, best.mean, best.variance**0.5)
-
-
-def project_2d(train: DataFrame, columns: Sequence[str], upward: str) -> Project:
-    """Project on the two principal axes, as `x` and `y`. Both axes point towards greater `upward`."""
-    pairs = list(combinations_with_replacement(map(present, columns), 2))
-    means, products = train.agg(
-        F.array([F.avg(present(name)) for name in columns]), F.array([F.covar_pop(a, b) for a, b in pairs])
-    ).first()
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[np.triu_indices(len(columns))] = [product or 0.0 for product in products]
-    axes = np.linalg.eigh(covariance, UPLO="U").eigenvectors.T[::-1][:2]
-    axes = np.where(axes[:, [list(columns).index(upward)]] < 0, -axes, axes)
-    return Project(dict(zip(columns, means)), dict(zip("xy", axes.tolist())))
+    return [best.thousandths / 1000, mean_log, best.mean, best.variance**0.5]
 
 
 def _mean(value: Column) -> Column:

@@ -23,7 +23,19 @@ def quantiles(df: DataFrame, column: str, by: Sequence[str], levels: Mapping[str
     Equal values are counted first and the counts are ranked across tasks, so no group has to fit in one.
     """
     values = df.select(*by, present(column).alias("value")).where(F.col("value").isNotNull())
-    ranked = running_totals(values.groupBy(*by, "value").count(), by, ["value"], {"count": F.col("count")})
+    return _from_counts(values.groupBy(*by, "value").count(), by, levels)
+
+
+def counted_quantiles(counts: DataFrame, size: int, levels: Sequence[float]) -> list[float]:
+    """Exact quantiles from the `size` rows, one at least, of a table of each `value` and its `count`."""
+    if size <= MAX_VALUES_IN_ONE_TASK:
+        return counts.coalesce(1).agg(F.percentile("value", list(levels), F.col("count"))).first()[0]
+    named = {f"level_{place}": level for place, level in enumerate(levels)}
+    return list(_from_counts(counts.select("value", "count"), [], named).first()[1:])
+
+
+def _from_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    ranked = running_totals(counts, by, ["value"], {"count": F.col("count")})
 
     def value_at(place: Column) -> Column:
         return F.min(F.when(F.col("count_through") > place, F.col("value")))

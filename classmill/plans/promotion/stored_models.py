@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import apply_threshold
-from classmill.operators.features import FittedFeatures
+from classmill.operators.pipelines import FittedFeatures
 from classmill.operators.sampling import in_split
 from classmill.operators.scoring import Model, evaluate, score_with_each
 from classmill.plans.staff.features import RAW_INPUTS

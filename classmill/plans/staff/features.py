@@ -6,9 +6,8 @@ all splits alike, so nothing about the held-out employees leaks into a feature.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +16,23 @@ from classmill.functions.numeric import NEGLIGIBLE, number, sample_skew
 from classmill.operators.association import label_association, select_features
 from classmill.operators.features import (
     Derive,
-    FittedFeatures,
-    Step,
+    ImputeMean,
+    ImputeMedian,
+    ImputeMode,
+    StandardScale,
+    TargetEncode,
+    Winsorize,
     box_cox,
-    impute_mean,
-    impute_median,
-    impute_mode,
     prepare_features,
     project_2d,
-    standard_scale,
     target_encode,
     winsorize,
 )
+from classmill.operators.pipelines import FittedFeatures, Stage
 from classmill.operators.profiling import summarize
 from classmill.operators.relational import evaluate_once, select_columns
-from classmill.operators.sampling import in_split, sample_n
-from classmill.plans.staff.table import CATEGORIES, ID, LABEL, NUMERIC, read_staff, split_staff
+from classmill.operators.sampling import in_split, sample_n, stratified_split
+from classmill.plans.staff.table import CATEGORIES, ID, LABEL, NUMERIC, distinct_staff, read_staff, split_staff
 from classmill.sources.feature_store import save_features
 from classmill.sources.sinks import write_table
 from classmill.workspace import materialize, output_folder
@@ -40,8 +40,8 @@ from classmill.workspace import materialize, output_folder
 RATING, SCORE, SERVICE, AWARD = "previous_year_rating", "avg_training_score", "length_of_service", "awards_won"
 RAW_INPUTS = [RATING, SCORE, AWARD]
 
-FILL_NUMBERS = [partial(impute_median, columns=[RATING]), partial(impute_mean, columns=[SCORE])]
-FILL_ALL = [*FILL_NUMBERS, partial(impute_mode, columns=["education"])]
+FILL_NUMBERS = [ImputeMedian(inputCols=[RATING]), ImputeMean(inputCols=[SCORE])]
+FILL_ALL = [*FILL_NUMBERS, ImputeMode(inputCols=["education"])]
 INTERACTIONS = Derive(
     products={
         "training_x_rating": (SCORE, RATING),
@@ -57,7 +57,7 @@ INTERACTIONS = Derive(
 class FeatureSet:
     """A recipe over the rating, the training score and the award, and the `columns` that a model takes."""
 
-    recipe: Sequence[Callable[[DataFrame], Step]]
+    recipe: Sequence[Stage]
     columns: Sequence[str]
 
     def prepare(self, staff: DataFrame) -> tuple[DataFrame, FittedFeatures]:
@@ -87,9 +87,9 @@ _OF_SIX = [RATING, SCORE, "training_x_rating", "training_sq", f"{RATING}_wins"]
 SIX_FEATURES = FeatureSet(
     recipe=[
         *FILL_NUMBERS,
-        Derive(products={"training_x_rating": (SCORE, RATING)}, squares={"training_sq": SCORE}).fit,
-        partial(winsorize, columns=[RATING]),
-        partial(standard_scale, columns=_OF_SIX),
+        Derive(products={"training_x_rating": (SCORE, RATING)}, squares={"training_sq": SCORE}),
+        Winsorize(inputCols=[RATING]),
+        StandardScale(inputCols=_OF_SIX),
     ],
     columns=[AWARD, *_scaled(_OF_SIX)],
 )
@@ -98,9 +98,9 @@ _OF_FOUR = [RATING, SCORE, f"{RATING}_wins"]
 FOUR_FEATURES = FeatureSet(
     recipe=[
         *FILL_NUMBERS,
-        partial(winsorize, columns=[RATING]),
-        partial(standard_scale, columns=_OF_FOUR),
-        partial(target_encode, columns=[AWARD], label=LABEL),
+        Winsorize(inputCols=[RATING]),
+        TargetEncode(inputCols=[AWARD], labelCol=LABEL),
+        StandardScale(inputCols=_OF_FOUR),
     ],
     columns=[*_scaled(_OF_FOUR), f"{AWARD}_te"],
 )
@@ -111,6 +111,12 @@ def employee_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_staff(read_staff(spark, data_dir)).withColumnRenamed(LABEL, "label")
 
 
+def employee_split_many_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the employees 72/8/20 so that every department of every region, however small, has its share in each."""
+    classes = ["department", "region"]
+    return stratified_split(distinct_staff(read_staff(spark, data_dir), classes), ID, classes)
+
+
 def employee_train_sample(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
     """Pick `size` train employees at random, the same ones every time, for tools that cannot take them all."""
     staff = read_staff(spark, data_dir)
@@ -136,14 +142,14 @@ def promotion_features_four(spark: SparkSession, data_dir: str, out_dir: str | N
 def employee_impute_and_derive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the rating by its median, the score by its mean and education by its mode; add interactions."""
     employees = split_staff(read_staff(spark, data_dir), ["education", RATING, SCORE, SERVICE, "age"])
-    prepared = _fit_and_apply(employees, [*FILL_ALL, INTERACTIONS.fit])
-    return prepared.select(ID, "split_name", "education", RATING, SCORE, *INTERACTIONS.columns)
+    prepared = _fit_and_apply(employees, [*FILL_ALL, INTERACTIONS])
+    return prepared.select(ID, "split_name", "education", RATING, SCORE, *INTERACTIONS.columns())
 
 
 def employee_clip_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip every numeric column to its 1% and 99% quantiles, then standardise it. Gaps stay gaps."""
     clipped = [f"{name}_wins" for name in NUMERIC]
-    recipe = [partial(winsorize, columns=NUMERIC), partial(standard_scale, columns=clipped)]
+    recipe = [Winsorize(inputCols=NUMERIC), StandardScale(inputCols=clipped)]
     prepared = _fit_and_apply(split_staff(read_staff(spark, data_dir), NUMERIC), recipe)
     return prepared.select(ID, "split_name", *[f"{name}{suffix}" for name in clipped for suffix in ("", "_ss")])
 
@@ -174,15 +180,14 @@ def service_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years of service with their skew removed by a fitted Box-Cox transform, beside its `exponent`."""
     employees = split_staff(read_staff(spark, data_dir), [SERVICE])
     power = box_cox(in_split(employees, "train"), SERVICE)
-    return power(employees).select(
-        ID, "split_name", number(power.exponent).alias("exponent"), F.col(f"{SERVICE}_box_cox").alias("service_box_cox")
-    )
+    exponent = number(power.exponent(SERVICE)).alias("exponent")
+    return power(employees).select(ID, "split_name", exponent, F.col(f"{SERVICE}_box_cox").alias("service_box_cox"))
 
 
 def promotion_association_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the raw and derived attributes by how strongly they go with promotion among train employees."""
-    train = _prepared_train(spark, data_dir, [*FILL_ALL, INTERACTIONS.fit])
-    return label_association(train, [*NUMERIC, *INTERACTIONS.columns, LABEL], CATEGORIES, LABEL)
+    train = _prepared_train(spark, data_dir, [*FILL_ALL, INTERACTIONS])
+    return label_association(train, [*NUMERIC, *INTERACTIONS.columns(), LABEL], CATEGORIES, LABEL)
 
 
 def feature_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -206,10 +211,10 @@ def employee_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(train).select(ID, "label", "x", "y")
 
 
-def _fit_and_apply(employees: DataFrame, recipe: Sequence[Callable[[DataFrame], Step]]) -> DataFrame:
+def _fit_and_apply(employees: DataFrame, recipe: Sequence[Stage]) -> DataFrame:
     return employees.transform(prepare_features(in_split(employees, "train"), recipe))
 
 
-def _prepared_train(spark: SparkSession, data_dir: str, recipe: Sequence[Callable[[DataFrame], Step]]) -> DataFrame:
+def _prepared_train(spark: SparkSession, data_dir: str, recipe: Sequence[Stage]) -> DataFrame:
     train = in_split(split_staff(read_staff(spark, data_dir), [*NUMERIC, *CATEGORIES]), "train")
     return train.transform(prepare_features(train, recipe))

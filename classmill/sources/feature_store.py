@@ -1,31 +1,19 @@
-"""Saving fitted feature values, so that new rows can be prepared exactly as the train rows were.
+"""Saving fitted feature pipelines, so that new rows can be prepared exactly as the train rows were.
 
-`<path>/steps` lists the steps with their values as JSON. A target encoding keeps its rates in a table of
-its own, `<path>/rates_<position>`, because a column can have any number of values.
+Every save is a new numbered folder under its path, which `PipelineModel.load` can read. Loading takes the newest whole
+one, so a save that fails harms nothing, and a running stream keeps the version that it started with.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from classmill.operators.features import (
-    Clip,
-    Derive,
-    Encode,
-    Fill,
-    FittedFeatures,
-    PowerTransform,
-    Project,
-    Scale,
-    Step,
-)
-from classmill.sources.sinks import folder_for, write_table
-from classmill.sources.tables import small_table
+from classmill.operators.pipelines import FittedFeatures
+from classmill.sources.sinks import folder_for
+from classmill.workspace import exists, names_in, write_file
 
-STEP_TYPES = {step.__name__: step for step in (Clip, Derive, Encode, Fill, PowerTransform, Project, Scale)}
+WHOLE = "_SUCCESS"
 
 
 def features_of(out_dir: str, model_name: str) -> str:
@@ -33,32 +21,25 @@ def features_of(out_dir: str, model_name: str) -> str:
     return f"{out_dir}/model_features/{folder_for(model_name)}"
 
 
-def save_features(spark: SparkSession, fitted: FittedFeatures, path: str) -> None:
-    """Write fitted steps to `path`, replacing those saved there before."""
-    rows = []
-    for position, step in enumerate(_flattened(fitted)):
-        values = dict(vars(step))
-        if isinstance(step, Encode):
-            write_table(values.pop("rates"), f"{path}/rates_{position}")
-        rows.append({"position": position, "step": type(step).__name__, "fitted_values": json.dumps(values)})
-    steps = small_table(spark, rows, "position int, step string, fitted_values string")
-    write_table(steps.coalesce(1), f"{path}/steps")
+def save_features(spark: SparkSession, fitted: PipelineModel, path: str) -> None:
+    """Write a fitted pipeline to `path`, where it takes the place of those saved before."""
+    folder = f"{path}/{max(_versions(spark, path), default=0) + 1}"
+    fitted.write().session(spark).save(folder)
+    write_file(spark, f"{folder}/{WHOLE}")
+
+
+def newest_features(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest pipeline that was saved whole to `path`, if any."""
+    folders = [f"{path}/{version}" for version in sorted(_versions(spark, path), reverse=True)]
+    return next((folder for folder in folders if exists(spark, f"{folder}/{WHOLE}")), None)
 
 
 def load_features(spark: SparkSession, path: str) -> FittedFeatures:
-    """The steps that `save_features` wrote, ready to apply to a table or stream."""
-    steps = []
-    for position, step, fitted_values in sorted(spark.read.parquet(f"{path}/steps").collect()):
-        values = json.loads(fitted_values)
-        if STEP_TYPES[step] is Encode:
-            values["rates"] = spark.read.parquet(f"{path}/rates_{position}")
-        steps.append(STEP_TYPES[step](**values))
-    return FittedFeatures(steps)
+    """The pipeline that `save_features` wrote last, ready to apply to a table or stream."""
+    if not (folder := newest_features(spark, path)):
+        raise LookupError(f"no fitted features were saved to {path}")
+    return FittedFeatures(PipelineModel.read().session(spark).load(folder).stages)
 
 
-def _flattened(step: Step) -> Iterator[Step]:
-    if isinstance(step, FittedFeatures):
-        for inner in step.steps:
-            yield from _flattened(inner)
-    else:
-        yield step
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(name) for name in names_in(spark, str(path)) if name.isdigit()]

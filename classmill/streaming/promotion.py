@@ -1,4 +1,4 @@
-"""Streaming jobs around the promotion models: scoring new exports, and watching runs as they log."""
+"""Streaming jobs around the promotion models: preparing and scoring new exports, and watching runs as they log."""
 
 from __future__ import annotations
 
@@ -7,19 +7,62 @@ from pyspark.sql import functions as F
 
 from classmill.functions.decisions import apply_threshold, binary_cross_entropy, confusion_counts, confusion_measures
 from classmill.operators.binary_metrics import COUNTS
-from classmill.operators.features import FittedFeatures
+from classmill.operators.features import prepare_features
+from classmill.operators.pipelines import FittedFeatures
 from classmill.operators.relational import drop_missing
+from classmill.operators.sampling import in_split
 from classmill.operators.scoring import predict_score, share_model
 from classmill.plans.staff.exports import check_staff_lines
-from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff
+from classmill.plans.staff.features import FOUR_FEATURES, RAW_INPUTS, SIX_FEATURES
+from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff, split_staff
 from classmill.sources.csv_exports import stream_exports
-from classmill.sources.feature_store import features_of, load_features
+from classmill.sources.feature_store import features_of, load_features, newest_features, save_features
 from classmill.sources.model_store import open_model
-from classmill.sources.tables import read_if_written, stream_table
+from classmill.sources.tables import SCHEMAS, read_if_written, small_table, stream_table
 from classmill.streaming.runner import FILES_PER_BATCH, run_stream
 from classmill.streaming.sinks import append_batch, quarantine_batch, read_upserted, replacing, upsert
 from classmill.workspace import cached, output_folder
 
+RECIPES = {"six": SIX_FEATURES, "four": FOUR_FEATURES}
+
+
+def stream_apply_saved_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Give the valid lines of CSV exports, as they arrive, the features of both recipes.
+
+    The first run fits the recipes on the train employees and saves them as `recipes/six` and `recipes/four`. The
+    stream only ever applies what it loads from there, so later runs need no staff table. Appends each file's lines
+    once to `features`, and its rejected lines to `quarantine`.
+    """
+    out_dir = output_folder(spark, out_dir, "stream_apply_saved_features")
+    if unsaved := [name for name in RECIPES if not newest_features(spark, f"{out_dir}/recipes/{name}")]:
+        train = in_split(split_staff(read_staff(spark, data_dir), RAW_INPUTS), "train")
+        for name in unsaved:
+            save_features(spark, prepare_features(train, RECIPES[name].recipe), f"{out_dir}/recipes/{name}")
+    fitted = {name: load_features(spark, f"{out_dir}/recipes/{name}") for name in RECIPES}
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        """Each recipe starts from the line's own values, and adds the columns that are not there yet."""
+        rows = lines.select("path", ID, F.struct(RAW_INPUTS).alias("raw"))
+        for name, recipe in fitted.items():
+            raw = rows.select(F.struct("*").alias("done"), "raw.*")
+            rows = recipe(raw).select("done.*", *[new for new in RECIPES[name].columns if new not in rows.columns])
+        return rows.drop("raw")
+
+    def write(files: DataFrame, batch_id: int) -> None:
+        with cached(check_staff_lines(files)) as lines:
+            valid = quarantine_batch(lines, out_dir, ["path", "line"], batch_id)
+            append_batch(prepare(valid), f"{out_dir}/features", batch_id)
+
+    run_stream(_arriving_exports(spark, data_dir, files_dir), write, out_dir, every)
+    schema = prepare(small_table(spark, [], f"path string, {SCHEMAS['employees']}")).schema
+    return read_if_written(spark, f"{out_dir}/features", schema)
+
 
 def stream_score_employee_files(
     spark: SparkSession,
@@ -46,11 +89,7 @@ def stream_score_employee_files(
             scores = predict_score(valid.select("path", ID, stored.input_vector().alias("features")), network)
             append_batch(scores.withColumn("predicted", apply_threshold(F.col("score"))), f"{out_dir}/scores", batch_id)
 
-    if files_dir:
-        arriving = stream_exports(spark, files_dir, FILES_PER_BATCH)
-    else:
-        arriving = stream_table(spark, data_dir, "employee_files", FILES_PER_BATCH)
-    run_stream(arriving, write, out_dir, every)
+    run_stream(_arriving_exports(spark, data_dir, files_dir), write, out_dir, every)
     return read_if_written(spark, f"{out_dir}/scores", "path string, employee_id bigint, score double, predicted int")
 
 
@@ -80,3 +119,9 @@ def stream_running_metrics(
 
     run_stream(metrics, write, out_dir, every, "update")
     return read_upserted(spark, f"{out_dir}/metrics", metrics.schema, replacing("run_id"))
+
+
+def _arriving_exports(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
+    if files_dir:
+        return stream_exports(spark, files_dir, FILES_PER_BATCH)
+    return stream_table(spark, data_dir, "employee_files", FILES_PER_BATCH)
