@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.operators.clustering import k_means
 from classmill.operators.features import standard_scale
 from classmill.operators.neighbours import approximate_neighbours, nearest_neighbours
+from classmill.operators.ordering import with_position
 from classmill.operators.rebalancing import class_counts, cluster_centroids, edited_neighbours, smote, smote_enn
 from classmill.operators.relational import drop_missing
 from classmill.operators.sampling import in_split
 from classmill.plans.staff.features import FOUR_FEATURES, SIX_FEATURES, FeatureSet
 from classmill.plans.staff.table import ID, NUMERIC, distinct_staff, read_staff
 from classmill.sources.sinks import write_table
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_table, small_table
 from classmill.workspace import output_folder
 
 EMBEDDING_SIZE = 64
@@ -24,11 +26,23 @@ def employee_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 
     Employees who lack a number are left out. Ties go to the smaller id.
     """
-    complete = drop_missing(distinct_staff(read_staff(spark, data_dir), NUMERIC), NUMERIC)
-    moments = standard_scale(complete, NUMERIC).moments
-    vector = F.array([F.col(name) / deviation for name, (_, deviation) in moments.items()])
-    found = nearest_neighbours(complete.select(ID, vector.alias("features")), [ID], 5)
-    return _one_row_per_neighbour(found, ID)
+    return _one_row_per_neighbour(nearest_neighbours(_in_deviations(spark, data_dir)[0], [ID], 5), ID)
+
+
+def employee_prototypes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, employees_each: int = 100
+) -> DataFrame:
+    """Condense the staff by k-means into one typical employee per `employees_each`, with the `members` behind it.
+
+    Likeness is as in `employee_nearest_neighbours`, and the five numbers are the members' means. Writes `losses`, the
+    summed squared distance as each round over all employees began.
+    """
+    employees, deviations = _in_deviations(spark, data_dir)
+    centres, _, losses = k_means(employees, len(NUMERIC), -(-employees.count() // employees_each))
+    rounds = small_table(spark, [{"round": n, "loss": loss} for n, loss in enumerate(losses)], "round int, loss double")
+    write_table(rounds.coalesce(1), f"{output_folder(spark, out_dir, 'employee_prototypes')}/losses")
+    means = [(F.col("features")[axis] * deviations[name]).alias(name) for axis, name in enumerate(NUMERIC)]
+    return with_position(centres, ["features"]).select(F.col("position").alias("prototype"), "members", *means)
 
 
 def embedding_nearest_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +88,14 @@ def promotion_cluster_centroids(spark: SparkSession, data_dir: str, out_dir: str
     return balanced
 
 
+def _in_deviations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, float]]:
+    """The employees who have all five numbers, with those as `features` in units of their deviations; and these."""
+    complete = drop_missing(distinct_staff(read_staff(spark, data_dir), NUMERIC), NUMERIC)
+    deviations = {name: deviation for name, (_, deviation) in standard_scale(complete, NUMERIC)["moments"].items()}
+    vector = F.array([F.col(name) / deviations[name] for name in NUMERIC])
+    return complete.select(ID, vector.alias("features")), deviations
+
+
 def _train_examples(spark: SparkSession, data_dir: str, feature_set: FeatureSet) -> DataFrame:
     features, _ = feature_set.prepare(read_staff(spark, data_dir))
     return in_split(feature_set.examples(features), "train").drop("split_name")

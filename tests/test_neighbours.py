@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from classmill.operators import neighbour_graph
 from classmill.operators.cells import split_into_cells
-from classmill.operators.neighbours import approximate_neighbours, nearest_neighbours
-from classmill.plans.pictures.flowers import flower_nearest_train_pictures
+from classmill.operators.neighbours import CellSearch, approximate_neighbours, nearest_neighbours
+from classmill.plans.pictures.flowers import flower_label_check, flower_nearest_train_pictures
 from classmill.plans.staff.rebalancing import embedding_nearest_neighbours_approx
 from tests import brute_force
 from tests.support import NAN, add_file, frame, input_rows, rows
@@ -51,6 +53,14 @@ def test_with_fewer_than_k_others_all_are_neighbours(spark, search, count):
     assert_exact(search(points_frame(spark, points), ["id"], 5), points, 5)
 
 
+def test_an_exact_join_of_two_tables_equals_brute_force(spark, awkward_points):
+    queries = np.vstack([np.random.default_rng(5).normal(0, 9, (200, 3)), awkward_points[:50], [[0, 1e6, -1e6]]])
+    among = points_frame(spark, awkward_points)
+    found = rows(nearest_neighbours(points_frame(spark, queries), ["id"], 3, capacity=100, among=among), "id")
+    for row, distances in zip(found, ((queries[:, None] - awkward_points) ** 2).sum(axis=2).round(6), strict=True):
+        assert [other["id"] for other in row["neighbours"]] == distances.argsort(kind="stable")[:3].tolist()
+
+
 def test_cells_hold_every_point_once_and_respect_their_capacity(spark):
     points = np.random.default_rng(2).lognormal(0, 2, (2000, 2))
     placed = rows(split_into_cells(points_frame(spark, points), 2, capacity=300).points, "id")
@@ -78,7 +88,7 @@ def test_approximate_search_skips_damaged_embeddings_and_finds_most_true_neighbo
         listed.setdefault(row["vec_id"], []).append((row["distance"], row["neighbour_id"]))
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in intact}
     assert listed.keys() == vectors.keys()
-    assert share_of_true_neighbours(listed, vectors) >= 0.85
+    assert share_of_true_neighbours(listed, vectors) >= 0.9
 
 
 def test_approximate_search_of_clusters_in_blocks_and_shifts(spark):
@@ -97,6 +107,68 @@ def test_by_default_nine_in_ten_true_neighbours_of_shapeless_vectors_are_found(s
     assert share_of_true_neighbours(listed, dict(enumerate(points))) >= 0.9
 
 
+def recall_of(found, points):
+    """The share of true neighbours, after checking that every row has five different others at their true distances."""
+    norms, hits = (points**2).sum(axis=1), 0
+    for row in rows(found.drop("features")):
+        distances = norms + norms[row["id"]] - 2 * points @ points[row["id"]]
+        reported, others = map(list, zip(*[other.values() for other in row["neighbours"]]))
+        assert len(set(others) - {row["id"]}) == 5 and np.allclose(reported, distances[others])
+        hits += (distances[others] <= np.partition(distances, 5)[5] + 1e-9).sum()
+    return hits / (5 * len(points))
+
+
+def curved_points(count):
+    """Wide vectors that, like most embeddings, have few degrees of freedom."""
+    rng = np.random.default_rng(6)
+    return np.tanh((rng.normal(0, 0.3, (48, 10)) @ rng.normal(size=(10, count))).T)
+
+
+def test_recall_holds_beyond_the_calibration_and_merged_matches_grow_with_the_rows(spark, monkeypatch):
+    best, merged = CellSearch._best, []
+
+    def counted(search, partial, visitor):
+        merged[-1] += partial.agg(F.sum(F.size("nearest"))).first()[0] if visitor == "vector" else 0
+        return best(search, partial, visitor)
+
+    monkeypatch.setattr(CellSearch, "_best", counted)
+    for count in (1500, 6000):
+        merged.append(0)
+        points = np.random.default_rng(count).normal(size=(count, 48))
+        found = approximate_neighbours(points_frame(spark, points), ["id"], 5, capacity=400, calibration_rows=300)
+        assert recall_of(found, points) >= 0.9
+    assert merged[1] <= 1.5 * 4 * merged[0]
+
+
+def test_the_neighbour_graph_reaches_its_recall_with_work_in_proportion_to_the_rows(spark):
+    work = []
+    for count in (2000, 8000):
+        points = curved_points(count)
+        found, rounds = neighbour_graph.graph_neighbours(points_frame(spark, points), ["id"], 5, calibration_rows=200)
+        assert rounds[0].recall < 0.9 <= recall_of(found, points)
+        work.append(sum(one.members for one in rounds) / count)
+    assert work[1] <= 2 * work[0]
+
+
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_the_neighbour_graph_of_a_few_vectors_and_their_copies_is_exact(spark, count):
+    points = np.repeat(2.0 ** np.arange(2 * count).reshape(-1, 2), [40, 1, 2][:count], axis=0)
+    table = points_frame(spark, points).union(frame(spark, [(-1, [NAN, 0.0]), (-2, None)], SCHEMA))
+    found, _ = neighbour_graph.graph_neighbours(table, ["id"], 5)
+    assert_exact(found.where("id >= 0 or size(neighbours) > 0"), points, 5)
+
+
+def test_label_check_agrees_with_the_exact_neighbours_of_most_pictures(spark, data_dir, tmp_path):
+    found = rows(flower_label_check(spark, data_dir, tmp_path), "path", "record_index")
+    embedded = rows(spark.read.parquet(f"{tmp_path}/embeddings/usable=true"), "path", "record_index")
+    agreed = 0
+    for row, nearest in zip(found, brute_force.neighbours([row["embedding"] for row in embedded], 5), strict=True):
+        labels = [embedded[other]["label"] for _, other in nearest]
+        suggested = next((label for label in labels if labels.count(label) >= 3 and row["label"] not in labels), None)
+        agreed += (row["agreeing"], row["suggested"]) == (labels.count(row["label"]), suggested)
+    assert agreed >= 0.85 * len(found) and any(row["suggested"] is not None for row in found)
+
+
 def test_a_join_of_two_tables_may_match_equal_keys_and_gives_all_if_there_are_few(spark):
     left, right = points_frame(spark, [[0, 0], [9, 9]]), points_frame(spark, [[0, 1], [5, 5], [5, 5]])
     found = rows(approximate_neighbours(left, ["id"], 5, among=right), "id")
