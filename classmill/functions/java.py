@@ -2,7 +2,7 @@
 
 Spark's image source decodes files only. Staging every picture as a file of its own would swamp any file
 system, so a short Java UDF hands the bytes of a column to the same decoder; others reach the JVM's
-hardware CRC-32C and Hadoop's folder listings. Their sources lie beside this module and are compiled on first
+hardware CRC-32C and Hadoop's file systems. Their sources lie beside this module and are compiled on first
 use, so there is nothing to build or install.
 """
 
@@ -35,11 +35,16 @@ def decode_picture(
 
 
 def list_folder(spark: SparkSession, folder: Column | str, glob: str) -> Column:
-    """The `location` of each subfolder (`is_folder`) and each empty file that matches `glob`, unless hidden."""
-    function = _register(spark, "ListFolder", "array<struct<location: string, is_folder: boolean>>")
+    """The `location` of each subfolder, and also the `size` of each file that matches `glob`, unless hidden."""
+    function = _register(spark, "ListFolder", "array<struct<location: string, size: bigint>>")
     return F.call_udf(function, folder, F.lit(glob))
 
 
+def read_bytes(spark: SparkSession, location: Column | str, start: Column | str, stop: Column | str) -> Column:
+    """The bytes between two offsets of a file. More than one value can hold fail the job, under the file's name."""
+    return F.call_udf(_register(spark, "ReadBytes", "binary"), location, start, stop)
+
+
 def _register(spark: SparkSession, class_name: str, return_type: str) -> str:
     source = files(__package__).joinpath(f"{class_name}.java").read_text(encoding="utf-8")
     function, name = ship_java_class(spark, f"classmill.{class_name}", source), f"classmill_{class_name.lower()}"

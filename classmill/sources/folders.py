@@ -1,4 +1,8 @@
-"""Folder trees of binary files, read into the same (`path`, `content`) rows that the file tables hold."""
+"""Folder trees of binary files, read into the same (`path`, `content`) rows that the file tables hold.
+
+The executors list the tree once, a level at a time, into a *manifest* table, and read the files from that in groups
+of about equal size. The application never holds a list of the files, so there may be any number.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +12,59 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.java import list_folder
-from classmill.sources.tables import small_table
+from classmill.functions.java import list_folder, read_bytes
+from classmill.functions.numeric import whole_quotient
+from classmill.operators.ordering import running_totals
+from classmill.operators.relational import evaluate_once
 from classmill.tasks import task_count
-from classmill.workspace import exists, materialize, qualified
+from classmill.workspace import exists, materialize_measured, qualified
 
 SCHEME_AND_HOST = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+GROUP_BYTES = 128 << 20
+# Opening a file takes about as long as reading so many bytes.
+OPENING_BYTES = 64 << 10
 
 
-def read_files(spark: SparkSession, root: str, glob: str = "*", folders: Sequence[str] = ()) -> DataFrame:
-    """Every file whose name matches `glob`, with its path relative to `root`. With `folders`, only those are listed."""
+def list_files(spark: SparkSession, root: str, glob: str = "*", folders: Sequence[str] = ()) -> DataFrame:
+    """The manifest: the `path` relative to `root`, the `location` and the `size` of every file that matches `glob`.
+
+    With `folders`, only those are listed. Names that begin with a dot or an underscore are hidden.
+    """
     root = qualified(spark, str(root)).rstrip("/")
-    tops = [f"{root}/{name}" for name in folders if exists(spark, f"{root}/{name}")]
-    if folders and not tops and exists(spark, root):
-        return small_table(spark, [], "path string, content binary")
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(tops or [root])
+    if not exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
+    tops = [f"{root}/{name}" for name in folders if exists(spark, f"{root}/{name}")] if folders else [root]
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(tops).cast("array<string>")).alias("location"))
+    is_folder, levels = F.col("size").isNull(), []
+    while True:
+        entries = listed.select(F.inline(list_folder(spark, "location", glob)))
+        level, subfolders = materialize_measured(entries, F.count_if(is_folder))
+        levels.append(level)
+        if not subfolders:
+            break
+        listed = level.where(is_folder).repartition(min(subfolders, task_count(level)))
+    return reduce(DataFrame.union, levels).where(~is_folder).select(relative_path("location", root), "location", "size")
 
-    def relative(path: str) -> Column:
-        inside, outside = (F.regexp_replace(name, SCHEME_AND_HOST, "") for name in (F.col(path), F.lit(root)))
-        return F.substr(inside, F.length(outside) + 2).alias("path")
 
-    # Spark gives an empty file no row, and an empty file is a finding.
-    empty = _empty_files(spark, tops or [root], glob).select(relative("location"), F.lit(b""))
-    return scan.select(relative("path"), "content").union(empty)
+def read_manifest(manifest: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """The `path` and `content` of the files of a manifest, empty ones too. A task reads up to `group_bytes`."""
+    cost = F.col("size") + OPENING_BYTES
+    total = manifest.agg(F.sum(cost)).first()[0] or 0
+    groups = max(manifest.sparkSession.sparkContext.defaultParallelism, total // group_bytes + 1)
+    ends = running_totals(manifest, [], ["path"], {"cost": cost})
+    dealt = ends.repartitionById(groups, whole_quotient(F.col("cost_through") - cost, total // groups + 1).cast("int"))
+    content = read_bytes(manifest.sparkSession, "location", F.lit(0), "size")
+    return evaluate_once(dealt, {"content": content}).select("path", "content")
+
+
+def read_files(spark: SparkSession, root: str, glob: str = "*", folders: Sequence[str] = ()) -> DataFrame:
+    """`read_manifest` of `list_files`."""
+    return read_manifest(list_files(spark, root, glob, folders))
 
 
 def scan_image_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The files of a `<split>/<class>/<name>` tree, with `split_name` and `class_folder`."""
-    files = read_files(spark, root).where(F.size(F.split("path", "/")) == 3)
+    """The files of a `<split>/<class>/<name>` tree, with `split_name` and `class_folder`. Others are not opened."""
+    files = read_manifest(list_files(spark, root).where(F.size(F.split("path", "/")) == 3))
     return files.withColumns({"split_name": folder_at(1), "class_folder": folder_at(2)})
 
 
@@ -44,13 +73,7 @@ def folder_at(depth: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(depth))
 
 
-def _empty_files(spark: SparkSession, tops: Sequence[str], glob: str) -> DataFrame:
-    """The `location` of every empty file. The executors list the folders, one level of the tree at a time."""
-    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tops))).alias("location"))
-    count, levels = len(tops), []
-    while count:
-        dealt = folders.repartition(min(count, task_count(folders))) if levels else folders
-        levels.append(materialize(dealt.select(F.inline(list_folder(spark, "location", glob)))))
-        folders = levels[-1].where("is_folder")
-        count = folders.count()
-    return reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+def relative_path(location: str, root: str) -> Column:
+    """`path`: what follows the qualified folder `root` in the column `location`."""
+    inside, outside = (F.regexp_replace(name, SCHEME_AND_HOST, "") for name in (F.col(location), F.lit(root)))
+    return F.substr(inside, F.length(outside) + 2).alias("path")

@@ -1,67 +1,77 @@
 """TFRecord shards and the `Example` messages in them. Damage is reported in columns and never fails a job.
 
-A record is a length (8 bytes), the length's checksum (4), the payload and the payload's checksum (4).
+Shards are the (`path`, `content`) rows of a table, or `ShardFiles` on disk, which may be of any size.
 """
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache, lru_cache, partial
+import io
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from classmill.functions.java import crc32c
-from classmill.sources.folders import read_files
+from classmill.shipping import ship_package
+from classmill.sources.folders import list_files
+from classmill.sources.record_frames import Span, frame_batches, frame_schema, walk
+from classmill.sources.record_source import OPENING_BYTES, PARTITION_BYTES, RecordSource
 from classmill.tasks import Batches, map_batches
+from classmill.workspace import qualified
+
+
+@dataclass(frozen=True)
+class ShardFiles:
+    """Shards on disk: their `sizes` by their paths under the qualified folder `root`."""
+
+    spark: SparkSession
+    root: str
+    sizes: Mapping[str, int]
+    partition_bytes: int = PARTITION_BYTES
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, glob: str = "*.tfrec", folders: Sequence[str] = ()) -> ShardFiles:
+        """All shards under `root`, or under those of its `folders`. Their names and sizes are collected."""
+        sizes = dict(list_files(spark, root, glob, folders).select("path", "size").collect())
+        return cls(spark, qualified(spark, str(root)), sizes)
+
+    def frames(self, fields: Mapping[str, str]) -> DataFrame:
+        """Read them in partitions of about equal size. Shards that exceed one are first searched for places to cut."""
+        total = sum(self.sizes.values()) + OPENING_BYTES * len(self.sizes)
+        limit = min(self.partition_bytes, max(total // self.spark.sparkContext.defaultParallelism, 4 * OPENING_BYTES))
+        ship_package(self.spark)
+        self.spark.dataSource.register(RecordSource)
+
+        def read(**options) -> DataFrame:
+            reader = self.spark.read.format(RecordSource.name()).option("partitionBytes", limit)
+            return reader.options(**{name: json.dumps(value) for name, value in options.items()}).load(self.root)
+
+        cuts: dict[str, list] = {}
+        if large := {path: size for path, size in self.sizes.items() if size > 2 * limit}:
+            for path, *cut in read(files=large, findCuts=True).select("path", "offset", "record_index").collect():
+                cuts.setdefault(path, []).append(cut)
+        return read(files=self.sizes, fields=fields, cuts=cuts)
 
-# The reversed CRC-32C polynomial, and what the format adds to a checksum after rotating it.
-CRC32C_POLYNOMIAL = 0x82F63B78
-CHECKSUM_OFFSET = 0xA282EAD8
-HEADER, FOOTER = struct.Struct("<QI"), struct.Struct("<I")
-
-BYTES_PER_BATCH = 16 << 20
-FRAMES = "path string, record_index bigint, payload binary, crc bigint, ending string"
-
-EXAMPLE_MESSAGES = """
-name: "example.proto" syntax: "proto3"
-message_type { name: "BytesList" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_BYTES } }
-message_type { name: "FloatList" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_FLOAT } }
-message_type { name: "Int64List" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_INT64 } }
-message_type {
-  name: "Feature" oneof_decl { name: "kind" }
-  field { name: "bytes_list" number: 1 type_name: ".BytesList" oneof_index: 0 }
-  field { name: "float_list" number: 2 type_name: ".FloatList" oneof_index: 0 }
-  field { name: "int64_list" number: 3 type_name: ".Int64List" oneof_index: 0 }
-}
-message_type {
-  name: "Entry"
-  field { name: "name" number: 1 type: TYPE_BYTES }
-  field { name: "feature" number: 2 type_name: ".Feature" }
-}
-message_type { name: "Features" field { name: "entry" number: 1 label: LABEL_REPEATED type_name: ".Entry" } }
-message_type { name: "Example" field { name: "features" number: 1 type_name: ".Features" } }
-"""
-FEATURE_LISTS = {"binary": "bytes_list", "float": "float_list", "bigint": "int64_list"}
+
+Shards = DataFrame | ShardFiles
 
 
 def scan_tfrecord(spark: SparkSession, root: str, glob: str = "*.tfrec") -> DataFrame:
     """`read_records` of the shard files under a folder."""
-    return read_records(read_files(spark, root, glob))
+    return read_records(ShardFiles.under(spark, root, glob))
 
 
-def read_records(shards: DataFrame) -> DataFrame:
+def read_records(shards: Shards) -> DataFrame:
     """Per complete record before a shard's first cut or bad length: `record_index`, `payload`, `checksum_ok`."""
-    return _frames(shards).where(F.col("ending").isNull()).drop("ending")
+    return _frames(shards, {}).where(F.col("ending").isNull()).drop("ending")
 
 
-def shard_report(shards: DataFrame) -> DataFrame:
+def shard_report(shards: Shards) -> DataFrame:
     """Per shard: its records, bad checksums, payload bytes, and its `ending`: clean, truncated or bad_length."""
-    return _frames(shards).groupBy("path").agg(
+    return _frames(shards, {}).groupBy("path").agg(
         F.count("payload").alias("record_count"),
         F.count_if(~F.col("checksum_ok")).alias("bad_checksum_count"),
         F.zeroifnull(F.sum(F.length("payload"))).alias("payload_bytes"),
@@ -69,94 +79,29 @@ def shard_report(shards: DataFrame) -> DataFrame:
     )
 
 
-def parse_examples(shards: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def parse_examples(shards: Shards, fields: Mapping[str, str], endings: bool = False) -> DataFrame:
     """`read_records` with `parsable` and one column per named feature (binary, float or bigint) for the payload.
 
-    A column is null unless its feature is exactly one value of that type. Records are framed and parsed in one Python
-    stage, which returns a binary feature as its place in the payload, so those bytes come back to the JVM only once.
+    A column is null unless its feature is exactly one value of that type. With `endings`, every shard's records are
+    followed by a row that has only its path, their number as its index, and the shard's `ending`.
     """
-
-    def parse(payload: bytes | None) -> tuple:
-        example = None if payload is None else _features(payload)
-        values = [_only_value((example or {}).get(name.encode()), FEATURE_LISTS[kind]) for name, kind in fields.items()]
-        return example is not None, *[[payload.find(v) + 1, len(v)] if isinstance(v, bytes) else v for v in values]
-
-    columns = [f"`{name}` {'array<int>' if kind == 'binary' else kind}" for name, kind in fields.items()]
-    records = _frames(shards, ["parsable boolean", *columns], parse).where(F.col("ending").isNull())
     places = {name: F.col(name) for name, kind in fields.items() if kind == "binary"}
     cut_out = {name: F.substring("payload", place[0], place[1]) for name, place in places.items()}
-    return records.withColumns(cut_out).drop("ending", "payload")
-
-
-def _frames(shards: DataFrame, parsed: Sequence[str] = (), parse: Callable = lambda payload: ()) -> DataFrame:
-    """A row per complete record and a closing row, the only one with an `ending`, per shard."""
-    schema = StructType.fromDDL(", ".join([FRAMES, *parsed]))
-    split = partial(_split_shards, parse, to_arrow_schema(schema))
-    frames = map_batches(shards.select("path", "content"), split, schema)
-    return frames.withColumn("checksum_ok", crc32c(shards.sparkSession, "payload") == F.col("crc")).drop("crc")
-
-
-def _split_shards(parse: Callable, schema: pa.Schema, batches: Batches) -> Batches:
-    rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for index, (payload, crc, ending) in enumerate(_walk(content.as_buffer())):
-                rows.append((path, index, payload, crc, ending, *parse(payload)))
-                size += len(path) + len(payload or b"") + HEADER.size
-                if size >= BYTES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
-                    rows, size = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-
-def _walk(content: pa.Buffer) -> Iterator[tuple[bytes | None, int | None, str | None]]:
-    start = 0
-    while len(content) - start >= HEADER.size:
-        length, checksum = HEADER.unpack_from(content, start)
-        if _unmasked(checksum) != _length_crc(length):
-            yield None, None, "bad_length"
-            return
-        end = start + HEADER.size + length
-        if end + FOOTER.size > len(content):
-            break
-        yield content[end - length : end].to_pybytes(), _unmasked(*FOOTER.unpack_from(content, end)), None
-        start = end + FOOTER.size
-    yield None, None, "clean" if start == len(content) else "truncated"
-
-
-def _unmasked(checksum: int) -> int:
-    rotated = (checksum - CHECKSUM_OFFSET) & 0xFFFFFFFF
-    return (rotated << 15 | rotated >> 17) & 0xFFFFFFFF
-
-
-@lru_cache(maxsize=1 << 16)
-def _length_crc(length: int) -> int:
-    """The CRC-32C of a length, which must be known before reading on. Payloads are checked in the JVM."""
-    crc = length ^ 0xFFFFFFFF
-    for _ in range(64):
-        crc = crc >> 1 ^ (CRC32C_POLYNOMIAL if crc & 1 else 0)
-    return crc ^ 0xFFFFFFFF
-
-
-@cache
-def _example_parser():
-    try:
-        from google.protobuf import descriptor_pb2, message, message_factory, text_format
-    except ImportError as missing:
-        raise ImportError("parsing Example records needs the protobuf package on every executor") from missing
-    file = text_format.Parse(EXAMPLE_MESSAGES, descriptor_pb2.FileDescriptorProto())
-    return message_factory.GetMessages([file])["Example"].FromString, message.DecodeError
-
-
-def _features(payload: bytes) -> dict | None:
-    parse, malformed = _example_parser()
-    try:
-        return {entry.name: entry.feature for entry in parse(payload).features.entry}
-    except malformed:
-        return None
-
-
-def _only_value(feature, list_name: str) -> object:
-    values = () if feature is None else getattr(feature, list_name).value
-    return values[0] if len(values) == 1 else None
+    frames = _frames(shards, fields).withColumns(cut_out).drop("payload")
+    return frames if endings else frames.where(F.col("ending").isNull()).drop("ending")
+
+
+def _frames(shards: Shards, fields: Mapping[str, str]) -> DataFrame:
+    """Records are framed and parsed in one Python stage, and their checksums are verified in the JVM."""
+
+    def split(batches: Batches) -> Batches:
+        files = ((path.as_py(), content.as_py()) for batch in batches for path, content in zip(*batch.columns))
+        walks = (walk(io.BytesIO(content), Span(path, len(content))) for path, content in files)
+        return frame_batches((frame for frames in walks for frame in frames), fields)
+
+    if isinstance(shards, ShardFiles):
+        frames = shards.frames(fields)
+    else:
+        frames = map_batches(shards.select("path", "content"), split, from_arrow_schema(frame_schema(fields)))
+    checksum_ok = crc32c(frames.sparkSession, "payload") == F.col("crc")
+    return frames.withColumn("checksum_ok", checksum_ok).drop("offset", "crc")

@@ -24,9 +24,9 @@ PARTS_PER_LEVEL = 8
 Resolve = Callable[[DataFrame], DataFrame]
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Add a batch to a table. Each batch has its own folder, so a repeated batch replaces itself."""
-    write_table(rows, f"{path}/batch={batch_id}")
+    write_table(rows, f"{path}/batch={batch_id}", partition_by)
 
 
 def quarantine_batch(checked: DataFrame, out_dir: str, columns: Sequence[str], batch_id: int) -> DataFrame:

@@ -63,6 +63,14 @@ def add_file(data_dir, table, values):
     return str(data_dir)
 
 
+def write_tree(root, files):
+    """Write contents by their paths under a folder."""
+    for path, content in files.items():
+        Path(root, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(root, path).write_bytes(content)
+    return str(root)
+
+
 def sql_result(name, data_dir):
     """What the SQL statement of that name gives on the tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from classmill.plans.pictures import flowers
 from classmill.sources.records import scan_tfrecord
+from classmill.streaming import intake
 from tests.made_up import checksum, example, field, jpeg, png, record
-from tests.support import add_file, rows, tuples
+from tests.support import add_file, rows, tuples, write_tree
 
 COLOUR, GRAY = jpeg([[[76, 85, 255], [200, 128, 128]]]), jpeg([[[60]]])
 FIRST, SECOND = record(b"first"), record(b"second record")
@@ -103,3 +105,35 @@ def test_a_picture_too_small_for_the_network_is_reported_and_not_stretched(spark
     assert tuples(named.selectExpr("record_index", "predicted is null"), "record_index") == [(0, True), (1, False)]
     assert flowers.flower_embeddings(spark, tiny_dir, tmp_path / "out", f"{tmp_path}/shards").count() == 1
     assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("test/a.tfrec", 0, "too_small")]
+
+
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_intake_counts_every_record_once_across_runs_and_a_failure(spark, tmp_path, monkeypatch, on_disk):
+    def deliver(shards):
+        add_file(tmp_path, "flower_shards", list(shards.items()))
+        files_dir = write_tree(tmp_path / "arriving shards", shards) if on_disk else None
+        return intake.stream_flower_shard_intake(spark, str(tmp_path), tmp_path / "out", files_dir=files_dir)
+
+    def upsert_then_fail(*arguments):
+        upsert(*arguments)
+        raise InterruptedError
+
+    content, upsert = b"".join(data for data, *_ in RECORDS), intake.upsert
+    deliver({"train/a 100%.tfrec": content + b"cut", "val/empty.tfrec": b"", "val/stray.tmp": content})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(intake, "upsert", upsert_then_fail)
+        deliver({"train/b.tfrec": RECORDS[0][0] * 2 + flipped(FIRST, 0), "test/c.tfrec": RECORDS[1][0]})
+    assert sorted(tuples(deliver({}))) == [
+        ("test", "ok", -1, 1, 1, 64),
+        ("train", "bad_checksum", -1, 1, 1, 0),
+        ("train", "bad_class", -1, 6, 1, 0),
+        ("train", "bad_image", -1, 3, 1, 0),
+        ("train", "no_image", -1, 3, 1, 0),
+        ("train", "ok", 0, 1, 1, 64),
+        ("train", "ok", 103, 3, 2, 3 * 128),
+        ("train", "unparsable", -1, 1, 1, 0),
+    ]
+    tables = ("pictures", "quarantine", "damaged_shards")
+    pictures, rejected, damaged = (spark.read.parquet(f"{tmp_path}/out/{name}").drop("batch") for name in tables)
+    assert (pictures.where("split_name = 'train'").count(), rejected.count()) == (4, 14)
+    assert sorted(tuples(damaged)) == [("train/a 100%.tfrec", 16, "truncated"), ("train/b.tfrec", 2, "bad_length")]
