@@ -28,7 +28,10 @@ LINES_PER_PIECE = 1000
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read well-formed files that share one header. Without `schema`, the types are inferred."""
+    """Read well-formed files that share one header. Without `schema`, the types are inferred.
+
+    For quoted line breaks see `csv_files.read_csv_file`.
+    """
     options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
     return nan_to_null(spark.read.csv(path, schema=schema, inferSchema=schema is None, **options))
 
@@ -61,9 +64,9 @@ def parse_exports(
     header = F.col("header")
     places = F.array([F.array_position(header, name).cast("int") - 1 for name in types])
     lines = _split_lines(files, F.when(F.sort_array(header) == F.lit(sorted(types)), places).alias("places"))
-    texts = {name: _value(F.get("fields", F.col("places")[place])) for place, name in enumerate(types)}
+    texts = {name: field_value(F.get("fields", F.col("places")[place])) for place, name in enumerate(types)}
     lines = evaluate_once(lines, {f"_{name}": text for name, text in texts.items()})
-    lines = evaluate_once(lines, {name: _typed(F.col(f"_{name}"), kind) for name, kind in types.items()})
+    lines = evaluate_once(lines, {name: typed_value(F.col(f"_{name}"), kind) for name, kind in types.items()})
 
     reason = F.when(F.col("places").isNull(), "bad_header").when(F.size("fields") != len(types), "field_count")
     for name in types:
@@ -81,9 +84,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = lines.select("path", fitting.alias("fields"), F.posexplode("header").alias("place", "column_name"))
 
-    value = _value(F.get("fields", "place"))
+    value = field_value(F.get("fields", "place"))
     width = (
-        F.when(_typed(value, "bigint").isNotNull(), 0)
+        F.when(typed_value(value, "bigint").isNotNull(), 0)
         .when(value.rlike(DECIMAL_NUMBER), 1)
         .when(value.isNotNull(), 2)
     )
@@ -149,11 +152,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _value(field: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """A field's text, or null if that stands for a missing value."""
     return F.when(~field.isin(*MISSING), field)
 
 
-def _typed(text: Column, kind: str) -> Column:
+def typed_value(text: Column, kind: str) -> Column:
     """`text` as a value of type `kind`, or null if it is not one. Stricter than a cast."""
     if kind == "string":
         return text

@@ -14,7 +14,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED = [name for name in JOBS if name in statement_names()]
 # The odd rows of these jobs' tables are in the tests of their own subjects.
-TESTED_ELSEWHERE = ("employee_csv", "model_", "pet_", "stream_")
+TESTED_ELSEWHERE = ("employee_csv", "csv_", "model_", "pet_", "stream_")
 CASES = [(name, "sample") for name in STATED]
 CASES += [(name, "odd_as_if_large") for name in STATED if not name.startswith(TESTED_ELSEWHERE)]
 
