@@ -3,6 +3,9 @@
 The running job holds the highest-numbered file of a folder and rewrites it every second. A newcomer that sees the
 file change is refused. If the holder has crashed, the file stays unchanged, and once it has expired the newcomer takes
 the next number. Creating that file succeeds for only one of several contenders.
+
+A renewal that fails is tried again. A holder gives up for good once it finds a higher number, or has not renewed for
+most of the time after which others may take over.
 """
 
 from __future__ import annotations
@@ -10,54 +13,91 @@ from __future__ import annotations
 import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from classmill.workspace import hadoop_path
 
 RENEWAL_SECONDS = 1.0
 EXPIRY_SECONDS = 30.0
+# The rest of the expiry time is left for stopping, and for clocks that differ.
+TRUSTED_SHARE = 2 / 3
 
 
 class RunInProgress(RuntimeError):
     """Another run holds the lease."""
 
 
+class LeaseLost(RuntimeError):
+    """Another run has taken the lease over, or soon may."""
+
+
+class Lease:
+    """The lease in `folder`. Creating it raises `RunInProgress` if it is held."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._filesystem, self._folder = hadoop_path(spark, folder)
+        self._filesystem.mkdirs(self._folder)
+        self.number, self.lost = self._next_number(), threading.Event()
+        self._own, self._renewed_at = hadoop_path(spark, f"{folder}/{self.number}")[1], time.time()
+        # Hadoop's local file system checks and creates in two steps; the JDK's own call is atomic.
+        if self._filesystem.getUri().getScheme() == "file":
+            is_taken = self._filesystem.pathToFile(self._own).createNewFile()
+        else:
+            is_taken = self._filesystem.createNewFile(self._own)
+        if not is_taken:
+            raise RunInProgress(f"a run is already active: it has just taken the lease in {folder}")
+
+    def check(self) -> None:
+        """Raise `LeaseLost` unless this is still the only holder."""
+        is_stale = time.time() - self._renewed_at > TRUSTED_SHARE * EXPIRY_SECONDS
+        if self.lost.is_set() or is_stale or self._newest()[0] > self.number:
+            self.lost.set()
+            raise LeaseLost(f"the lease in {self._folder.toString()} is lost, so this run must write nothing more")
+
+    def keep_until(self, finished: threading.Event) -> None:
+        """Renew the lease until `finished` is set or the lease is lost."""
+        while not (finished.wait(RENEWAL_SECONDS) or self.lost.is_set()):
+            with suppress(Py4JError, LeaseLost):
+                began = time.time()
+                self.check()
+                self._touch()
+                self._renewed_at = began
+
+    def give_up(self) -> None:
+        """Remove this holder's own file."""
+        self._filesystem.delete(self._own, False)
+
+    def _touch(self) -> None:
+        self._filesystem.create(self._own, True).close()
+
+    def _newest(self) -> tuple[int, int]:
+        files = self._filesystem.listStatus(self._folder)
+        return max([(int(file.getPath().getName()), file.getModificationTime()) for file in files], default=(0, 0))
+
+    def _next_number(self) -> int:
+        """Watch the newest lease until it is given up or expires."""
+        first_seen = None
+        while True:
+            number, renewed_at = newest = self._newest()
+            if time.time() - renewed_at / 1000 > EXPIRY_SECONDS:
+                return number + 1
+            if newest != (first_seen := first_seen or newest):
+                raise RunInProgress(f"a run is already active: it is renewing the lease in {self._folder.toString()}")
+            time.sleep(RENEWAL_SECONDS / 4)
+
+
 @contextmanager
-def lease(spark: SparkSession, folder: str) -> Iterator[None]:
+def lease(spark: SparkSession, folder: str) -> Iterator[Lease]:
     """Hold the lease in `folder` for the length of a block, or raise `RunInProgress`."""
-    filesystem, own = hadoop_path(spark, f"{folder}/{_next_number(spark, folder)}")
-    # Hadoop's local file system checks and creates in two steps; the JDK's own call is atomic.
-    is_local = filesystem.getUri().getScheme() == "file"
-    if not (filesystem.pathToFile(own).createNewFile() if is_local else filesystem.createNewFile(own)):
-        raise RunInProgress(f"a run is already active: it has just taken the lease in {folder}")
-    finished = threading.Event()
-
-    def renew() -> None:
-        while not finished.wait(RENEWAL_SECONDS):
-            filesystem.create(own, True).close()
-
-    renewer = threading.Thread(target=renew, daemon=True)
+    held, finished = Lease(spark, folder), threading.Event()
+    renewer = threading.Thread(target=held.keep_until, args=[finished], daemon=True)
     renewer.start()
     try:
-        yield
+        yield held
     finally:
         finished.set()
         renewer.join()
-        filesystem.delete(own, False)
-
-
-def _next_number(spark: SparkSession, folder: str) -> int:
-    """Watch the newest lease until it is given up or expires."""
-    filesystem, path = hadoop_path(spark, folder)
-    filesystem.mkdirs(path)
-    first_seen = None
-    while True:
-        leases = [(int(file.getPath().getName()), file.getModificationTime()) for file in filesystem.listStatus(path)]
-        number, renewed_at = newest = max(leases, default=(0, 0))
-        if time.time() - renewed_at / 1000 > EXPIRY_SECONDS:
-            return number + 1
-        if newest != (first_seen := first_seen or newest):
-            raise RunInProgress(f"a run is already active: it is renewing the lease in {folder}")
-        time.sleep(RENEWAL_SECONDS / 4)
+        held.give_up()

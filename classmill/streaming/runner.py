@@ -9,6 +9,7 @@ from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from classmill.streaming.lease import lease
+from classmill.workspace import scratch_scope
 
 FILES_PER_BATCH = 1000
 
@@ -32,7 +33,9 @@ def run_stream(
     """Feed `stream` to `write_batch` until all that has arrived is handled, or on the timer `every`.
 
     After a failure Spark hands the last batch over again, so `write_batch` must be idempotent. The run
-    holds a lease on `out_dir`, so a second one, from whatever session or machine, is refused while it is active.
+    holds a lease on `out_dir`, so a second one, from whatever session or machine, is refused while it is active. If
+    it loses the lease, it is stopped, begins no further batch, and raises `LeaseLost`.
+    The scratch tables that a batch makes are released when it ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -40,14 +43,22 @@ def run_stream(
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .outputMode(output_mode)
         .trigger(**trigger)
-        .foreachBatch(write_batch)
     )
-    with lease(stream.sparkSession, f"{out_dir}/lease"):
-        query = _start(writer, stream.sparkSession.conf)
+    with lease(stream.sparkSession, f"{out_dir}/lease") as held:
+
+        def write_as_holder(batch: DataFrame, batch_id: int) -> None:
+            held.check()
+            with scratch_scope():
+                write_batch(batch, batch_id)
+
+        query = _start(writer.foreachBatch(write_as_holder), stream.sparkSession.conf)
         try:
-            query.awaitTermination()
+            while not (held.lost.is_set() or query.awaitTermination(1)):
+                continue
         finally:
             query.stop()
+            if held.lost.is_set():
+                held.check()
 
 
 def _start(writer: DataStreamWriter, conf: RuntimeConfig) -> StreamingQuery:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
 
 from classmill.catalog import JOBS
@@ -117,6 +118,17 @@ def test_arriving_exports_are_scored_line_by_line(spark, tmp_path, tiny_dir):
     assert_same_rows(rows(found), expected)
 
 
+def test_saved_recipes_prepare_arriving_exports_and_are_never_fitted_again(spark, tmp_path, tiny_dir):
+    name, files = "stream_apply_saved_features", input_rows(tiny_dir, "employee_files")
+    # An export made up for the test, with numbers far outside the train range.
+    wild = "\n".join([HEADER, *[export_line(1, previous_year_rating=900, avg_training_score="")] * 2])
+    deliver(spark, name, tmp_path, tiny_dir, "employee_files", [files])
+    (staff := tmp_path / "in" / "employees.parquet").rename(aside := tmp_path / "aside")
+    found = JOBS[name](spark, add_file(tmp_path / "in", "employee_files", [("wild.csv", wild)]), tmp_path / "out")
+    aside.rename(staff)
+    assert_matches_sql(found, name, tmp_path / "in")
+
+
 def test_a_batch_that_fails_after_appending_is_not_doubled(spark, tmp_path, tiny_dir, monkeypatch):
     # An export made up for the test: one line twice, and a broken one.
     (tmp_path / "exports").mkdir()
@@ -194,6 +206,46 @@ def test_the_lease_of_a_crashed_run_is_taken_over_once_it_expires(spark, tmp_pat
         assert (tmp_path / "2").exists()
 
 
+def test_one_failed_renewal_admits_no_second_run(spark, tmp_path, monkeypatch):
+    touch, failures = lease.Lease._touch, [Py4JError("a fault made up for the test")]
+
+    def failing_once(held):
+        if failures:
+            raise failures.pop()
+        touch(held)
+
+    monkeypatch.setattr(lease, "RENEWAL_SECONDS", 0.1)
+    monkeypatch.setattr(lease, "EXPIRY_SECONDS", 3)
+    monkeypatch.setattr(lease.Lease, "_touch", failing_once)
+    with lease.lease(spark, str(tmp_path)) as held:
+        time.sleep(3.5)
+        with pytest.raises(lease.RunInProgress):
+            lease.Lease(spark, str(tmp_path))
+        held.check()
+    assert not failures
+
+
+def test_a_holder_that_could_not_renew_in_time_gives_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lease, "EXPIRY_SECONDS", 0.3)
+    with lease.lease(spark, str(tmp_path)) as held, pytest.raises(lease.LeaseLost):
+        time.sleep(0.25)
+        held.check()
+
+
+def test_a_replaced_holder_writes_no_further_batch(spark, tmp_path):
+    for delivery in (EARLY, LATE):
+        add_file(tmp_path, "camera_frames", delivery)
+    written = []
+
+    def write_and_be_replaced(batch, batch_id):
+        written.append(batch_id)
+        (tmp_path / "out" / "lease" / "2").touch()
+
+    with pytest.raises(lease.LeaseLost):
+        run_stream(stream_table(spark, str(tmp_path), "camera_frames", 1), write_and_be_replaced, f"{tmp_path}/out")
+    assert written == [0]
+
+
 def test_an_upsert_writes_as_much_whatever_the_size_of_the_table(spark, tmp_path):
     def bytes_of_second_batch(table_rows):
         folder, sizes = tmp_path / str(table_rows), []
