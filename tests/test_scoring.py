@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from classmill.operators import scoring
+from classmill.kernels.network import layers_to_json
+from classmill.operators import model_tables, scoring
 from classmill.operators.inputs import Pictures
 from classmill.operators.networks import backbone_of, binary_perceptron, new_network, split_network
 from classmill.plans.pictures import digits, flowers, pets
@@ -9,7 +10,7 @@ from classmill.plans.promotion.stored_models import promotion_evaluate_models, p
 from classmill.sources.model_store import open_model
 from tests import brute_force
 from tests.made_up import staff
-from tests.support import add_file, frame, input_rows, rows, sql_result, tuples
+from tests.support import add_file, executed_plan, frame, input_rows, rows, sql_result, tuples
 
 RECORD = ("path", "record_index")
 
@@ -34,6 +35,19 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
         scoring.share_model(spark, new_network(binary_perceptron(2, [])))
 
 
+def test_groups_of_networks_meet_blocks_of_rows_when_they_exceed_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(model_tables, "ROWS_PER_BLOCK", 70)
+    networks = [new_network(binary_perceptron(2, [(units, 0.0, 0.5)]), units) for units in (3, 200, 5, 8, 13, 2)]
+    described = [(n, layers_to_json(network.layers), network.weights) for n, network in enumerate(networks)]
+    table = frame(spark, described, "model int, layers string, weights array<float>")
+    points = np.random.default_rng(0).normal(size=(200, 2))
+    vectors = frame(spark, [*enumerate(points.tolist()), (-1, None)], "id int, features array<double>")
+    blocked, broadcast = (model_tables.predict_with_each(vectors, table, max_bytes=limit) for limit in (900, 10**6))
+    assert sorted(tuples(blocked)) == sorted(tuples(broadcast)) and "Exchange" not in executed_plan(broadcast)
+    expected = np.concatenate([network.forward(points) for network in networks])
+    np.testing.assert_allclose([outputs for *_, outputs in sorted(tuples(blocked))], expected)
+
+
 def test_every_employee_is_scored_once_by_every_promotion_model(spark, promotion_dir):
     employees = {row["employee_id"]: row for row in input_rows(promotion_dir, "employees")}
     models = input_rows(promotion_dir, "stored_models")
