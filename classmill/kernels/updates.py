@@ -1,4 +1,4 @@
-"""What one task does for one network in one epoch: mini-batch updates, and counts of how it fares."""
+"""What one task does for one network in one round: mini-batch updates, and counts of how it fares."""
 
 from __future__ import annotations
 

@@ -1,138 +1,57 @@
-"""Data-parallel training by local updates and weight averaging (Zinkevich et al. 2010).
+"""Data-parallel training by local updates, averaging and an outer momentum step (Chen and Huo 2016; Wang et al. 2020).
 
-Spark deals the rows into shards, and for every epoch orders each shard afresh and draws its augmentation.
-A task streams its shard through mini-batch updates, starting from the shared weights; the shards' weights
-and optimizer states are then averaged in a tree. A task that is retried repeats the same updates.
+Spark deals the train rows into shards, and each shard into as many blocks as an epoch has *rounds*. In a round every
+task starts from the shared weights and streams one block of its shard through mini-batch updates. The shards' weights
+and optimizer states are averaged in a tree, and the learner takes its outer step (`kernels.learners`). Every epoch
+visits all blocks in a new order, orders their rows afresh and draws their augmentation. A retried task repeats the same
+updates, and loses no more than its block.
 
-An epoch is a single pass, which trains any number of networks at once. It also validates the weights that
-it starts from, since every task has them at hand, so an epoch's metrics are complete one pass later.
+A round is a single pass, which trains any number of networks at once. The first of an epoch also validates the weights
+that it starts from, since every task has them at hand, so an epoch's metrics are complete one pass later.
 
-The weights depend on the data, the seed and the number of shards, never on the cluster. Cores beyond the shards
-are used by training groups of networks side by side.
+The weights depend on the rows and the settings, never on the cluster or on partitioning.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext, inheritable_thread_target
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.draws import SEED, uniform, uniform_index
-from classmill.kernels.network import Network
-from classmill.kernels.updates import TALLIES, TALLY_SIZE, LocalRun, Progress, metrics_of, tally
+from classmill.kernels.learners import Learner, Pass
+from classmill.kernels.updates import TALLY_SIZE, LocalRun, Progress, tally
 from classmill.operators.augmentation import draw_parameters
 from classmill.operators.inputs import Inputs, Vectors
 from classmill.operators.scoring import MAX_MODEL_BYTES
 from classmill.sources.snapshots import Arrays, Snapshots
 from classmill.tasks import Batches, map_batches, rebatch
+from classmill.workspace import materialize, release, short_lived_shuffles
 
+# The session setting that gives the shards of every training which does not name its own.
+SHARDS_SETTING = "spark.classmill.training.shards"
+USUAL_SHARDS = 8
 # What one task, or the application itself, takes in when the shards' results are added up.
 MAX_MERGE_BYTES = 256 << 20
 MAX_MERGE_PARTS = 64
-# Mini-batches in one task, which bounds the work that a lost executor takes with it.
-MAX_STEPS = 10_000
-USUAL_SHARDS = 8
+# Picking a block out of the cached shards reads all of them, so with more rounds each block gets a folder instead.
+MAX_CACHED_ROUNDS = 8
+VALIDATION_BLOCK = -1
 BATCHES_PER_TALLY = 16
 SUMS = "learner int, tallies binary, state binary"
 
-
-@dataclass(frozen=True)
-class Watch:
-    """Keep the weights of the epoch with the best `metric`; stop after `patience` epochs without a better."""
-
-    metric: str
-    higher_is_better: bool = False
-    patience: float = math.inf
-
-
-class Learner:
-    """One network in training, with `epoch` epochs behind it. Its first `frozen_layers` never change."""
-
-    def __init__(
-        self,
-        network: Network,
-        optimizer: str = "adam",
-        learning_rate: float = 1e-3,
-        frozen_layers: int = 0,
-        watch: Watch | None = None,
-        epoch: int = 0,
-    ):
-        moments = np.zeros((2, sum(layer.size for layer in network.layers[frozen_layers:])), np.float32)
-        self.progress = Progress(network, optimizer, learning_rate, frozen_layers, moments)
-        self.settings = network.layers, optimizer, learning_rate, frozen_layers, watch
-        self.watch, self.epoch = watch, epoch
-        self.history: list[dict] = []
-        self.best_metrics: dict = {}
-        self.trained = network
-        self.validated, self.stopped = True, False
-
-    def adopt(self, state: np.ndarray, steps: int, metrics: Mapping[str, float]) -> None:
-        """Move on by one epoch, to the trainable weights and moments in `state`."""
-        network, (weights, *moments) = self.progress.network, state.reshape(3, -1)
-        network = Network(network.layers, np.concatenate([network.weights[: -len(weights)], weights]))
-        self.progress = self.progress._replace(
-            network=network, moments=np.array(moments), steps=self.progress.steps + steps
-        )
-        self.history.append({"epoch": self.epoch, **metrics})
-        self.epoch, self.validated = self.epoch + 1, False
-
-    def judge(self, metrics: Mapping[str, float]) -> None:
-        """Complete the last epoch's metrics. Its network becomes `trained` unless a watched one was better."""
-        latest, watch, self.validated = self.history[-1], self.watch, True
-        latest.update(metrics)
-        if watch and watch.metric in self.best_metrics:
-            gain = (latest[watch.metric] - self.best_metrics[watch.metric]) * (1 if watch.higher_is_better else -1)
-            if not gain > 0:
-                self.stopped = latest["epoch"] - self.best_metrics["epoch"] >= watch.patience
-                return
-        self.best_metrics, self.trained = latest, self.progress.network
-
-    def snapshot(self) -> dict[str, np.ndarray]:
-        """Everything that training changes."""
-        progress = self.progress
-        facts = [progress.steps, self.epoch, self.history, self.best_metrics, self.validated, self.stopped]
-        return {
-            "facts": np.array(json.dumps(facts).encode()),
-            "weights": progress.network.weights,
-            "moments": progress.moments,
-            "trained": self.trained.weights,
-        }
-
-    def restore(self, saved: Arrays) -> None:
-        """Carry on from the snapshot of a learner with the same layers and settings."""
-        layers, facts = self.trained.layers, json.loads(saved["facts"].item())
-        steps, self.epoch, self.history, self.best_metrics, self.validated, self.stopped = facts
-        network, self.trained = Network(layers, saved["weights"]), Network(layers, saved["trained"])
-        self.progress = self.progress._replace(network=network, moments=saved["moments"], steps=steps)
-
-
-class RecordingLearner(Learner):
-    """A learner that keeps the network of every epoch in `versions`."""
-
-    def __init__(self, network: Network, **options):
-        super().__init__(network, **options)
-        self.versions: list[Network] = []
-
-    def adopt(self, state: np.ndarray, steps: int, metrics: Mapping[str, float]) -> None:
-        super().adopt(state, steps, metrics)
-        self.versions.append(self.progress.network)
-
-    def snapshot(self) -> dict[str, np.ndarray]:
-        return super().snapshot() | {"versions": np.array([network.weights for network in self.versions])}
-
-    def restore(self, saved: Arrays) -> None:
-        super().restore(saved)
-        self.versions = [Network(self.trained.layers, weights) for weights in saved["versions"]]
+# A network's tallies of training and validation, and its weights and moments times the rows behind them.
+Sums = tuple[np.ndarray, np.ndarray]
 
 
 def state_folder(out_dir: str | None, name: str = "fit") -> str | None:
@@ -147,9 +66,11 @@ class Trainer:
     and are read through `augmented` if that is given. Validation rows may have a `batch` number, for
     batches of `batch_size`, which adds the metric `val_batch_f1`.
 
-    `shards` is a setting of the training, like the batch size: an epoch on more of them is faster and moves the weights
-    less. By default there are 8; fewer (2 at least) if they would get under `min_steps` mini-batches per epoch, and
-    more if they would get over 10,000.
+    `shards` is the number of tasks that learn side by side. It defaults to the session's `SHARDS_SETTING`, or 8; on a
+    cluster set it to the cores. An epoch has `rounds`, by default as many as keep each within `local_steps`
+    mini-batches per shard. `momentum` limits the outer step's; 0 is plain averaging. Where the shards are so many that
+    each would have fewer than `min_steps` batches in an epoch, they make that many steps on smaller batches; with a
+    `min_steps` of 1 the batches never shrink.
     """
 
     def __init__(
@@ -163,61 +84,80 @@ class Trainer:
         min_steps: int = 24,
         seed: int = SEED,
         shards: int | None = None,
+        rounds: int | None = None,
+        local_steps: int = 64,
+        momentum: float = 0.8,
     ):
-        self.spark, self.keys, self.seed = train.sparkSession, list(keys), seed
-        self.task = _ShardTask(inputs, augmented or inputs, batch_size, seed)
+        self.spark, self.keys, self.seed, self.momentum = train.sparkSession, list(keys), seed, momentum
+        self.shards = int(self.spark.conf.get(SHARDS_SETTING, str(USUAL_SHARDS))) if shards is None else shards
+        if min(self.shards, batch_size, min_steps, local_steps, 1 if rounds is None else rounds) < 1:
+            raise ValueError("shards, rounds, steps and the batch size must be positive")
         self.train_rows, self.has_batches = train.count(), "batch" in val.columns
-        steps = self.train_rows / batch_size
-        self.shards = shards or math.ceil(max(2, min(USUAL_SHARDS, steps / min_steps), steps / MAX_STEPS))
+        per_shard = max(1, self.train_rows / self.shards)
+        self.rounds = rounds or math.ceil(per_shard / (batch_size * local_steps))
+        step_size = min(batch_size, math.ceil(per_shard / min_steps)) if min_steps > 1 else batch_size
+        self.task = ShardTask(inputs, augmented or inputs, step_size, batch_size, seed)
 
         weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
         batch = F.col("batch") if self.has_batches else uniform_index(1 << 40, "batch", *keys)
-        columns = [*keys, "label", *inputs.columns]
+        columns, block = [*keys, "label", *inputs.columns], uniform_index(self.rounds, "block", *keys, seed=seed)
         rows = train.select(*columns, weight.cast("float").alias("weight"), F.lit(None).alias("val_batch"))
-        rows = rows.union(val.select(*columns, F.lit(1.0).cast("float"), batch))
+        rows = rows.withColumn("block", block.cast("int"))
+        rows = rows.union(val.select(*columns, F.lit(1.0).cast("float"), batch, F.lit(VALIDATION_BLOCK)))
         shard = F.pmod(F.coalesce("val_batch", F.xxhash64(*keys)), F.lit(self.shards)).cast("int")
-        self.rows = rows.repartitionById(self.shards, shard)
+        self._dealt, self._is_cached = rows.withColumn("shard", shard), self.rounds <= MAX_CACHED_ROUNDS
 
     def __enter__(self) -> Trainer:
-        self.rows.persist()
+        if self._is_cached:
+            self.rows = self._dealt.repartitionById(self.shards, "shard").persist()
+        else:
+            self.rows = materialize(self._dealt.hint("rebalance", "block"), partition_by=["block"])
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self.rows.unpersist()
+        release(self.rows.unpersist())
 
     def fingerprint(self) -> tuple:
-        """A few numbers that change whenever the train or validation rows do."""
+        """A few numbers that change whenever the train or validation rows, or the settings, do."""
         # Fitted features can differ in their last bits between runs; training sees single precision.
-        columns = [F.col(name).cast(kind.replace("double", "float")) for name, kind in self.rows.dtypes]
+        columns = [F.col(name).cast(kind.replace("double", "float")) for name, kind in self._dealt.dtypes]
         digest = self.rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
-        return *digest, self.task.batch_size, self.seed, self.shards
+        return *digest, self.task.step_size, self.task.batch_size, self.seed, self.shards, self.rounds, self.momentum
+
+    def passes(self, first_epoch: int, until_epoch: int) -> Iterator[Pass]:
+        """Every round of those epochs, and a last pass that only validates."""
+        for epoch in range(first_epoch, until_epoch + 1 if self.train_rows else 0):
+            trains = epoch < until_epoch
+            for number in range(self.rounds if trains else 1):
+                yield Pass(epoch, number, self.rounds, self.shards, self.momentum, trains, self.has_batches)
+
+    def rows_of(self, due: Pass, validates: bool) -> DataFrame:
+        """The rows of a pass, with their `shard`, their random draws, and the `order` in which a task takes them."""
+        block = int(np.random.default_rng([self.seed, due.epoch]).permutation(self.rounds)[due.number])
+        rows = self.rows.where(F.col("block").isin([block] * due.trains + [VALIDATION_BLOCK] * validates))
+        keys = [*self.keys, F.lit(str(due.epoch))]
+        # One numeric key allows a radix sort: train rows in random order below 0, then the validation batches.
+        order = F.coalesce("val_batch", uniform("order", *keys, seed=self.seed) - 1)
+        draws = draw_parameters(self.task.augmented.steps, keys, self.seed)
+        return rows.withColumns({"order": order, **draws}).drop("block", *self.keys)
 
     def fit(self, learners: Sequence[Learner], until_epoch: int, state_dir: str | None = None) -> None:
         """Train every learner until it has `until_epoch` epochs behind it or stops early.
 
+        The learners are broadcast, so they must be few; `learner_tables` trains any number.
+
         With `state_dir`, the learners are saved after every pass. A later call with the same rows, settings and
         starting weights carries on from there and ends with the same weights; any other call starts afresh. The steps
         of `inputs` and `augmented` cannot be compared, so different ones need a different folder.
         """
         snapshots = self._resume(learners, until_epoch, state_dir) if state_dir else None
-
-        def goes_on(learner: Learner) -> bool:
-            return self.train_rows > 0 and learner.epoch < until_epoch and not learner.stopped
-
-        while waiting := [learner for learner in learners if goes_on(learner) or not learner.validated]:
-            epoch = min(learner.epoch for learner in waiting)
-            due = [learner for learner in waiting if learner.epoch == epoch]
-            results = self._run([learner.progress for learner in due], epoch, training=epoch < until_epoch)
-            for learner, (tallies, state) in zip(due, results):
-                trained, validated = tallies.reshape(2, -1)
-                if not learner.validated:
-                    metrics = metrics_of(validated, learner.progress.network, self.has_batches)
-                    learner.judge({f"val_{name}": value for name, value in metrics.items()})
-                if goes_on(learner):
-                    counts, metrics = dict(zip(TALLIES, trained)), metrics_of(trained, learner.progress.network, False)
-                    learner.adopt(state / np.float32(counts["rows"]), round(counts["batches"] / self.shards), metrics)
-            if snapshots:
-                snapshots.save(_snapshot(learners))
+        for due in self.passes(min((learner.epoch for learner in learners), default=until_epoch), until_epoch):
+            here = [learner for learner in learners if (learner.epoch, learner.round) == (due.epoch, due.number)]
+            if waiting := [learner for learner in here if not learner.validated or due.trains and not learner.stopped]:
+                for learner, sums in zip(waiting, self._run(waiting, due), strict=True):
+                    learner.conclude(due, *sums)
+                if snapshots:
+                    snapshots.save(_snapshot(learners))
 
     def _resume(self, learners: Sequence[Learner], until_epoch: int, state_dir: str) -> Snapshots:
         """Open the snapshots of this very training, and bring the learners to the newest."""
@@ -231,65 +171,70 @@ class Trainer:
                 learner.restore({name: snapshots.found[f"{name}_{index}"] for name in learner.snapshot()})
         return snapshots
 
-    def _run(self, progress: Sequence[Progress], epoch: int, training: bool) -> list[tuple[np.ndarray, np.ndarray]]:
-        """One pass over the shards. Returns each network's tallies and row-weighted state, summed over them."""
+    def _run(self, learners: Sequence[Learner], due: Pass) -> list[Sums]:
+        """One pass over the shards. Cores beyond the shards train groups of the learners side by side."""
+        progress = [learner.progress for learner in learners]
         size = sum(one.network.weights.nbytes + one.moments.nbytes for one in progress)
         if size > MAX_MODEL_BYTES:
-            raise ValueError(f"every task holds all learners, and {size} bytes are too many; fit fewer at once")
-        task, keys = self.task, [*self.keys, F.lit(str(epoch))]
-        rows = self.rows if training else self.rows.where(F.col("val_batch").isNotNull())
-        # One numeric key allows a radix sort: train rows in random order below 0, then the validation batches.
-        rows = rows.sortWithinPartitions(F.coalesce("val_batch", uniform("order", *keys, seed=self.seed) - 1))
-        rows = rows.withColumns(draw_parameters(task.augmented.steps, keys, self.seed)).drop(*self.keys)
+            raise ValueError(f"{size} bytes of learners are too many to broadcast; train them as a table")
+        rows = self.rows_of(due, validates=not all(learner.validated for learner in learners))
+        rows = rows if self._is_cached else rows.repartitionById(self.shards, "shard")
+        rows = rows.sortWithinPartitions("order").drop("order", "shard")
 
         fan_in = max(2, min(MAX_MERGE_PARTS, MAX_MERGE_BYTES // size))
         per_group = math.ceil(len(progress) / max(1, self.spark.sparkContext.defaultParallelism // self.shards))
-        if per_group == len(progress):
-            return self._run_group(rows, progress, epoch, fan_in)
         groups = [progress[start : start + per_group] for start in range(0, len(progress), per_group)]
-        with ThreadPoolExecutor(len(groups)) as pool:
-            in_thread = inheritable_thread_target(self.spark)
-            runs = [pool.submit(in_thread(self._run_group), rows, group, epoch, fan_in) for group in groups]
-            return [sums for run in runs for sums in run.result()]
-
-    def _run_group(
-        self, rows: DataFrame, progress: Sequence[Progress], epoch: int, fan_in: int
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        with nullcontext() if self._is_cached and self.shards <= fan_in else short_lived_shuffles(self.spark):
+            if len(groups) == 1:
+                return self._run_group(rows, progress, due, fan_in)
+            with ThreadPoolExecutor(len(groups)) as pool:
+                in_thread = inheritable_thread_target(self.spark)
+                runs = [pool.submit(in_thread(self._run_group), rows, group, due, fan_in) for group in groups]
+                return [sums for run in runs for sums in run.result()]
+
+    def _run_group(self, rows: DataFrame, progress: Sequence[Progress], due: Pass, fan_in: int) -> list[Sums]:
         task, shared = self.task, self.spark.sparkContext.broadcast(progress)
+
+        def run(batches: Batches) -> Batches:
+            return _as_rows(task.run(batches, shared.value, due, TaskContext.get().partitionId()))
+
         try:
-            sums, parts = map_batches(rows, lambda batches: task.run(batches, shared, epoch), SUMS), self.shards
+            sums, parts = map_batches(rows, run, SUMS), self.shards
             while parts > fan_in:
                 parts = math.ceil(parts / fan_in)
                 gathered = sums.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
                 sums = map_batches(gathered, lambda batches: _as_rows(_added_up(batches)), SUMS)
-            return _added_up(sums.toArrow().to_batches())
+            # Spark may run no task at all for a block without rows.
+            return _added_up(sums.toArrow().to_batches()) or task.run([], progress, due, 0)
         finally:
             shared.destroy()
 
 
 @dataclass(frozen=True)
-class _ShardTask:
-    """The work of one task: learn from the shard's train rows, then validate on its other rows."""
+class ShardTask:
+    """The work of one task: learn from the shard's train rows, `step_size` at a time, then validate on the others."""
 
     inputs: Inputs
     augmented: Inputs
+    step_size: int
     batch_size: int
     seed: int
 
-    def run(self, batches: Batches, shared: Broadcast, epoch: int) -> Batches:
-        runs = [LocalRun(start, [self.seed, epoch, TaskContext.get().partitionId()]) for start in shared.value]
+    def run(self, batches: Batches, progress: Sequence[Progress], due: Pass, shard: int) -> list[Sums]:
+        runs = [LocalRun(start, [self.seed, due.epoch, due.number, shard]) for start in progress]
         tallies = np.zeros((len(runs), 2, TALLY_SIZE))
-        parts = (part for batch in batches for part in _by_role(batch) if part.num_rows)
+        parts = (part for batch in batches for part in _by_role(batch) if part.num_rows and runs)
         for validating, group in groupby(parts, key=lambda part: part["val_batch"].null_count == 0):
-            for rows in rebatch(group, BATCHES_PER_TALLY * self.batch_size):
+            size = self.batch_size if validating else self.step_size
+            for rows in rebatch(group, BATCHES_PER_TALLY * size):
                 labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
                 outputs = self._predict(runs, rows) if validating else self._learn(runs, rows)
-                tallies[:, int(validating)] += [tally(output, labels, weights, self.batch_size) for output in outputs]
-        return _as_rows([(counts, run.state() * np.float32(counts[0, 0])) for counts, run in zip(tallies, runs)])
+                tallies[:, int(validating)] += [tally(output, labels, weights, size) for output in outputs]
+        return [(counts.ravel(), run.state() * np.float32(counts[0, 0])) for counts, run in zip(tallies, runs)]
 
     def _learn(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:
-        size, labels, outputs = self.batch_size, rows["label"].to_numpy(), []
-        # Every shard ends in a short batch. Dividing by the full size keeps its rows from weighing more.
+        size, labels, outputs = self.step_size, rows["label"].to_numpy(), []
+        # Every block ends in a short batch. Dividing by the full size keeps its rows from weighing more.
         shares = rows["weight"].to_numpy() / size
         for index, stacks in enumerate(self.augmented.mini_batches(rows, size)):
             batch = slice(index * size, (index + 1) * size)
@@ -313,14 +258,14 @@ def _by_role(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     return batch[:train_rows], batch[train_rows:]
 
 
-def _as_rows(sums: Sequence[tuple[np.ndarray, np.ndarray]]) -> Batches:
+def _as_rows(sums: Sequence[Sums]) -> Batches:
     for index, (tallies, state) in enumerate(sums):
         yield pa.record_batch(
             {"learner": pa.array([index], pa.int32()), "tallies": [tallies.tobytes()], "state": [state.tobytes()]}
         )
 
 
-def _added_up(batches: Batches) -> list[tuple[np.ndarray, np.ndarray]]:
+def _added_up(batches: Batches) -> list[Sums]:
     sums: dict[int, tuple] = {}
     for batch in batches:
         for index, tallies, state in zip(batch["learner"].to_pylist(), batch["tallies"], batch["state"]):

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.operators.class_metrics import classification_report, confusion_matrix
+from classmill.kernels.learners import Learner
+from classmill.operators.class_metrics import classification_report, confusion_matrix, weighted_metrics
 from classmill.operators.scoring import Model
-from classmill.operators.training import Learner
 from classmill.sources.model_store import model_table, save_models
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import small_table
@@ -31,6 +31,12 @@ def write_reports(cases: DataFrame, out_dir: str) -> None:
     write_table(classification_report(cases), f"{out_dir}/class_report")
 
 
+def write_class_reports(cases: DataFrame, out_dir: str) -> None:
+    """`write_reports`, and the accuracy and support-weighted `metrics` of the cases' split."""
+    write_table(weighted_metrics(cases, ["split_name"]), f"{out_dir}/metrics")
+    write_reports(cases, out_dir)
+
+
 def _history_table(spark: SparkSession, phases: Mapping[str, Learner]) -> DataFrame:
     """The metrics of named learners, one row per `phase` and `epoch`."""
     epochs = [{"phase": phase, **metrics} for phase, learner in phases.items() for metrics in learner.history]

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import categorical_cross_entropy, top_class
+from classmill.kernels.learners import Learner
 from classmill.kernels.network import Layer
 from classmill.operators.images import PICTURE, decode_images, normalize_pixels, transform_pictures
 from classmill.operators.inputs import Pictures, Vectors
 from classmill.operators.networks import convolution_blocks, dense, dropout, new_network, split_network, stack_networks
 from classmill.operators.sampling import assign_batches, in_split, shuffle_epochs
 from classmill.operators.scoring import Model, predict
-from classmill.operators.training import Learner, Trainer, state_folder
+from classmill.operators.training import Trainer, state_folder
 from classmill.plans.outputs import write_training
 from classmill.sources.folders import folder_at, read_files
 from classmill.sources.model_store import open_model
@@ -84,7 +85,14 @@ def digit_predict(
 
 
 def digit_classifier_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    epochs: int = EPOCHS,
+    batch_size: int = 32,
+    shards: int | None = None,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Train a convolutional classifier on the train files for five epochs, and predict the test files.
 
@@ -96,14 +104,21 @@ def digit_classifier_training(
     blocks, width = convolution_blocks(SIDE)
     top = [dropout(0.5), Layer("flatten"), dense(width, 512, "relu"), dense(512, 10, "softmax")]
     learner = Learner(new_network([*blocks, *top]))
-    with Trainer(train, test, ["path"], TENSORS) as trainer:
-        trainer.fit([learner], EPOCHS, state_dir)
+    with Trainer(train, test, ["path"], TENSORS, batch_size=batch_size, shards=shards, rounds=rounds) as trainer:
+        trainer.fit([learner], epochs, state_dir)
     write_training(spark, out_dir, [Model("digits_trained", "digits", learner.trained)], {"fit": learner})
     return predict(test, learner.trained, probs=TENSORS).withColumns(top_class(F.col("probs"))).drop("probs")
 
 
 def digit_fine_tune(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    epochs: int = FINE_TUNING_EPOCHS,
+    batch_size: int = 32,
+    shards: int | None = None,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Train only the dense layers of `digits_net`; returns each test file's loss before and after ten epochs.
 
@@ -119,8 +134,8 @@ def digit_fine_tune(
     train, test = _splits(encoded, out_dir)
 
     learner = Learner(top, learning_rate=1e-4)
-    with Trainer(train, test, ["path"]) as trainer:
-        trainer.fit([learner], FINE_TUNING_EPOCHS, state_dir)
+    with Trainer(train, test, ["path"], batch_size=batch_size, shards=shards, rounds=rounds) as trainer:
+        trainer.fit([learner], epochs, state_dir)
     tuned = Model("digits_net_tuned", "digits", stack_networks(frozen, learner.trained))
     write_training(spark, out_dir, [tuned], {"fine_tune": learner})
 

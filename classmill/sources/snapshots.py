@@ -1,7 +1,7 @@
 """Snapshots of a long computation's bounded state, from which a new application can carry on.
 
 Two files are written in turn, so a crash in the middle of a write leaves the snapshot before it. Each is a NumPy
-archive, whose checksums tell a torn file from a whole one.
+archive, whose checksums tell a torn file from a whole one. State of any size is kept likewise in two tables.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ import zipfile
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from classmill.workspace import hadoop_path
+from classmill.sources.sinks import write_table
+from classmill.workspace import hadoop_path, names_in, write_file
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -56,3 +57,29 @@ class Snapshots:
         filesystem, path = hadoop_path(self.spark, f"{self.folder}/snapshot-{slot}.npz")
         # Hadoop keeps a local file's checksums in a second file, and would refuse to read one that is torn.
         return filesystem.getRawFileSystem() if filesystem.getUri().getScheme() == "file" else filesystem, path
+
+
+class TableSnapshots:
+    """The snapshots of a table in `folder`, numbered upwards from 1, that belong to the computation `identity`.
+
+    `number` is that of the newest whole one, or 0. A snapshot is whole once a marker file lies among its rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, identity: str):
+        self.spark, self.folder, self.marker = spark, folder, f"_{identity}-"
+        self.number, self.slot = max((self._number_in(slot), slot) for slot in range(2))
+
+    def newest(self) -> DataFrame:
+        """The rows of snapshot `number`."""
+        return self.spark.read.parquet(f"{self.folder}/{self.slot}")
+
+    def save(self, table: DataFrame, number: int) -> DataFrame:
+        """Write `table`, which may read the newest snapshot, over the other one. Returns it as read back."""
+        self.number, self.slot = number, 1 - self.slot
+        written = write_table(table, f"{self.folder}/{self.slot}")
+        write_file(self.spark, f"{self.folder}/{self.slot}/{self.marker}{number}")
+        return written
+
+    def _number_in(self, slot: int) -> int:
+        names = names_in(self.spark, f"{self.folder}/{slot}")
+        return max((int(name.removeprefix(self.marker)) for name in names if name.startswith(self.marker)), default=0)

@@ -3,14 +3,16 @@ import pytest
 from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
-from classmill.operators import training, tuning
+from classmill.kernels.learners import Learner, Pass, RecordingLearner, Watch
+from classmill.kernels.updates import TALLY_SIZE
+from classmill.operators import learner_tables, training, tuning
 from classmill.operators.binary_metrics import batch_mean_f1, binary_losses, binary_metrics, pr_auc_binned
 from classmill.operators.inputs import Vectors
 from classmill.operators.networks import binary_perceptron, new_network
 from classmill.operators.sampling import assign_batches
 from classmill.operators.scoring import predict_score
 from classmill.operators.search_space import Parameter
-from classmill.operators.training import Learner, RecordingLearner, Trainer, Watch
+from classmill.operators.training import Trainer
 from classmill.operators.trials import lineage
 from classmill.operators.tuning import Search, hyperband_search
 from tests.support import frame, rows, tuples
@@ -47,13 +49,56 @@ def test_one_step_per_shard_averages_to_a_step_along_the_weighted_gradient(spark
     table = frame(spark, values, "id long, label int, features array<double>, weight double")
     learner = Learner(new_network(binary_perceptron(1, [])), "sgd", 0.1)
     learner.trained.weights[:] = 0
-    with Trainer(table, table.limit(0), ["id"], batch_size=400) as trainer:
+    with Trainer(table, table.limit(0), ["id"], batch_size=400, min_steps=1, shards=2) as trainer:
         trainer.fit([learner], 1)
     np.testing.assert_allclose(learner.trained.weights, [0.1 * 3 * 0.5 / trainer.shards] * 2, rtol=0.02)
     nothing_found = dict.fromkeys(["accuracy", "precision", "recall", "f1"], 0)
     assert learner.history == [{"epoch": 0, "loss": pytest.approx(3 * np.log(2)), **nothing_found, "pr_area": 1}]
 
 
+def test_the_outer_momentum_builds_up_while_rounds_agree_and_is_dropped_when_one_turns_back():
+    learner, tallies, moves = Learner(new_network(binary_perceptron(1, []))), np.eye(1, 2 * TALLY_SIZE)[0], []
+    for number, change in enumerate([1, 1, 1, -1]):
+        before = learner.progress.network.weights
+        state = np.concatenate([before + change, np.zeros(4)], dtype=np.float32)
+        learner.conclude(Pass(0, number, 9, 1, 0.6, True, False), tallies, state)
+        moves.append((learner.progress.network.weights - before)[0])
+    assert moves == pytest.approx([1, 1 + 0.5 * 1.5, 1 + 0.6 * (1 + 0.6 * 1.5), -1])
+
+
+@pytest.mark.parametrize("shards, rounds, count", [(8, 3, 1000), (64, 2, 1000), (2, 9, 4)])
+def test_every_row_is_learned_from_exactly_once_in_each_epoch(spark, shards, rounds, count):
+    # With weights that stay at 0, the loss is ln 2 times the mean weight, which any other choice of rows would change.
+    table = spark.range(count).selectExpr("id", "1 AS label", "array(1d) AS features", "sqrt(id + 2) AS weight")
+    learner = Learner(new_network(binary_perceptron(1, [])), "sgd", 0.0)
+    learner.trained.weights[:] = 0
+    with Trainer(table, table.limit(0), ["id"], shards=shards, rounds=rounds) as trainer:
+        trainer.fit([learner], 2)
+    expected = np.log(2) * np.sqrt(np.arange(count) + 2).mean()
+    assert learner.rows_learned == [count] * 2
+    assert [epoch["loss"] for epoch in learner.history] == pytest.approx([expected] * 2, rel=2e-7)
+
+
+def test_shards_are_a_setting_and_rounds_bound_the_steps_between_averages(spark):
+    def chosen(session, count):
+        table = session.range(count).selectExpr("id", "1 AS label", "array(1d) AS features")
+        trainer = Trainer(table, table, ["id"], batch_size=10, local_steps=100)
+        return trainer.shards, trainer.rounds
+
+    (wide := spark.newSession()).conf.set(training.SHARDS_SETTING, "500")
+    assert [chosen(spark, 10), chosen(spark, 8_000_000), chosen(wide, 8_000_000)] == [(8, 1), (8, 1000), (500, 16)]
+
+
+def test_blocks_in_folders_give_the_weights_of_cached_ones(train, val, monkeypatch):
+    def weights(most_cached):
+        monkeypatch.setattr(training, "MAX_CACHED_ROUNDS", most_cached)
+        with Trainer(train, val, ["id"], shards=3, rounds=3) as trainer:
+            trainer.fit([learner := Learner(new_network(LAYERS))], 1)
+        return learner.snapshot()
+
+    np.testing.assert_equal(weights(2), weights(3))
+
+
 def test_validation_metrics_equal_those_of_the_evaluation_operators(train, val):
     learner = fitted(train, val, 5, learning_rate=0.05)
     cases, last = predict_score(val.select("id", "label", "features"), learner.trained), learner.history[-1]
@@ -101,18 +146,18 @@ def test_tasks_that_fail_halfway_and_are_retried_give_the_same_weights(train, va
 def test_an_interrupted_training_carries_on_from_its_last_whole_snapshot(train, val, tmp_path, monkeypatch):
     run, passes = Trainer._run, []
 
-    def failing_once(trainer, progress, epoch, training):
-        passes.append(epoch)
-        if passes == [0, 1, 2, 3]:
+    def failing_once(trainer, learners, due):
+        passes.append(3 * due.epoch + due.number)
+        if passes == [0, 1, 2, 3, 4, 5]:
             raise InterruptedError
-        return run(trainer, progress, epoch, training)
+        return run(trainer, learners, due)
 
     def fit(state_dir):
         learner = RecordingLearner(new_network(LAYERS), learning_rate=0.05, watch=Watch("val_loss", True))
         trainer.fit([learner], 4, state_dir)
         return learner
 
-    with Trainer(train, val, ["id"], shards=2) as trainer:
+    with Trainer(train, val, ["id"], shards=2, rounds=3) as trainer:
         undisturbed = fit(None)
         monkeypatch.setattr(Trainer, "_run", failing_once)
         with pytest.raises(InterruptedError):
@@ -121,7 +166,7 @@ def test_an_interrupted_training_carries_on_from_its_last_whole_snapshot(train,
         [newest] = tmp_path.glob("*/snapshot-1.npz")
         newest.write_bytes(newest.read_bytes()[:500])
         resumed, finished = fit(str(tmp_path)), fit(str(tmp_path))
-    assert passes == [0, 1, 2, 3, 2, 3, 4] and undisturbed.best_metrics["epoch"] == 0
+    assert passes == [*range(6), *range(4, 13)] and undisturbed.best_metrics["epoch"] < 3
     for learner in (resumed, finished):
         np.testing.assert_equal(learner.snapshot(), undisturbed.snapshot())
 
@@ -150,24 +195,46 @@ def test_training_stops_after_the_patience_and_keeps_the_best_epoch(train, val):
     np.testing.assert_array_equal(learner.trained.weights, after_one_epoch.trained.weights)
 
 
+def test_trials_kept_in_a_table_get_the_weights_and_the_winner_of_broadcast_ones(train, val, tmp_path, monkeypatch):
+    monkeypatch.setattr(learner_tables, "MAX_GROUP_WEIGHTS", 70)
+    search = Search("in a table", SPACE, lambda settings: LAYERS, max_epochs=4, patience=1)
+    with Trainer(train, val, ["id"], shards=4, rounds=2) as trainer:
+        stored, winner = hyperband_search(trainer, search, str(tmp_path))
+        trials, learners = rows(stored), {}
+        for milestone in (2, 4):
+            due = [trial for trial in trials if trial["final_epoch"] == milestone]
+            for trial in due:
+                parent = learners.get(trial["parent_trial_id"])
+                network = parent.trained if parent else new_network(LAYERS, [42, int(trial["trial_id"])])
+                options = trial["optimizer"], trial["lr"], 0, Watch("val_batch_f1", True, 1), trial["initial_epoch"]
+                learners[trial["trial_id"]] = Learner(network, *options)
+            trainer.fit([learners[trial["trial_id"]] for trial in due], milestone)
+    for trial in trials:
+        assert trial["weights"] == learners[trial["trial_id"]].trained.weights.tolist()
+    assert winner.trial_id == max(sorted(learners), key=lambda name: learners[name].best_metrics["val_batch_f1"])
+    np.testing.assert_array_equal(winner.network.weights, learners[winner.trial_id].trained.weights)
+
+
 def test_a_search_resumes_if_unchanged_and_else_replaces_only_its_namesake(spark, train, val, tmp_path, monkeypatch):
     search, store = Search("año 1", SPACE, lambda settings: LAYERS, max_epochs=3), str(tmp_path / "store")
-    start, started = tuning._start, []
+    train_pass, passes = tuning.train_pass, []
 
-    def watched_start(trial, *rest):
-        started.append(trial.trial_id)
-        if trial.round_index and started.count(trial.trial_id) == 1:
+    def failing_within_the_second_round(trainer, learners, due, *sizes):
+        passes.append((due.epoch, due.trains))
+        if passes.count((2, True)) == 1 and due.epoch == 2:
             raise InterruptedError
-        return start(trial, *rest)
+        return train_pass(trainer, learners, due, *sizes)
 
     with Trainer(train, val, ["id"]) as trainer:
         undisturbed, winner = hyperband_search(trainer, search, str(tmp_path / "elsewhere"))
         other = rows(hyperband_search(trainer, Search("other", SPACE, search.build, max_epochs=1), store)[0])
-        monkeypatch.setattr(tuning, "_start", watched_start)
+        monkeypatch.setattr(tuning, "PASSES_PER_SNAPSHOT", 1)
+        monkeypatch.setattr(tuning, "train_pass", failing_within_the_second_round)
         with pytest.raises(InterruptedError):
             hyperband_search(trainer, search, store)
+        hyperband_search(trainer, search, store)
         resumed, _ = hyperband_search(trainer, search, store)
-        assert [started.count(trial_id) for trial_id in ("0000", "0001", "0002")] == [1, 1, 1]
+        assert passes == [(0, True), (1, False), (1, True), (2, True), (2, True), (3, False)]
         assert rows(resumed, "trial_id") == rows(undisturbed, "trial_id")
         assert winner.score == max(row["score"] for row in rows(resumed))
         assert tuples(lineage(resumed).where("ancestors > 0").select("trial_id", "chain_epochs")) == [("0003", 3)]

@@ -58,7 +58,7 @@ def test_weighted_network_beats_always_promoting_and_can_be_reloaded(spark, data
 
 def test_models_in_one_folder_keep_their_own_fitted_features(spark, tiny_dir, data_dir, tmp_path):
     def save(name, feature_set, staff_dir):
-        study = classifiers._Study(read_staff(spark, staff_dir), feature_set, str(tmp_path))
+        study = classifiers.Study(read_staff(spark, staff_dir), feature_set, str(tmp_path))
         model = study.model(name, new_network(binary_perceptron(len(feature_set.columns), [(4, 0.0, 0.1)])))
         study.save([model])
         return rows(study.score(model).select("model_name", "employee_id", "score"))
@@ -116,6 +116,14 @@ def test_all_rebalancing_strategies_are_tested_on_the_same_employees(spark, data
     assert [model.name for model in saved_models(spark, tmp_path)] == sorted(found)
 
 
+def test_more_rounds_and_momentum_learn_faster_from_the_same_rows(spark, data_dir):
+    found = rows(classifiers.promotion_compare_averaging(spark, data_dir, epochs=2, rounds=3), "rounds", "momentum")
+    train_rows = sql_result("employee_split", data_dir)["split_name"].to_pylist().count("train")
+    assert [row["rows"] for row in found] == [train_rows] * 6
+    once, _, with_momentum = (row["loss"] for row in found if row["epoch"] == 1)
+    assert with_momentum < once
+
+
 def test_search_promotes_the_best_settings_of_each_stage(spark, tiny_dir, tmp_path):
     stages = {}
     for trial in rows(classifiers.promotion_hyperband_search(spark, tiny_dir, tmp_path), "slot"):
