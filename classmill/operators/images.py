@@ -114,16 +114,6 @@ def resize_bilinear(height: int, width: int) -> PictureStep:
     return PictureStep(lambda picture: resampling.stretch(picture, height, width))
 
 
-def enlarge_to(side: int) -> PictureStep:
-    """Stretch the sides that are shorter than `side`, for networks that take any size above a minimum."""
-
-    def enlarge(picture: np.ndarray) -> np.ndarray:
-        size = np.maximum(picture.shape[:2], side)
-        return picture if min(picture.shape[:2]) >= side else resampling.stretch(picture, *size)
-
-    return PictureStep(enlarge)
-
-
 def resize_hermite(height: int, width: int) -> PictureStep:
     """Resize RGBA bytes with the alpha-aware Hermite filter. The result is bytes again."""
     return PictureStep(lambda picture: resampling.hermite(picture, height, width))

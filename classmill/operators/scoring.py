@@ -24,10 +24,15 @@ ROWS_PER_BATCH = 4096
 
 @dataclass(frozen=True)
 class OnnxModel:
-    """An ONNX file with one float input, and the name of the output to use."""
+    """An ONNX file with one float input, and the name of the output to use.
+
+    It may want pictures stretched to a `side`, and may be the backbone of a `head`, which then gives the outputs.
+    """
 
     content: bytes = field(repr=False)
     output: str
+    side: int | None = None
+    head: Network | None = None
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,7 @@ def share_model(spark: SparkSession, model: Network | OnnxModel | list[Network])
     models = model if isinstance(model, list) else [model]
     size = sum(len(one.content) if isinstance(one, OnnxModel) else one.weights.nbytes for one in models)
     if size > MAX_MODEL_BYTES:
-        raise ValueError(f"every task holds a copy of the model, and {size} bytes are too many for that")
+        raise ValueError(f"every task holds the model, and {size} bytes are too many for that; see model_tables")
     return spark.sparkContext.broadcast(model)
 
 
@@ -134,8 +139,17 @@ def _runner(model: Network | OnnxModel) -> tuple[Callable[[np.ndarray], np.ndarr
     if isinstance(model, Network):
         precise = Network(model.layers, model.weights.astype(np.float64))
         return lambda x: precise.forward(x, rowwise=True), np.float64
-    session = _onnx_session(model.content)
-    return lambda x: session.run([model.output], {session.get_inputs()[0].name: x})[0], np.float32
+    session, head = _onnx_session(model.content), _runner(model.head)[0] if model.head else None
+
+    def run(x: np.ndarray) -> np.ndarray:
+        (output,) = session.run([model.output], {session.get_inputs()[0].name: x})
+        return head(_pooled(output).astype(np.float64)) if head else output
+
+    return run, np.float32
+
+
+def _pooled(output: np.ndarray) -> np.ndarray:
+    return output.mean(axis=(1, 2)) if output.ndim == 4 else output
 
 
 @lru_cache(maxsize=1)
@@ -151,9 +165,8 @@ def _onnx_session(content: bytes):
 def _outputs(run: Callable[[np.ndarray], np.ndarray], stacks, count: int) -> pa.Array:
     places, vectors = [], []
     for rows, x in stacks:
-        output = run(x)
         places.append(rows)
-        vectors.append(output.mean(axis=(1, 2)) if output.ndim == 4 else output)
+        vectors.append(_pooled(run(x)))
     if not places:
         return pa.nulls(count, pa.list_(pa.float64()))
     origin = np.full(count, -1)

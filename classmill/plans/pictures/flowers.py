@@ -2,40 +2,50 @@
 
 A record is usable if it comes before any cut or damaged length in its shard, has a right checksum, holds
 one complete JPEG and, outside test, one class in range. Every job reads the `flower_shards` table, or the
-same shards from the folder `files_dir`.
+same shards, of any size, from the folder `files_dir`.
 
 The networks take pictures at their own size and have no output for one with a side under 10. Such a picture is
 never stretched: it is quarantined as 'too_small', or listed without a prediction. A stored model's ONNX file is
-run if it has one, which needs `onnxruntime` on the executors; with `onnx=false` its layers are run in NumPy.
+run if it has one, which needs `onnxruntime` on the executors; with `onnx=false` its layers are run in NumPy. The
+scoring jobs also take a whole classifier as `onnx_file`, with its `output` and, if it needs one, the pictures' `side`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import top_class
+from classmill.kernels.learners import Learner, Watch
 from classmill.kernels.network import Network
 from classmill.operators.augmentation import augment, random_contrast, random_flip, random_rotate, random_zoom
 from classmill.operators.class_metrics import weighted_metrics
-from classmill.operators.images import PICTURE, decode_images, transform_pictures, without_faulty_pixels
+from classmill.operators.images import (
+    PICTURE,
+    decode_images,
+    resize_bilinear,
+    transform_pictures,
+    without_faulty_pixels,
+)
 from classmill.operators.inputs import Pictures, Vectors
+from classmill.operators.neighbour_graph import graph_neighbours
 from classmill.operators.neighbours import approximate_neighbours
 from classmill.operators.networks import backbone_of, softmax_head, stack_networks
 from classmill.operators.profiling import class_weights, with_class_weights
 from classmill.operators.relational import decode_labels
 from classmill.operators.sampling import in_split
 from classmill.operators.scoring import Model, OnnxModel, extract_features, predict
-from classmill.operators.training import Learner, Trainer, Watch, state_folder
-from classmill.plans.outputs import write_reports, write_training
-from classmill.sources.folders import folder_at, read_files
+from classmill.operators.training import Trainer, state_folder
+from classmill.plans.outputs import write_class_reports, write_training
+from classmill.sources.folders import folder_at
 from classmill.sources.model_store import open_model
-from classmill.sources.records import parse_examples, shard_report
+from classmill.sources.onnx_files import open_classifier
+from classmill.sources.records import ShardFiles, Shards, parse_examples, shard_report
 from classmill.sources.sinks import accepted, quarantine, write_checked, write_table
-from classmill.sources.tables import read_if_written, read_table
+from classmill.sources.tables import read_if_written, read_table, small_table
 from classmill.tasks import spread_contents
 from classmill.workspace import materialize, output_folder
 
@@ -49,18 +59,21 @@ AS_STORED = Pictures()
 AUGMENTATION = [random_flip(), random_rotate(72, fill="reflect"), random_zoom(fill="reflect"), random_contrast(0.1)]
 
 
-def read_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None, *splits: str) -> DataFrame:
+def read_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None, *splits: str) -> Shards:
     """The shard files of the given splits, or of all."""
     if files_dir:
-        return read_files(spark, files_dir, "*.tfrec", splits)
+        return ShardFiles.under(spark, files_dir, "*.tfrec", splits)
     files = read_table(spark, data_dir, "flower_shards")
     in_splits = reduce(or_, [F.col("path").startswith(f"{name}/") for name in splits] or [F.lit(True)])
     return files.where(F.col("path").endswith(".tfrec") & in_splits)
 
 
-def parse_records(shards: DataFrame) -> DataFrame:
-    """Every complete record with its `status` and, if that is 'ok', its `label` and `image` file."""
-    examples = parse_examples(shards, {"image": "binary", "class": "bigint"})
+def parse_records(shards: Shards, endings: bool = False) -> DataFrame:
+    """Every complete record with its `status` and, if that is 'ok', its `label` and `image` file.
+
+    `endings` adds a row with each shard's `ending`, as in `parse_examples`.
+    """
+    examples = parse_examples(shards, {"image": "binary", "class": "bigint"}, endings)
     labelled = folder_at(1) != "test"
     status = (
         F.when(~F.col("checksum_ok"), "bad_checksum")
@@ -76,17 +89,26 @@ def parse_records(shards: DataFrame) -> DataFrame:
         "status",
         F.when(is_ok & labelled, F.col("class")).cast("int").alias("label"),
         F.when(is_ok, F.col("image")).alias("image"),
+        *["ending"] * endings,
     )
 
 
-def check_pictures(shards: DataFrame) -> DataFrame:
+def check_pictures(shards: Shards, endings: bool = False) -> DataFrame:
     """Every complete record with its picture as RGB bytes, or the `reason` why it is unusable."""
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("pixels").isNull(), "undecodable")
-    decoded = decode_images(spread_contents(shards, parse_records, *RECORD), "image", "jpeg", keys=RECORD)
-    return decoded.select(*RECORD, "split_name", "label", *PICTURE, reason.alias("reason"))
+    parse = partial(parse_records, endings=endings)
+    records = parse(shards) if isinstance(shards, ShardFiles) else spread_contents(shards, parse, *RECORD)
+    decoded = decode_images(records, "image", "jpeg", keys=RECORD)
+    return decoded.select(*RECORD, "split_name", "label", *PICTURE, reason.alias("reason"), *["ending"] * endings)
+
 
+def pictures_for(model: Network | OnnxModel) -> Pictures:
+    """Pictures stretched to the side that a model wants, or else as they are."""
+    side = model.side if isinstance(model, OnnxModel) else None
+    return Pictures([resize_bilinear(side, side)]) if side else AS_STORED
 
-def network_inputs(shards: DataFrame) -> DataFrame:
+
+def network_inputs(shards: Shards) -> DataFrame:
     """`check_pictures`, with a `reason` and without pixels also where a picture is too small for the networks."""
     reason = F.coalesce("reason", F.when(F.least("height", "width") < MIN_SIDE, "too_small"))
     return without_faulty_pixels(check_pictures(shards).withColumn("reason", reason))
@@ -172,6 +194,28 @@ def flower_nearest_train_pictures(
     return listed.select(*RECORD, (F.col("pos") + 1).alias("position"), "split_name", "label", *neighbour)
 
 
+def flower_label_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None, onnx: bool = True
+) -> DataFrame:
+    """Find mislabelled train pictures by how many of their five most similar ones are `agreeing` with their label.
+
+    If none is, and most of them share another label, that is `suggested`. Writes `embeddings` and `quarantine` for the
+    train records, and `search_rounds` with the recall of the neighbour search after each.
+    """
+    out_dir, model = output_folder(spark, out_dir, "flower_label_check"), open_model(spark, data_dir, "flowers_net")
+    embedded = _publish_embeddings(read_shards(spark, data_dir, files_dir, "train"), model, out_dir, onnx)
+    found, rounds = graph_neighbours(embedded.withColumnRenamed("embedding", "features"), RECORD, 5, ["label"])
+    logged = [{"round": number, **one._asdict()} for number, one in enumerate(rounds)]
+    write_table(small_table(spark, logged, "round int, degree int, recall double"), f"{out_dir}/search_rounds")
+
+    def votes(label: Column) -> Column:
+        return F.size(F.filter("neighbours.label", lambda other: other == label))
+
+    majority = F.get(F.filter("neighbours.label", lambda label: 2 * votes(label) > F.size("neighbours")), 0)
+    judged = found.withColumn("agreeing", votes(F.col("label")))
+    return judged.select(*RECORD, "label", "agreeing", F.when(F.col("agreeing") == 0, majority).alias("suggested"))
+
+
 def flower_predict_unlabelled(
     spark: SparkSession,
     data_dir: str,
@@ -179,12 +223,15 @@ def flower_predict_unlabelled(
     model: str = "flowers_net",
     store: str | None = None,
     onnx: bool = True,
+    onnx_file: str | None = None,
+    output: str = "probs",
+    side: int | None = None,
 ) -> DataFrame:
     """Label the records under test, which come without a class: the likeliest flower and its probability."""
-    stored = open_model(spark, data_dir, model, store)
-    pictures = network_inputs(read_shards(spark, data_dir, files_dir, "test"))
+    classifier = open_classifier(spark, data_dir, model, store, onnx, onnx_file, output, side)
+    pictures = _inputs_of(classifier, read_shards(spark, data_dir, files_dir, "test"))
     whole = pictures.where(F.col("reason").isNull() | (F.col("reason") == "too_small"))
-    decided = _decide(whole, _runnable(stored, "probs", stored.network, onnx), AS_STORED)
+    decided = _decide(whole, classifier, pictures_for(classifier))
     named = decode_labels(decided, read_table(spark, data_dir, "class_names"), "flowers", "predicted")
     return named.select(*RECORD, "predicted", "class_name", "confidence")
 
@@ -196,16 +243,27 @@ def flower_evaluate_model(
     model: str = "flowers_net",
     store: str | None = None,
     onnx: bool = True,
+    onnx_file: str | None = None,
+    output: str = "probs",
+    side: int | None = None,
 ) -> DataFrame:
     """A stored model's accuracy and support-weighted precision, recall and F1 on the validation records."""
-    stored = open_model(spark, data_dir, model, store)
-    pictures = accepted(network_inputs(read_shards(spark, data_dir, files_dir, "val")))
-    decided = _decide(pictures, _runnable(stored, "probs", stored.network, onnx), AS_STORED)
+    classifier = open_classifier(spark, data_dir, model, store, onnx, onnx_file, output, side)
+    pictures = accepted(_inputs_of(classifier, read_shards(spark, data_dir, files_dir, "val")))
+    decided = _decide(pictures, classifier, pictures_for(classifier))
     return weighted_metrics(decided, ["split_name"])
 
 
 def flower_head_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None, onnx: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    onnx: bool = True,
+    epochs: int = HEAD_EPOCHS,
+    batch_size: int = 32,
+    shards: int | None = None,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Train only a class-weighted linear classifier on frozen embeddings, and predict the validation records.
 
@@ -215,16 +273,24 @@ def flower_head_training(
     state_dir, out_dir = state_folder(out_dir), output_folder(spark, out_dir, "flower_head_training")
     model, inputs = open_model(spark, data_dir, "flowers_net"), Vectors("embedding")
     embedded = _publish_embeddings(read_shards(spark, data_dir, files_dir, "train", "val"), model, out_dir, onnx)
-    val = in_split(embedded, "val")
+    train, val = with_class_weights(in_split(embedded, "train")), in_split(embedded, "val")
     head = Learner(softmax_head(backbone_of(model.network), CLASSES), watch=UNTIL_PLATEAU)
-    with Trainer(with_class_weights(in_split(embedded, "train")), val, RECORD, inputs) as trainer:
-        trainer.fit([head], HEAD_EPOCHS, state_dir)
+    with Trainer(train, val, RECORD, inputs, batch_size=batch_size, shards=shards, rounds=rounds) as trainer:
+        trainer.fit([head], epochs, state_dir)
     write_training(spark, out_dir, [Model("flowers_head", "flowers", head.trained)], {"fit": head})
     return _decide(val, head.trained, inputs).drop("split_name")
 
 
 def flower_transfer_learning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    head_epochs: int = HEAD_EPOCHS,
+    epochs: int = TOTAL_EPOCHS,
+    batch_size: int = 32,
+    shards: int | None = None,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Train a new head on the frozen backbone, fine-tune both, and predict the validation and test records.
 
@@ -238,33 +304,32 @@ def flower_transfer_learning(
     backbone = backbone_of(open_model(spark, data_dir, "flowers_net").network)
     depth = len(backbone.layers)
 
-    with Trainer(train, val, RECORD, AS_STORED, Pictures(AUGMENTATION)) as trainer:
+    augmented = Pictures(AUGMENTATION)
+    with Trainer(train, val, RECORD, AS_STORED, augmented, batch_size, shards=shards, rounds=rounds) as trainer:
         classifier = stack_networks(backbone, softmax_head(backbone, CLASSES))
         head = Learner(classifier, frozen_layers=depth, watch=UNTIL_PLATEAU)
-        trainer.fit([head], HEAD_EPOCHS, state_dir)
+        trainer.fit([head], head_epochs, state_dir)
         frozen = max(0, depth - TUNED_LAYERS)
         tuned = Learner(head.trained, learning_rate=1e-4, frozen_layers=frozen, watch=UNTIL_PLATEAU, epoch=head.epoch)
-        trainer.fit([tuned], TOTAL_EPOCHS, state_dir)
+        trainer.fit([tuned], epochs, state_dir)
     model = Model("flowers_tuned", "flowers", tuned.trained)
     write_training(spark, out_dir, [model], {"fit": head, "fine_tune": tuned})
 
     predictions = _decide(in_split(pictures, "val", "test"), model.network, AS_STORED)
     predictions = write_table(predictions, f"{out_dir}/predictions")
-    cases = in_split(predictions, "val")
-    write_table(weighted_metrics(cases, ["split_name"]), f"{out_dir}/metrics")
-    write_reports(cases, out_dir)
+    write_class_reports(in_split(predictions, "val"), out_dir)
     return predictions
 
 
-def _publish_embeddings(shards: DataFrame, model: Model, out_dir: str, onnx: bool) -> DataFrame:
-    backbone = _runnable(model, "embedding", backbone_of(model.network), onnx)
+def _publish_embeddings(shards: Shards, model: Model, out_dir: str, onnx: bool) -> DataFrame:
+    backbone = OnnxModel(model.onnx, "embedding") if onnx and model.onnx else backbone_of(model.network)
     embedded = extract_features(network_inputs(shards), backbone, AS_STORED)
     return write_checked(embedded, out_dir, "embeddings", RECORD, ["split_name"])
 
 
-def _runnable(model: Model, output: str, layers: Network, onnx: bool) -> Network | OnnxModel:
-    """That output of the model's ONNX file if it has one and that is asked for, else the same `layers`."""
-    return OnnxModel(model.onnx, output) if onnx and model.onnx else layers
+def _inputs_of(model: Network | OnnxModel, shards: Shards) -> DataFrame:
+    """No picture is too small for a model that stretches them."""
+    return network_inputs(shards) if pictures_for(model) is AS_STORED else check_pictures(shards)
 
 
 def _decide(rows: DataFrame, model: Network | OnnxModel, inputs: Pictures | Vectors) -> DataFrame:

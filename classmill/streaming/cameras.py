@@ -25,9 +25,10 @@ from classmill.operators.images import (
 from classmill.operators.inputs import Pictures
 from classmill.operators.ordering import greatest_per_key
 from classmill.operators.relational import decode_labels
-from classmill.operators.scoring import predict, predict_score, share_model
+from classmill.operators.scoring import OnnxModel, predict, predict_score, share_model
 from classmill.plans.pictures.frames import SHRINK_FOR_PETS, VIEW
 from classmill.sources.model_store import open_model
+from classmill.sources.onnx_files import open_classifier
 from classmill.sources.sinks import accepted
 from classmill.sources.tables import SCHEMAS, read_if_written, read_table, stream_table
 from classmill.streaming.repeats import first_deliveries, rows_at
@@ -37,7 +38,7 @@ from classmill.tasks import task_count
 from classmill.workspace import cached, materialize, output_folder, release
 
 PET_INPUT = Pictures([*SHRINK_FOR_PETS, grayscale(), normalize_pixels("unit")])
-FLOWER_INPUT = Pictures([pack_tensor(crop=VIEW), resize_bilinear(224, 224)])
+FLOWER_SIDE = 224
 TICK_MICROSECONDS = 150_000
 PET_ANSWERS = "frame_id bigint, camera_id bigint, captured_at timestamp, score double, class_name string"
 FLOWER_ANSWERS = "frame_id bigint, camera_id bigint, predicted int, class_name string, confidence double"
@@ -100,16 +101,28 @@ def stream_pet_classify_frames(
 
 
 def stream_flower_on_demand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "flowers_net", store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str = "flowers_net",
+    store: str | None = None,
+    onnx: bool = False,
+    onnx_file: str | None = None,
+    output: str = "probs",
+    side: int = FLOWER_SIDE,
 ) -> DataFrame:
     """Name the flower in every frame that a user has asked about since the last run, then stop.
 
-    Appends each answer once to `results`; requested frames that are unusable go to `quarantine`.
+    Appends each answer once to `results`; requested frames that are unusable go to `quarantine`. The stored `model`
+    runs as its layers or, with `onnx`, as its ONNX file. `onnx_file` is a whole classifier to use instead, whose
+    `output` has the probabilities for pictures of `side` x `side`.
     """
-    network = share_model(spark, open_model(spark, data_dir, model, store).network)
+    classifier = open_classifier(spark, data_dir, model, store, onnx, onnx_file, output, side)
+    side = classifier.side or side if isinstance(classifier, OnnxModel) else side
+    network, inputs = share_model(spark, classifier), Pictures([pack_tensor(crop=VIEW), resize_bilinear(side, side)])
 
     def answer(frames: DataFrame) -> DataFrame:
-        decided = predict(frames, network, probs=FLOWER_INPUT).withColumns(top_class(F.col("probs")))
+        decided = predict(frames, network, probs=inputs).withColumns(top_class(F.col("probs")))
         return decode_labels(decided, read_table(frames.sparkSession, data_dir, "class_names"), "flowers", "predicted")
 
     requested = _frames(spark, data_dir, "flowers").where("requested")
@@ -117,6 +130,13 @@ def stream_flower_on_demand(
     return _answer_each_frame_once(requested, answer, FLOWER_ANSWERS, out_dir, every=None)
 
 
+def stream_flower_on_demand_onnx(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, onnx_file: str | None = None
+) -> DataFrame:
+    """`stream_flower_on_demand` by an ONNX file, that of `flowers_net` unless given: faster, in single precision."""
+    return stream_flower_on_demand(spark, data_dir, out_dir, onnx=True, onnx_file=onnx_file)
+
+
 def stream_pet_live_label(
     spark: SparkSession,
     data_dir: str,

@@ -82,7 +82,6 @@ def test_steps_run_in_order_and_update_the_size(spark):
     steps = images.pack_tensor(channels=(0, 0, 2), crop=4), images.normalize_pixels("raw"), images.global_average_pool()
     means = picture[:4, :, [0, 0, 2]].mean(axis=(0, 1))
     np.testing.assert_allclose(transformed(spark, picture, *steps), [[means]], rtol=1e-6)
-    assert transformed(spark, picture, images.enlarge_to(4)).shape == (5, 4, 4)
 
 
 @pytest.mark.parametrize("size", [(1, 1), (5, 7), (10, 10), (15, 20), (21, 40), (33, 8)])
