@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import get_type_hints
 
 from classmill.catalog import JOBS
 from classmill.session import build_session
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(f"{inspect.getdoc(job)}\n\nOptions: {_defaults(job) or 'none'}")
         return
     try:
-        options = dict(_parsed(option, _defaults(job)) for option in arguments.options)
+        options = dict(_parsed(option, job) for option in arguments.options)
     except ValueError as mistake:
         parser.error(str(mistake))
 
@@ -44,15 +45,15 @@ def _defaults(job: Callable) -> dict[str, object]:
     return {option.name: option.default for option in list(inspect.signature(job).parameters.values())[2:]}
 
 
-def _parsed(option: str, defaults: dict[str, object]) -> tuple[str, object]:
-    name, _, text = option.partition("=")
+def _parsed(option: str, job: Callable) -> tuple[str, object]:
+    (name, _, text), defaults = option.partition("="), _defaults(job)
     if name not in defaults:
         raise ValueError(f"unknown option {name!r}; this job takes {sorted(defaults)}")
     if isinstance(defaults[name], bool):
         if text not in ("true", "false"):
             raise ValueError(f"{name} must be true or false")
         return name, text == "true"
-    return name, int(text) if isinstance(defaults[name], int) else text
+    return name, int(text) if get_type_hints(job)[name] in (int, int | None) else text
 
 
 if __name__ == "__main__":

@@ -7,18 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from classmill.plans.evaluation import image_runs, learning_curves, promotion_runs
+from classmill.plans.files import large_csv
 from classmill.plans.models import store
-from classmill.plans.pictures import digits, flowers, frames, inventory, pets
-from classmill.plans.promotion import classifiers, stored_models
+from classmill.plans.pictures import backbones, digits, flowers, frames, inventory, pets
+from classmill.plans.promotion import classifiers, past_searches, stored_models
 from classmill.plans.staff import exports, features, profile, rebalancing
 from classmill.plans.trials import searches
-from classmill.streaming import cameras, promotion, trials
+from classmill.streaming import cameras, intake, promotion, trials
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         exports.employee_csv_ingest,
         exports.employee_csv_column_types,
+        large_csv.csv_multiline_load,
         profile.employee_profile_report,
         profile.employee_duplicate_count,
         profile.promoted_employee_preview,
@@ -32,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profile.category_pair_association,
         profile.region_promotion_crosstab,
         features.employee_split,
+        features.employee_split_many_classes,
         features.employee_train_sample,
         features.promotion_features_six,
         features.promotion_features_four,
@@ -44,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         features.feature_selection,
         features.employee_projection_2d,
         rebalancing.employee_nearest_neighbours,
+        rebalancing.employee_prototypes,
         rebalancing.embedding_nearest_neighbours_approx,
         rebalancing.promotion_oversample,
         rebalancing.promotion_edited_neighbours,
@@ -54,10 +58,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         classifiers.promotion_network_training,
         classifiers.promotion_train_and_evaluate,
         classifiers.promotion_compare_rebalancing,
+        classifiers.promotion_compare_averaging,
         classifiers.promotion_hyperband_search,
         classifiers.promotion_model_cleaned,
         classifiers.promotion_model_centroids,
         classifiers.promotion_model_weighted,
+        past_searches.promotion_retrain_from_trials,
+        past_searches.promotion_rescore_saved_trials,
         promotion_runs.score_decisions,
         promotion_runs.score_quantiles,
         promotion_runs.score_quantiles_approx,
@@ -95,10 +102,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         flowers.flower_augment,
         flowers.flower_embeddings,
         flowers.flower_nearest_train_pictures,
+        flowers.flower_label_check,
         flowers.flower_predict_unlabelled,
         flowers.flower_evaluate_model,
         flowers.flower_head_training,
         flowers.flower_transfer_learning,
+        backbones.flower_onnx_backbone_training,
         digits.digit_folder_load,
         digits.digit_epoch_batches,
         digits.digit_predict,
@@ -116,8 +125,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         cameras.stream_frame_shedding,
         cameras.stream_pet_classify_frames,
         cameras.stream_flower_on_demand,
+        cameras.stream_flower_on_demand_onnx,
         cameras.stream_pet_live_label,
+        intake.stream_flower_shard_intake,
         promotion.stream_score_employee_files,
+        promotion.stream_apply_saved_features,
         promotion.stream_running_metrics,
         trials.stream_trial_upsert,
     )
