@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,13 @@ OVERSIZED_FILE_BYTES = 32 << 20
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _settle_worker()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_to_rows(df: DataFrame, function: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
@@ -107,3 +114,10 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+@cache
+def _settle_worker() -> None:
+    """Spark collects a worker's garbage after every task. Exempting the loaded modules saves tens of milliseconds."""
+    gc.collect()
+    gc.freeze()
