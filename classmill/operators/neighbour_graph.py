@@ -30,8 +30,6 @@ PLANES = 62
 FIRST_MEETING_SIZE = 128
 MAX_DEGREE = 128
 VALUES_PER_GROUP = 1 << 21
-# A round that finds less than this share of what the recall still lacks has too few links to work with.
-LEAST_PROGRESS = 1 / 3
 
 
 class Round(NamedTuple):
@@ -54,7 +52,7 @@ def graph_neighbours(
     """`rows` with their `neighbours`, as `approximate_neighbours` gives them, and the rounds that it took.
 
     Rounds go on until the exact neighbours of `calibration_rows` show, beyond their sampling error, that the share
-    `recall` is found. The links per vector start at 2k and double whenever progress stalls. Vectors so shapeless that
+    `recall` is found. The links per vector start at 3k and double whenever progress stalls. Vectors so shapeless that
     128 links do not suffice are left to `approximate_neighbours`, which reaches any recall.
     """
     search = CellSearch(keys, carry, k + 1, None, CELL_CAPACITY)
@@ -70,25 +68,30 @@ def graph_neighbours(
     limits = {node: farthest[place] for place, node in enumerate(sample["node"].to_pylist())}
     release(candidates)
 
-    target, degree, rounds = recall_to_aim_at(recall, len(sample), count), 2 * k, []
+    target, degree, rounds = recall_to_aim_at(recall, len(sample), count), 3 * k, []
     graph = nodes.select("node", F.array().cast("array<struct<distance: double, other: bigint>>").alias("links"))
     members, size = _first_meetings(nodes, to_matrix(sample["features"]), seed), ORDERINGS * count
-    while degree <= max(MAX_DEGREE, 2 * k):
+    while degree <= max(MAX_DEGREE, 3 * k):
         with short_lived_shuffles(rows.sparkSession):
             earlier, graph = graph, materialize(_after_meetings(nodes, graph, members, size * dimensions, degree))
         release(earlier)
-        before = rounds[-1].recall if rounds else -np.inf
         rounds.append(Round(degree, size, _recall(graph, limits, min(k, count - 1))))
         if rounds[-1].recall >= target:
             found = search.hand_out(rows, materialize(_nearest_rows(nodes, graph, k)))
             release(nodes, graph)
             return found, rounds
         members, size = _meetings(graph, degree), (2 * degree + 1) * count
-        degree *= 2 if rounds[-1].recall - before < LEAST_PROGRESS * (target - before) else 1
+        degree *= 2 if _has_stalled(rounds, target) else 1
     release(nodes, graph)
     return approximate_neighbours(rows, keys, k, carry=carry, recall=recall, calibration_rows=calibration_rows), rounds
 
 
+def _has_stalled(rounds: Sequence[Round], target: float) -> bool:
+    """Whether the gains with this many links shrink so fast that they will not add up to what is lacking."""
+    gains = np.diff([one.recall for one in rounds if one.degree == rounds[-1].degree])
+    return len(gains) > 1 and gains[-1] <= min(gains[-2] / 2, target - rounds[-1].recall)
+
+
 def _first_meetings(nodes: DataFrame, sample: np.ndarray, seed: int) -> DataFrame:
     """Order the vectors by their sides of some planes, each midway between two sampled vectors, and cut into runs."""
     ends = sample[np.random.default_rng(seed).integers(len(sample), size=(2, ORDERINGS * PLANES))]
