@@ -126,3 +126,42 @@ def test_a_running_trial_is_owed_and_a_failed_one_is_not(job):
         ("s", 1, 0, 3, 1, 2, 1, 0, 1),
         ("s", 1, 1, 1, 3, 0, 0, 0, 1),
     )
+
+
+def test_the_preview_has_only_promoted_women(job):
+    assert_rows(job("promoted_employee_preview"), (1, 1, 20, 3.0, 4, 60.0))
+
+
+def test_colleagues_who_differ_only_in_age_are_ordered_by_it(job):
+    # The ages have the variance 618.56, and the tie of 30 and 34 goes to the smaller id.
+    expected = [(3, n, other, round(years**2 / 618.56, 6)) for n, other, years in [(1, 2, 2), (2, 4, 2), (3, 1, 12)]]
+    assert_rows(job("employee_nearest_neighbours").where("employee_id = 3"), *expected, (3, 4, 5, 5.438438))
+
+
+def test_losses_of_a_balanced_split(job):
+    plain, focal = -(log(0.4) + log(0.8)) / 2, -(0.25 * 0.6**2 * log(0.4) + 0.75 * 0.2**2 * log(0.8)) / 2
+    assert_rows(job("score_losses").where("split_name = 'val'"), (2, "val", 2, plain, plain, focal))
+
+
+def test_a_short_last_batch_weighs_as_much_as_a_full_one(spark, tmp_path):
+    add_file(tmp_path, "employees", [employee(n, is_promoted=1) for n in range(65)])
+    add_file(tmp_path, "promotion_scores", [(1, n, "val", 0.9 if n == 64 else 0.5) for n in range(65)])
+    assert tuples(JOBS["score_batch_mean_f1"](spark, str(tmp_path))) == [pytest.approx((1, 2, 0.5, 2 / 66))]
+
+
+def test_early_stopping_never_sees_an_improvement_after_five_bad_epochs(spark, job, tmp_path):
+    assert_rows(job("training_early_stopping"), (2, "fit", "val_f1", False, 7, 6, 0.3))
+    run = {"run_id": 1, "phase": "fit", "task": "pets", "first_epoch": 0, "val_loss": [5, 4, 4, 6, 5, 4, 7, 1]}
+    found = JOBS["training_early_stopping"](spark, add_file(tmp_path, "training_runs", [run]))
+    assert_rows(found, (1, "fit", "val_loss", True, 6, 1, 4.0))
+
+
+def test_lineage_sums_the_epochs_of_a_chain_and_marks_a_missing_parent(spark, tmp_path):
+    promoted = {"round": 1, "initial_epoch": 4, "epochs": 10, "score": 0.5}
+    children = [trial_save(n, "s", f"0{n}", parent=parent, **promoted) for n, parent in [(2, "01"), (3, "99")]]
+    found = JOBS["trial_lineage"](spark, add_file(tmp_path, "trial_files", [trial_save(1, "s", "01"), *children]))
+    assert_rows(
+        found.drop("search_name"),
+        *[("01", "01", 0, 4, 0.3, 0.3, False), ("02", "01", 1, 10, 0.5, 0.3, False)],
+        ("03", "03", 0, 6, 0.5, 0.5, True),
+    )
