@@ -90,31 +90,38 @@ def unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     return restored
 
 
-def lexical_order(columns: Iterable[np.ndarray]) -> np.ndarray:
+def lexical_order(columns: Iterable[np.ndarray], merging: bool = False) -> np.ndarray:
     """The stable order of rows of non-negative integers, the first column counting most.
 
-    As many columns as fit share a word with the row number, so a few plain sorts do the work of `np.lexsort`.
+    As many leading bits as fit share a word with the row number, so one plain sort does most of the work of
+    `np.lexsort`. Only rows that it leaves tied with different ones are sorted further. `merging` is faster where the
+    rows are a few sorted runs, end to end.
     """
-    columns = [column.astype(np.int64, copy=False) for column in columns]
-    rows = np.arange(len(columns[0]))
+    rest = list(columns)
+    rows = np.arange(len(rest[0]))
     row_bits = len(rows).bit_length()
-    words, room = [], 0
-    for part, bits in (part for column in columns for part in _narrow_parts(column)):
+    keys, room = np.zeros_like(rows), 63 - row_bits
+    while rest and room:
+        column = rest.pop(0)
+        bits = int(column.max(initial=0)).bit_length()
         if bits > room:
-            words.append(part.copy())
-            room = 63 - row_bits - bits
-        elif bits:
-            words[-1] <<= bits
-            words[-1] |= part
-            room -= bits
-    order = rows
-    for word in reversed(words):
-        keys = word if order is rows else word.take(order)
-        keys <<= row_bits
-        keys |= rows
-        keys.sort()
-        keys &= (1 << row_bits) - 1
-        order = keys if order is rows else order.take(keys)
+            rest.insert(0, column & (1 << bits - room) - 1)
+            column, bits = column >> bits - room, room
+        keys <<= bits
+        keys |= column
+        room -= bits
+    if 63 - row_bits - room <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    keys <<= row_bits
+    keys |= rows
+    keys.sort(kind="stable" if merging else None)
+    order = keys & (1 << row_bits) - 1
+    if rest:
+        begins = changes(keys >> row_bits)
+        group, is_mixed = np.cumsum(begins, dtype=np.uint32), np.zeros(len(rows) + 1, bool)
+        is_mixed[group[changes(*[column.take(order) for column in rest]) & ~begins]] = True
+        tied = np.flatnonzero(is_mixed.take(group))
+        order[tied] = order[tied][lexical_order([group[tied], *[column.take(order[tied]) for column in rest]])]
     return order
 
 
@@ -130,25 +137,34 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers in the narrowest type that holds them: unsigned up to 32 bits, and else int64."""
+    return values.astype(_type_for(int(np.bitwise_or.reduce(values))), copy=False)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Integers as one compressed cell. Bytes of equal weight are stored together, unless they are all zero."""
-    values = np.ascontiguousarray(values, "<i8")
     header = np.array([len(values), np.bitwise_or.reduce(values)], "<i8")
-    planes = [values.view(np.uint8)[weight::8].copy() for weight in np.flatnonzero(header[1:].view(np.uint8))]
+    planes = [(values >> shift).astype(np.uint8) for shift in _plane_shifts(header)]
     return header.tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
-def unpack(cell: bytes) -> np.ndarray:
-    """The integers that `pack` stored, as int64."""
+def unpack(cell: bytes, narrow: bool = False) -> np.ndarray:
+    """The integers that `pack` stored, as int64 or `narrowed`."""
     header = np.frombuffer(cell, "<i8", 2)
-    values, weights = np.zeros(header[0], "<i8"), np.flatnonzero(header[1:].view(np.uint8))
-    body = pa.decompress(memoryview(cell)[header.nbytes :], len(values) * len(weights), "zstd")
-    for weight, plane in zip(weights, np.frombuffer(body, np.uint8).reshape(len(weights), len(values))):
-        values.view(np.uint8)[weight::8] = plane
+    values, shifts = np.zeros(header[0], _type_for(int(header[1])) if narrow else np.int64), _plane_shifts(header)
+    body = pa.decompress(memoryview(cell)[header.nbytes :], len(values) * len(shifts), "zstd")
+    planes = np.frombuffer(body, np.uint8).reshape(len(shifts), len(values))
+    for plane, step in zip(planes[::-1], np.diff([0, *shifts])[::-1].tolist()):
+        values |= plane
+        if step:
+            values <<= step
     return values
 
 
-def _narrow_parts(column: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """A column, or else its two halves, each with the bits that it needs."""
-    bits = int(column.max(initial=0)).bit_length()
-    return [(column, bits)] if bits <= 32 else [(column >> 32, bits - 32), *_narrow_parts(column & LOW_HALF)]
+def _plane_shifts(header: np.ndarray) -> list[int]:
+    return (8 * np.flatnonzero(header[1:].view(np.uint8))).tolist()
+
+
+def _type_for(bits_in_use: int) -> np.dtype:
+    return np.min_scalar_type(bits_in_use) if 0 <= bits_in_use <= LOW_HALF else np.dtype(np.int64)

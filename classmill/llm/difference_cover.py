@@ -11,26 +11,35 @@ A text is a table of blocks (`block`, `symbols`) of positive symbols. Zero separ
 block, and only suffixes with at least `depth` symbols left in their string take part.
 
 Every sort is a sample sort: blocks sort their own suffixes and merge equal ones, sampled splitters cut the order
-into ranges of bounded size, and each range merges what the blocks send and replies with the ranks.
+into ranges of bounded size, and each range merges what the blocks send and replies with the ranks. Within a block,
+a sampled suffix's place among the block's own stands in for its rank, which keeps the sort keys short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import AccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import changes, lexical_order, over_runs, pack, unpack, unsorted
+from classmill.llm.arrays import changes, lexical_order, narrowed, offsets_of, over_runs, pack, unpack, unsorted
 from classmill.llm.exchange import consult, deliver, map_blocks, spread_blocks, store
 from classmill.workspace import release
 
 SAMPLES_PER_RANGE = 48
 MAX_SAMPLES = 1 << 20
 SHALLOWEST_MERGE = 5
+# The sampled suffixes' places within their block, and how far each place's rank is above that of the one before it.
+SAMPLE = "block bigint, sample binary, rank_steps binary"
+
+
+# One array per field, each in as narrow a type as it needs.
+Records = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,13 +49,13 @@ class _Tuples:
     depth: int
     sample_only: bool = False
 
-    def records(self, block: dict, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return _gathered([(symbols[step:], starts) for step in range(self.depth)])
+    def records(self, symbols: np.ndarray, starts: np.ndarray, sample: np.ndarray | None) -> Records:
+        return [symbols[step:].take(starts) for step in range(self.depth)]
 
-    def order(self, records: np.ndarray) -> np.ndarray:
+    def order(self, records: Records) -> np.ndarray:
         return lexical_order(records)
 
-    def new_prefix(self, in_order: np.ndarray) -> np.ndarray:
+    def new_prefix(self, in_order: Records) -> np.ndarray:
         return changes(*in_order)
 
 
@@ -65,33 +74,42 @@ class _Cover:
     def inner_depth(self) -> int:
         return (self.depth - 2) // 3
 
-    def records(self, block: dict, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        ranks, second_half = unpack(block["ranks"]), len(symbols[1::3]) + 1
-        triple = starts // 3
-        sampled = [(ranks, (starts + 1) // 3), (ranks[second_half:], triple)]
+    def records(self, symbols: np.ndarray, starts: np.ndarray, sample: np.ndarray) -> Records:
+        triple, second_half = starts // 3, len(symbols[1::3]) + 1
+        phase = (starts - 3 * triple).astype(np.uint8)
         steps = [0, 1, *range(3 * self.inner_depth, self.depth)]
-        return _gathered([(np.arange(3), starts - 3 * triple), *sampled, *[(symbols[step:], starts) for step in steps]])
-
-    def order(self, records: np.ndarray) -> np.ndarray:
-        """Each shift takes two of the three residues into the sample, and so interleaves those two."""
-        phase, rank_at_1, rank_at_2, head, tail = *records[:3], records[3:5], records[5:]
-        place = np.zeros(len(phase), np.int64)
-        for shift in range(3):
-            rows = np.flatnonzero(phase != -shift % 3)
-            at_1 = phase == (1 - shift) % 3
-            rank, at_1 = np.where(at_1, rank_at_1, rank_at_2).take(rows), at_1.take(rows)
-            merged = lexical_order([*head[:shift].take(rows, 1), rank, *tail[shift:].take(rows, 1)])
-            at_1 = at_1[merged]
-            # A suffix counts its own residue and the next one here, and the third residue at its other shift.
-            place[rows[merged]] += np.where(at_1, np.arange(len(rows)), np.cumsum(at_1))
-        return unsorted(np.arange(len(place)), place)
-
-    def new_prefix(self, in_order: np.ndarray) -> np.ndarray:
+        sampled = sample.take(triple + (phase >> 1)), sample[second_half:].take(triple)
+        return [phase, *sampled, *[symbols[step:].take(starts) for step in steps]]
+
+    def order(self, records: Records) -> np.ndarray:
+        """Sort the sample, then the other suffixes by the sampled one after each, and merge those into the sample."""
+        phase, ranks, head, tail = records[0], records[1:3], records[3:5], records[5:]
+
+        def keys(shift: int, *sides: tuple[int, np.ndarray]) -> Records:
+            """What compares the given rows of some residues, all of which `shift` takes into the sample."""
+            fields = [[*head[:shift], ranks[(residue + shift) % 3 - 1], *tail[shift:]] for residue, _ in sides]
+            return [np.concatenate([own.take(rows) for own, (_, rows) in zip(field, sides)]) for field in zip(*fields)]
+
+        zeros, ones, twos = (np.flatnonzero(phase == residue) for residue in range(3))
+        sample = np.concatenate([ones, twos]).take(lexical_order(keys(0, (1, ones), (2, twos))))
+        zeros = zeros.take(lexical_order(keys(1, (0, zeros))))
+        # Both merges count the unsampled suffixes before each, so one of those counts is taken off.
+        places = -np.arange(len(zeros))
+        for residue in (1, 2):
+            sampled = sample.compress(phase.take(sample) == residue)
+            merged = lexical_order(keys(residue, (0, zeros), (residue, sampled)), merging=True)
+            places += np.flatnonzero(merged < len(zeros))
+        order = np.full(len(phase), -1)
+        order[places] = zeros
+        order[np.flatnonzero(order < 0)] = sample
+        return order
+
+    def new_prefix(self, in_order: Records) -> np.ndarray:
         """Compare each suffix with the one before it, at a shift that takes both into the sample."""
         phase, rank_at_1, rank_at_2 = in_order[:3]
-        ahead, differs = np.arange(3, dtype=np.int8).take(np.diff(phase)), changes(*in_order[3:])
-        for residues, (earlier, later) in enumerate([(rank_at_1,) * 2, (rank_at_1, rank_at_2), (rank_at_2, rank_at_1)]):
-            differs[1:] |= (ahead == residues) & (earlier[:-1] != later[1:])
+        turn, differs = np.diff(phase.astype(np.int8)), changes(*in_order[3:])
+        for ahead, (earlier, later) in enumerate([(rank_at_1,) * 2, (rank_at_1, rank_at_2), (rank_at_2, rank_at_1)]):
+            differs[1:] |= ((turn == ahead) | (turn == ahead - 3)) & (earlier[:-1] != later[1:])
         return differs
 
 
@@ -102,8 +120,8 @@ _Comparison = _Tuples | _Cover
 class SuffixSorter:
     """Sorts the suffixes of a text of about `size` symbols.
 
-    A task holds one block, or one range of about `range_size` suffixes, at a time. Each shuffle runs in `passes`,
-    which divides the disk space that it needs.
+    A task holds one block, or one range of about `range_size` suffixes, at a time. The shuffles of suffixes, which
+    outweigh those of triples, run in `passes`. That divides the disk space that they need.
     """
 
     size: int
@@ -112,85 +130,84 @@ class SuffixSorter:
 
     def ranks(self, text: DataFrame, depth: int) -> DataFrame:
         """(`block`, `ranks`): per position a number that orders suffixes as their first `depth` symbols do, or 0."""
-        comparison, runs = self._sorted_runs(text, depth)
-        return self._merge_runs(runs, comparison, "ranks")
+        return self._per_position(*self._sorted_runs(text, depth), "ranks")
 
     def least_owners(self, text: DataFrame, depth: int) -> DataFrame:
         """(`block`, `least`): per position, the least owner of any suffix with the same first `depth` symbols.
 
         `text` also has `owners`, a number per position. Positions that take no part get 0.
         """
-        comparison, runs = self._sorted_runs(text, depth)
-        return self._merge_runs(runs, comparison, "least")
+        return self._per_position(*self._sorted_runs(text, depth), "least")
 
-    def _sorted_runs(self, text: DataFrame, depth: int) -> tuple[_Comparison, DataFrame]:
+    def _sorted_runs(self, text: DataFrame, depth: int) -> tuple[DataFrame, _Comparison]:
         """Rank the sample, then sort the suffixes within each block. `text` is released if it is a scratch table."""
         if depth < SHALLOWEST_MERGE:
             runs = self._sort_blocks(text, _Tuples(depth))
             release(text)
-            return _Tuples(depth), runs
+            return runs, _Tuples(depth)
         triples, cover = _Tuples(3, sample_only=True), _Cover(depth)
         sorted_triples = self._sort_blocks(text.select("block", "symbols"), triples)
-        names = self._merge_runs(sorted_triples, triples, "symbols", _reduced_text)
-        sample_ranks = self.ranks(names, cover.inner_depth)
-        symbols, ranks = (spread_blocks(side, self._blocks).hint("merge") for side in (text, sample_ranks))
-        runs = self._sort_blocks(symbols.join(ranks, "block"), cover)
-        release(text, sample_ranks)
-        return cover, runs
+        names = self._per_position(sorted_triples, triples, "symbols", _reduced_text)
+        ranked = self._merge_runs(*self._sorted_runs(names, cover.inner_depth), _as_sample, SAMPLE)
+        symbols, sample = (spread_blocks(side, self._blocks).hint("merge") for side in (text, ranked))
+        runs = self._sort_blocks(symbols.join(sample, "block"), cover)
+        release(text, ranked)
+        return runs, cover
 
     def _sort_blocks(self, text: DataFrame, comparison: _Comparison) -> DataFrame:
-        """Add `places`, each suffix's rank among the block's distinct prefixes, and a regular sample of those."""
-        step = self._sample_step
-
-        def sort(block: dict) -> dict:
-            symbols = unpack(block["symbols"])
-            starts = _starts(symbols, comparison)
-            records = comparison.records(block, symbols, starts)
-            order = comparison.order(records)
-            starts, begins = starts[order], comparison.new_prefix(records.take(order, 1))
-            places = np.zeros(len(symbols), np.int64)
-            places[starts] = np.cumsum(begins)
-            if "owners" in block:
-                block["owners"] = pack(np.minimum.reduceat(unpack(block["owners"])[starts], np.flatnonzero(begins)))
-            sampled = starts[begins][np.random.default_rng(block["block"]).integers(step) :: step]
-            samples = [symbols[start : start + comparison.depth].astype(">i8").tobytes() for start in sampled]
-            return {name: [cell] for name, cell in {**block, "places": pack(places), "samples": samples}.items()}
-
-        columns = ", ".join(f"{name} {kind}" for name, kind in text.dtypes)
-        return store(map_blocks(text, sort, f"{columns}, places binary, samples array<binary>"), packed=True)
-
-    def _merge_runs(
+        sort = partial(_sorted_block, comparison=comparison, sample_step=self._sample_step)
+        schema = ", ".join([*map(" ".join, text.dtypes), "places binary", "samples array<binary>"])
+        return store(map_blocks(text, sort, schema), packed=True)
+
+    def _per_position(
         self, runs: DataFrame, comparison: _Comparison, output: str, arrange: Callable = np.asarray
     ) -> DataFrame:
-        """Merge the blocks' runs range by range; give each position its rank or, if there are owners, the least."""
+        def spell_out(block: dict, by_place: np.ndarray) -> dict:
+            values = narrowed(by_place).take(arrange(unpack(block["places"], narrow=True)))
+            return {"block": [block["block"]], output: [pack(values)]}
+
+        return self._merge_runs(runs, comparison, spell_out, f"block bigint, {output} binary")
+
+    def _merge_runs(self, runs: DataFrame, comparison: _Comparison, finish: Callable, schema: str) -> DataFrame:
+        """Merge the runs range by range, and release them. Returns what `finish` makes of each block's `places`.
+
+        It is also given the rank of every place or, if there are owners, the least.
+        """
         splitters, with_owners = self._splitters(runs, comparison.depth), "owners" in runs.columns
         shared = runs.sparkSession.sparkContext.broadcast(splitters)
+        distinct = runs.sparkSession.sparkContext.accumulator({}, _ByRange())
 
-        def request(block: dict, due: range) -> tuple[np.ndarray, np.ndarray]:
-            symbols, places = unpack(block["symbols"]), unpack(block["places"])
-            starts = np.zeros(places.max(initial=0) + 1, np.int64)
+        def request(block: dict, due: range) -> tuple[Records, np.ndarray]:
+            symbols, places = (unpack(block[name], narrow=True) for name in ("symbols", "places"))
+            starts = np.zeros(int(places.max(initial=0)) + 1, np.int64)
             starts[places] = np.arange(len(places))
-            cuts = _range_bounds(symbols, starts[1:], shared.value)[due.start : due.stop + 1]
-            records = comparison.records(block, symbols, starts[1:][cuts[0] : cuts[-1]])
+            cuts = _range_bounds(symbols, starts[1:], shared.value, due)
+            records = comparison.records(symbols, starts[1:][cuts[0] : cuts[-1]], _sample_places(block))
+            if "rank_steps" in block:
+                records[1:3] = map(np.cumsum(unpack(block["rank_steps"])).take, records[1:3])
             if with_owners:
-                records = np.vstack([records, unpack(block["owners"])[cuts[0] : cuts[-1]]])
+                records.append(unpack(block["owners"], narrow=True)[cuts[0] : cuts[-1]])
             return records, np.repeat(due, np.diff(cuts))
 
         def answer(number: int, records: np.ndarray) -> np.ndarray:
-            keys = records[:-1] if with_owners else records
+            keys = list(map(narrowed, records[:-1] if with_owners else records))
             order = comparison.order(keys)
-            begins = comparison.new_prefix(keys.take(order, 1))
+            begins = comparison.new_prefix([field.take(order) for field in keys])
             if with_owners:
                 return unsorted(over_runs(np.minimum, records[-1][order], begins), order)[None]
-            return unsorted((number << 32) + np.cumsum(begins), order)[None]
+            distinct.add({number: int(np.count_nonzero(begins))})
+            return np.stack([np.full(len(order), number), unsorted(np.cumsum(begins), order)])
+
+        passes = 1 if comparison.sample_only else self.passes
+        replies = consult(runs.drop("samples"), request, answer, len(splitters) + 1, passes)
+        firsts = offsets_of([distinct.value.get(number, 0) for number in range(len(splitters) + 1)])
 
-        def finish(block: dict, answers: np.ndarray | None) -> dict:
-            by_place = np.zeros(1, np.int64) if answers is None else np.append(0, answers)
-            return {"block": [block["block"]], output: [pack(arrange(by_place[unpack(block["places"])]))]}
+        def receive(block: dict, answers: np.ndarray | None) -> dict:
+            if answers is None:
+                return finish(block, np.zeros(1, np.int64))
+            return finish(block, np.append(0, answers[0] if with_owners else firsts[answers[0]] + answers[1]))
 
-        replies = consult(runs.drop("samples"), request, answer, len(splitters) + 1, self.passes)
-        places = runs.select("block", "places")
-        merged = store(deliver(places, self._blocks, [replies], finish, f"block bigint, {output} binary"), packed=True)
+        merged = store(deliver(runs.select("block", "places"), self._blocks, [replies], receive, schema), packed=True)
         release(runs, *replies)
         shared.destroy()
         return merged
@@ -210,33 +227,63 @@ class SuffixSorter:
         return self.size // self.range_size + 1
 
 
+def _as_sample(block: dict, ranks: np.ndarray) -> dict:
+    return {"block": [block["block"]], "sample": [block["places"]], "rank_steps": [pack(np.diff(ranks, prepend=0))]}
+
+
+def _sorted_block(block: dict, comparison: _Comparison, sample_step: int) -> dict:
+    """Add `places`, each suffix's rank among the block's distinct prefixes, and a regular sample of those."""
+    symbols = unpack(block["symbols"], narrow=True)
+    starts = _starts(symbols, comparison)
+    records = comparison.records(symbols, starts, _sample_places(block))
+    order = comparison.order(records)
+    starts, begins = starts.take(order), comparison.new_prefix([field.take(order) for field in records])
+    places = np.zeros(len(symbols), np.uint32)
+    places[starts] = np.cumsum(begins, dtype=np.uint32)
+    firsts = np.flatnonzero(begins)
+    if "owners" in block:
+        block["owners"] = pack(np.minimum.reduceat(unpack(block["owners"], narrow=True).take(starts), firsts))
+    sampled = starts[firsts[np.random.default_rng(block["block"]).integers(sample_step) :: sample_step]]
+    samples = [symbols[start : start + comparison.depth].astype(">i8").tobytes() for start in sampled]
+    return {name: [cell] for name, cell in {**block, "places": pack(places), "samples": samples}.items()}
+
+
+def _sample_places(block: dict) -> np.ndarray | None:
+    return unpack(block["sample"], narrow=True) if "sample" in block else None
+
+
+class _ByRange(AccumulatorParam):
+    """A figure for each range. A task that is run again reports the same, so repeats do no harm."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, known: dict, more: dict) -> dict:
+        known.update(more)
+        return known
+
+
 def _starts(symbols: np.ndarray, comparison: _Comparison) -> np.ndarray:
-    separators = np.append(0, np.cumsum(symbols == 0))
-    whole = separators[comparison.depth :] == separators[: -comparison.depth]
+    whole, covered = symbols != 0, 1
+    while covered < comparison.depth:
+        step = min(covered, comparison.depth - covered)
+        whole, covered = whole[:-step] & whole[step:], covered + step
     if comparison.sample_only:
         whole[::3] = False
     return np.flatnonzero(whole)
 
 
 def _reduced_text(names: np.ndarray) -> np.ndarray:
-    return np.concatenate([names[1::3], [0], names[2::3]])
-
-
-def _gathered(fields: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Records whose every field is some values taken at some indexes."""
-    records = np.empty((len(fields), len(fields[0][1])), np.int64)
-    for row, (values, indexes) in zip(records, fields):
-        values.take(indexes, out=row, mode="clip")
-    return records
+    return np.concatenate([names[1::3], np.zeros(1, names.dtype), names[2::3]])
 
 
-def _range_bounds(symbols: np.ndarray, in_order: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    """The offsets of the ranges among a block's sorted suffixes, by a binary search for all splitters at once."""
-    count = len(in_order)
-    below = np.zeros(len(splitters), np.int64)
+def _range_bounds(symbols: np.ndarray, in_order: np.ndarray, splitters: np.ndarray, due: range) -> np.ndarray:
+    """The offsets of the ranges that are `due` among a block's sorted suffixes, by one binary search for them all."""
+    count, around = len(in_order), splitters[max(due.start - 1, 0) : due.stop]
+    below, each = np.zeros(len(around), np.int64), np.arange(len(around))
+    prefixes = sliding_window_view(symbols, splitters.shape[1]) if count else None
     for bit in reversed(range(count.bit_length())):
         tried = np.minimum(below + (1 << bit), count)
-        difference = sliding_window_view(symbols, splitters.shape[1])[in_order[tried - 1]] - splitters
-        smaller = difference[np.arange(len(tried)), (difference != 0).argmax(axis=1)] < 0
-        below = np.where(smaller, tried, below)
-    return np.concatenate([[0], below, [count]])
+        difference = prefixes[in_order[tried - 1]] - around
+        below = np.where(difference[each, (difference != 0).argmax(axis=1)] < 0, tried, below)
+    return np.concatenate([[0], below, [count]])[min(due.start, 1) :][: len(due) + 1]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from classmill.llm.arrays import binary_column, byte_view, changes, index_ranges, offsets_of
+from classmill.llm.arrays import binary_column, byte_view, changes, eight_bytes_at, index_ranges, offsets_of
 from classmill.tasks import Batches, map_batches, task_count
 from classmill.workspace import materialize
 
@@ -33,8 +33,8 @@ WIDE_ROWS = {
     "parquet.column.statistics.enabled": "false",
     "parquet.compression.codec.zstd.level": "1",
 }
-# A block or shard takes a fraction of a second, which alone would not repay starting a task.
-GROUPS_PER_TASK = 32
+# A block or shard holds a few megabytes and takes a fraction of a second, which alone would not repay starting a task.
+GROUPS_PER_TASK = 24
 
 Replies = list[DataFrame]
 
@@ -88,14 +88,13 @@ def from_parcels(parcels: pa.Table) -> np.ndarray:
     sizes, layouts = parcels["size"].to_numpy(), parcels["layout"].combine_chunks().dictionary_encode()
     offsets = offsets_of(sizes)
     records = np.zeros((len(layouts.dictionary[0].as_py()), offsets[-1]), "<i8")
-    planes = records.view(np.uint8).reshape(*records.shape, 8)
     for number, layout in enumerate(layouts.dictionary.to_pylist()):
         rows = np.flatnonzero(layouts.indices.to_numpy() == number)
         places = slice(None) if len(rows) == len(sizes) else index_ranges(offsets[rows], sizes[rows])
-        used = np.flatnonzero(np.unpackbits(np.frombuffer(layout, np.uint8)))
-        data = byte_view(parcels["records"].take(rows))[0].reshape(sizes[rows].sum(), len(used))
-        for column, plane in enumerate(used):
-            planes[plane // 8, :, plane % 8][places] = data[:, column]
+        words, width = eight_bytes_at(byte_view(parcels["records"].take(rows))[0]), sum(layout)
+        for field, start, size in zip(records, offsets_of(list(layout)), layout):
+            if size:
+                field[places] = (words[start::width] & (1 << 8 * size) - 1).view(np.int64)
     return records
 
 
@@ -148,24 +147,26 @@ def deliver(
 
 
 def _tasks(df: DataFrame, groups: int) -> int:
+    """Whole waves of tasks, and enough of them that a task's bytes do not grow with the corpus."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(groups, task_count(df), cores * max(1, groups // (GROUPS_PER_TASK * cores)))
+    return min(groups, cores * math.ceil(groups / (GROUPS_PER_TASK * cores)))
 
 
 def _sealed(blocks: np.ndarray, shards: np.ndarray, sizes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Parcels that leave out the bytes which are zero in every record; `layout` has a bit for each byte kept."""
-    records = np.ascontiguousarray(records, "<i8")
-    planes = records.view(np.uint8).reshape(*records.shape, 8)
-    used = np.bitwise_or.reduce(records, axis=1).view(np.uint8) > 0
-    data = np.empty((records.shape[1], used.sum()), np.uint8)
-    for column, plane in enumerate(np.flatnonzero(used)):
-        data[:, column] = planes[plane // 8, :, plane % 8]
+    """Parcels that leave out the high bytes which are zero in every record; `layout` has each field's width."""
+    layout = bytes((int(np.bitwise_or.reduce(field)) % (1 << 64)).bit_length() + 7 >> 3 for field in records)
+    data = np.empty((len(records[0]), sum(layout)), np.uint8)
+    for field, start, size in zip(records, offsets_of(list(layout)).tolist(), layout):
+        done = 0
+        for step in (step for step in (8, 4, 2, 1) if size & step):
+            data[:, start + done : start + done + step].view(f"<u{step}")[:, 0] = field >> 8 * done if done else field
+            done += step
     return pa.record_batch(
         {
             "block": pa.array(blocks, pa.int64()),
             "shard": pa.array(shards, pa.int32()),
             "size": pa.array(sizes, pa.int64()),
-            "layout": pa.repeat(np.packbits(used).tobytes(), len(sizes)),
-            "records": binary_column(data.ravel(), offsets_of(sizes) * used.sum()).cast(pa.binary()),
+            "layout": pa.repeat(layout, len(sizes)),
+            "records": binary_column(data.ravel(), offsets_of(sizes) * sum(layout)).cast(pa.binary()),
         }
     )

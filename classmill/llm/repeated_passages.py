@@ -3,7 +3,8 @@
 A byte goes if it is covered by a string of `length` UTF-8 bytes that also occurs in a document with a smaller
 `doc_id`. Strings never cross documents and are judged on the input, so a passage stays in its first document, however
 often it occurs there. Rows with the same id do not count against each other, and each gets its own result. A row
-without an id loses nothing and takes nothing from others. Texts shorter than `length`, and null, stay as they are.
+without an id loses nothing and takes nothing from others. Texts shorter than `length`, and null, stay as they are,
+and those of any greater length are searched whole. An empty table stays empty.
 
 Only stretches that can recur are sorted (`shared_stretches`), and equal pieces of them only once, under their least
 id. A passage in a third of all documents is thus one string to the suffix array (`difference_cover`).
@@ -23,6 +24,7 @@ from classmill.llm.arrays import (
     byte_view,
     index_ranges,
     list_column,
+    narrowed,
     offsets_of,
     pack,
     slices_by_size,
@@ -112,8 +114,8 @@ def _distinct_pieces_in_blocks(pieces: DataFrame, block_size: int) -> tuple[Data
             yield pa.record_batch(
                 {
                     "block": [number],
-                    "symbols": [pack(np.insert(data.astype(np.int64) + 1, offsets[1:], 0))],
-                    "owners": [pack(np.repeat(batch["owner"].to_numpy(), np.diff(offsets) + 1))],
+                    "symbols": [pack(np.insert(data.astype(np.uint16) + 1, offsets[1:], 0))],
+                    "owners": [pack(np.repeat(narrowed(batch["owner"].to_numpy()), np.diff(offsets) + 1))],
                     "sizes": [pack(np.diff(offsets))],
                     "digests": list_column(batch["digest"], [0, batch.num_rows]),
                 }
@@ -126,15 +128,15 @@ def _findings(blocks: DataFrame, length: int) -> DataFrame:
     """Per distinct piece, its `owner` and the `spans` of it that a smaller id has too."""
 
     def find(block: dict) -> dict:
-        owners, sizes = unpack(block["owners"]), unpack(block["sizes"])
+        owners, sizes = unpack(block["owners"], narrow=True), unpack(block["sizes"])
         offsets = offsets_of(sizes + 1)
-        repeated = unpack(block["least"]) < owners
+        repeated = unpack(block["least"], narrow=True) < owners
         repeated[index_ranges(offsets[1:] - length, np.full(len(sizes), length))] = False
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         origin = offsets[np.searchsorted(offsets, starts, "right") - 1]
         spans = (starts - origin) << 32 | stops + length - 1 - origin
         by_piece = list_column(spans, np.searchsorted(starts, offsets))
-        return {"digest": block["digests"], "owner": owners[offsets[:-1]], "spans": by_piece}
+        return {"digest": block["digests"], "owner": owners[offsets[:-1]].astype(np.int64), "spans": by_piece}
 
     return map_blocks(blocks, find, "digest binary, owner bigint, spans array<bigint>")
 

@@ -72,14 +72,15 @@ def _shared_runs(corpus: DataFrame, length: int) -> DataFrame:
     def keep_shared(parcels):
         records, _ = _mark_shared(from_parcels(parcels))
         anchor, doc_id, start, windows, _ = records.compress(records[-1], 1)
-        run = start << 32 | windows << 1 | (anchor % ANCHORS_PER_PIECE == 0)
+        extent = windows << 1 | (anchor % ANCHORS_PER_PIECE == 0)
         home = (scrambled(doc_id.view(np.uint64)) % shards).view(np.int64)
-        return pa.table(_addressed(np.stack([doc_id, run]), home))
+        return pa.table(_addressed(np.stack([doc_id, start, extent]), home))
 
     def list_by_document(parcels):
-        doc_id, run = from_parcels(parcels)
-        ids, number = np.unique(doc_id, return_inverse=True)
-        records = np.stack([number, run]).take(lexical_order([number, run]), 1)
+        doc_id, start, extent = from_parcels(parcels)
+        numbered = pa.array(doc_id).dictionary_encode()
+        ids, number = numbered.dictionary, numbered.indices.to_numpy()
+        records = np.stack([number, start << 32 | extent]).take(lexical_order([number, start, extent]), 1)
         number, run = records.compress(changes(*records), 1)
         return pa.table({"doc_id": ids, "runs": list_column(run, offsets_of(np.bincount(number)))})
 
