@@ -1,5 +1,7 @@
 """The training jobs from their inputs to their outputs, judged on held-out rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -16,6 +18,23 @@ from tests.made_up import HEADER, export_line
 from tests.support import add_file, assert_same_rows, input_rows, rows, sql_result, tuples
 
 
+def job(run):
+    """Mark a test as judging what `run(session, data_dir, out_dir)` returns and writes."""
+    return pytest.mark.parametrize("run", [run], ids=[run.__name__])
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir, tmp_path_factory):
+    """The job of each selected test. On such small tables they mostly wait, so they run side by side."""
+
+    def start(run, out_dir):
+        return run(spark.newSession(), data_dir, out_dir), out_dir
+
+    selected = [item.callspec.params["run"] for item in request.session.items if "running" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {run: pool.submit(start, run, tmp_path_factory.mktemp(run.__name__)) for run in selected}
+
+
 def saved_models(spark, out_dir):
     return fetch_models(load_models(spark, f"{out_dir}/models"))
 
@@ -44,15 +63,16 @@ def assert_sound_decisions(spark, found, out_dir):
     assert len(written(spark, out_dir, "trials")) == 90
 
 
-def test_weighted_network_beats_always_promoting_and_can_be_reloaded(spark, data_dir, tmp_path):
-    scored = classifiers.promotion_network_training(spark, data_dir, tmp_path)
+@job(classifiers.promotion_network_training)
+def test_weighted_network_beats_always_promoting_and_can_be_reloaded(spark, data_dir, running, run):
+    scored, out_dir = running[run].result()
     test = rows(scored.where("split_name = 'test'"))
     assert f1(test, 0.5) >= 1.3 * f1(test, -1)
     assert np.mean([row["predicted"] for row in test if row["label"]]) >= 0.4
-    history = written(spark, tmp_path, "history", "epoch")
+    history = written(spark, out_dir, "history", "epoch")
     assert [epoch["epoch"] for epoch in history if epoch["val_f1"] is not None] == list(range(30))
 
-    again = promotion_predict(spark, data_dir, trained_dir=tmp_path).drop("model_name")
+    again = promotion_predict(spark, data_dir, trained_dir=out_dir).drop("model_name")
     assert_same_rows(rows(again.join(scored, "employee_id", "left_semi")), rows(scored.select(again.columns)))
 
 
@@ -70,8 +90,10 @@ def test_models_in_one_folder_keep_their_own_fitted_features(spark, tiny_dir, da
     assert promotion_evaluate_models(spark, tiny_dir, tmp_path).count() == 3
 
 
-def test_every_epoch_is_judged_by_its_own_weights(spark, data_dir, tmp_path):
-    found = rows(classifiers.promotion_train_and_evaluate(spark, data_dir, tmp_path), "epoch", "split_name")
+@job(classifiers.promotion_train_and_evaluate)
+def test_every_epoch_is_judged_by_its_own_weights(data_dir, running, run):
+    result, out_dir = running[run].result()
+    found = rows(result, "epoch", "split_name")
     assert len(found) == 61 and len({tuple(row["weights"]) for row in found}) == 30
     staff = sql_result("promotion_features_six", data_dir).to_pandas().sort_values("employee_id")
     for row in found[:2] + found[-3:]:
@@ -94,26 +116,30 @@ def test_every_epoch_is_judged_by_its_own_weights(spark, data_dir, tmp_path):
         assert row["epoch"] == 0 or row["pr_area"] >= 2 * labels.mean()
 
 
-def test_from_cluster_centres_to_a_tuned_model(spark, data_dir, tmp_path):
-    found = rows(classifiers.promotion_model_centroids(spark, data_dir, tmp_path).where("split_name = 'test'"))
+@job(classifiers.promotion_model_centroids)
+def test_from_cluster_centres_to_a_tuned_model(spark, running, run):
+    result, out_dir = running[run].result()
+    found = rows(result.where("split_name = 'test'"))
     others, promoted = (np.mean([row["score"] for row in found if row["label"] == label]) for label in (0, 1))
     assert promoted > others
-    majority, minority = written(spark, tmp_path, "class_counts", "label")
+    majority, minority = written(spark, out_dir, "class_counts", "label")
     assert majority["rows_before"] > majority["rows_after"] == minority["rows_after"] == minority["rows_before"]
-    logs = [dict(trial["metrics"]) for trial in written(spark, tmp_path, "trials")]
-    logs += written(spark, tmp_path, "history")
+    logs = [dict(trial["metrics"]) for trial in written(spark, out_dir, "trials")]
+    logs += written(spark, out_dir, "history")
     assert len(logs) == 90 + 30 and all(0 < log["pr_area"] <= 1 and 0 < log["val_pr_area"] <= 1 for log in logs)
 
 
-def test_all_rebalancing_strategies_are_tested_on_the_same_employees(spark, data_dir, tmp_path):
-    found = {row["strategy"]: row for row in rows(classifiers.promotion_compare_rebalancing(spark, data_dir, tmp_path))}
+@job(classifiers.promotion_compare_rebalancing)
+def test_all_rebalancing_strategies_are_tested_on_the_same_employees(spark, data_dir, running, run):
+    result, out_dir = running[run].result()
+    found = {row["strategy"]: row for row in rows(result)}
     split = sql_result("employee_split", data_dir).to_pandas().groupby("split_name").label
     sizes, positives = split.size(), split.sum()
     assert {(row["test_rows"], row["test_positives"]) for row in found.values()} == {(sizes.test, positives.test)}
     assert (found["weighted"]["train_rows"], found["centroids"]["train_rows"]) == (sizes.train, 2 * positives.train)
     always_promoting = 2 * positives.test / (sizes.test + positives.test)
     assert min(found["weighted"]["f1"], found["oversampled"]["f1"]) >= 1.2 * always_promoting
-    assert [model.name for model in saved_models(spark, tmp_path)] == sorted(found)
+    assert [model.name for model in saved_models(spark, out_dir)] == sorted(found)
 
 
 def test_more_rounds_and_momentum_learn_faster_from_the_same_rows(spark, data_dir):
@@ -124,9 +150,11 @@ def test_more_rounds_and_momentum_learn_faster_from_the_same_rows(spark, data_di
     assert with_momentum < once
 
 
-def test_search_promotes_the_best_settings_of_each_stage(spark, tiny_dir, tmp_path):
+@job(classifiers.promotion_hyperband_search)
+def test_search_promotes_the_best_settings_of_each_stage(spark, running, run):
+    result, out_dir = running[run].result()
     stages = {}
-    for trial in rows(classifiers.promotion_hyperband_search(spark, tiny_dir, tmp_path), "slot"):
+    for trial in rows(result, "slot"):
         stages.setdefault((trial["bracket"], trial["round_index"]), []).append(trial)
 
     def settings(trials):
@@ -138,29 +166,38 @@ def test_search_promotes_the_best_settings_of_each_stage(spark, tiny_dir, tmp_pa
             earlier = sorted(stages[bracket, index - 1], key=lambda trial: -trial["score"])
             assert settings(trials) == settings(earlier[: len(trials)])
             assert trials[0]["initial_epoch"] == earlier[0]["final_epoch"]
-    assert len(saved_models(spark, tmp_path)) == 1
+    assert len(saved_models(spark, out_dir)) == 1
+    assert max(trial["score"] for trials in stages.values() for trial in trials) >= 0.2
 
 
-def test_from_exports_to_decisions_without_conflicting_ids(spark, data_dir, tmp_path):
+def cleaned_despite_conflicts(spark, data_dir, out_dir):
     # Made up for the test: twenty ids, each with two valid lines that disagree.
     conflicts = "\n".join([HEADER, *[export_line(-key, age=age) for key in range(1, 21) for age in (30, 31)]])
-    add_file(tmp_path, "employee_files", [*input_rows(data_dir, "employee_files"), ("conflicts.csv", conflicts)])
-    found = rows(classifiers.promotion_model_cleaned(spark, str(tmp_path), tmp_path / "out"))
+    files = [*input_rows(data_dir, "employee_files"), ("conflicts.csv", conflicts)]
+    return classifiers.promotion_model_cleaned(spark, add_file(out_dir / "in", "employee_files", files), out_dir)
+
+
+@job(cleaned_despite_conflicts)
+def test_from_exports_to_decisions_without_conflicting_ids(spark, running, run):
+    result, out_dir = running[run].result()
+    found = rows(result)
     assert min(row["employee_id"] for row in found) > 0
-    assert_sound_decisions(spark, found, tmp_path / "out")
-    assert len(written(spark, tmp_path / "out", "history")) == 30 and written(spark, tmp_path / "out", "quarantine")
+    assert_sound_decisions(spark, found, out_dir)
+    assert len(written(spark, out_dir, "history")) == 30 and written(spark, out_dir, "quarantine")
 
 
-def test_from_the_staff_table_to_decisions_a_curve_and_a_model_for_new_exports(spark, data_dir, tmp_path):
-    assert_sound_decisions(spark, rows(classifiers.promotion_model_weighted(spark, data_dir, tmp_path)), tmp_path)
-    trials = written(spark, tmp_path, "trials")
+@job(classifiers.promotion_model_weighted)
+def test_from_the_staff_table_to_decisions_a_curve_and_a_model_for_new_exports(spark, data_dir, running, run):
+    result, out_dir = running[run].result()
+    assert_sound_decisions(spark, rows(result), out_dir)
+    trials = written(spark, out_dir, "trials")
     assert [len({trial[name] for trial in trials}) for name in ("n_layers", "optimizer")] == [2, 4]
     assert {trial["final_epoch"] for trial in trials} == {2, 6, 17, 50}
-    (area,) = written(spark, tmp_path, "pr_area")
+    (area,) = written(spark, out_dir, "pr_area")
     assert area["pr_area"] > 2 * area["positives"] / area["cases"]
-    assert written(spark, tmp_path, "pr_curve", "point")[-1]["recall"] == 1
+    assert written(spark, out_dir, "pr_curve", "point")[-1]["recall"] == 1
 
-    arrivals = rows(stream_score_employee_files(spark, data_dir, model="weighted", trained_dir=tmp_path))
+    arrivals = rows(stream_score_employee_files(spark, data_dir, model="weighted", trained_dir=out_dir))
     labels = {row["employee_id"]: row["is_promoted"] for row in sql_result("employee_csv_ingest", data_dir).to_pylist()}
     cases = [row | {"label": labels[row["employee_id"]]} for row in arrivals]
     assert f1(cases, 0.5) >= 1.2 * f1(cases, -1)
@@ -187,17 +224,19 @@ def test_a_head_on_frozen_embeddings_names_most_flowers(spark, data_dir, tmp_pat
     assert [model.network.weights.size for model in saved_models(spark, tmp_path)] == [129 * 104]
 
 
-def test_transfer_learning_counts_epochs_through_both_phases_and_saves_a_usable_model(spark, data_dir, tmp_path):
-    found = flowers.flower_transfer_learning(spark, data_dir, tmp_path)
+@job(flowers.flower_transfer_learning)
+def test_transfer_learning_counts_epochs_through_both_phases_and_saves_a_usable_model(spark, data_dir, running, run):
+    result, out_dir = running[run].result()
+    found = result
     reached = accuracy(rows(found.where("split_name = 'val'")))
-    assert reached >= 0.25 and written(spark, tmp_path, "metrics")[0]["accuracy"] == pytest.approx(reached)
-    history = written(spark, tmp_path, "history", "epoch")
+    assert reached >= 0.25 and written(spark, out_dir, "metrics")[0]["accuracy"] == pytest.approx(reached)
+    history = written(spark, out_dir, "history", "epoch")
     assert [epoch["epoch"] for epoch in history] == list(range(len(history)))
     assert (history[0]["phase"], history[-1]["phase"]) == ("fit", "fine_tune")
-    named = flowers.flower_predict_unlabelled(spark, data_dir, model="flowers_tuned", store=f"{tmp_path}/models")
+    named = flowers.flower_predict_unlabelled(spark, data_dir, model="flowers_tuned", store=f"{out_dir}/models")
     again = named.drop("class_name")
-    evaluated = flowers.flower_evaluate_model(spark, data_dir, model="flowers_tuned", store=f"{tmp_path}/models")
-    assert_same_rows(rows(evaluated), written(spark, tmp_path, "metrics"))
+    evaluated = flowers.flower_evaluate_model(spark, data_dir, model="flowers_tuned", store=f"{out_dir}/models")
+    assert_same_rows(rows(evaluated), written(spark, out_dir, "metrics"))
     assert_same_rows(rows(again), rows(found.where("label is null").select(again.columns)))
 
 
