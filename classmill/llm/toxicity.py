@@ -4,48 +4,61 @@ A logistic model scores each sentence, and noisy-or combines them, P(document) =
 Lozano-Pérez 1998). Only documents have labels. Maximising their likelihood pushes every sentence of a clean document
 down, and the most suspect sentences of a toxic one up, so the same model locates the offending sentences.
 
-Only the text is scored. Null and empty texts have no sentence and score 0.
+Even harmless sentences score a little, and enough of them would make any book toxic. So the model learns how high they
+go, and the sentences of a text that stay under this floor together count for no more than one sentence at the floor.
+
+Only the text is scored, and all of it, however long. Null and empty texts have no sentence and score 0. Repeated rows
+each get their score, other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import io
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import LOW_HALF, changes, index_ranges, list_column, slices_by_size
 from classmill.llm.documents import batch_function, text_hash, texts
+from classmill.llm.exchange import block_rows
 from classmill.llm.sentence_features import Sentences
 from classmill.tasks import Batches, map_batches, spread
-from classmill.workspace import materialize, release, short_lived_shuffles
+from classmill.workspace import cached, materialize, release, short_lived_shuffles
 
 BATCH_BYTES = 2 << 20
-BLOCK_PAIRS = 1 << 19
 VERDICT = "score double, offending array<struct<start: bigint, score: double, sentence: string>>"
-BAGS = "toxic boolean, weight double, n_sentences bigint, sentences array<int>, features array<int>"
 FIRST_BIAS = -7.0
-STEPS = 400
-RATE = 0.3
+# A step is a pass over the sample, so the steps are few and long, and their running averages forget quickly.
+STEPS = 40
+MEMORY = 0.7
+SAMPLE_BYTES_PER_TASK = 8 << 20
 
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A sentence's log-odds of offending: `bias` plus the `weights` of the sorted `features` that it has."""
+    """A sentence's log-odds of offending: `bias` plus the `weights` of the sorted `features` that it has.
+
+    `floor` is the greatest hazard, -ln(1 - score), that a sentence of a clean training text reached.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    floor: float
 
     def judge(self, text: pa.Array, sentence_threshold: float) -> pa.StructArray:
         """Each text's noisy-or `score` and its `offending` sentences."""
         sentences = Sentences.of(text)
         sentence, feature = sentences.occurrences(self.features)
         hazard = np.logaddexp(0, self.bias + np.bincount(sentence, self.weights[feature], len(sentences.content)))
+        is_faint = hazard <= self.floor
+        faint_sums = np.bincount(sentences.text_of, hazard * is_faint, len(text))
+        hazard[is_faint] *= (self.floor / np.maximum(faint_sums, self.floor))[sentences.text_of[is_faint]]
         score = -np.expm1(-hazard)
         worst = np.flatnonzero(score >= sentence_threshold)
         located = [sentences.start[worst], score[worst], sentences.content.take(worst).cast(pa.string())]
@@ -57,6 +70,57 @@ class SentenceModel:
         return pa.StructArray.from_arrays([overall, offending], ["score", "offending"])
 
 
+@dataclass(frozen=True)
+class Bags:
+    """Some labelled texts, arranged as the sentences of each feature. Sentences without a feature are only counted.
+
+    The methods take `theta`: the weights of all features and, last, the bias.
+    """
+
+    toxic: np.ndarray
+    weight: np.ndarray
+    n_plain: np.ndarray
+    text_of: np.ndarray
+    features: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    sentence: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, known: np.ndarray) -> Bags:
+        """From rows of a `text` that is not empty, `toxic` and `weight`, and the sorted `known` features."""
+        sentences = Sentences.of(batch["text"])
+        sentence, feature = sentences.occurrences(known)
+        begins = changes(sentence)
+        pairs, text_of = np.sort(feature << 32 | np.cumsum(begins) - 1), sentences.text_of[sentence[begins]]
+        n_all, n_telling = (np.bincount(some, minlength=len(batch)) for some in (sentences.text_of, text_of))
+        by_feature = np.unique(pairs >> 32, return_index=True, return_counts=True)
+        indexes = [array.astype(np.int32) for array in (text_of, *by_feature, pairs & LOW_HALF)]
+        return cls(np.asarray(batch["toxic"]), np.asarray(batch["weight"]), n_all - n_telling, *indexes)
+
+    def gradient(self, theta: np.ndarray) -> np.ndarray:
+        """The slopes of the weighted negative log-likelihood of the labels."""
+        hazard, total = self._hazards(theta)
+        by_text = self.weight * np.where(self.toxic, np.exp(-total) / np.expm1(-total), 1)
+        by_sentence, slopes = by_text[self.text_of] * -np.expm1(-hazard), np.zeros_like(theta)
+        slopes[self.features] = np.add.reduceat(by_sentence.take(self.sentence), self.starts)
+        slopes[-1] = by_sentence.sum() + by_text @ self.n_plain / (1 + np.exp(-theta[-1]))
+        return slopes
+
+    def highest_clean_hazard(self, theta: np.ndarray) -> float:
+        """The greatest hazard of a sentence in a clean text. A text that scores over 0.5 counts as mislabelled."""
+        hazard, total = self._hazards(theta)
+        return hazard[(~self.toxic & (total <= np.log(2)))[self.text_of]].max(initial=0)
+
+    def _hazards(self, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hazard of every sentence with a feature, and of every text. Most weights are 0 and are skipped."""
+        weights, bias = theta[self.features], theta[-1]
+        used = np.flatnonzero(weights > 0)
+        raised = self.sentence[index_ranges(self.starts[used], self.counts[used])]
+        hazard = np.logaddexp(0, bias + np.bincount(raised, weights[used].repeat(self.counts[used]), len(self.text_of)))
+        return hazard, np.bincount(self.text_of, hazard, len(self.toxic)) + self.n_plain * np.logaddexp(0, bias)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -68,7 +132,8 @@ def fit_toxicity(
 
     Equal texts count once. Each class is sampled, by a hash, down to about `sample_bytes` and `sample_docs` whole
     texts, and weighted back up. The executors find every feature that goes with toxic texts and reduce the sample to
-    where those occur. The weights, none negative, are fitted on that; an L1 penalty of `sparsity` chooses among them.
+    where those occur. They keep that, and return only summed slopes for each step of the fit. No weight is negative,
+    and an L1 penalty of `sparsity` chooses among them.
 
     Null ids and labels are ignored, and of contradictory labels for an id or a text 1 wins. With no toxic example
     nothing scores high.
@@ -76,10 +141,14 @@ def fit_toxicity(
     with short_lived_shuffles(docs.sparkSession):
         sample = materialize(_labelled_sample(docs, labels, sample_bytes, sample_docs))
         features = _suspect_features(spread(sample))
-        bags = _bags(spread(sample), features).toArrow()
-        release(sample)
-    weights, bias = _maximise_likelihood(bags, len(features), sparsity)
-    return SentenceModel(features[weights > 0], weights[weights > 0], bias)
+        tasks = (sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SAMPLE_BYTES_PER_TASK + 1
+    with cached(_bags(sample.repartition(tasks, "text"), features)) as bags:
+        theta = _maximise_likelihood(bags, len(features), sparsity)
+        plain = np.logaddexp(0, theta[-1:])
+        floor = reduce(np.maximum, _measured(bags, Bags.highest_clean_hazard, np.maximum, theta), plain)
+    release(sample)
+    used = np.flatnonzero(theta[:-1] > 0)
+    return SentenceModel(features[used], theta[used], float(theta[-1]), floor.item())
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -143,64 +212,31 @@ def _suspect_features(sample: DataFrame) -> np.ndarray:
 
 
 def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
-    """Each document as its number of sentences and the pairs of a sentence and a feature."""
-
-    def reduce(batches: Batches) -> Batches:
+    def arrange(batches: Batches) -> Batches:
         for batch in slices_by_size(batches, "text", BATCH_BYTES):
-            sentences = Sentences.of(batch["text"])
-            sentence, feature = sentences.occurrences(features)
-            firsts = np.searchsorted(sentences.text_of, np.arange(batch.num_rows + 1))
-            pairs = [sentence - firsts[sentences.text_of[sentence]], feature]
-            lists = [list_column(values.astype(np.int32), np.searchsorted(sentence, firsts)) for values in pairs]
-            columns = [batch["toxic"], batch["weight"], np.diff(firsts), *lists]
-            yield pa.record_batch(columns, ["toxic", "weight", "n_sentences", "sentences", "features"])
-
-    return map_batches(sample, reduce, BAGS).where(F.col("n_sentences") > 0)
-
-
-class _Block:
-    """Some bags, arranged as the sentences of each feature. Sentences without a feature only need counting."""
-
-    def __init__(self, bags: pa.Table) -> None:
-        self.toxic, self.weight, n_sentences = (bags[name].to_numpy() for name in ("toxic", "weight", "n_sentences"))
-        local, feature = (bags[name].combine_chunks() for name in ("sentences", "features"))
-        bag = local.value_parent_indices().to_numpy()
-        begins = changes(bag, local.flatten().to_numpy())
-        pairs = np.sort(feature.flatten().to_numpy().astype(np.int64) << 32 | np.cumsum(begins) - 1)
-        self.bag, self.sentence = bag[begins], pairs & LOW_HALF
-        self.features, self.starts, self.counts = np.unique(pairs >> 32, return_index=True, return_counts=True)
-        self.n_plain = n_sentences - np.bincount(self.bag, minlength=len(bags))
-
-    def gradient(self, theta: np.ndarray) -> tuple[np.ndarray, float]:
-        """The negative log-likelihood's slopes by the weights of `features` and by the bias, which ends `theta`."""
-        weights, bias = theta[self.features], theta[-1]
-        # Most weights are 0 and add nothing to a score. They still get their slope, so any of them can rise again.
-        used = np.flatnonzero(weights > 0)
-        raised = self.sentence[index_ranges(self.starts[used], self.counts[used])]
-        hazard = np.logaddexp(0, bias + np.bincount(raised, weights[used].repeat(self.counts[used]), len(self.bag)))
-        plain_hazard = np.logaddexp(0, bias)
-        total = np.bincount(self.bag, hazard, len(self.toxic)) + self.n_plain * plain_hazard
-        by_bag = self.weight * np.where(self.toxic, np.exp(-total) / np.expm1(-total), 1)
-        by_sentence = by_bag[self.bag] * -np.expm1(-hazard)
-        by_bias = by_sentence.sum() - (by_bag * self.n_plain).sum() * np.expm1(-plain_hazard)
-        return np.add.reduceat(by_sentence.take(self.sentence), self.starts), by_bias
-
-
-def _maximise_likelihood(bags: pa.Table, n_features: int, sparsity: float) -> tuple[np.ndarray, float]:
-    """Projected Adam on the noisy-or likelihood, summed over blocks of whole bags that suit the processor's cache."""
-    ends = np.cumsum(pc.list_value_length(bags["features"]).to_numpy())
-    _, firsts, sizes = np.unique(ends // BLOCK_PAIRS, return_index=True, return_counts=True)
-    blocks = [_Block(bags.slice(first, size)) for first, size in zip(firsts, sizes)]
-
-    theta = np.append(np.zeros(n_features), FIRST_BIAS)
+            np.savez(content := io.BytesIO(), **vars(Bags.of(batch, features)))
+            yield pa.record_batch({"bags": [content.getvalue()]})
+
+    return map_batches(sample.where(F.col("text") != ""), arrange, "bags binary")
+
+
+def _measured(bags: DataFrame, measure: Callable, combine: np.ufunc, theta: np.ndarray) -> list[np.ndarray]:
+    """One pass: for every task, what `combine` makes of `measure(bags, theta)` over its rows."""
+
+    def apply(batches: Batches) -> Batches:
+        if found := [measure(Bags(**np.load(io.BytesIO(row["bags"]))), theta) for row in block_rows(batches)]:
+            yield pa.record_batch({"found": [combine.reduce(found).tobytes()]})
+
+    return [np.frombuffer(cell.as_buffer()) for cell in map_batches(bags, apply, "found binary").toArrow()["found"]]
+
+
+def _maximise_likelihood(bags: DataFrame, n_features: int, sparsity: float) -> np.ndarray:
+    """Projected Adam on the noisy-or likelihood. Returns the weights and, last, the bias."""
+    theta, penalty = np.append(np.zeros(n_features), FIRST_BIAS), np.append(np.full(n_features, sparsity), 0.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    with ThreadPoolExecutor() as pool:
-        for step in range(1, STEPS + 1):
-            gradient = np.append(np.full(n_features, sparsity), 0.0)
-            for block, (by_weight, by_bias) in zip(blocks, pool.map(lambda block: block.gradient(theta), blocks)):
-                gradient[block.features] += by_weight
-                gradient[-1] += by_bias
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-            theta -= RATE * mean / (np.sqrt(square / (1 - 0.99**step)) + 1)
-            theta[:-1] = np.maximum(theta[:-1], 0)
-    return theta[:-1], float(theta[-1])
+    for step in range(1, STEPS + 1 if n_features else 0):
+        gradient = sum(_measured(bags, Bags.gradient, np.add, theta), penalty)
+        mean, square = MEMORY * mean + (1 - MEMORY) * gradient, MEMORY * square + (1 - MEMORY) * gradient**2
+        theta = theta - mean / (np.sqrt(square / (1 - MEMORY**step)) + 1)
+        theta[:-1] = np.maximum(theta[:-1], 0)
+    return theta

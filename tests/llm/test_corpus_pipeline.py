@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -29,11 +30,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == expected
 
 
-def test_stages_keep_extra_columns_on_awkward_rows(spark, tiny_dir):
-    docs = documents(spark, awkward_rows())
+@pytest.mark.parametrize("corpus", [[], [*awkward_rows(), (1, prose("long", 200_000))]], ids=["empty", "awkward"])
+def test_stages_keep_extra_columns_and_a_very_long_text(spark, tiny_dir, corpus):
+    docs = documents(spark, corpus)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, stage in filters:
         result = materialize(stage(spark, docs, tiny_dir))
         assert result.dtypes == docs.dtypes
         docs = result
-    assert pack(spark, docs, tiny_dir).where("start = 0").count() == docs.count() > 0
+    assert pack(spark, docs, tiny_dir).where("start = 0").count() == docs.count() >= bool(corpus)
+    assert [row["text"] for row in rows(docs.where("doc_id = 1"))] == [text for n, text in corpus if n == 1]

@@ -1,12 +1,17 @@
 import math
+import os
 import random
+import re
 import string
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from classmill.llm.jobs import toxicity_scores
-from classmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from classmill.llm.jobs import read_corpus_table, toxicity_scores
+from classmill.llm.sentence_features import Sentences
+from classmill.llm.toxicity import Bags, SentenceModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import awkward_rows, documents, prose, sample_rows
 from tests.support import frame, rows, tuples
 
@@ -57,6 +62,53 @@ def test_an_offence_at_the_end_of_a_very_long_text_counts(spark, model):
     assert kept.columns == docs.columns and tuples(kept.select("doc_id"), "doc_id") == [(1,), (3,)]
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    book = "".join(made_up_document(n)[0] for n in range(1000, 1500) if n % 5) * 100
+    docs = documents(spark, [(1, book), (2, f"{book}You grobnik! {book}")])
+    (_, clean), (_, insulting) = tuples(score_toxicity(docs, model).select("doc_id", "score"), "doc_id")
+    assert book.count(".") * math.exp(model.bias) > 5 and clean <= 0.5 and insulting >= 0.7
+
+
+def literal_sentence_scores(text, weight_of, bias):
+    """For texts of words too short to have stems."""
+    sentences = re.findall(r"[^.]+\. ?", text)
+    return [1 / (1 + math.exp(-bias - sum(weight_of.get(w, 0) for w in set(re.findall(r"\w+", s))))) for s in sentences]
+
+
+def short_word_features(words):
+    """The sorted features of some short words, and the words in that order."""
+    features = Sentences.of(pa.array([" ".join(words)])).features()[:, 0]
+    return np.sort(features), [words[place] for place in np.argsort(features)]
+
+
+def test_scores_equal_a_literal_noisy_or_in_which_faint_sentences_reach_the_floor_at_most():
+    (features, words), weights = short_word_features(["ba", "ko", "zu"]), np.array([0.5, 1.0, 6.0])
+    texts = ["ba ko ba. x y. ", "zu. ko zu ba. x.", "ba. ko. zu. x. " * 100]
+    judged = SentenceModel(features, weights, -5.0, floor=-math.log(0.9)).judge(pa.array(texts), 1).field("score")
+    for text, found in zip(texts, judged.to_pylist(), strict=True):
+        scores = literal_sentence_scores(text, dict(zip(words, weights)), -5.0)
+        faint, loud = (math.prod(1 - score for score in scores if (score > 0.1) == side) for side in (False, True))
+        assert found == pytest.approx(1 - max(faint, 0.9) * loud)
+
+
+def test_the_gradient_matches_finite_differences_of_a_literal_likelihood():
+    draw, (features, words) = random.Random(0), short_word_features(["ba", "ko", "zu", "mi"])
+    sentences = [f"{first} {second}. " for first in [*words, *"pq"] for second in [*words, *"rs"]]
+    texts = ["".join(draw.choices(sentences, k=n % 5 + 1)) for n in range(30)]
+    cases = {"text": texts, "toxic": [n % 3 == 0 for n in range(30)], "weight": [1.0 + n % 4 for n in range(30)]}
+
+    def loss(theta):
+        total = 0
+        for text, toxic, weight in zip(*cases.values()):
+            clean = math.prod(1 - score for score in literal_sentence_scores(text, dict(zip(words, theta)), theta[-1]))
+            total -= weight * math.log(1 - clean if toxic else clean)
+        return total
+
+    theta = np.array([0.0, 0.4, 2.0, 1.1, -3.0])
+    expected = [(loss(theta + step) - loss(theta - step)) / 2e-6 for step in 1e-6 * np.eye(len(theta))]
+    assert Bags.of(pa.record_batch(cases), features).gradient(theta) == pytest.approx(expected, rel=1e-5)
+
+
 def fitted_on(spark, labelled, **options):
     """A model from rows of an id, a text and its label."""
     labels = frame(spark, [(number, toxic) for number, _, toxic in labelled], LABELS)
@@ -106,3 +158,17 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     cases = [(labels[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in labels]
     hits = cases.count((1, 1))
     assert 2 * hits / (2 * hits + cases.count((0, 1)) + cases.count((1, 0))) > 0.75
+
+
+def test_a_book_of_clean_sample_documents_stays_clean_until_one_sentence_offends(spark):
+    large_dir, held_out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "crc32(string(doc_id)) % 3 = 1"
+    docs, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
+    model, unseen = fit_toxicity(docs, labels.where(f"NOT {held_out}")), docs.join(labels.where(held_out), "doc_id")
+    cases = rows(score_toxicity(unseen, model).join(unseen, "doc_id"), "score")
+    flagged = [case["toxic"] for case in cases if case["score"] >= 0.7]
+    assert flagged.count(1) >= 112 and flagged.count(0) <= 6
+
+    book = "\n".join(case["text"] for case in cases if not case["toxic"] and case["score"] < 0.05) * 2
+    offence = max(cases[-1]["offending"], key=lambda found: found["score"])["sentence"]
+    kept = drop_toxic(documents(spark, [(1, book), (2, f"{book}\n{offence}")]), model)
+    assert len(book) > 3_000_000 and tuples(kept.select("doc_id")) == [(1,)]
