@@ -7,13 +7,14 @@ The partitions are laid end to end and cut into blocks of bounded size, so small
 spans many. A task holds one block and streams the queries that visit it. Equal queries are searched once.
 
 Tables have `vec_id` and `embedding`; other columns are ignored. See `usable_vectors` for the rows that take no part.
+An empty table, of vectors or of queries, gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -27,12 +28,13 @@ from classmill.llm.learned_partitions import Router, balanced_partition, directi
 from classmill.operators.relational import attach_salted
 from classmill.sources.tables import small_table
 from classmill.tasks import Batches, map_batches, matrix_to_lists, rebatch, spread, task_count, to_matrix
-from classmill.workspace import materialize
+from classmill.workspace import materialize, materialize_measured
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 GRAPH_DEGREE = 10
 SAMPLE_ROWS_PER_PARTITION = 16
-MAX_SAMPLE_VALUES = 1 << 24
+SAMPLE_ROWS = 16_384
+MAX_SAMPLE_VALUES = 1 << 27
 QUERIES_PER_STEP = 256
 
 
@@ -46,25 +48,33 @@ class VectorIndex:
 
 
 def usable_vectors(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
-    """The rows with an id and a vector that is not zero, is all finite, and has the given or else the commonest length.
+    """The rows with an id and a vector that is not zero, is all finite, and has the length `dimension`, if given.
 
     An id counts once, with its greatest vector if it has several.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(F.col("vec_id").isNotNull())
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     vectors = vectors.where(finite & F.exists("embedding", lambda value: value != 0))
-    if dimension is None:
-        dimension = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
-    return vectors.where(F.size("embedding") == dimension).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    if dimension is not None:
+        vectors = vectors.where(F.size("embedding") == dimension)
+    return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 16_384) -> VectorIndex | None:
-    """Index all usable rows in about sqrt(rows) partitions, learned from at most `sample_rows`. None without rows."""
-    rows = materialize(usable_vectors(vectors))
-    count, dimension = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorIndex | None:
+    """Index all usable rows, which must be equally long. None without rows.
+
+    The partitions are learned from at most `sample_rows`. There are about sqrt(rows), but no more than one for every 16
+    sampled rows, so raise `sample_rows` to 16 * sqrt(2 * rows) for more than half a million.
+    """
+    lengths = F.min(F.size("embedding")), F.max(F.size("embedding"))
+    rows, count, shortest, longest = materialize_measured(usable_vectors(vectors), F.count("*"), *lengths)
     if not count:
         return None
-    sample = to_matrix(_sample(rows, count, min(sample_rows, MAX_SAMPLE_VALUES // dimension))["embedding"])
+    if shortest != longest:
+        raise ValueError(f"one index cannot hold vectors of {shortest} and of {longest} components")
+    if min(count, sample_rows) * longest > MAX_SAMPLE_VALUES:
+        raise ValueError(f"the sample is broadcast, so sample_rows can be {MAX_SAMPLE_VALUES // longest} at most here")
+    sample = to_matrix(_sample(rows, count, sample_rows)["embedding"])
     neighbours = _neighbour_graph(rows, directions(sample))
     partitions = max(1, min(np.sqrt(2 * count), len(sample) / SAMPLE_ROWS_PER_PARTITION))
     router = train_router(sample, neighbours, balanced_partition(neighbours, int(np.log2(partitions))))
@@ -127,13 +137,19 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, block_ro
     return listed.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95) -> DataFrame:
-    """Index `vectors` and `search` them with the fewest probes that reach `recall`."""
-    index = build_index(vectors)
-    if index is None:
-        return small_table(vectors.sparkSession, [], NEIGHBOURS)
-    queries = materialize(usable_vectors(queries, len(index.router.weights)))
-    return search(index, queries, k, 1 + int(np.argmax(recall_by_probes(index, queries, k) >= recall)))
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """Index `vectors` and `search` them with the fewest probes that reach `recall`.
+
+    A query is compared with the vectors of its own length. Each length that is asked for gets its own index.
+    """
+    queries, found = materialize(usable_vectors(queries)), []
+    for (length,) in queries.select(F.size("embedding")).distinct().collect():
+        if index := build_index(vectors.where(F.size("embedding") == length), sample_rows):
+            own = queries.where(F.size("embedding") == length)
+            found.append(search(index, own, k, 1 + int(np.argmax(recall_by_probes(index, own, k) >= recall))))
+    return reduce(DataFrame.union, found or [small_table(vectors.sparkSession, [], NEIGHBOURS)])
 
 
 def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:

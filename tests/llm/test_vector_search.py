@@ -56,6 +56,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert tuples(nearest_neighbours(vectors, vectors), "query_id", "rank") == list(exact(usable, dict(usable), 20))
 
 
+def test_vectors_of_a_rarer_length_are_searched_among_themselves(spark):
+    short, long = [(1, [1, 0]), (2, [2, 1]), (3, [0, 1])], [(20, [1, 1, 1]), (21, [1, 2, 3])]
+    vectors = table(spark, [*short, *long])
+    expected = [*exact(short, dict(short), 20), *exact(long, dict(long), 20)]
+    assert tuples(nearest_neighbours(vectors, vectors), "query_id", "rank") == expected
+
+
 @pytest.mark.parametrize("vectors", [[], [(1, [1.0])]])
 def test_nothing_to_find(spark, vectors):
     found = nearest_neighbours(table(spark, vectors), table(spark, vectors))
