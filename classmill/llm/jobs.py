@@ -122,7 +122,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding's four-byte code in hexadecimal, its error, that of its whole label, and the codebooks' digest."""
+    """Every embedding's four-byte code in hexadecimal, its error, that of its label, and the codebooks' digest."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     codebooks = train_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
     codes = materialize(encode_vectors(vectors, codebooks, keep=["vec_id", "label"]))
@@ -134,7 +134,7 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tightly_packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where every document lies, uncut if it fits, in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    """Where every document lies, uncut if it fits, in sequences of 4,096 tokens, with a checksum for its ids."""
     docs = read_corpus_table(spark, data_dir)
     pieces = cut_into_pieces(docs, tokenizer_file or tokenizer_path(WORD_TOKENIZER), capacity=4096)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)

@@ -9,6 +9,8 @@ of the training documents, judged by the counts of the rest; scoring then uses t
 Counts cover every training token, with no cut-off, and never gather in one place: blocks of documents ask hash shards
 for the counts of their own n-grams (`exchange`). A context's count is that of the shorter n-gram one token earlier,
 so nothing is grouped by context and a very common word makes no task large. N-grams are told apart by 64-bit hashes.
+
+A text of any length is counted and scored whole. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -115,7 +115,8 @@ def pack_documents(
     cut where it exceeds a sequence, or to fill a window that would otherwise be emitted with more than `max_gap` tokens
     of padding. One sequence per 64 partitions may lack more than that.
 
-    A null or empty text is the single token `end_id`. Repeated rows are each packed; a null id stays null.
+    A null or empty text is the single token `end_id`. Repeated rows are each packed; a null id stays null. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")

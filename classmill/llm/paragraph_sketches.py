@@ -7,7 +7,8 @@ If peeling gets stuck, the versions differ too much for this size, and the compa
 
 A paragraph is a line without the white space around it; blank lines, order and repeats do not count. Null and blank
 texts have no paragraphs. Everything here is a column expression of built-in functions: no shuffle and no Python.
-Only occupied cells are stored, and they are combined by sorting, so n paragraphs cost n log n.
+Only occupied cells are stored, and they are combined by sorting, so n paragraphs cost n log n. The expressions
+read only the texts that they are given, so other columns, repeated rows and an empty table stay as they are.
 """
 
 from __future__ import annotations

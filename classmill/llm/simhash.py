@@ -3,7 +3,7 @@
 Words lie between ASCII white space, with A-Z lower-cased. Every run of `shingle_words` words, repeats included, is
 hashed with XXH64; a shorter text is one shingle. A fingerprint bit is set if it is set in over half of the hashes, so
 null, empty and blank texts have fingerprint zero and form one group. Copies are merged before the join, which sees
-each fingerprint once.
+each fingerprint once. A text of any length is hashed whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 The corpus is encoded once. Different lengths add up, so a corpus of T tokens has at most sqrt(2T) + 1 of them, and
 totals, quantiles and the effect of any context limit are read from that small table.
+
+A text of any length is counted whole, and other columns are ignored.
 """
 
 from __future__ import annotations

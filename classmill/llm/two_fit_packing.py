@@ -142,7 +142,7 @@ def _tightest_pair(left: np.ndarray, room: int) -> tuple[int, int] | None:
 
 
 def _slots(recipes: Iterator[Recipe]) -> Iterator[dict]:
-    """The pieces of a `length` ranked `first` to `last` lie, `each` to a sequence, from `sequence_id` and `offset` on."""
+    """Pieces of a `length` ranked `first` to `last` lie, `each` to a sequence, from `sequence_id` and `offset` on."""
     dealt, sequence_id = Counter(), 0
     for pieces, copies in recipes:
         offset = 0

@@ -1,4 +1,7 @@
-"""Writing web pages as WARC 1.1 archives (ISO 28500), storing each large payload once."""
+"""Writing web pages as WARC 1.1 archives (ISO 28500), storing each large payload once.
+
+A page of any length is one record. Other columns are ignored, and an empty table gives no records.
+"""
 
 from __future__ import annotations
 

@@ -85,7 +85,7 @@ def fastest_encoder(content: bytes) -> WordEndEncoder | TextEncoder:
 
 
 def marks_word_ends(definition: dict) -> bool:
-    """Whether this is such a BPE, with a token for every byte inside and at the end of a word, and ids by merge order."""
+    """Whether this is such a BPE, with a token for every byte in and at the end of a word, and ids by merge order."""
     model = definition["model"]
     if not (
         (definition["normalizer"] or {}).get("normalizers") == NORMALIZERS

@@ -32,14 +32,19 @@ def plain_lloyd(vectors, parts=4, entries=256, rounds=4):
             for entry in set(nearest):
                 codebook[entry] = points[nearest == entry].sum(axis=0) // (nearest == entry).sum()
     final = np.array(list(map(distances, by_part, codebooks)))
-    return np.array(codebooks), list(map(bytes, final.argmin(axis=2).T.tolist())), final.min(axis=2).sum(axis=0).tolist()
+    codes = list(map(bytes, final.argmin(axis=2).T.tolist()))
+    return np.array(codebooks), codes, final.min(axis=2).sum(axis=0).tolist()
 
 
-@pytest.mark.parametrize("count, entries, width, spread", [(1, 1, 1, 1), (700, 37, 2, 4), (900, 256, 16, 300), (5, 9, 3, 2)])
+@pytest.mark.parametrize(
+    "count, entries, width, spread", [(1, 1, 1, 1), (700, 37, 2, 4), (900, 256, 16, 300), (5, 9, 3, 2)]
+)
 @pytest.mark.parametrize("leaf_points", [1, 64])
 def test_the_walk_assigns_as_brute_force_does_ties_included(count, entries, width, spread, leaf_points):
-    points, codebook = np.split(np.random.default_rng(count).integers(-spread, spread, (count + entries, width)), [count])
-    found, nearest = Codebook(codebook).assign(Tree.over(points, leaf_points)), distances(points, codebook).argmin(axis=1)
+    draw = np.random.default_rng(count)
+    points, codebook = np.split(draw.integers(-spread, spread, (count + entries, width)), [count])
+    found = Codebook(codebook).assign(Tree.over(points, leaf_points))
+    nearest = distances(points, codebook).argmin(axis=1)
     assert found.nearest.tolist() == nearest.tolist()
     assert found.counts.tolist() == [(nearest == entry).sum() for entry in range(entries)]
     assert found.sums.tolist() == [points[nearest == entry].sum(axis=0).tolist() for entry in range(entries)]
@@ -90,5 +95,6 @@ def test_the_job_on_the_sample_embeddings_with_missing_labels(spark, tiny_dir, t
     for (_, _, label), error in zip(sample, errors):
         by_label[label] += error
     digest = hashlib.sha256(",".join(str(value) for value in codebooks.flat).encode()).hexdigest()
-    expected = [(row[0], code.hex(), error, by_label[row[2]], digest) for row, code, error in zip(sample, codes, errors)]
+    coded = zip(sample, codes, errors)
+    expected = [(n, code.hex(), error, by_label[label], digest) for (n, _, label), code, error in coded]
     assert tuples(embedding_codes(spark, add_file(tmp_path, "embeddings", sample)), "vec_id") == expected
