@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.llm.conversations import repair_conversations, repaired_turns
 from classmill.llm.language_model import score_documents
 from classmill.llm.packing import pack_documents, piece_length
 from classmill.llm.repeated_passages import repeated_passages
@@ -121,6 +122,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after their cheapest repair, so that each alternates and ends in an answer."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's four-byte code in hexadecimal, its error, that of its label, and the codebooks' digest."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")

@@ -1,4 +1,4 @@
-"""All conversations here are made up for the tests."""
+"""The conversations that these tests build are made up."""
 
 import hashlib
 import random
@@ -10,6 +10,8 @@ import pytest
 from classmill.llm import edit_search
 from classmill.llm.conversations import FAULTS, repair_conversations, repair_report, repaired_turns
 from classmill.llm.edit_search import END, Costs, applied, cheapest, steps_of
+from classmill.llm.jobs import repaired_conversations
+from tests.llm.corpus import sample_rows
 from tests.support import executed_plan, frame, rows, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, rows string, position string, `a.b` string"
@@ -133,3 +135,12 @@ def test_short_conversations_are_shuffled_once_and_an_empty_table_gives_no_rows(
     turns = spark.range(100).selectExpr("id % 9 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
     assert executed_plan(repair_conversations(turns)).count("Exchange") == 1
     assert repair_report(repair_conversations(table(spark, {}))).count() == 0
+
+
+def test_the_sample_conversations(spark, tiny_dir):
+    given, found = {}, {}
+    for conv_id, *row in sample_rows(tiny_dir, "conversations", ("conv_id", "turn", "role", "text")):
+        given.setdefault(conv_id, []).append(row)
+    for conv_id, _, role, text in tuples(repaired_conversations(spark, tiny_dir), "turn"):
+        found.setdefault(conv_id, []).append((role, text))
+    assert found == {conv_id: kept for conv_id, turns in given.items() if (kept := literal_report(turns)[1])}
