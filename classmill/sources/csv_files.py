@@ -32,7 +32,7 @@ RANGE_BYTES = 8 << 20
 RANGES_PER_TASK = 16
 QUOTE, COMMA, CR, LF = b'",\r\n'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
-SURVEYS = """path string, start bigint, quotes bigint, lines bigint,
+TALLIES = """path string, start bigint, quotes bigint, lines bigint,
     guesses array<struct<records: bigint, first: bigint, lines_before: bigint>>"""
 RECORDS = "record bigint, first_line bigint, fields array<binary>, well_quoted boolean"
 
@@ -141,21 +141,21 @@ def _record_spans(spark: SparkSession, location: str, range_bytes: int) -> tuple
     step = min(range_bytes, size // cores + 1)
     starts = spark.range(origin, size, step, max(cores, size // (range_bytes * RANGES_PER_TASK))).toDF("start")
 
-    def survey(batches: Batches):
+    def tally(batches: Batches):
         for row in each_row(batches):
             # A line feed stands in for the byte before the first range and for the one after the last.
             content = b"\n" * (row["start"] == origin) + row["content"] + b"\n" * (row["start"] + step >= size)
-            yield {"path": location, "start": row["start"], **_surveyed(np.frombuffer(content, np.uint8))}
+            yield {"path": location, "start": row["start"], **_tallied(np.frombuffer(content, np.uint8))}
 
     around = F.greatest(F.col("start") - 1, F.lit(origin)), F.least(F.col("start") + step + 1, F.lit(size))
-    surveys = map_to_rows(starts.withColumn("content", read_bytes(spark, F.lit(location), *around)), survey, SURVEYS)
+    tallies = map_to_rows(starts.withColumn("content", read_bytes(spark, F.lit(location), *around)), tally, TALLIES)
     in_order = Window.partitionBy("path").orderBy("start")
 
     def before(amount: str) -> Column:
         return F.zeroifnull(F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     true = F.get("guesses", (before("quotes") % 2).cast("int"))
-    settled = surveys.withColumns({"found": true, "lines": before("lines")}).where(F.col("found.records") > 0)
+    settled = tallies.withColumns({"found": true, "lines": before("lines")}).where(F.col("found.records") > 0)
     first = F.col("start") + F.col("found.first")
     spans = settled.select(
         F.row_number().over(in_order).alias("number"),
@@ -167,7 +167,7 @@ def _record_spans(spark: SparkSession, location: str, range_bytes: int) -> tuple
     return materialize_measured(spans, F.count("*"))
 
 
-def _surveyed(around: np.ndarray) -> dict:
+def _tallied(around: np.ndarray) -> dict:
     """The figures of a range, which comes with one more byte on either side."""
     data = around[1:-1]
     quotes, feeds = np.flatnonzero(data == QUOTE), np.flatnonzero(data == LF)
