@@ -26,7 +26,14 @@ from classmill.functions.java import read_bytes
 from classmill.operators.relational import evaluate_once
 from classmill.sources.csv_exports import field_value, typed_value
 from classmill.tasks import Batches, each_row, map_batches, map_to_rows
-from classmill.workspace import hadoop_path, materialize_measured, qualified, scratch_folder, write_file
+from classmill.workspace import (
+    hadoop_path,
+    materialize_measured,
+    qualified,
+    short_lived_folder,
+    short_lived_shuffles,
+    write_file,
+)
 
 RANGE_BYTES = 8 << 20
 RANGES_PER_TASK = 16
@@ -71,14 +78,14 @@ def write_csv_file(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     The executors write ranges of the rows to the shared folder. On a mounted one, tasks then copy each to its offset,
     and HDFS joins them without copying. Other file systems cannot build one file in parallel, and are refused.
     """
-    spark, parts = df.sparkSession, scratch_folder(df.sparkSession)
-    if {qualified(spark, str(location)).split(":")[0] for location in (parts, path)} not in ({"file"}, {"hdfs"}):
-        raise ValueError(f"{path} and the shared folder must both be mounted, or both be on HDFS")
-    record = F.concat_ws(",", *[_quoted(df[f"`{name}`"].cast("string")) for name in df.columns])
-    df.orderBy(*order_by).select(record).write.mode("append").options(compression="none", lineSep="\n").text(parts)
+    spark, record = df.sparkSession, F.concat_ws(",", *[_quoted(df[f"`{name}`"].cast("string")) for name in df.columns])
     names = ['"' + name.replace('"', '""') + '"' if re.search('[",\r\n]', name) else name for name in df.columns]
-    write_file(spark, f"{parts}/header", f"{','.join(names)}\n".encode())
-    _join_parts(spark, parts, str(path))
+    with short_lived_folder(spark) as parts, short_lived_shuffles(spark):
+        if {qualified(spark, str(location)).split(":")[0] for location in (parts, path)} not in ({"file"}, {"hdfs"}):
+            raise ValueError(f"{path} and the shared folder must both be mounted, or both be on HDFS")
+        df.orderBy(*order_by).select(record).write.mode("append").options(compression="none", lineSep="\n").text(parts)
+        write_file(spark, f"{parts}/header", f"{','.join(names)}\n".encode())
+        _join_parts(spark, parts, str(path))
 
 
 def _quoted(text: Column) -> Column:

@@ -72,9 +72,17 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again. Others are left alone."""
     for table in tables:
         if folder := _scratch_tables.pop(table, None):
-            filesystem, path = hadoop_path(table.sparkSession, folder)
-            filesystem.cancelDeleteOnExit(path)
-            filesystem.delete(path, True)
+            _remove_scratch_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A new `scratch_folder` that is removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        _remove_scratch_folder(spark, folder)
 
 
 @contextmanager
@@ -143,3 +151,9 @@ def hadoop_path(spark: SparkSession, location: str):
     """Hadoop's file system and path for `location`, so that every scheme that Spark can read works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.cancelDeleteOnExit(path)
+    filesystem.delete(path, True)
