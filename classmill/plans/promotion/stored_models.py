@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.decisions import apply_threshold
-from classmill.operators.pipelines import FittedFeatures
+from classmill.operators.model_tables import MAX_BROADCAST_BYTES, input_columns, score_with_store
 from classmill.operators.sampling import in_split
-from classmill.operators.scoring import Model, evaluate, score_with_each
+from classmill.operators.scoring import evaluate, score_with_each
 from classmill.plans.staff.features import RAW_INPUTS
 from classmill.plans.staff.table import ID, LABEL, distinct_staff, read_staff, split_staff
 from classmill.sources.feature_store import features_of, load_features
-from classmill.sources.model_store import fetch_models, load_models, weight_penalties
+from classmill.sources.model_store import checked, fetch_models, load_models, weight_penalties
 from classmill.sources.sinks import write_table
 from classmill.sources.tables import read_table
 from classmill.tasks import spread
@@ -23,14 +24,19 @@ from classmill.workspace import materialize, output_folder
 
 
 def promotion_predict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trained_dir: str | None = None,
+    max_model_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Give each employee's chance of promotion according to each stored model, and the decision at 0.5.
 
-    A model fills and scales its inputs by the values saved with it. With `trained_dir`, the output folder of a
-    training job, the models are that job's, each with its own fitted features. Writes `scores`, divided by model.
+    A model fills and scales its inputs by the values saved with it. There may be any number of stored models, of which
+    a task holds about `max_model_bytes`. With `trained_dir`, the output folder of a training job, the models are that
+    job's, each with its own fitted features. Writes `scores`, divided by model.
     """
-    saved = _open_models(spark, data_dir, trained_dir)
+    saved = _open_models(spark, data_dir, trained_dir, max_bytes=max_model_bytes)
     scores = saved.score(spread(distinct_staff(read_staff(spark, data_dir), saved.columns), ID), keep=[ID])
     decided = scores.withColumn("predicted", apply_threshold(F.col("score")))
     return write_table(decided, f"{output_folder(spark, out_dir, 'promotion_predict')}/scores", ["model_name"])
@@ -50,24 +56,30 @@ def promotion_evaluate_models(
 
 @dataclass(frozen=True)
 class _SavedModels:
-    """Models as a table and as objects, their fitted features, and the staff `columns` that they need."""
+    """A `table` of models, the staff `columns` that they need, and `score(employees, keep=...)`, which applies them."""
 
     table: DataFrame
-    models: Sequence[Model]
-    preparations: Mapping[str, FittedFeatures]
     columns: Sequence[str]
-
-    def score(self, employees: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return score_with_each(employees, self.models, keep, self.preparations)
-
-
-def _open_models(spark: SparkSession, data_dir: str, trained_dir: str | None, name: str | None = None) -> _SavedModels:
-    table = load_models(spark, f"{trained_dir}/models") if trained_dir else read_table(spark, data_dir, "stored_models")
+    score: Callable[..., DataFrame]
+
+
+def _open_models(
+    spark: SparkSession,
+    data_dir: str,
+    trained_dir: str | None,
+    name: str | None = None,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> _SavedModels:
+    if trained_dir:
+        table = load_models(spark, f"{trained_dir}/models")
+    else:
+        table = checked(read_table(spark, data_dir, "stored_models"))
     table = table.where((F.col("task") == "promotion") & (F.col("model_name") == name if name else F.lit(True)))
-    models = fetch_models(table)
-    if name and not models:
+    if name and table.isEmpty():
         raise LookupError(f"there is no promotion model named {name!r}")
     if not trained_dir:
-        return _SavedModels(table, models, {}, sorted({column for model in models for column, *_ in model.features}))
+        names = input_columns(table)
+        return _SavedModels(table, names, partial(score_with_store, models=table, columns=names, max_bytes=max_bytes))
+    models = fetch_models(table)
     fitted = {model.name: load_features(spark, features_of(trained_dir, model.name)) for model in models}
-    return _SavedModels(table, models, fitted, RAW_INPUTS)
+    return _SavedModels(table, RAW_INPUTS, partial(score_with_each, models=models, preparations=fitted))

@@ -29,7 +29,7 @@ def save_models(models: DataFrame, path: str) -> None:
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """The models of a store. Reading the layers of one whose tensors do not fit their shapes is an error."""
-    return _checked(spark.read.schema(SCHEMA).parquet(path).select(*StructType.fromDDL(SCHEMA).names))
+    return checked(spark.read.schema(SCHEMA).parquet(path).select(*StructType.fromDDL(SCHEMA).names))
 
 
 def open_model(spark: SparkSession, data_dir: str, name: str, store: str | None = None) -> Model:
@@ -46,7 +46,7 @@ def fetch_models(models: DataFrame) -> list[Model]:
     size = models.agg(F.sum(4 * _parameter_count() + F.length("onnx"))).first()[0] or 0
     if size > MAX_MODEL_BYTES:
         raise ValueError(f"{size} bytes of models are too many to load at once; select fewer")
-    table = _checked(models).toArrow().sort_by("model_name")
+    table = checked(models).toArrow().sort_by("model_name")
     return [_from_row(row) for row in table.to_struct_array()] if table.num_rows else []
 
 
@@ -101,7 +101,9 @@ def weight_penalties(models: DataFrame) -> DataFrame:
     return models.select("model_name", total.alias("penalty"))
 
 
-def _checked(models: DataFrame) -> DataFrame:
+def checked(models: DataFrame) -> DataFrame:
+    """The same table, in which reading the layers of a model whose tensors do not fit their shapes is an error."""
+
     def fits(layer: Column) -> Column:
         kernel_fits = F.array_size(layer.kernel) == _product(layer["shape"])
         bias_fits = F.array_size(layer.bias) == F.try_element_at(layer["shape"], F.lit(-1))

@@ -8,6 +8,7 @@ from classmill.operators.networks import backbone_of, binary_perceptron, new_net
 from classmill.plans.pictures import digits, flowers, pets
 from classmill.plans.promotion.stored_models import promotion_evaluate_models, promotion_predict
 from classmill.sources.model_store import open_model
+from classmill.sources.tables import read_table
 from tests import brute_force
 from tests.made_up import staff
 from tests.support import add_file, executed_plan, frame, input_rows, rows, sql_result, tuples
@@ -57,6 +58,23 @@ def test_every_employee_is_scored_once_by_every_promotion_model(spark, promotion
     assert found == [(name, key, pytest.approx(score, rel=1e-12), int(score > 0.5)) for name, key, score in expected]
 
 
+def test_models_with_inputs_of_their_own_give_the_same_bits_beyond_a_broadcast(spark, promotion_dir):
+    broadcast = tuples(promotion_predict(spark, promotion_dir))
+    blocked = tuples(promotion_predict(spark, promotion_dir, max_model_bytes=2000))
+    weights = model_tables.as_networks(read_table(spark, promotion_dir, "stored_models"))
+    assert 4 * sum(len(row["weights"]) for row in rows(weights)) > 2000
+    assert broadcast and sorted(blocked) == sorted(broadcast)
+
+
+def test_a_store_without_models_gives_no_scores_and_a_missing_input_is_an_error(spark, promotion_dir):
+    employees, models = (read_table(spark, promotion_dir, name) for name in ("employees", "stored_models"))
+    assert model_tables.input_columns(models.limit(0)) == []
+    nothing = model_tables.score_with_store(employees, models.limit(0), [], ["employee_id"])
+    assert (nothing.columns, nothing.count()) == (["model_name", "employee_id", "score"], 0)
+    with pytest.raises(Exception, match="missing column"):
+        model_tables.score_with_store(employees, models, ["is_promoted"], ["employee_id"]).count()
+
+
 def test_evaluation_reports_the_penalised_loss_and_training_metrics(spark, promotion_dir, tmp_path):
     employees = sql_result("split_staff", promotion_dir).sort_by("employee_id").to_pylist()
     test = [row for row in employees if row["split_name"] == "test"]
