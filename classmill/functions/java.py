@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -34,10 +34,15 @@ def decode_picture(
     return F.call_udf(function, content, F.lit(image_format), F.lit(channels), name)
 
 
-def list_folder(spark: SparkSession, folder: Column | str, glob: str) -> Column:
-    """The `location` of each subfolder, and also the `size` of each file that matches `glob`, unless hidden."""
-    function = _register(spark, "ListFolder", "array<struct<location: string, size: bigint>>")
-    return F.call_udf(function, folder, F.lit(glob))
+def list_folder(folders: DataFrame, glob: str) -> DataFrame:
+    """Under every `location`: that of each subfolder, and also the `size` of each file that matches, unless hidden.
+
+    The entries stream out as rows, so a folder may hold any number of them.
+    """
+    spark = folders.sparkSession
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.row(_java_type(spark, "location string, size bigint"))
+    requests = folders.select("location", F.lit(glob).alias("glob"))
+    return DataFrame(requests._jdf.flatMap(_compiled(spark, "ListFolder"), encoder), spark)
 
 
 def read_bytes(spark: SparkSession, location: Column | str, start: Column | str, stop: Column | str) -> Column:
@@ -46,9 +51,16 @@ def read_bytes(spark: SparkSession, location: Column | str, start: Column | str,
 
 
 def _register(spark: SparkSession, class_name: str, return_type: str) -> str:
-    source = files(__package__).joinpath(f"{class_name}.java").read_text(encoding="utf-8")
-    function, name = ship_java_class(spark, f"classmill.{class_name}", source), f"classmill_{class_name.lower()}"
+    name = f"classmill_{class_name.lower()}"
     # registerJavaFunction needs generic signatures, which Janino does not write, so an instance is registered.
-    session = spark._jsparkSession
-    session.udf().register(name, function, session.parseDataType(DataType.fromDDL(return_type).json()))
+    spark._jsparkSession.udf().register(name, _compiled(spark, class_name), _java_type(spark, return_type))
     return name
+
+
+def _compiled(spark: SparkSession, class_name: str):
+    source = files(__package__).joinpath(f"{class_name}.java").read_text(encoding="utf-8")
+    return ship_java_class(spark, f"classmill.{class_name}", source)
+
+
+def _java_type(spark: SparkSession, ddl: str):
+    return spark._jsparkSession.parseDataType(DataType.fromDDL(ddl).json())

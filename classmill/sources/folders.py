@@ -37,8 +37,7 @@ def list_files(spark: SparkSession, root: str, glob: str = "*", folders: Sequenc
     listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(tops).cast("array<string>")).alias("location"))
     is_folder, levels = F.col("size").isNull(), []
     while True:
-        entries = listed.select(F.inline(list_folder(spark, "location", glob)))
-        level, subfolders = materialize_measured(entries, F.count_if(is_folder))
+        level, subfolders = materialize_measured(list_folder(listed, glob), F.count_if(is_folder))
         levels.append(level)
         if not subfolders:
             break

@@ -28,6 +28,13 @@ def test_the_manifest_has_every_visible_file_and_each_level_is_listed_once(spark
     assert folders.read_files(spark, tmp_path, folders=["absent"]).count() == 0
 
 
+def test_a_folders_entries_stream_out_as_rows_and_never_form_one_value(spark, tmp_path):
+    write_tree(tmp_path, {f"{n}.png": bytes(n) for n in range(300)} | {"notes.txt": b"x", "inner/0.png": b""})
+    entries = folders.list_folder(frame(spark, [(f"file:{tmp_path}",)], "location string"), "*.png")
+    expected = {f"file:{tmp_path}/{n}.png": n for n in range(300)} | {f"file:{tmp_path}/inner": None}
+    assert dict(tuples(entries)) == expected and "Generate" not in executed_plan(entries)
+
+
 def test_files_are_read_in_groups_of_equal_size_however_the_folders_are_filled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "OPENING_BYTES", 1)
     write_tree(tmp_path, {f"big/{n}": bytes(1000) for n in range(200)} | {f"small/{n}": bytes(10) for n in range(900)})
