@@ -5,8 +5,11 @@ digests and the XOR of their checksums. Subtracting two sketches cancels the par
 left with one digest gives it away, and *peeling* that digest out of its other cells frees more, until none is left.
 If peeling gets stuck, the versions differ too much for this size, and the comparison is retried with larger sketches.
 
-A paragraph is a line without the white space around it; blank lines, order and repeats do not count. Null and blank
-texts have no paragraphs. Everything here is a column expression of built-in functions: no shuffle and no Python.
+A paragraph ends with its line or with the first sentence that brings it to 64 characters, and after 256 at the latest,
+so that a change within a long line leaves the rest of it recognisable. White space around a paragraph, blank lines,
+order and repeats do not count. Null and blank texts have no paragraphs, and a text of any length is read whole.
+
+Everything here is a column expression of built-in functions: no shuffle and no Python.
 Only occupied cells are stored, and they are combined by sorting, so n paragraphs cost n log n. The expressions
 read only the texts that they are given, so other columns, repeated rows and an empty table stay as they are.
 """
@@ -18,6 +21,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SENTENCE_END = r"(?:[.!?](?= )|[。！？])"
+MIN_CHARACTERS = 64
+MAX_CHARACTERS = 256
+PARAGRAPH = rf"\S(?:[^\n]{{{MIN_CHARACTERS - 2},{MAX_CHARACTERS - 2}}}?{SENTENCE_END}|[^\n]{{0,{MAX_CHARACTERS - 1}}})"
 ROWS = 3
 WIDTH = 16
 GROWTH = 4
@@ -29,8 +36,8 @@ SIDES = ("only_left", "only_right")
 
 def paragraph_digests(text: Column | str) -> Column:
     """The distinct 64-bit digests of a text's paragraphs."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\v\f")))
-    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda paragraph: F.xxhash64(paragraph)))
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
+    return F.array_distinct(F.transform(paragraphs, lambda one: F.xxhash64(F.btrim(one, F.lit(" \t\r\v\f")))))
 
 
 def sketch(digests: Column, width: Column | int = WIDTH) -> Column:

@@ -3,25 +3,41 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from classmill.llm.paragraph_sketches import WIDTH, compare, difference, from_fingerprint, to_fingerprint, version
-from tests.llm.corpus import AWKWARD_TEXTS
+from tests.llm.corpus import AWKWARD_TEXTS, prose
 from tests.support import executed_plan, frame, rows, tuples
 
 PAIRS = "left string, right string, cells string"
+WHITE_SPACE = " \t\r\v\f"
 
 
 def lines(numbers):
     return "\n".join(f"paragraph {number}" for number in numbers)
 
 
+def paragraphs(text):
+    for line in (text or "").split("\n"):
+        while line := line.lstrip(WHITE_SPACE):
+            places = range(64, min(len(line), 256) + 1)
+            ends = (at for at in places if line[at - 1 : at + 1] in (". ", "! ", "? ") or line[at - 1] in "。！？")
+            cut = next(ends, 256)
+            yield line[:cut].rstrip(WHITE_SPACE)
+            line = line[cut:]
+
+
 def digests(text):
-    paragraphs = {line.strip(" \t\r\v\f") for line in (text or "").split("\n")} - {""}
-    return {int.from_bytes(xxh64_intdigest(line.encode(), 42).to_bytes(8), signed=True) for line in paragraphs}
+    return {int.from_bytes(xxh64_intdigest(one.encode(), 42).to_bytes(8), signed=True) for one in paragraphs(text)}
+
+
+def one_line(numbers, ending=". "):
+    return "".join(prose(number, 6 + number % 9) + ending for number in numbers)
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     pairs = [
         *zip(AWKWARD_TEXTS, AWKWARD_TEXTS[1:]),
         ("a\nb\nb\n\nc", " c\r\nb\na"),
+        (one_line(range(300)), one_line(range(100, 350), "。")),
+        *[("🦊" * size + ". Tail", "🦊" * size + "? ") for size in (62, 63, 64, 254, 255, 256, 600)],
         (lines(range(20_000)), lines(range(2, 20_001))),
         (lines(range(3000)), lines(range(1500, 6000))),
         *[(lines(range(size)), lines(range(size // 2, 2 * size))) for size in range(40)],
@@ -38,6 +54,18 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     assert widths[20_000] == WIDTH < widths[3000]
 
 
+def test_a_change_within_one_long_line_leaves_the_rest_alike(spark):
+    text, unpunctuated = one_line(range(200)), prose("no stops", 2000)
+    pairs = [
+        (text, "A new opening. " + one_line([*range(100), 999, *range(100, 200)]), "inserted"),
+        (text, one_line(range(200, 400)), "stranger"),
+        (unpunctuated, unpunctuated[:-1000] + prose("other", 100), "unpunctuated"),
+    ]
+    likeness = compare(version("left"), version("right")).likeness.alias("likeness")
+    found = dict(tuples(frame(spark, pairs, PAIRS).select("cells", likeness)))
+    assert found["inserted"] > 0.9 and found["unpunctuated"] > 0.8 and found["stranger"] == 0
+
+
 def test_stored_fingerprints_alone_tell_a_small_difference_and_own_up_to_a_large_one(spark):
     pairs = [(lines(range(500)), lines(range(1, 500)), "small"), (lines(range(500)), None, "large"), (None, "", "none")]
     fingerprints = {side: to_fingerprint(version(side).sketch) for side in ("left", "right")}
