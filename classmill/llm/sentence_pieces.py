@@ -2,8 +2,8 @@
 
 Neither needs a shuffle. A worker compiles the model once, and composes each distinct word of a batch only once.
 
-A text of any length is encoded whole; an unspaced run takes about 200 bytes of memory per character. Repeated rows are
-each encoded, other columns are ignored, and an empty table gives no rows.
+A text of any length is encoded whole, and the search through an unspaced run takes two bytes per character. Repeated
+rows are each encoded, other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

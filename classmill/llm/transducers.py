@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterable
 from functools import lru_cache
 from math import inf
 
@@ -26,6 +27,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, Tr
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 ARCS_KEPT = 1 << 18
+# Up to this length, an input keeps the path after each of its characters for the next input to start from.
+MAX_SHARED_CHARACTERS = 256
 Kind = ModelProto.SentencePiece
 
 # The characters that an arc reads, their number, the ids that it emits (last first), and its weight.
@@ -44,14 +47,14 @@ class Normaliser:
         if not text:
             return ""
         if self._states:
-            text = b"".join(self._rewritten(text.encode())).decode()
+            text = self._rewritten(text.encode()).decode()
         if self.spec.remove_extra_whitespaces:
             text = re.sub(" +", " ", text).lstrip(" ")
         text = (" " * self.spec.add_dummy_prefix + text).replace(" ", SPACE)
         return text.rstrip(SPACE) if self.spec.remove_extra_whitespaces else text
 
-    def _rewritten(self, source: bytes) -> Iterator[bytes]:
-        start = 0
+    def _rewritten(self, source: bytes) -> bytearray:
+        start, rewritten = 0, bytearray()
         while start < len(source):
             state, output, stop = self._arcs(0), source[start : start + 1], start + 1
             for at in range(start, len(source)):
@@ -63,8 +66,9 @@ class Normaliser:
                 if unit & 0x100:
                     begin = self._states[state] & 0x7FFFFFFF
                     output, stop = self._outputs[begin : self._outputs.index(0, begin)], at + 1
-            yield output
+            rewritten += output
             start = stop
+        return rewritten
 
     def _arcs(self, state: int) -> int:
         unit = self._states[state]
@@ -91,6 +95,7 @@ class PieceTransducer:
             piece: (piece, len(piece), (ids[piece],), 0.0 if is_bpe else -score)
             for piece, score in self._scores.items()
         }
+        self._longest_piece = max(map(len, self._scores), default=1)
         self._step = lru_cache(ARCS_KEPT)(self._transition)
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if trainer.byte_fallback else None
         self._fallback_weight = 0.0 if is_bpe else UNKNOWN_PENALTY - min(self._scores.values())
@@ -107,6 +112,10 @@ class PieceTransducer:
         step, may_follow, output, offsets = self._step, self._may_follow, array("i"), array("q", [0])
         previous, states, paths = "", [""], [(0.0, "", (), None)]
         for text in inputs:
+            if len(text) > MAX_SHARED_CHARACTERS:
+                output += self._long_path(text)
+                offsets.append(len(output))
+                continue
             shared = 0
             for earlier, character in zip(previous, text):
                 if earlier != character:
@@ -130,13 +139,36 @@ class PieceTransducer:
             offsets.append(len(output))
         return np.asarray(output), np.asarray(offsets)
 
+    def _long_path(self, text: str) -> array:
+        """The same ids in two bytes per character: a path that no arc can extend keeps only its last arc's length."""
+        step, may_follow = self._step, self._may_follow
+        state, paths, lengths = "", deque([(0.0, "")], self._longest_piece), array("H")
+        for character in text:
+            (state, arcs), least = step(state, character), inf
+            for piece, length, _, weight in arcs:
+                so_far, last = paths[-length]
+                if so_far + weight < least and may_follow(last, piece):
+                    least, best = so_far + weight, piece
+            paths.append((least, best))
+            lengths.append(len(best))
+        ids, stop = array("i"), len(text)
+        while stop:
+            piece = text[stop - lengths[stop - 1] : stop]
+            ids.extend((self._arcs.get(piece) or self._fallback(piece))[2])
+            stop -= len(piece)
+        ids.reverse()
+        return ids
+
+    def _fallback(self, character: str) -> Arc:
+        ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self.unknown_id]
+        return character, 1, tuple(ids[::-1]), self._fallback_weight
+
     def _transition(self, state: str, character: str) -> tuple[str, tuple[Arc, ...]]:
         """The next lexicon state, the longest end of the input that may yet grow into a piece, and the arcs into it."""
         ends = [(state + character)[start:] for start in range(len(state) + 2)]
         arcs = [self._arcs[end] for end in ends if end in self._arcs]
         if character not in self._arcs:
-            ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self.unknown_id]
-            arcs.append((character, 1, tuple(ids[::-1]), self._fallback_weight))
+            arcs.append(self._fallback(character))
         return next(end for end in ends if end in self._prefixes), tuple(arcs)
 
     def _survive_merging(self, left: str, right: str) -> bool:

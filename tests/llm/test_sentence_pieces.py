@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -55,6 +56,18 @@ def test_shortest_paths_are_the_models_own_segmentation(codecs, texts):
     assert ours.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
 
 
+def test_a_long_unspaced_run_gets_the_models_own_ids_in_little_memory(codecs):
+    ours, library = codecs
+    stretch = prose("unspaced", 100).replace(" ", "") + "🦊" + "a" * 41
+    text = stretch * 60
+    ours.encode(pa.array([stretch * 2]))
+    tracemalloc.start()
+    ids = ours.encode(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)] and peak < 30 * len(text)
+
+
 def test_round_trip_of_awkward_rows(spark):
     corpus = [*awkward_rows(), (1, prose("long", 60_000)), (2, "ab" * 30_000)]
     decoded = decode_pieces(encode_pieces(documents(spark, corpus), FILE), FILE)
