@@ -1,15 +1,19 @@
 """Learning a partition of vector space from a neighbour graph (Dong, Indyk, Razenshteyn and Wagner 2020).
 
 The graph of a bounded sample is cut into equal parts with few links between them. A softmax classifier then learns to
-tell, from a vector, in which parts its neighbours lie, and so extends the partition to the whole space.
+tell, from a vector, in which parts its neighbours lie, and so extends the partition to the whole space. Where one
+sample is too small for the parts that a table needs, each part is divided again, by a classifier of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+GRAPH_DEGREE = 10
+SAMPLE_ROWS_PER_PARTITION = 16
 SMOOTHING_STEPS = 40
 REFINING_STEPS = 12
 TRAINING_STEPS = 600
@@ -24,14 +28,65 @@ class Router:
     weights: np.ndarray
     bias: np.ndarray
 
+    @property
+    def partitions(self) -> int:
+        return len(self.bias)
+
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         return directions(vectors) @ self.weights + self.bias
 
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        logits = self.logits(vectors)
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition."""
+        return self.logits(vectors).argmax(axis=1)
+
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, the most probable first."""
         return np.argsort(-self.logits(vectors), axis=1, kind="stable")
 
 
+@dataclass(frozen=True)
+class TwoLevelRouter:
+    """A `top` router, each of whose partitions is divided by one of the `branches`. Those parts are numbered on."""
+
+    top: Router
+    branches: Sequence[Router]
+
+    @property
+    def partitions(self) -> int:
+        return sum(branch.partitions for branch in self.branches)
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition within its most probable branch, so it meets only two classifiers."""
+        above = self.top.home(vectors)
+        home = np.cumsum([0, *[branch.partitions for branch in self.branches]])[above]
+        for number in np.unique(above):
+            home[above == number] += self.branches[number].home(vectors[above == number])
+        return home
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all partitions, by the chance of their branch times their chance within it."""
+        above = self.top.log_chances(vectors)
+        chances = [above[:, [number]] + branch.log_chances(vectors) for number, branch in enumerate(self.branches)]
+        return np.argsort(-np.hstack(chances), axis=1, kind="stable")
+
+
+def learn_router(sample: np.ndarray, neighbours: np.ndarray, partitions: float) -> Router:
+    """A router to the greatest power of two of partitions that is within both `partitions` and what `sample` bears."""
+    halvings = int(np.log2(max(1, min(partitions, len(sample) / SAMPLE_ROWS_PER_PARTITION))))
+    return train_router(sample, neighbours, balanced_partition(neighbours, halvings))
+
+
+def nearest_others(unit_vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The links of some nodes in the neighbour graph of `directions`."""
+    degree, likeness = min(GRAPH_DEGREE, len(unit_vectors) - 1), unit_vectors[nodes] @ unit_vectors.T
+    likeness[np.arange(len(nodes)), nodes] = -np.inf
+    return np.argpartition(likeness, -degree)[:, len(unit_vectors) - degree :].copy()
+
+
 def directions(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors scaled to length 1."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)

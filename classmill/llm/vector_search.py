@@ -19,22 +19,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import changes, index_ranges, list_column, offsets_of, unsorted
 from classmill.llm.documents import batch_function
-from classmill.llm.learned_partitions import Router, balanced_partition, directions, train_router
+from classmill.llm.learned_partitions import Router, TwoLevelRouter, directions, learn_router, nearest_others
 from classmill.operators.relational import attach_salted
 from classmill.sources.tables import small_table
 from classmill.tasks import Batches, map_batches, matrix_to_lists, rebatch, spread, task_count, to_matrix
-from classmill.workspace import materialize, materialize_measured
+from classmill.workspace import materialize, materialize_measured, release, scratch_scope
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
-GRAPH_DEGREE = 10
-SAMPLE_ROWS_PER_PARTITION = 16
 SAMPLE_ROWS = 16_384
 MAX_SAMPLE_VALUES = 1 << 27
+MAX_ROUTER_WEIGHTS = 1 << 27
 QUERIES_PER_STEP = 256
 
 
@@ -43,7 +42,7 @@ class VectorIndex:
     """The `rows` (`vec_id`, `embedding`, `partition`), their router, and the partitions' sizes."""
 
     rows: DataFrame
-    router: Router
+    router: Router | TwoLevelRouter
     sizes: np.ndarray
 
 
@@ -63,8 +62,9 @@ def usable_vectors(vectors: DataFrame, dimension: int | None = None) -> DataFram
 def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorIndex | None:
     """Index all usable rows, which must be equally long. None without rows.
 
-    The partitions are learned from at most `sample_rows`. There are about sqrt(rows), but no more than one for every 16
-    sampled rows, so raise `sample_rows` to 16 * sqrt(2 * rows) for more than half a million.
+    There are about sqrt(rows) partitions, as long as the router, which every task holds, stays within 512 MB. A
+    classifier learns from at most `sample_rows`, and needs 16 of them for each partition. If that gives too few, the
+    executors divide every partition again, each from a sample of its own, which by default allows a million.
     """
     lengths = F.min(F.size("embedding")), F.max(F.size("embedding"))
     rows, count, shortest, longest = materialize_measured(usable_vectors(vectors), F.count("*"), *lengths)
@@ -75,14 +75,11 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorInd
     if min(count, sample_rows) * longest > MAX_SAMPLE_VALUES:
         raise ValueError(f"the sample is broadcast, so sample_rows can be {MAX_SAMPLE_VALUES // longest} at most here")
     sample = to_matrix(_sample(rows, count, sample_rows)["embedding"])
-    neighbours = _neighbour_graph(rows, directions(sample))
-    partitions = max(1, min(np.sqrt(2 * count), len(sample) / SAMPLE_ROWS_PER_PARTITION))
-    router = train_router(sample, neighbours, balanced_partition(neighbours, int(np.log2(partitions))))
-
-    route = batch_function(rows, lambda some: pa.array(router.logits(to_matrix(some)).argmax(axis=1)), "bigint")
-    indexed = materialize(spread(rows).withColumn("partition", route("embedding")))
-    partition, size = (column.to_numpy() for column in indexed.groupBy("partition").count().toArrow().columns)
-    return VectorIndex(indexed, router, np.bincount(partition, size, len(router.bias)).astype(np.int64))
+    partitions = min(np.sqrt(2 * count), MAX_ROUTER_WEIGHTS / longest)
+    index = _routed(rows, learn_router(sample, _neighbour_graph(rows, directions(sample)), partitions))
+    if count > sample_rows and partitions >= 2 * index.router.partitions:
+        return _routed(index.rows, _divided(index, count / partitions, sample_rows))
+    return index
 
 
 def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_queries: int = 512) -> np.ndarray:
@@ -144,32 +141,66 @@ def nearest_neighbours(
 
     A query is compared with the vectors of its own length. Each length that is asked for gets its own index.
     """
-    queries, found = materialize(usable_vectors(queries)), []
-    for (length,) in queries.select(F.size("embedding")).distinct().collect():
-        if index := build_index(vectors.where(F.size("embedding") == length), sample_rows):
-            own = queries.where(F.size("embedding") == length)
-            found.append(search(index, own, k, 1 + int(np.argmax(recall_by_probes(index, own, k) >= recall))))
-    return reduce(DataFrame.union, found or [small_table(vectors.sparkSession, [], NEIGHBOURS)])
+    with scratch_scope() as kept:
+        queries, found = materialize(usable_vectors(queries)), []
+        for (length,) in queries.select(F.size("embedding")).distinct().collect():
+            if index := build_index(vectors.where(F.size("embedding") == length), sample_rows):
+                own = queries.where(F.size("embedding") == length)
+                found.append(search(index, own, k, 1 + int(np.argmax(recall_by_probes(index, own, k) >= recall))))
+        kept.append(materialize(reduce(DataFrame.union, found or [small_table(vectors.sparkSession, [], NEIGHBOURS)])))
+    return kept[0]
+
+
+def _routed(rows: DataFrame, router: Router | TwoLevelRouter) -> VectorIndex:
+    """The index of a scratch table of rows, which is released."""
+    route = batch_function(rows, lambda some: pa.array(router.home(to_matrix(some))), "bigint")
+    indexed = materialize(spread(rows).withColumn("partition", route("embedding")))
+    release(rows)
+    partition, size = (column.to_numpy() for column in indexed.groupBy("partition").count().toArrow().columns)
+    return VectorIndex(indexed, router, np.bincount(partition, size, router.partitions).astype(np.int64))
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
+def _divided(index: VectorIndex, partition_rows: float, sample_rows: int) -> TwoLevelRouter:
+    """Learn, side by side, to divide every partition into some of about `partition_rows`. Only the samples move."""
+    sizes, dimension = index.sizes, len(index.router.weights)
+
+    def learn(drawn):
+        sample = to_matrix(drawn.sort_by([("draw", "ascending"), ("vec_id", "ascending")])[:sample_rows]["embedding"])
+        steps = np.array_split(np.arange(len(sample)), len(sample) // QUERIES_PER_STEP + 1)
+        neighbours = np.vstack(list(map(partial(nearest_others, directions(sample)), steps)))
+        branch = learn_router(sample, neighbours, sizes[drawn["partition"][0].as_py()] / partition_rows)
+        weights = np.vstack([branch.weights, branch.bias], dtype=np.float32)
+        return pa.table({"partition": drawn["partition"][:1], "weights": [weights.tobytes()]})
+
+    drawn = _drawn(index.rows, F.get(F.lit(sizes), F.col("partition").cast("int")), sample_rows)
+    grouped = drawn.repartition(min(len(sizes), task_count(drawn)), "partition").groupBy("partition")
+    branches = [Router(np.zeros((dimension, 1), np.float32), np.zeros(1, np.float32))] * len(sizes)
+    for partition, cell in grouped.applyInArrow(learn, "partition bigint, weights binary").collect():
+        weights = np.frombuffer(cell, np.float32).reshape(dimension + 1, -1)
+        branches[partition] = Router(weights[:-1], weights[-1])
+    return TwoLevelRouter(index.router, branches)
+
+
+def _drawn(rows: DataFrame, count: Column | int, limit: int) -> DataFrame:
+    """Of `count` rows, those that can be among the `limit` with the least `draw`."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) / (1 << 52)
-    return rows.where(draw * count < 2 * limit + 32).orderBy(draw, "vec_id").limit(limit).toArrow()
+    return rows.withColumn("draw", draw).where(F.col("draw") * count < 2 * limit + 32)
+
+
+def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
+    return _drawn(rows, count, limit).orderBy("draw", "vec_id").limit(limit).toArrow()
 
 
 def _neighbour_graph(rows: DataFrame, sample: np.ndarray) -> np.ndarray:
     """Each sampled direction's nearest others, computed on the executors a few hundred rows at a time."""
-    spark, degree = rows.sparkSession, min(GRAPH_DEGREE, len(sample) - 1)
-    if not degree:
+    spark = rows.sparkSession
+    if len(sample) == 1:
         return np.zeros((1, 0), np.int64)
     shared = spark.sparkContext.broadcast(sample)
 
     def link(batches: Batches) -> Batches:
         for batch in rebatch(batches, QUERIES_PER_STEP):
-            nodes = batch["id"].to_numpy()
-            likeness = shared.value[nodes] @ shared.value.T
-            likeness[np.arange(len(nodes)), nodes] = -np.inf
-            yield batch.append_column("nearest", matrix_to_lists(np.argpartition(likeness, -degree)[:, -degree:]))
+            yield batch.append_column("nearest", matrix_to_lists(nearest_others(shared.value, batch["id"].to_numpy())))
 
     nodes = spark.range(len(sample), numPartitions=min(task_count(rows), len(sample) // (4 * QUERIES_PER_STEP) + 1))
     graph = map_batches(nodes, link, "id bigint, nearest array<bigint>").toArrow().sort_by("id")
@@ -178,7 +209,7 @@ def _neighbour_graph(rows: DataFrame, sample: np.ndarray) -> np.ndarray:
 
 
 def _visits(
-    queries: DataFrame, router: Router, bounds: np.ndarray, probes: int, needed: int, block_rows: int
+    queries: DataFrame, router: Router | TwoLevelRouter, bounds: np.ndarray, probes: int, needed: int, block_rows: int
 ) -> DataFrame:
     """One row per query and block, with the partitions that it has `probed` there."""
 

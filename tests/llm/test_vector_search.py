@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from classmill.llm.jobs import embedding_neighbours
-from classmill.llm.learned_partitions import balanced_partition
+from classmill.llm.learned_partitions import TwoLevelRouter, balanced_partition
 from classmill.llm.vector_search import build_index, nearest_neighbours, recall_by_probes, search, usable_vectors
+from classmill.workspace import names_in, shared_folder
 from tests.llm.corpus import sample_rows
 from tests.support import NAN, frame, tuples
 
@@ -49,6 +50,28 @@ def test_clustered_vectors_need_few_probes_and_all_probes_are_exact(spark, as_if
     assert tuples(search(index, queries, 10, len(index.sizes), block_rows=200), "query_id", "rank") == expected
 
 
+def test_partitions_outgrow_one_sample_through_a_second_level(spark):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(60, 16))[draw.integers(60, size=6000)] + 0.2 * draw.normal(size=(6000, 16))
+    points[:2000] = points[0]
+    vectors = list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    index, queries = build_index(table(spark, vectors), sample_rows=256), usable_vectors(table(spark, vectors[::50]))
+    assert isinstance(index.router, TwoLevelRouter) and index.router.top.partitions == 256 // 16
+    assert len(index.sizes) >= 3 * 256 // 16 and index.sizes.sum() == 6000
+
+    expected = list(exact(vectors, range(0, 6000, 50), 10))
+    probes = 1 + int(np.argmax(recall_by_probes(index, usable_vectors(table(spark, vectors[25::50])), 10) >= 0.95))
+    assert probes <= len(index.sizes) / 8 and recall(tuples(search(index, queries, 10, probes)), expected) >= 0.9
+    assert tuples(search(index, queries, 10, len(index.sizes), block_rows=500), "query_id", "rank") == expected
+
+
+def test_a_search_leaves_only_its_result_in_the_shared_folder(spark):
+    scratch, vectors = f"{shared_folder(spark)}/classmill-scratch", table(spark, [(1, [1, 0]), (2, [2, 1])])
+    before = len(names_in(spark, scratch))
+    found = nearest_neighbours(vectors, vectors)
+    assert len(names_in(spark, scratch)) == before + 1 and found.count() == 2
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 0]), (3, [2, 0]), (-4, [-1, 1]), (5, [1e-30, 3e30])]
     unusable = [(6, None), (7, [0, 0]), (8, [1, None]), (9, [NAN, 1]), (10, [float("inf"), 1]), (11, []), (12, [1])]
