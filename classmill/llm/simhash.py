@@ -21,7 +21,7 @@ from classmill.llm.documents import text_hash, texts, wrapped
 from classmill.llm.trie_join import BITS, close_pairs
 from classmill.operators.relational import attach, attach_salted
 from classmill.tasks import Batches, map_batches
-from classmill.workspace import materialize, release, short_lived_shuffles
+from classmill.workspace import materialize, release, scratch_scope, short_lived_shuffles
 
 SEED = 42
 SHINGLES_PER_TALLY = (1 << 16) - 1
@@ -49,7 +49,9 @@ def near_duplicate_groups(
     with short_lived_shuffles(docs.sparkSession):
         prints = materialize(fingerprints(docs, shingle_words))
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        stars = connected_components(close_pairs(distinct, max_distance, subtree_size, condense=star_forest))
+        with scratch_scope() as kept:
+            stars = connected_components(close_pairs(distinct, max_distance, subtree_size, condense=star_forest))
+            kept.append(stars)
 
         rooted = distinct.join(stars.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -10,7 +10,7 @@ from classmill.llm.components import connected_components
 from classmill.llm.jobs import simhash_groups
 from classmill.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from classmill.llm.trie_join import close_pairs
-from classmill.workspace import materialize
+from classmill.workspace import materialize, names_in, shared_folder
 from tests.llm.corpus import CLASHING, awkward_rows, documents, prose, sample_rows
 from tests.support import frame, tuples
 
@@ -88,3 +88,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_groups_of_the_sample_corpus(spark, tiny_dir):
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in brute_force(sample_rows(tiny_dir))]
     assert tuples(simhash_groups(spark, tiny_dir), "doc_id") == sorted(expected)
+
+
+def test_only_the_two_tables_behind_the_groups_stay_in_the_shared_folder(spark):
+    scratch = f"{shared_folder(spark)}/classmill-scratch"
+    before = len(names_in(spark, scratch))
+    groups = near_duplicate_groups(documents(spark, [(1, "a b c"), (2, "a b c"), (3, "d e f")]))
+    assert len(names_in(spark, scratch)) == before + 2 and groups.count() == 3
