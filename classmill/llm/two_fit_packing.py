@@ -11,7 +11,7 @@ every length to the recipes' slots. The sequences are those that one packer with
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ from classmill.tasks import Batches, map_batches
 from classmill.workspace import materialize
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-SLOTS = "length bigint, first bigint, last bigint, each bigint, sequence_id bigint, offset bigint"
+SLOTS = "length bigint, bucket bigint, first bigint, last bigint, each bigint, sequence_id bigint, offset bigint"
 # The histogram of lengths and the recipes grow with the capacity, never with the corpus.
 MAX_CAPACITY = 1 << 18
 MAX_BROADCAST_SLOTS = 1 << 20
@@ -76,7 +76,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Set every row's `sequence_id` (from 0) and `offset` there, going by its `length`, from 1 to `capacity`.
 
     Pieces of equal length take their slots in the order of the input. The rows are shuffled once, by length and input
-    partition, so a very common length crowds no task.
+    partition, so a very common length crowds no task. A piece looks for its slot only within its bucket of ranks.
     """
     _check(capacity)
     numbering = F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().alias("number")
@@ -92,12 +92,15 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
-    listed = list(_slots(best_two_fit(histogram)))
+    widths, listed = slot_buckets(best_two_fit(histogram))
     slots = small_table(pieces.sparkSession, listed, SLOTS)
+    by_length = [{"length": length, "width": width} for length, width in widths.items()]
+    by_length = F.broadcast(small_table(pieces.sparkSession, by_length, "length bigint, width bigint"))
 
     among_equals = F.row_number().over(Window.partitionBy("length", "partition").orderBy("number"))
     ranked = numbered.join(counts, ["length", "partition"]).withColumn("rank", F.col("before") + among_equals - 1)
-    slotted = ranked.join(F.broadcast(slots) if len(listed) <= MAX_BROADCAST_SLOTS else slots, "length")
+    ranked = ranked.join(by_length, "length").withColumn("bucket", whole_quotient(F.col("rank"), F.col("width")))
+    slotted = ranked.join(F.broadcast(slots) if len(listed) <= MAX_BROADCAST_SLOTS else slots, ["length", "bucket"])
     turn = F.col("rank") - F.col("first")
     row = F.col("row").withField("sequence_id", F.col("sequence_id") + whole_quotient(turn, F.col("each")))
     row = row.withField("offset", F.col("offset") + turn % F.col("each") * F.col("length"))
@@ -129,6 +132,20 @@ def best_two_fit(histogram: np.ndarray) -> Iterator[Recipe]:
         yield Recipe(taken, 1 + more)
 
 
+def slot_buckets(recipes: Iterable[Recipe]) -> tuple[dict[int, int], list[dict]]:
+    """By length, how many ranks make a bucket; and every slot, once for each `bucket` that it reaches into.
+
+    A length has about as many buckets as slots, so on average a piece meets a few, however many recipes use its length.
+    """
+    slots = list(_slots(recipes))
+    uses, last_ranks = Counter(slot["length"] for slot in slots), {slot["length"]: slot["last"] for slot in slots}
+    widths, listed = {length: last // uses[length] + 1 for length, last in last_ranks.items()}, []
+    for slot in slots:
+        first, last = (slot[end] // widths[slot["length"]] for end in ("first", "last"))
+        listed += [slot | {"bucket": bucket} for bucket in range(first, last + 1)]
+    return widths, listed
+
+
 def _tightest_pair(left: np.ndarray, room: int) -> tuple[int, int] | None:
     """The lengths of the two unpacked pieces that fill `room` best, and of those the most even two.
 
@@ -141,7 +158,7 @@ def _tightest_pair(left: np.ndarray, room: int) -> tuple[int, int] | None:
     return (int(shorter[filled.argmax()]), int(longer[filled.argmax()])) if filled.any() else None
 
 
-def _slots(recipes: Iterator[Recipe]) -> Iterator[dict]:
+def _slots(recipes: Iterable[Recipe]) -> Iterator[dict]:
     """Pieces of a `length` ranked `first` to `last` lie, `each` to a sequence, from `sequence_id` and `offset` on."""
     dealt, sequence_id = Counter(), 0
     for pieces, copies in recipes:

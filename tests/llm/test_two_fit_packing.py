@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from classmill.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tightly_packed_pieces
 from classmill.llm.packing import training_sequences
 from classmill.llm.tokenizing import tokenizer_path
-from classmill.llm.two_fit_packing import best_two_fit, pack_whole_documents, place_pieces
+from classmill.llm.two_fit_packing import best_two_fit, pack_whole_documents, place_pieces, slot_buckets
 from classmill.llm.word_end_tokens import WordEndEncoder, fastest_encoder
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, prose, sample_rows
 from tests.support import frame, rows
@@ -117,3 +117,17 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
     expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(sample_rows(data_dir), WORD_TOKENIZER, 4096)]
     assert sorted(tuple(piece.values())[:5] for piece in pieces) == sorted(expected)
     assert len(lengths_by_sequence(pieces, 4096)) <= sum(row[3] for row in expected) / 4096 + 2
+
+
+def test_a_piece_meets_few_slots_even_if_every_recipe_uses_its_length():
+    histogram = np.zeros(1025, np.int64)
+    histogram[513:1024], histogram[1] = 1, 150_000
+    widths, slots = slot_buckets(best_two_fit(histogram))
+    by_bucket = defaultdict(list)
+    for slot in slots:
+        if slot["length"] == 1:
+            by_bucket[slot["bucket"]].append(range(slot["first"], slot["last"] + 1))
+    met = [by_bucket[rank // widths[1]] for rank in range(histogram[1])]
+    assert len({ranks for own in by_bucket.values() for ranks in own}) > 500
+    assert all(sum(rank in ranks for ranks in own) == 1 for rank, own in enumerate(met))
+    assert sum(map(len, met)) < 3 * histogram[1]
