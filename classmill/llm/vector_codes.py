@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.numeric import is_finite
@@ -29,9 +29,11 @@ from classmill.llm.arrays import binary_column, byte_view, index_ranges
 from classmill.llm.documents import batch_function
 from classmill.llm.dual_tree import Codebook, Tree
 from classmill.llm.exchange import block_rows, store
+from classmill.sources.tables import small_table
 from classmill.tasks import Batches, map_batches, matrix_to_lists, rebatch, to_matrix
 from classmill.workspace import release
 
+SAVED_CODEBOOKS = "part int, scale bigint, width int, entries array<bigint>"
 BLOCK_VALUES = 1 << 19
 MAX_ENTRIES = 256
 MAX_CODEBOOK_BYTES = 128 << 20
@@ -113,6 +115,20 @@ def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
     return codes.withColumn("embedding", batch_function(codes, decode, "array<double>")("code"))
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Write a new table with a row per part. Codes mean nothing without theirs, so an existing path is refused."""
+    shared = {"scale": codebooks.scale, "width": codebooks.entries.shape[2]}
+    parts = [shared | {"part": part, "entries": entries.ravel()} for part, entries in enumerate(codebooks.entries)]
+    small_table(spark, parts, SAVED_CODEBOOKS).coalesce(1).write.parquet(path)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """What `save_codebooks` wrote, to decode stored codes or to give later vectors codes that compare with them."""
+    parts = spark.read.schema(SAVED_CODEBOOKS).parquet(path).toArrow().sort_by("part")
+    scale, width = (parts[name][0].as_py() for name in ("scale", "width"))
+    return Codebooks(to_matrix(parts["entries"], np.int64).reshape(len(parts), -1, width), scale)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_finite(F.col("embedding")) | (F.array_size("embedding") == 0))
 

@@ -7,7 +7,7 @@ import pytest
 from classmill.llm import vector_codes
 from classmill.llm.dual_tree import Codebook, Tree
 from classmill.llm.jobs import embedding_codes
-from classmill.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
+from classmill.llm.vector_codes import decode_vectors, encode_vectors, load_codebooks, save_codebooks, train_codebooks
 from tests.llm.corpus import sample_rows
 from tests.support import NAN, add_file, frame, rows, tuples
 
@@ -80,6 +80,17 @@ def test_with_an_entry_for_every_vector_decoding_gives_them_back(spark):
     assert tuples(decoded, "vec_id") == [(1, bytes(4), 0, vectors[0][1]), (2, b"\1\1\1\0", 0, vectors[1][1])]
 
 
+@pytest.mark.parametrize("count", [0, 9])
+def test_saved_codebooks_come_back_equal_and_are_never_replaced(spark, tmp_path, count):
+    vectors = table(spark, list(enumerate(np.random.default_rng(0).normal(size=(count, 6)).tolist())))
+    codebooks, path = train_codebooks(vectors, parts=3, entries=4, rounds=0, scale=100), f"{tmp_path}/codebooks"
+    save_codebooks(spark, codebooks, path)
+    loaded = load_codebooks(spark, path)
+    assert loaded.scale == 100 and np.array_equal(loaded.entries, codebooks.entries)
+    with pytest.raises(Exception, match="already exists"):
+        save_codebooks(spark, codebooks, path)
+
+
 def test_an_empty_table_has_no_codes_and_components_that_would_overflow_are_refused(spark):
     nothing = table(spark, [(1, None)])
     assert rows(encode_vectors(nothing, train_codebooks(nothing))) == []
