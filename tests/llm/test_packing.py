@@ -3,6 +3,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from classmill.llm.jobs import packed_pieces
@@ -33,6 +35,22 @@ def test_a_piece_goes_where_it_fits_best_and_the_fullest_window_makes_room():
     assert packed_lengths(BestFit(10, 2, max_gap=10), [5, 7, 2, 6]) == [[[7, 2]], [[5], [6]]]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 19), max_size=60), st.integers(1, 5))
+def test_placement_equals_a_literal_bounded_space_best_fit(lengths, width):
+    closed, windows = [], []
+    for length in lengths:
+        fitting = [window for window in windows if sum(window) + length <= 20]
+        if not fitting:
+            if len(windows) == width:
+                closed.append(windows.pop(windows.index(max(windows, key=sum))))
+            windows.append([])
+        max(fitting or windows[-1:], key=sum).append(length)
+        closed += [window for window in windows if sum(window) == 20]
+        windows = [window for window in windows if sum(window) < 20]
+    assert packed_lengths(BestFit(20, width, max_gap=20), lengths) == [closed, windows]
+
+
 def test_a_window_with_a_large_gap_is_filled_up_before_it_goes():
     assert packed_lengths(BestFit(10, 2, max_gap=1), [6, 7, 28]) == [[[10], [10], [7, 3]], [[6], [5]]]
 
