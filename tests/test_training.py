@@ -89,6 +89,17 @@ def test_shards_are_a_setting_and_rounds_bound_the_steps_between_averages(spark)
     assert [chosen(spark, 10), chosen(spark, 8_000_000), chosen(wide, 8_000_000)] == [(8, 1), (8, 1000), (500, 16)]
 
 
+def test_the_passes_of_a_training_do_not_grow_with_the_table_and_still_learn_from_every_row(spark):
+    def trainer_for(count):
+        table = spark.range(count).selectExpr("id", "1 AS label", "array(1d) AS features")
+        return Trainer(table, table.limit(0), ["id"], shards=2)
+
+    assert [len(list(trainer_for(count).passes(0, 2))) for count in (10_000, 60_000, 6_000_000)] == [7, 17, 17]
+    with trainer_for(60_000) as trainer:
+        trainer.fit([learner := Learner(new_network(binary_perceptron(1, [])))], 1)
+    assert learner.rows_learned == [60_000] and learner.progress.steps >= 60_000 / (2 * 32)
+
+
 def test_blocks_in_folders_give_the_weights_of_cached_ones(train, val, monkeypatch):
     def weights(most_cached):
         monkeypatch.setattr(training, "MAX_CACHED_ROUNDS", most_cached)
