@@ -79,6 +79,16 @@ def test_the_penalty_shrinks_kernels_and_leaves_biases_alone():
     assert run.weights.tolist() == [1.5, 2] and network.weights.tolist() == [2, 2]
 
 
+@pytest.mark.parametrize("optimizer", ["adam", "rmsprop"])
+def test_weights_that_only_the_penalty_moves_end_at_zero_without_lingering_as_subnormal_numbers(optimizer):
+    network = new_network(binary_perceptron(3, [(16, 3e-3, 0.2)]))
+    run = LocalRun(Progress(network, optimizer, 3e-3, 0, np.zeros((2, network.weights.size), np.float32)), [0])
+    for _ in range(3000):
+        run.step([(np.arange(1), np.ones((1, 3), np.float32))], np.ones(1, int), shares=np.zeros(1, np.float32))
+        assert not ((run.weights != 0) & (np.abs(run.weights) < np.finfo(np.float32).tiny)).any()
+    assert (run.network.tensors[0][0] == 0).any()
+
+
 def test_tensors_are_still_views_of_the_weights_after_pickling():
     network = pickle.loads(pickle.dumps(new_network([dense(2, 1, "sigmoid")])))
     network.weights[:] = 3
