@@ -89,6 +89,22 @@ def test_weights_that_only_the_penalty_moves_end_at_zero_without_lingering_as_su
     assert (run.network.tensors[0][0] == 0).any()
 
 
+@pytest.mark.parametrize("frozen", [2, 5])
+def test_frozen_layers_are_not_taped_and_the_others_get_their_whole_gradient(frozen, monkeypatch):
+    network = new_network([*CONVOLUTIONS, Layer("global_average"), dropout(0.3), dense(4, 3, "softmax")])
+    x, labels = np.random.default_rng(0).normal(size=(3, 9, 10, 2)).astype(np.float32), np.arange(3)
+    tape, expected = [], Network(network.layers, np.zeros_like(network.weights))
+    outputs = network.forward(x, np.random.default_rng([0]), tape)
+    network.backward(tape, outputs - np.eye(3, dtype=np.float32), expected)
+
+    backward, taped, size = Network.backward, [], sum(layer.size for layer in network.layers[frozen:])
+    monkeypatch.setattr(Network, "backward", lambda *given: (taped.append(len(given[1])), backward(*given)))
+    run = LocalRun(Progress(network, "sgd", 1.0, frozen, np.zeros((2, size), np.float32)), [0])
+    run.step([(labels, x)], labels, np.ones(3, np.float32))
+    np.testing.assert_array_equal(run.weights, (network.weights - expected.weights)[-size:])
+    assert taped == [len(network.layers) - frozen]
+
+
 def test_tensors_are_still_views_of_the_weights_after_pickling():
     network = pickle.loads(pickle.dumps(new_network([dense(2, 1, "sigmoid")])))
     network.weights[:] = 3
