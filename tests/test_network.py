@@ -105,6 +105,22 @@ def test_frozen_layers_are_not_taped_and_the_others_get_their_whole_gradient(fro
     assert taped == [len(network.layers) - frozen]
 
 
+@pytest.mark.parametrize("hidden", [[], [(5, 0.0, 0.0)], [(64, 1e-4, 0.2), (32, 1e-3, 0.5)]])
+def test_perceptrons_train_without_the_general_layers_and_get_the_same_weights(hidden, monkeypatch):
+    def trained(is_perceptron):
+        network, rng = new_network(binary_perceptron(6, hidden)), np.random.default_rng(0)
+        run = LocalRun(Progress(network, "adam", 0.01, 0, np.zeros((2, network.weights.size), np.float32)), [0])
+        run.is_perceptron &= is_perceptron
+        for size in (64, 64, 7, 1, 64):
+            x, shares = rng.random((size, 6), np.float32), rng.random(size, np.float32)
+            outputs = run.step([(np.arange(size), x)], rng.integers(2, size=size), shares)
+        return run.state(), outputs
+
+    expected = trained(False)
+    monkeypatch.delattr(Network, "forward")
+    np.testing.assert_equal(trained(True), expected)
+
+
 def test_tensors_are_still_views_of_the_weights_after_pickling():
     network = pickle.loads(pickle.dumps(new_network([dense(2, 1, "sigmoid")])))
     network.weights[:] = 3
