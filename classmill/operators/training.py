@@ -109,12 +109,15 @@ class Trainer:
         rows = train.select(*columns, weight.cast("float").alias("weight"), F.lit(None).alias("val_batch"))
         rows = rows.withColumn("block", block.cast("int"))
         rows = rows.union(val.select(*columns, F.lit(1.0).cast("float"), batch, F.lit(VALIDATION_BLOCK)))
+        if isinstance(inputs, Vectors):
+            rows = rows.withColumn(inputs.column, F.col(inputs.column).cast("array<float>"))
         shard = F.pmod(F.coalesce("val_batch", F.xxhash64(*keys)), F.lit(self.shards)).cast("int")
         self._dealt, self._is_cached = rows.withColumn("shard", shard), self.rounds <= MAX_CACHED_ROUNDS
 
     def __enter__(self) -> Trainer:
         if self._is_cached:
-            self.rows = self._dealt.repartitionById(self.shards, "shard").persist()
+            # In this order, Spark skips the cached batches of other blocks without decoding them.
+            self.rows = self._dealt.repartitionById(self.shards, "shard").sortWithinPartitions("block").persist()
         else:
             self.rows = materialize(self._dealt.hint("rebalance", "block"), partition_by=["block"])
         return self

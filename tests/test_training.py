@@ -100,6 +100,13 @@ def test_the_passes_of_a_training_do_not_grow_with_the_table_and_still_learn_fro
     assert learner.rows_learned == [60_000] and learner.progress.steps >= 60_000 / (2 * 32)
 
 
+def test_shards_are_cached_block_by_block_in_the_precision_of_training(train, val):
+    with Trainer(train, val, ["id"], shards=2, rounds=4) as trainer:
+        places = tuples(trainer.rows.select("shard", "block"))
+        assert dict(trainer.rows.dtypes)["features"] == "array<float>"
+    assert places == sorted(places) and len(places) == 1300
+
+
 def test_blocks_in_folders_give_the_weights_of_cached_ones(train, val, monkeypatch):
     def weights(most_cached):
         monkeypatch.setattr(training, "MAX_CACHED_ROUNDS", most_cached)
