@@ -41,9 +41,11 @@ from classmill.workspace import materialize, release, short_lived_shuffles
 # The session setting that gives the shards of every training which does not name its own.
 SHARDS_SETTING = "spark.classmill.training.shards"
 USUAL_SHARDS = 8
-# What one task, or the application itself, takes in when the shards' results are added up.
+# What one task takes in when the shards' results are added up.
 MAX_MERGE_BYTES = 256 << 20
 MAX_MERGE_PARTS = 64
+# The application adds up results only while they are too small to repay a stage. Otherwise it gets just their sum.
+MAX_UNMERGED_BYTES = 512 << 10
 # A round costs a job and an exchange of the weights. Beyond this many, more rows make the rounds longer instead.
 MAX_USUAL_ROUNDS = 8
 # Picking a block out of the cached shards passes over all of them, so with more rounds each block gets a folder.
@@ -189,29 +191,29 @@ class Trainer:
         rows = rows if self._is_cached else rows.repartitionById(self.shards, "shard")
         rows = rows.sortWithinPartitions("order").drop("order", "shard")
 
-        fan_in = max(2, min(MAX_MERGE_PARTS, MAX_MERGE_BYTES // size))
+        merges = list(_merge_levels(self.shards, size))
         per_group = math.ceil(len(progress) / max(1, self.spark.sparkContext.defaultParallelism // self.shards))
         groups = [progress[start : start + per_group] for start in range(0, len(progress), per_group)]
-        with nullcontext() if self._is_cached and self.shards <= fan_in else short_lived_shuffles(self.spark):
+        with nullcontext() if self._is_cached and not merges else short_lived_shuffles(self.spark):
             if len(groups) == 1:
-                return self._run_group(rows, progress, due, fan_in)
+                return self._run_group(rows, progress, due, merges)
             with ThreadPoolExecutor(len(groups)) as pool:
                 in_thread = inheritable_thread_target(self.spark)
-                runs = [pool.submit(in_thread(self._run_group), rows, group, due, fan_in) for group in groups]
+                runs = [pool.submit(in_thread(self._run_group), rows, group, due, merges) for group in groups]
                 return [sums for run in runs for sums in run.result()]
 
-    def _run_group(self, rows: DataFrame, progress: Sequence[Progress], due: Pass, fan_in: int) -> list[Sums]:
+    def _run_group(self, rows: DataFrame, progress: Sequence[Progress], due: Pass, merges: Sequence[int]) -> list[Sums]:
         task, shared = self.task, self.spark.sparkContext.broadcast(progress)
 
         def run(batches: Batches) -> Batches:
             return _as_rows(task.run(batches, shared.value, due, TaskContext.get().partitionId()))
 
         try:
-            sums, parts = map_batches(rows, run, SUMS), self.shards
-            while parts > fan_in:
-                parts = math.ceil(parts / fan_in)
+            sums = map_batches(rows, run, SUMS)
+            for parts in merges:
                 gathered = sums.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
-                sums = map_batches(gathered, lambda batches: _as_rows(_added_up(batches)), SUMS)
+                in_order = gathered.sortWithinPartitions("part")
+                sums = map_batches(in_order, lambda batches: _as_rows(_added_up(batches)), SUMS)
             # Spark may run no task at all for a block without rows.
             return _added_up(sums.toArrow().to_batches()) or task.run([], progress, due, 0)
         finally:
@@ -256,6 +258,13 @@ class ShardTask:
         return [np.concatenate(own)[in_order] for own in outputs]
 
 
+def _merge_levels(parts: int, size: int) -> Iterator[int]:
+    """The number of tasks on each level of the tree in which the executors add up `parts` results of `size` bytes."""
+    fan_in = max(2, min(MAX_MERGE_PARTS, MAX_MERGE_BYTES // size))
+    while parts > max(1, min(fan_in, MAX_UNMERGED_BYTES // size)):
+        yield (parts := math.ceil(parts / fan_in))
+
+
 def _snapshot(learners: Sequence[Learner]) -> Arrays:
     return {f"{name}_{index}": array for index, one in enumerate(learners) for name, array in one.snapshot().items()}
 

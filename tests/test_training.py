@@ -136,6 +136,26 @@ def test_weights_depend_neither_on_row_order_nor_on_the_depth_of_the_merge(train
     np.testing.assert_allclose(merged.trained.weights, flat.trained.weights, atol=1e-6)
 
 
+def test_a_large_network_comes_back_once_per_pass_with_the_same_weights(train, val, monkeypatch):
+    to_arrow, collected = type(train).toArrow, []
+
+    def counted(df):
+        collected.append(len(table := to_arrow(df)))
+        return table
+
+    def weights():
+        with Trainer(train, val, ["id"], min_steps=4) as trainer:
+            trainer.fit([learner := Learner(new_network(binary_perceptron(2, [(128, 0.0, 0.1)] * 2)))], 1)
+        return learner.trained.weights
+
+    monkeypatch.setattr(type(train), "toArrow", counted)
+    merged = weights()
+    assert collected == [1, 1]
+    monkeypatch.setattr(training, "MAX_UNMERGED_BYTES", 1 << 30)
+    np.testing.assert_array_equal(merged, weights())
+    assert collected == [1, 1, 8, 8]
+
+
 def test_weights_do_not_depend_on_the_number_of_cores(train, val, monkeypatch):
     def weights_on(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
