@@ -7,6 +7,9 @@ above 0.5 predicts promotion.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +31,14 @@ from classmill.operators.sampling import in_split
 from classmill.plans.evaluation.learning_curves import training_early_stopping
 from classmill.plans.staff.table import ID, LABEL, read_staff
 from classmill.sources.tables import read_table
+from classmill.tasks import task_count
 from classmill.workspace import materialize
 
 RUN = ["run_id"]
 RUN_AND_SPLIT = ["run_id", "split_name"]
 PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+# Dropping repeats holds a task's distinct scores in memory, at many times their compressed size.
+SCORES_PER_TASK = 500_000
 
 
 def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +154,15 @@ def promotion_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_missing(read_table(spark, data_dir, "promotion_scores"), ["score"]).distinct()
+def _scores(spark: SparkSession, data_dir: str, by: Sequence[str] = (*RUN, ID)) -> DataFrame:
+    """The distinct scores, divided `by` those columns over as many tasks as keep each within `SCORES_PER_TASK`."""
+    logged = read_table(spark, data_dir, "promotion_scores")
+    tasks = max(task_count(logged), math.ceil(logged.count() / SCORES_PER_TASK))
+    return drop_missing(logged, ["score"]).repartition(tasks, *by).distinct()
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffle of the scores, by employee, serves both to drop repeats and to meet the labels."""
-    scores = drop_missing(read_table(spark, data_dir, "promotion_scores"), ["score"]).repartition(ID).distinct()
+    scores = _scores(spark, data_dir, [ID])
     labels = read_staff(spark, data_dir).groupBy(ID).agg(F.max(LABEL).alias(LABEL))
     return attach_labels(scores, labels, ID, LABEL)
