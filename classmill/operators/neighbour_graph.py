@@ -4,10 +4,14 @@ A neighbour's neighbour is likely to be a neighbour. Each distinct vector keeps
 met. In a round it calls a *meeting* of those, and of the nearest that link to it; the members of a meeting are compared
 with each other, and each keeps the best. The first meetings are runs of vectors that lie on the same sides of random
 planes. Meetings have a bounded size, so a round's comparisons and shuffled rows are in proportion to the table.
+
+Nearby vectors invite mostly the same members. Their meetings are therefore held in one *group*, to which a vector
+travels once, however many of them it attends.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -18,18 +22,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.draws import SEED
+from classmill.functions.numeric import whole_quotient
 from classmill.kernels.geometry import close_pairs
 from classmill.operators.neighbours import CELL_CAPACITY, CellSearch, approximate_neighbours, recall_to_aim_at
+from classmill.operators.pivots import split_by_pivots
 from classmill.operators.relational import attach
 from classmill.operators.sampling import assign_batches, sample_n
 from classmill.tasks import Batches, map_batches, task_count, to_matrix
-from classmill.workspace import materialize, materialize_measured, release, short_lived_shuffles
+from classmill.workspace import materialize, materialize_measured, release, scratch_scope, short_lived_shuffles
 
 ORDERINGS = 3
 PLANES = 62
 FIRST_MEETING_SIZE = 128
 MAX_DEGREE = 128
-VALUES_PER_GROUP = 1 << 21
+PIVOT_SAMPLE_ROWS = 1 << 14
+VALUES_AT_ONCE = 1 << 20
+# What a group would hold and find if its meetings had no member in common.
+VALUES_PER_GROUP = 1 << 24
+LINKS_PER_GROUP = 1 << 21
 
 
 class Round(NamedTuple):
@@ -71,18 +81,25 @@ def graph_neighbours(
     target, degree, rounds = recall_to_aim_at(recall, len(sample), count), 3 * k, []
     graph = nodes.select("node", F.array().cast("array<struct<distance: double, other: bigint>>").alias("links"))
     members, size = _first_meetings(nodes, to_matrix(sample["features"]), seed), ORDERINGS * count
+    cores, places = rows.sparkSession.sparkContext.defaultParallelism, None
+    groups = max(cores, size * dimensions // VALUES_AT_ONCE)
+    members = members.withColumn("group", F.pmod(F.hash("meeting"), F.lit(groups)))
     while degree <= max(MAX_DEGREE, 3 * k):
         with short_lived_shuffles(rows.sparkSession):
-            earlier, graph = graph, materialize(_after_meetings(nodes, graph, members, size * dimensions, degree))
+            earlier, graph = graph, materialize(_after_meetings(nodes, graph, members, degree))
         release(earlier)
         rounds.append(Round(degree, size, _recall(graph, limits, min(k, count - 1))))
         if rounds[-1].recall >= target:
             found = search.hand_out(rows, materialize(_nearest_rows(nodes, graph, k)))
-            release(nodes, graph)
+            release(nodes, graph, places or nodes)
             return found, rounds
         members, size = _meetings(graph, degree), (2 * degree + 1) * count
         degree *= 2 if _has_stalled(rounds, target) else 1
-    release(nodes, graph)
+        places = places or _places(nodes, count)
+        groups = max(cores, size * dimensions / VALUES_PER_GROUP, size * degree / LINKS_PER_GROUP)
+        hosts = places.select("meeting", whole_quotient(F.col("place"), math.ceil(count / groups)).alias("group"))
+        members = members.join(hosts, "meeting")
+    release(nodes, graph, places or nodes)
     return approximate_neighbours(rows, keys, k, carry=carry, recall=recall, calibration_rows=calibration_rows), rounds
 
 
@@ -117,15 +134,24 @@ def _meetings(graph: DataFrame, degree: int) -> DataFrame:
     linked = graph.select(F.col("node").alias("meeting"), F.explode(F.array_append("links.other", F.col("node"))))
     turn = F.row_number().over(Window.partitionBy("other").orderBy("distance", "node"))
     linking = graph.select("node", F.inline("links")).withColumn("turn", turn).where(F.col("turn") <= degree)
-    return linked.union(linking.select("other", "node")).toDF("meeting", "node").distinct()
+    return linked.union(linking.select("other", "node")).toDF("meeting", "node")
+
+
+def _places(nodes: DataFrame, count: int) -> DataFrame:
+    """A `place` below `count` for each vector's `meeting`, such that near vectors tend to have near places."""
+    points = nodes.select("vector", "features", F.col("node").alias("row"), F.lit(True).alias("is_first"))
+    with scratch_scope() as kept:
+        placed = split_by_pivots(points, count, 1, PIVOT_SAMPLE_ROWS).points
+        kept.append(places := materialize(placed.select("row", "cell").toDF("meeting", "place")))
+    return places
 
 
-def _after_meetings(nodes: DataFrame, graph: DataFrame, members: DataFrame, values: int, degree: int) -> DataFrame:
+def _after_meetings(nodes: DataFrame, graph: DataFrame, members: DataFrame, degree: int) -> DataFrame:
     bound = F.coalesce(F.get("links", degree - 1)["distance"], F.lit(float("inf"))).alias("bound")
     guests = nodes.join(graph, "node").select("node", "features", F.col("links.other").alias("known"), bound)
-    groups = max(nodes.sparkSession.sparkContext.defaultParallelism, values // VALUES_PER_GROUP)
-    seated = attach(members, guests, ["node"]).withColumn("group", F.pmod(F.hash("meeting"), F.lit(groups)))
-    grouped = seated.repartitionById(min(groups, task_count(nodes)), "group").groupBy("group")
+    visits = members.groupBy("group", "node").agg(F.collect_set("meeting").alias("meetings"))
+    seated = attach(visits, guests, ["node"]).withColumn("group", F.col("group").cast("int"))
+    grouped = seated.repartitionById(task_count(nodes), "group").groupBy("group")
     met = grouped.applyInArrow(partial(_new_links, degree), "node bigint, distance double, other bigint")
     place = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "other"))
     best = met.union(graph.select("node", F.inline("links"))).withColumn("place", place).where(F.col("place") <= degree)
@@ -133,14 +159,24 @@ def _after_meetings(nodes: DataFrame, graph: DataFrame, members: DataFrame, valu
 
 
 def _new_links(degree, members):
-    """What the members of some meetings learn: the links that they lack and that beat their worst."""
-    members = members.sort_by("meeting").combine_chunks()
-    meeting, node, bound = (members[name].to_numpy() for name in ("meeting", "node", "bound"))
-    own, other, distance = close_pairs(to_matrix(members["features"]), meeting, bound, degree)
-    known = members["known"].chunk(0)
+    """What the members of some meetings learn: the best links that they lack and that beat their worst."""
+    members = members.sort_by("node").combine_chunks()
+    features, meetings, known = (members[name].chunk(0) for name in ("features", "meetings", "known"))
+    node, bound = members["node"].to_numpy(), members["bound"].to_numpy()
+    seats = pa.table({"meeting": meetings.flatten(), "member": meetings.value_parent_indices()}).sort_by("meeting")
+    meeting, member = (column.to_numpy() for column in seats.columns)
+    step, found = max(1, VALUES_AT_ONCE // len(features[0])), []
+    cuts = np.unique(np.searchsorted(meeting, meeting[::step]))[1:]
+    for held, rows in zip(np.split(meeting, cuts), np.split(member, cuts)):
+        own, other, distance = close_pairs(to_matrix(features.take(rows)), held, bound[rows], degree)
+        found.append(pa.table({"node": node[rows[own]], "distance": distance, "other": node[rows[other]]}))
+    columns = found[0].column_names
+    links = pa.concat_tables(found).group_by(columns, use_threads=False).aggregate([])
     old = pa.table({"node": node[known.value_parent_indices()], "other": known.flatten()})
-    links = pa.table({"node": node[own], "distance": distance, "other": node[other]})
-    return links.join(old, ["node", "other"], join_type="left anti", use_threads=False)
+    new = links.join(old, ["node", "other"], join_type="left anti", use_threads=False)
+    ranked = new.sort_by([(name, "ascending") for name in columns])
+    owner = ranked["node"].to_numpy()
+    return ranked.filter(np.arange(len(owner)) - np.searchsorted(owner, owner) < degree)
 
 
 def _recall(graph: DataFrame, limits: dict[int, float], k: int) -> float:

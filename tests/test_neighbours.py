@@ -150,6 +150,20 @@ def test_the_neighbour_graph_reaches_its_recall_with_work_in_proportion_to_the_r
     assert work[1] <= 2 * work[0]
 
 
+def test_a_vector_travels_to_few_groups_however_many_meetings_it_attends(spark, monkeypatch):
+    attach, copies, points = neighbour_graph.attach, [], curved_points(2000)
+
+    def counted(visits, table, on):
+        if "features" in table.columns:
+            copies.append(visits.count() / len(points))
+        return attach(visits, table, on)
+
+    monkeypatch.setattr(neighbour_graph, "attach", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    found, _ = neighbour_graph.graph_neighbours(points_frame(spark, points), ["id"], 5, calibration_rows=200)
+    assert len(copies) > 1 and max(copies) < 7 and recall_of(found, points) >= 0.9
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_the_neighbour_graph_of_a_few_vectors_and_their_copies_is_exact(spark, count):
     points = np.repeat(2.0 ** np.arange(2 * count).reshape(-1, 2), [40, 1, 2][:count], axis=0)
