@@ -183,6 +183,18 @@ def test_label_check_agrees_with_the_exact_neighbours_of_most_pictures(spark, da
     assert agreed >= 0.85 * len(found) and any(row["suggested"] is not None for row in found)
 
 
+def test_brute_force_compares_few_wide_vectors_at_a_time_and_stays_exact(spark):
+    class Watched(CellSearch):
+        def _nearest(self, asking, offered):
+            if len(offered) * 512 > 1 << 20:
+                raise MemoryError
+            return CellSearch._nearest(self, asking, offered)
+
+    offered = spark.range(0, 5000, 1, 1).selectExpr("array_repeat(float(id), 512) AS features", "struct(id) AS row")
+    found = Watched(["id"], (), 3, None, 4096).true_nearest(offered, np.full((1, 512), 1023.75))
+    assert found.select("nearest.id").first().id == [1024, 1023, 1025]
+
+
 def test_a_join_of_two_tables_may_match_equal_keys_and_gives_all_if_there_are_few(spark):
     left, right = points_frame(spark, [[0, 0], [9, 9]]), points_frame(spark, [[0, 1], [5, 5], [5, 5]])
     found = rows(approximate_neighbours(left, ["id"], 5, among=right), "id")
