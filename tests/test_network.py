@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from classmill.kernels.network import Layer, Network
 from classmill.kernels.optimizers import OPTIMIZERS
 from classmill.kernels.updates import LocalRun, Progress
-from classmill.operators.networks import binary_perceptron, dense, dropout, new_network
+from classmill.operators.networks import binary_perceptron, convolution_blocks, dense, dropout, new_network
 
 CONVOLUTIONS = [
     Layer("rescale", rate=0.5),
@@ -121,6 +122,20 @@ def test_perceptrons_train_without_the_general_layers_and_get_the_same_weights(h
     np.testing.assert_equal(trained(True), expected)
 
 
+def test_large_pictures_are_scored_in_bands_with_the_outputs_of_whole_layers():
+    blocks, width = convolution_blocks(100)
+    layers = [*blocks, Layer("flatten"), dense(width, 100, "relu"), dense(100, 1, "sigmoid")]
+    rng, start = np.random.default_rng(0), new_network(layers).weights
+    network, x = Network(layers, start + rng.normal(0, 0.01, start.shape)), rng.random((7, 100, 100, 1))
+    tracemalloc.start()
+    scores = network.forward(x, rowwise=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 << 20
+    np.testing.assert_allclose(scores, network.forward(x, tape=[]), rtol=1e-12)
+    np.testing.assert_array_equal(scores[3:4], network.forward(x[3:4], rowwise=True))
+
+
 def test_tensors_are_still_views_of_the_weights_after_pickling():
     network = pickle.loads(pickle.dumps(new_network([dense(2, 1, "sigmoid")])))
     network.weights[:] = 3
