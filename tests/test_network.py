@@ -140,3 +140,41 @@ def test_tensors_are_still_views_of_the_weights_after_pickling():
     network = pickle.loads(pickle.dumps(new_network([dense(2, 1, "sigmoid")])))
     network.weights[:] = 3
     assert [tensor.tolist() for tensor in network.tensors[0]] == [[[3], [3]], [3]]
+
+
+def with_separate_layers(monkeypatch, compute):
+    with monkeypatch.context() as patched:
+        patched.setattr("classmill.kernels.network.block_for", lambda *given: None, raising=False)
+        return compute()
+
+
+@pytest.mark.parametrize("first, shape", [([], (100, 100)), ([Layer("conv", "relu", shape=(1, 1, 1, 1))], (126, 62))])
+def test_large_pictures_get_the_gradient_of_the_separate_layers_from_half_the_memory(first, shape, monkeypatch):
+    layers = [*first, *convolution_blocks(100)[0], Layer("global_average"), dense(128, 1, "sigmoid")]
+    rng, start = np.random.default_rng(0), new_network(layers).weights
+    network, x = Network(layers, start + rng.normal(0, 0.01, start.shape)), rng.random((7, *shape, 1))
+
+    def differentiated():
+        tape, gradient = [], Network(layers, np.zeros_like(network.weights))
+        tracemalloc.start()
+        network.backward(tape, network.forward(x, tape=tape), gradient)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return gradient.weights, peak
+
+    (expected, separate_peak), (found, peak) = with_separate_layers(monkeypatch, differentiated), differentiated()
+    np.testing.assert_array_equal(found, expected)
+    assert found[0] != 0 and peak < separate_peak / 2
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_an_update_in_bands_gives_the_bits_of_a_whole_one(optimizer, monkeypatch):
+    def state(weights_at_once):
+        monkeypatch.setattr("classmill.kernels.updates.WEIGHTS_AT_ONCE", weights_at_once)
+        network = new_network(binary_perceptron(3, [(16, 1e-3, 0.2)]))
+        run = LocalRun(Progress(network, optimizer, 0.1, 0, np.zeros((2, network.weights.size), np.float32)), [0])
+        for _ in range(3):
+            run.step([(np.arange(3), np.eye(3, dtype=np.float32))], np.arange(3) % 2, np.ones(3, np.float32))
+        return run.state()
+
+    np.testing.assert_array_equal(state(7), state(1000))
