@@ -178,3 +178,17 @@ def test_an_update_in_bands_gives_the_bits_of_a_whole_one(optimizer, monkeypatch
         return run.state()
 
     np.testing.assert_array_equal(state(7), state(1000))
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_a_perceptrons_step_reuses_its_arrays_and_they_start_on_cache_lines(optimizer):
+    network, rng = new_network(binary_perceptron(6, [(128, 1e-4, 0.2)] * 2)), np.random.default_rng(0)
+    run = LocalRun(Progress(network, optimizer, 0.01, 0, np.zeros((2, network.weights.size), np.float32)), [0])
+    batch = [(np.arange(64), rng.random((64, 6), np.float32))], np.arange(64) % 2, np.ones(64, np.float32)
+    run.step(*batch)
+    tracemalloc.start()
+    run.step(*batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < network.weights.nbytes
+    assert [vector.ctypes.data % 64 for vector in (run.weights, run.slope, *run.moments)] == [0] * 4
