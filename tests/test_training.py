@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from classmill.kernels.learners import Learner, Pass, RecordingLearner, Watch
-from classmill.kernels.updates import TALLY_SIZE
+from classmill.kernels.updates import TALLY_SIZE, LocalRun
 from classmill.operators import learner_tables, training, tuning
 from classmill.operators.binary_metrics import batch_mean_f1, binary_losses, binary_metrics, pr_auc_binned
 from classmill.operators.inputs import Vectors
@@ -279,3 +280,14 @@ def test_a_search_resumes_if_unchanged_and_else_replaces_only_its_namesake(spark
 
         shorter, _ = hyperband_search(trainer, Search("año 1", SPACE, search.build, max_epochs=1), store)
     assert shorter.count() == 1 and spark.read.parquet(store).count() == 1 + len(other)
+
+
+def test_networks_that_share_a_task_take_their_steps_in_runs_and_end_as_they_would_alone(monkeypatch):
+    points, task = np.random.default_rng(0).normal(size=(100, 2)), training.ShardTask(Vectors(), Vectors(), 32, 32, 0)
+    columns = {"label": np.arange(100) % 2, "features": points.tolist(), "weight": np.ones(100, np.float32)}
+    batch, due = pa.record_batch(columns | {"val_batch": pa.nulls(100)}), Pass(0, 0, 1, 1, 0.0, True, False)
+    starts = [Learner(new_network(LAYERS), name).progress for name in ("adam", "sgd")]
+    alone, step, turns = [task.run([batch], [start], due, 0)[0] for start in starts], LocalRun.step, []
+    monkeypatch.setattr(LocalRun, "step", lambda run, *given: turns.append(run.start.optimizer) or step(run, *given))
+    np.testing.assert_equal(task.run([batch], starts, due, 0), alone)
+    assert turns == ["adam"] * 4 + ["sgd"] * 4
