@@ -19,13 +19,13 @@ import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.draws import SEED, uniform, uniform_index
@@ -33,6 +33,7 @@ from classmill.kernels.learners import Learner, Pass
 from classmill.kernels.updates import TALLY_SIZE, LocalRun, Progress, tally
 from classmill.operators.augmentation import draw_parameters
 from classmill.operators.inputs import Inputs, Vectors
+from classmill.operators.packs import largest_block, pack_blocks, unpacked
 from classmill.operators.scoring import MAX_MODEL_BYTES
 from classmill.sources.snapshots import Arrays, Snapshots
 from classmill.tasks import Batches, map_batches, rebatch
@@ -50,6 +51,8 @@ MAX_UNMERGED_BYTES = 512 << 10
 MAX_USUAL_ROUNDS = 8
 # Picking a block out of the cached shards passes over all of them, so with more rounds each block gets a folder.
 MAX_CACHED_ROUNDS = MAX_USUAL_ROUNDS
+# A task holds the packs of its block in memory. Larger blocks go row by row through Spark's sort, which can spill.
+MAX_PACKED_BYTES = 64 << 20
 VALIDATION_BLOCK = -1
 BATCHES_PER_TALLY = 16
 SUMS = "learner int, tallies binary, state binary"
@@ -117,15 +120,20 @@ class Trainer:
         self._dealt, self._is_cached = rows.withColumn("shard", shard), self.rounds <= MAX_CACHED_ROUNDS
 
     def __enter__(self) -> Trainer:
+        self.packs = None
         if self._is_cached:
             # In this order, Spark skips the cached batches of other blocks without decoding them.
-            self.rows = self._dealt.repartitionById(self.shards, "shard").sortWithinPartitions("block").persist()
+            self.rows = self._dealt.repartitionById(self.shards, "shard").sortWithinPartitions("block")
+            self.packs = self._cached_packs()
+            if self.packs is None:
+                self.rows.persist()
         else:
             self.rows = materialize(self._dealt.hint("rebalance", "block"), partition_by=["block"])
+        self.task = replace(self.task, is_packed=self.packs is not None)
         return self
 
     def __exit__(self, *failure: object) -> None:
-        release(self.rows.unpersist())
+        release((self.packs or self.rows).unpersist())
 
     def fingerprint(self) -> tuple:
         """A few numbers that change whenever the train or validation rows, or the settings, do."""
@@ -142,14 +150,23 @@ class Trainer:
                 yield Pass(epoch, number, self.rounds, self.shards, self.momentum, trains, self.has_batches)
 
     def rows_of(self, due: Pass, validates: bool) -> DataFrame:
-        """The rows of a pass, with their `shard`, their random draws, and the `order` in which a task takes them."""
+        """The rows of a pass, with their `shard`, their random draws, and the `order` in which a task takes them.
+
+        Packs may come in any order, since each has the `orders` of its rows.
+        """
         block = int(np.random.default_rng([self.seed, due.epoch]).permutation(self.rounds)[due.number])
-        rows = self.rows.where(F.col("block").isin([block] * due.trains + [VALIDATION_BLOCK] * validates))
-        keys = [*self.keys, F.lit(str(due.epoch))]
+        wanted, epoch = F.col("block").isin([block] * due.trains + [VALIDATION_BLOCK] * validates), str(due.epoch)
+
+        def shuffled(*keys: Column | str) -> Column:
+            return uniform("order", *keys, F.lit(epoch), seed=self.seed) - 1
+
+        if self.packs:
+            orders = F.transform("keys", lambda key: shuffled(key)).alias("orders")
+            return self.packs.where(wanted).select("shard", "pack", orders, F.lit(0).alias("order"))
         # One numeric key allows a radix sort: train rows in random order below 0, then the validation batches.
-        order = F.coalesce("val_batch", uniform("order", *keys, seed=self.seed) - 1)
-        draws = draw_parameters(self.task.augmented.steps, keys, self.seed)
-        return rows.withColumns({"order": order, **draws}).drop("block", *self.keys)
+        order = F.coalesce("val_batch", shuffled(*self.keys))
+        draws = draw_parameters(self.task.augmented.steps, [*self.keys, F.lit(epoch)], self.seed)
+        return self.rows.where(wanted).withColumns({"order": order, **draws}).drop("block", *self.keys)
 
     def fit(self, learners: Sequence[Learner], until_epoch: int, state_dir: str | None = None) -> None:
         """Train every learner until it has `until_epoch` epochs behind it or stops early.
@@ -169,6 +186,16 @@ class Trainer:
                 if snapshots:
                     snapshots.save(_snapshot(learners))
 
+    def _cached_packs(self) -> DataFrame | None:
+        """The shards as packs, if they are vectors, fill more than one round, and no block is too large."""
+        if self.rounds == 1 or not isinstance(self.task.augmented, Vectors):
+            return None
+        packs = pack_blocks(self.rows, self.keys).persist()
+        if largest_block(packs) <= MAX_PACKED_BYTES:
+            return packs
+        packs.unpersist()
+        return None
+
     def _resume(self, learners: Sequence[Learner], until_epoch: int, state_dir: str) -> Snapshots:
         """Open the snapshots of this very training, and bring the learners to the newest."""
         settings = [learner.settings for learner in learners]
@@ -189,7 +216,7 @@ class Trainer:
             raise ValueError(f"{size} bytes of learners are too many to broadcast; train them as a table")
         rows = self.rows_of(due, validates=not all(learner.validated for learner in learners))
         rows = rows if self._is_cached else rows.repartitionById(self.shards, "shard")
-        rows = rows.sortWithinPartitions("order").drop("order", "shard")
+        rows = (rows if self.packs else rows.sortWithinPartitions("order")).drop("order", "shard")
 
         merges = list(_merge_levels(self.shards, size))
         per_group = math.ceil(len(progress) / max(1, self.spark.sparkContext.defaultParallelism // self.shards))
@@ -229,8 +256,10 @@ class ShardTask:
     step_size: int
     batch_size: int
     seed: int
+    is_packed: bool = False
 
     def run(self, batches: Batches, progress: Sequence[Progress], due: Pass, shard: int) -> list[Sums]:
+        batches = unpacked(batches) if self.is_packed else batches
         runs = [LocalRun(start, [self.seed, due.epoch, due.number, shard]) for start in progress]
         tallies = np.zeros((len(runs), 2, TALLY_SIZE))
         parts = (part for batch in batches for part in _by_role(batch) if part.num_rows and runs)

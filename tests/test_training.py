@@ -291,3 +291,19 @@ def test_networks_that_share_a_task_take_their_steps_in_runs_and_end_as_they_wou
     monkeypatch.setattr(LocalRun, "step", lambda run, *given: turns.append(run.start.optimizer) or step(run, *given))
     np.testing.assert_equal(task.run([batch], starts, due, 0), alone)
     assert turns == ["adam"] * 4 + ["sgd"] * 4
+
+
+def test_vectors_reach_their_tasks_in_packs_and_give_the_bits_of_single_rows(train, val, monkeypatch):
+    named = [table.withColumn("name", F.when(F.col("id") % 3 > 0, F.hex("id"))) for table in (train, val)]
+
+    def trained():
+        with Trainer(*named, ["name", "id"], shards=3, rounds=2) as trainer:
+            trainer.fit([learner := Learner(new_network(LAYERS))], 2)
+            return learner.snapshot(), trainer.rows_of(next(trainer.passes(0, 1)), validates=True).count()
+
+    packed, packs = trained()
+    assert packs == 6
+    monkeypatch.setattr(training, "MAX_PACKED_BYTES", 100)
+    single, count = trained()
+    assert count > 700
+    np.testing.assert_equal(packed, single)
