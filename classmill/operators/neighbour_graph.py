@@ -6,7 +6,7 @@ with each other, and each keeps the best. The first meetings are runs of vectors
 planes. Meetings have a bounded size, so a round's comparisons and shuffled rows are in proportion to the table.
 
 Nearby vectors invite mostly the same members. Their meetings are therefore held in one *group*, to which a vector
-travels once, however many of them it attends.
+travels once, however many of them it attends. A group takes as many meetings as its distinct members leave room for.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ FIRST_MEETING_SIZE = 128
 MAX_DEGREE = 128
 PIVOT_SAMPLE_ROWS = 1 << 14
 VALUES_AT_ONCE = 1 << 20
-# What a group would hold and find if its meetings had no member in common.
+# The most that a group holds: values of its members' vectors, their links, and their seats in its meetings.
 VALUES_PER_GROUP = 1 << 24
 LINKS_PER_GROUP = 1 << 21
+SEATS_PER_GROUP = 1 << 21
 
 
 class Round(NamedTuple):
@@ -80,25 +81,27 @@ def graph_neighbours(
 
     target, degree, rounds = recall_to_aim_at(recall, len(sample), count), 3 * k, []
     graph = nodes.select("node", F.array().cast("array<struct<distance: double, other: bigint>>").alias("links"))
-    members, size = _first_meetings(nodes, to_matrix(sample["features"]), seed), ORDERINGS * count
+    seats, size = _first_meetings(nodes, to_matrix(sample["features"]), seed), ORDERINGS * count
     cores, places = rows.sparkSession.sparkContext.defaultParallelism, None
     groups = max(cores, size * dimensions // VALUES_AT_ONCE)
-    members = members.withColumn("group", F.pmod(F.hash("meeting"), F.lit(groups)))
+    members = seats.withColumn("group", F.pmod(F.hash("meeting"), F.lit(groups)))
     while degree <= max(MAX_DEGREE, 3 * k):
         with short_lived_shuffles(rows.sparkSession):
             earlier, graph = graph, materialize(_after_meetings(nodes, graph, members, degree))
-        release(earlier)
+        release(earlier, seats)
         rounds.append(Round(degree, size, _recall(graph, limits, min(k, count - 1))))
         if rounds[-1].recall >= target:
             found = search.hand_out(rows, materialize(_nearest_rows(nodes, graph, k)))
             release(nodes, graph, places or nodes)
             return found, rounds
-        members, size = _meetings(graph, degree), (2 * degree + 1) * count
-        degree *= 2 if _has_stalled(rounds, target) else 1
         places = places or _places(nodes, count)
-        groups = max(cores, size * dimensions / VALUES_PER_GROUP, size * degree / LINKS_PER_GROUP)
-        hosts = places.select("meeting", whole_quotient(F.col("place"), math.ceil(count / groups)).alias("group"))
-        members = members.join(hosts, "meeting")
+        seats, size = _meetings(graph, degree).join(places, "meeting"), (2 * degree + 1) * count
+        degree *= 2 if _has_stalled(rounds, target) else 1
+        room = min(VALUES_PER_GROUP / dimensions, LINKS_PER_GROUP / degree)
+        safe, span = (math.ceil(count / max(cores, size / limit)) for limit in (room, SEATS_PER_GROUP))
+        if count > room and span > safe:
+            span = _widest_span(seats := materialize(seats), safe, span, room)
+        members = seats.withColumn("group", whole_quotient(F.col("place"), span))
     release(nodes, graph, places or nodes)
     return approximate_neighbours(rows, keys, k, carry=carry, recall=recall, calibration_rows=calibration_rows), rounds
 
@@ -146,6 +149,15 @@ def _places(nodes: DataFrame, count: int) -> DataFrame:
     return places
 
 
+def _widest_span(seats: DataFrame, safe: int, widest: int, room: float) -> int:
+    """The most places per group with which none has over `room` distinct members; `safe` needs no shared member."""
+    spans = [widest >> halvings for halvings in range(widest.bit_length()) if widest >> halvings > safe]
+    tried = seats.withColumn("span", F.explode(F.lit(spans)))
+    groups = tried.groupBy("span", F.floor(F.col("place") / F.col("span")))
+    largest = groups.agg(F.approx_count_distinct("node").alias("members")).groupBy("span").max("members")
+    return max((span for span, members in largest.collect() if members <= room), default=safe)
+
+
 def _after_meetings(nodes: DataFrame, graph: DataFrame, members: DataFrame, degree: int) -> DataFrame:
     bound = F.coalesce(F.get("links", degree - 1)["distance"], F.lit(float("inf"))).alias("bound")
     guests = nodes.join(graph, "node").select("node", "features", F.col("links.other").alias("known"), bound)
@@ -165,14 +177,20 @@ def _new_links(degree, members):
     node, bound = members["node"].to_numpy(), members["bound"].to_numpy()
     seats = pa.table({"meeting": meetings.flatten(), "member": meetings.value_parent_indices()}).sort_by("meeting")
     meeting, member = (column.to_numpy() for column in seats.columns)
-    step, found = max(1, VALUES_AT_ONCE // len(features[0])), []
+    old = pa.table({"node": node[known.value_parent_indices()], "other": known.flatten()})
+    step, found = max(1, VALUES_AT_ONCE // max(len(features[0]), degree)), []
     cuts = np.unique(np.searchsorted(meeting, meeting[::step]))[1:]
     for held, rows in zip(np.split(meeting, cuts), np.split(member, cuts)):
+        if sum(map(len, found[1:])) > LINKS_PER_GROUP:
+            found = [_best_links(found, old, degree)]
         own, other, distance = close_pairs(to_matrix(features.take(rows)), held, bound[rows], degree)
         found.append(pa.table({"node": node[rows[own]], "distance": distance, "other": node[rows[other]]}))
+    return _best_links(found, old, degree)
+
+
+def _best_links(found: Sequence[pa.Table], old: pa.Table, degree: int) -> pa.Table:
     columns = found[0].column_names
     links = pa.concat_tables(found).group_by(columns, use_threads=False).aggregate([])
-    old = pa.table({"node": node[known.value_parent_indices()], "other": known.flatten()})
     new = links.join(old, ["node", "other"], join_type="left anti", use_threads=False)
     ranked = new.sort_by([(name, "ascending") for name in columns])
     owner = ranked["node"].to_numpy()

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,33 @@ def test_a_vector_travels_to_few_groups_however_many_meetings_it_attends(spark,
     assert len(copies) > 1 and max(copies) < 7 and recall_of(found, points) >= 0.9
 
 
+def test_groups_fill_their_room_so_a_table_far_larger_than_one_still_travels_little(spark, monkeypatch):
+    attach, copies, largest, points = neighbour_graph.attach, [], [], curved_points(4000)
+
+    def counted(visits, table, on):
+        if "features" in table.columns:
+            sizes = [row["count"] for row in rows(visits.groupBy("group").count())]
+            copies.append(sum(sizes) / len(points))
+            largest.append(max(sizes))
+        return attach(visits, table, on)
+
+    monkeypatch.setattr(neighbour_graph, "attach", counted)
+    monkeypatch.setattr(neighbour_graph, "LINKS_PER_GROUP", 15 * 2000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    found, _ = neighbour_graph.graph_neighbours(points_frame(spark, points), ["id"], 5, calibration_rows=200)
+    assert max(copies) < 6.5 and max(largest[1:]) < 2400 and recall_of(found, points) >= 0.9
+
+
+def test_a_group_that_thins_its_links_as_it_goes_keeps_the_same_ones(monkeypatch):
+    points, rng = curved_points(200), np.random.default_rng(0)
+    columns = {"node": range(200), "features": points.tolist(), "bound": np.full(200, np.inf)}
+    members = pa.table(columns | {name: rng.integers(40, size=(200, 3)).tolist() for name in ("meetings", "known")})
+    expected = neighbour_graph._new_links(5, members)
+    monkeypatch.setattr(neighbour_graph, "LINKS_PER_GROUP", 50)
+    monkeypatch.setattr(neighbour_graph, "VALUES_AT_ONCE", 1)
+    assert neighbour_graph._new_links(5, members).to_pylist() == expected.to_pylist()
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_the_neighbour_graph_of_a_few_vectors_and_their_copies_is_exact(spark, count):
     points = np.repeat(2.0 ** np.arange(2 * count).reshape(-1, 2), [40, 1, 2][:count], axis=0)
