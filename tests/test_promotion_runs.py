@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from classmill.operators import binary_metrics
 from classmill.plans.evaluation import promotion_runs
 from tests.support import add_file, tuples
 
@@ -15,3 +18,22 @@ def test_a_task_gets_no_more_scores_as_the_log_grows(spark, tmp_path, monkeypatc
     assert max(count for _, count in tuples(per_task)) <= 1500
     found = promotion_runs.score_binary_metrics(spark, data_dir).select("tp", "fp", "fn", "tn")
     assert tuples(found) == [(500, 500, 0, 0)] * runs
+
+
+def test_the_leaderboard_ranks_a_large_log_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    running_totals, largest = binary_metrics.running_totals, []
+
+    def watched(*given):
+        ranked = running_totals(*given)
+        tasks = tuples(ranked.select(F.spark_partition_id(), "cases_through"))
+        largest.append(max(Counter(task for task, _ in tasks).values()))
+        return ranked
+
+    monkeypatch.setattr(binary_metrics, "running_totals", watched)
+    monkeypatch.setattr(promotion_runs, "SCORES_PER_TASK", 250)
+    add_file(tmp_path, "employees", [{"employee_id": key, "is_promoted": key // 3000} for key in range(6000)])
+    add_file(tmp_path, "training_runs", [])
+    data_dir = add_file(tmp_path, "promotion_scores", [(1, key, "test", key / 6000) for key in range(6000)])
+    board = promotion_runs.promotion_run_leaderboard(spark, data_dir)
+    assert tuples(board.select("run_id", "position", "pr_area")) == [(1, 1, 1.0)]
+    assert largest[0] <= 500 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
