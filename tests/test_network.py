@@ -192,3 +192,12 @@ def test_a_perceptrons_step_reuses_its_arrays_and_they_start_on_cache_lines(opti
     tracemalloc.stop()
     assert peak < network.weights.nbytes
     assert [vector.ctypes.data % 64 for vector in (run.weights, run.slope, *run.moments)] == [0] * 4
+
+
+def test_large_pictures_are_scored_in_tiles_with_the_outputs_of_plain_convolutions(monkeypatch):
+    blocks, width = convolution_blocks(100)
+    layers, rng = [*blocks, Layer("flatten"), dense(width, 1, "sigmoid")], np.random.default_rng(0)
+    network, x = Network(layers, rng.normal(0, 0.05, new_network(layers).weights.shape)), rng.random((3, 100, 100, 1))
+    expected = network.forward(x, tape=[])
+    monkeypatch.delattr("classmill.kernels.network._patches")
+    np.testing.assert_allclose(network.forward(x, rowwise=True), expected, rtol=1e-12)
