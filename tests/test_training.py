@@ -16,7 +16,7 @@ from classmill.operators.search_space import Parameter
 from classmill.operators.training import Trainer
 from classmill.operators.trials import lineage
 from classmill.operators.tuning import Search, hyperband_search
-from tests.support import frame, rows, tuples
+from tests.support import executed_plan, frame, rows, tuples
 
 LAYERS = binary_perceptron(2, [(8, 0.0, 0.1)])
 SPACE = [Parameter("lr", "Float", 1e-3, 1e-1, sampling="log"), Parameter("optimizer", "Choice", values=("adam", "sgd"))]
@@ -307,3 +307,48 @@ def test_vectors_reach_their_tasks_in_packs_and_give_the_bits_of_single_rows(tra
     single, count = trained()
     assert count > 700
     np.testing.assert_equal(packed, single)
+
+
+@pytest.mark.parametrize(("cores", "shards", "groups"), [(8, 8, 1), (12, 8, 3), (6, 8, 3), (32, 8, 4), (4, 512, 1)])
+def test_groups_of_trials_leave_no_core_idle(cores, shards, groups):
+    assert learner_tables.groups_to_fill(cores, shards) == groups
+
+
+def test_large_and_small_trials_are_shared_out_evenly():
+    sizes = {0: 200, 1: 17_000, 2: 200, 3: 17_000, 4: 200, 5: 200}
+    chosen = learner_tables.even_groups(sizes, 2)
+    assert [sum(size for learner, size in sizes.items() if chosen[learner] == own) for own in (0, 1)] == [17_400] * 2
+
+
+def test_a_pass_over_seats_shuffles_no_rows_and_gives_the_same_learners(spark, train, val, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    sizes = dict.fromkeys(range(4), sum(layer.size for layer in LAYERS))
+    saved = [(number, False, Learner(new_network(LAYERS, number)).to_bytes()) for number in sizes]
+
+    def trained(trainer, seats):
+        table = frame(spark, saved, learner_tables.LEARNERS)
+        for due in trainer.passes(0, 1):
+            table = learner_tables.train_pass(trainer, table, due, sizes, sum(sizes.values()), seats)
+        return {row.learner: Learner.from_bytes(row.saved).snapshot() for row in table.collect()}, table
+
+    with Trainer(train, val, ["id"], shards=4, rounds=2) as trainer, learner_tables.seated(trainer, 4) as seats:
+        places = tuples(seats.packs.select("seat", F.spark_partition_id()).distinct())
+        assert len(places) == len({partition for _, partition in places}) == 12
+        (found, table), (expected, _) = trained(trainer, seats), trained(trainer, None)
+        plan = executed_plan(table)
+    np.testing.assert_equal(found, expected)
+    assert "FlatMapCoGroupsInArrow" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_a_search_makes_no_passes_once_all_its_trials_have_stopped(train, val, tmp_path, monkeypatch):
+    search = Search("stalled", SPACE, lambda settings: LAYERS, max_epochs=5, patience=1)
+    train_pass, epochs = tuning.train_pass, []
+    monkeypatch.setattr(tuning, "PASSES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(tuning, "train_pass", lambda *given: epochs.append(given[2].epoch) or train_pass(*given))
+    # Without a positive validation row, no epoch improves on a trial's first.
+    with Trainer(train, val.withColumn("label", F.lit(0)), ["id"], shards=2) as trainer:
+        trials = rows(hyperband_search(trainer, search, str(tmp_path))[0], "trial_id")
+        assert rows(hyperband_search(trainer, search, str(tmp_path))[0], "trial_id") == trials
+    assert epochs == [0, 1, 2, 2, 3, 4]
+    assert {trial["final_epoch"] for trial in trials} == {2, 5}
+    assert all(dict(trial["metrics"])["epoch"] == trial["initial_epoch"] for trial in trials)
