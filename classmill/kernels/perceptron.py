@@ -6,6 +6,7 @@ one factor, a step draws once for all layers, and every layer's values are writt
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ from classmill.kernels.network import Layer, Network
 
 ZERO = np.zeros((), np.float32)
 CACHE_LINE_BYTES = 64
+# NumPy starts a loop for each row of a matrix, so this many short rows are taken as one.
+ROWS_PER_LOOP = 64
 
 
 def aligned(values: np.ndarray) -> np.ndarray:
@@ -30,6 +33,18 @@ def is_perceptron(layers: Sequence[Layer]) -> bool:
     return [layer[:2] for layer in layers] == pattern and layers[-1].shape[-1] == 1
 
 
+def perceptron_outputs(network: Network, x: np.ndarray) -> np.ndarray:
+    """The outputs for a matrix of rows, without dropout."""
+    joined = math.gcd(len(x), ROWS_PER_LOOP)
+    for kernel, bias in network.tensors[:-1:2]:
+        x = x @ kernel
+        sums = x.reshape(-1, joined * len(bias))
+        sums += bias[None].repeat(joined, axis=0).ravel()
+        np.maximum(sums, np.zeros(sums.shape[1], sums.dtype), out=sums)
+    kernel, bias = network.tensors[-1]
+    return np.exp(-np.logaddexp(ZERO, -(x @ kernel + bias)))
+
+
 class Perceptron:
     """Fills `gradient` for mini-batches of exactly `rows` rows, at whatever weights `network` has by then."""
 

@@ -10,7 +10,7 @@ import numpy as np
 from classmill.functions.decisions import EPSILON, smoothed_f1
 from classmill.kernels.network import Network
 from classmill.kernels.optimizers import OPTIMIZERS
-from classmill.kernels.perceptron import Perceptron, aligned, is_perceptron
+from classmill.kernels.perceptron import Perceptron, aligned, is_perceptron, perceptron_outputs
 
 TALLIES = ("rows", "loss", "hits", "tp", "fp", "fn", "batches", "batch_f1")
 # After those come the cases, then the positives, between each two of 200 evenly spaced score thresholds.
@@ -76,6 +76,10 @@ class LocalRun:
             self.weights[(np.abs(self.weights) < NEGLIGIBLE_WEIGHT) & (self.decay > 0)] = 0
         return outputs
 
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """The outputs, without dropout, of the weights that this run started from."""
+        return perceptron_outputs(self.start.network, x) if self.is_perceptron else self.start.network.forward(x)
+
     def state(self) -> np.ndarray:
         """The trainable weights and both moments as one vector."""
         return np.concatenate([self.weights, *self.moments])
@@ -111,6 +115,26 @@ def tally(outputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, batch_si
     return np.concatenate([counts, *by_interval])
 
 
+def tally_each(outputs: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, batch_size: int) -> np.ndarray:
+    """The `tally` of several networks on the same rows. Single-precision scores of two classes are counted at once."""
+    if any(own.shape[1] > 1 or own.dtype != np.float32 for own in outputs) or ((labels != 0) & (labels != 1)).any():
+        return np.array([tally(own, labels, weights, batch_size) for own in outputs])
+    scores, positive, count = np.array(outputs, np.float64)[..., 0], labels == 1, len(outputs)
+    # The score of a positive row, and one minus the score of any other.
+    given = np.abs(scores - ~positive)
+    loss = -(weights * np.log(given.clip(EPSILON, 1 - EPSILON))).sum(axis=1)
+    flagged, starts = scores > 0.5, np.arange(0, len(labels), batch_size)
+    tp, raised, wanted = (np.add.reduceat(some, starts, -1, int) for some in (flagged & positive, flagged, positive))
+    outcomes = np.array([tp, raised - tp, wanted - tp])
+    (tp, fp, fn), f1 = outcomes.sum(axis=2), smoothed_f1(*outcomes).sum(axis=1)
+    counts = np.broadcast_arrays(len(labels), loss, len(labels) - fp - fn, tp, fp, fn, len(starts), f1)
+    # The product is exact, and no such score equals a threshold, so its whole part is the score's interval.
+    interval = np.fmin(scores * INTERVALS, INTERVALS - 1).astype(int)
+    interval += INTERVALS * (2 * np.arange(count)[:, None] + positive)
+    by_label = np.bincount(interval.ravel(), minlength=2 * count * INTERVALS).reshape(count, 2, -1)
+    return np.column_stack([*counts, by_label.sum(axis=1), by_label[:, 1]])
+
+
 def metrics_of(tallies: np.ndarray, network: Network, with_batches: bool) -> dict[str, float]:
     """The metrics that summed tallies give; none without rows."""
     counts = dict(zip(TALLIES, tallies.tolist()))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.draws import SEED, uniform, uniform_index
 from classmill.kernels.learners import Learner, Pass
-from classmill.kernels.updates import TALLY_SIZE, LocalRun, Progress, tally
+from classmill.kernels.updates import TALLY_SIZE, LocalRun, Progress, tally_each
 from classmill.operators.augmentation import draw_parameters
 from classmill.operators.inputs import Inputs, Vectors
 from classmill.operators.packs import largest_block, pack_blocks, unpacked
@@ -269,7 +269,7 @@ class ShardTask:
             for rows in rebatch(group, BATCHES_PER_TALLY * size):
                 labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
                 outputs = self._predict(runs, rows) if validating else self._learn(runs, rows)
-                tallies[:, int(validating)] += [tally(output, labels, weights, size) for output in outputs]
+                tallies[:, int(validating)] += tally_each(outputs, labels, weights, size)
         return [(counts.ravel(), run.state() * np.float32(counts[0, 0])) for counts, run in zip(tallies, runs)]
 
     def _learn(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:
@@ -286,7 +286,7 @@ class ShardTask:
 
     def _predict(self, runs: Sequence[LocalRun], rows: pa.RecordBatch) -> list[np.ndarray]:
         stacks = self.inputs.stacks(rows, np.float32)
-        places, *outputs = zip(*[(place, *[run.start.network.forward(x) for run in runs]) for place, x in stacks])
+        places, *outputs = zip(*[(place, *[run.predict(x) for run in runs]) for place, x in stacks])
         in_order = np.argsort(np.concatenate(places))
         return [np.concatenate(own)[in_order] for own in outputs]
 

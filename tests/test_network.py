@@ -6,7 +6,7 @@ import pytest
 
 from classmill.kernels.network import Layer, Network
 from classmill.kernels.optimizers import OPTIMIZERS
-from classmill.kernels.updates import LocalRun, Progress
+from classmill.kernels.updates import INNER_THRESHOLDS, LocalRun, Progress, tally, tally_each
 from classmill.operators.networks import binary_perceptron, convolution_blocks, dense, dropout, new_network
 
 CONVOLUTIONS = [
@@ -201,3 +201,26 @@ def test_large_pictures_are_scored_in_tiles_with_the_outputs_of_plain_convolutio
     expected = network.forward(x, tape=[])
     monkeypatch.delattr("classmill.kernels.network._patches")
     np.testing.assert_allclose(network.forward(x, rowwise=True), expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize("count", [1, 70, 1024])
+def test_perceptrons_are_validated_without_the_general_layers_and_get_the_same_outputs(count, monkeypatch):
+    layers, rng = binary_perceptron(6, [(48, 0.0, 0.3), (16, 0.0, 0.1)]), np.random.default_rng(0)
+    network = Network(layers, rng.normal(0, 0.3, new_network(layers).weights.shape).astype(np.float32))
+    x = rng.normal(size=(count, 6)).astype(np.float32)
+    expected = network.forward(x)
+    run = LocalRun(Progress(network, "adam", 0.1, 0, np.zeros((2, network.weights.size), np.float32)), [0])
+    monkeypatch.delattr(Network, "forward")
+    run.step([(np.arange(count), x)], np.ones(count, int), np.ones(count, np.float32))
+    np.testing.assert_array_equal(run.predict(x), expected)
+
+
+def test_the_scores_of_many_networks_are_tallied_at_once_with_the_bits_of_single_tallies(monkeypatch):
+    rng, edges = np.random.default_rng(0), np.float32([0, 0.5, 1, *INNER_THRESHOLDS])
+    scores = np.concatenate([edges, np.nextafter(edges, 0), np.nextafter(edges, 1), rng.random(400, np.float32)])
+    outputs = [rng.permutation(scores)[:, None] for _ in range(3)]
+    outputs[2][::7] = np.nan
+    labels, weights = rng.integers(0, 2, len(scores)), rng.random(len(scores), np.float32)
+    expected = [tally(own, labels, weights, 64) for own in outputs]
+    monkeypatch.delattr("classmill.kernels.updates.tally")
+    np.testing.assert_array_equal(tally_each(outputs, labels, weights, 64), expected)
