@@ -6,6 +6,7 @@ import pytest
 
 from classmill.kernels.network import Layer, Network
 from classmill.kernels.optimizers import OPTIMIZERS
+from classmill.kernels.tiles import pooled_by_tiles
 from classmill.kernels.updates import INNER_THRESHOLDS, LocalRun, Progress, tally, tally_each
 from classmill.operators.networks import binary_perceptron, convolution_blocks, dense, dropout, new_network
 
@@ -224,3 +225,11 @@ def test_the_scores_of_many_networks_are_tallied_at_once_with_the_bits_of_single
     expected = [tally(own, labels, weights, 64) for own in outputs]
     monkeypatch.delattr("classmill.kernels.updates.tally")
     np.testing.assert_array_equal(tally_each(outputs, labels, weights, 64), expected)
+
+
+@pytest.mark.parametrize(("side", "channels", "units"), [(94, 1, 32), (46, 32, 64), (22, 64, 128)])
+def test_pictures_that_share_the_arrays_of_tiles_get_the_bits_that_they_would_alone(side, channels, units):
+    rng = np.random.default_rng(0)
+    x, kernel, bias = (rng.normal(size=shape) for shape in [(3, side, side, channels), (9 * channels, units), units])
+    alone = [pooled_by_tiles(picture[None].copy(), kernel, bias)[0] for picture in x]
+    np.testing.assert_array_equal(pooled_by_tiles(x, kernel, bias), alone)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from classmill.kernels.network import layers_to_json
 from classmill.operators import model_tables, scoring
@@ -11,7 +12,7 @@ from classmill.sources.model_store import open_model
 from classmill.sources.tables import read_table
 from tests import brute_force
 from tests.made_up import staff
-from tests.support import add_file, executed_plan, frame, input_rows, rows, sql_result, tuples
+from tests.support import add_file, executed_plan, frame, input_rows, rows, settings, sql_result, tuples
 
 RECORD = ("path", "record_index")
 
@@ -120,6 +121,16 @@ def test_pet_scores_under_both_channel_orders(spark, tiny_dir):
         assert differs == ((scores[0] > 0.5) != (scores[1] > 0.5))
 
 
+@pytest.mark.parametrize(("files", "tasks"), [(2, 3), (4, 6), (13, 13)])
+def test_photos_in_a_few_files_are_scored_on_all_cores_alike(spark, tiny_dir, tmp_path, monkeypatch, files, tasks):
+    add_file(tmp_path, "stored_models", [row for row in input_rows(tiny_dir, "stored_models") if row["task"] == "pets"])
+    for number in range(files):
+        add_file(tmp_path, "pet_photos", [{"photo_id": number, "label": 0, "height": 1, "width": 1, "pixels": b"abc"}])
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert pets.pet_channel_order_check(spark, str(tmp_path)).rdd.getNumPartitions() == tasks
+
+
 def test_every_usable_photo_is_named_and_every_other_quarantined(spark, tiny_dir, tmp_path):
     run = brute_force.runner(brute_force.stored_model(tiny_dir, "pets_net"))
     names = brute_force.class_names(tiny_dir, "pets")
